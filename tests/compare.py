@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import pyarrow as pa
@@ -34,6 +36,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "nested" if pa.types.is_nested(field.type) else str(field.type)) for field in table.schema]
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.feeds.bars import BAR_KEY, current_bars
-from tickwright.feeds.ticks import SESSION_KEY, TRADING_ORDER, bar_aggregates, trades
-from tickwright.functions.clock import clock_second, clock_time, floor_to, minute_of_day
+from tickwright.feeds.ticks import SESSION_KEY, bar_aggregates, trades, trading_sessions
+from tickwright.functions.clock import clock_second, clock_time, floor_to, format_time_of_day, minute_of_day
 from tickwright.functions.prices import earliest, latest
 from tickwright.operators.ordered import OrderedGroups
 from tickwright.operators.segments import number_segments
@@ -26,11 +26,11 @@ def bars_from_ticks(ticks: DataFrame, minutes: int = 1) -> DataFrame:
 
 def equal_volume_bars(ticks: DataFrame, bar_volume: int = 50_000) -> DataFrame:
     """Each ticker's day cut into bars that close once they hold `bar_volume` shares."""
-    sessions = OrderedGroups.of(trades(ticks, "tick_time"), SESSION_KEY, TRADING_ORDER, sized_by=ticks)
+    first_time, last_time = format_time_of_day(F.min("second")), format_time_of_day(F.max("second"))
     return (
-        number_segments(sessions, "volume", bar_volume)
+        number_segments(trading_sessions(ticks), "volume", bar_volume)
         .groupBy(*SESSION_KEY, F.col("segment_no").cast("int").alias("bar_no"))
-        .agg(F.min("tick_time").alias("first_time"), F.max("tick_time").alias("last_time"), *bar_aggregates())
+        .agg(first_time.alias("first_time"), last_time.alias("last_time"), *bar_aggregates("fill_before"))
         .withColumn("is_full", F.col("volume") >= bar_volume)
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwright.feeds.directory import list_entries
 from tickwright.feeds.quotes import QUOTE_KEY, current_quotes, keyed_quotes, open_to_close, type_quotes, with_usable
 from tickwright.functions.clock import week_start
+from tickwright.functions.parsing import parse_day
 from tickwright.functions.prices import sum_where
 from tickwright.schemas import BAR_PRICES, QUOTE_VALUES
 
@@ -35,8 +36,8 @@ def coverage(raw_quotes: DataFrame, companies: DataFrame) -> DataFrame:
 
 def preview(raw_quotes: DataFrame, row_count: int = 35) -> DataFrame:
     """The newest typed quotes, numbered in an order that doesn't depend on how the files are read."""
-    order = [F.desc_nulls_last("quote_date"), F.asc_nulls_last("company"), F.asc("quote_id")]
-    head = type_quotes(raw_quotes).orderBy(*order).limit(row_count)
+    order = [F.desc_nulls_last("day"), F.asc_nulls_last("company"), F.asc("quote_id")]
+    head = type_quotes(raw_quotes.withColumn("day", parse_day("quote_date")).orderBy(*order).limit(row_count))
     row_no = F.row_number().over(Window.orderBy(*order))
     return head.select(row_no.alias("row_no"), "quote_id", *QUOTE_KEY, *QUOTE_VALUES)
 

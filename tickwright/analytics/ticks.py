@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.feeds.bars import current_bars
-from tickwright.feeds.ticks import SESSION_KEY, TRADING_ORDER, event_second, timed_ticks, trades, turnover
+from tickwright.feeds.ticks import (
+    SESSION_KEY,
+    TRADING_ORDER,
+    event_second,
+    priced_ticks,
+    timed_ticks,
+    trades,
+    trading_sessions,
+    turnover,
+)
 from tickwright.functions.clock import SESSION_START_MINUTE, clock_time, floor_to, seconds, session_minute
 from tickwright.functions.prices import percent_change, sum_where
 from tickwright.operators.joins import asof_join
 from tickwright.operators.latest import keep_latest
-from tickwright.operators.ordered import OrderedGroups
 
 _VENDOR_COLUMNS = ("tick_time", "order_type", "investor_type", "volume", "average_price", "order_count")
 
@@ -40,8 +48,7 @@ def total_volume(ticks: DataFrame) -> DataFrame:
 
 def running_vwap(ticks: DataFrame) -> DataFrame:
     """For each trade, its ticker's volume and volume-weighted average price so far that day."""
-    sessions = OrderedGroups.of(trades(ticks), SESSION_KEY, TRADING_ORDER, sized_by=ticks)
-    so_far = sessions.running_sum(cumulative_volume=F.col("volume"), turnover=turnover()).result()
+    so_far = trading_sessions(ticks).running_sum(cumulative_volume=F.col("volume"), turnover=turnover()).result()
     vwap = F.try_divide("turnover", "cumulative_volume")
     return so_far.select("tick_id", *SESSION_KEY, "cumulative_volume", vwap.alias("vwap"))
 
@@ -94,7 +101,8 @@ def volume_profile(ticks: DataFrame, slot_minutes: int = 15, session_start: int
 
 def moves_since_last_bar(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """Each trade with its ticker's last finished minute bar of that day, and the price move since its close."""
-    traded = trades(ticks).select("tick_id", *SESSION_KEY, "average_price", clock_time(event_second()).alias("time"))
+    traded_at = clock_time(event_second()).alias("time")
+    traded = priced_ticks(ticks).select("tick_id", *SESSION_KEY, "average_price", traded_at)
     finished = (
         current_bars(bars)
         .where(F.col("close_price").isNotNull())

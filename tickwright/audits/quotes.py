@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.feeds.quotes import typed_columns
-from tickwright.functions.payloads import ANY_RECORD, evaluate_once, json_kind, parse_records
+from tickwright.functions.payloads import evaluate_once, parse_records, record_fields
 from tickwright.functions.prices import is_usable
 from tickwright.operators.joins import lookup
 from tickwright.schemas import QUOTE_PRICES, RAW_QUOTE_RECORD
@@ -56,17 +56,8 @@ def file_states(files: DataFrame) -> DataFrame:
 
 def inferred_fields(files: DataFrame) -> DataFrame:
     """Every top-level key in the files' records, with the type its values suggest and whether it is declared."""
-    records = files.select(F.explode(parse_records("file_text", ANY_RECORD)).alias("record"))
-    # Where a record repeats a key, its last value counts.
-    keys_backwards = F.reverse(F.map_keys("record"))
-    entries = F.filter(
-        F.reverse(F.map_entries("record")), lambda entry, at: F.array_position(keys_backwards, entry.key) == at + 1
-    )
-    kinds = (
-        records.select(F.inline(entries).alias("field_name", "value"))
-        .groupBy("field_name", json_kind(F.col("value")).alias("kind"))
-        .count()
-    )
+    fields = files.select(F.inline(record_fields("file_text")).alias("field_name", "kind"))
+    kinds = fields.groupBy("field_name", "kind").count()
     kind = F.col("kind")
     field_type = (
         F.when(F.count(kind) == 1, F.max(kind)).when(F.every(kind.isin("bigint", "double")), "double").otherwise("string")

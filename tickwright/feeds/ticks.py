@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import clock_second
 from tickwright.functions.parsing import is_time_of_day, second_of_day
 from tickwright.functions.prices import is_usable
+from tickwright.operators.ordered import OrderedGroups
 
 SESSION_KEY = ("ticker", "trade_date")
 TRADING_ORDER = ("second", "tick_id")
@@ -34,6 +35,12 @@ def trades(ticks: DataFrame, *more_columns: str) -> DataFrame:
     return priced_ticks(ticks).select(*TRADE_COLUMNS, *more_columns).distinct()
 
 
+def trading_sessions(ticks: DataFrame) -> OrderedGroups:
+    """The same trades, in trading order within each ticker's day."""
+    priced = priced_ticks(ticks).select(*TRADE_COLUMNS)
+    return OrderedGroups.of(priced, SESSION_KEY, TRADING_ORDER, sized_by=ticks, drop_copies=True)
+
+
 def event_second() -> Column:
     """When a timed tick happened, in wall-clock seconds since 1970."""
     return clock_second("trade_date", "second")
@@ -44,9 +51,12 @@ def turnover() -> Column:
     return F.col("average_price") * F.col("volume")
 
 
-def bar_aggregates() -> list[Column]:
-    """Aggregates: open, high, low, close, volume and tick count of trades from one session."""
-    order = F.struct(*TRADING_ORDER)
+def bar_aggregates(position: str | None = None) -> list[Column]:
+    """Aggregates: open, high, low, close, volume and tick count of trades from one session.
+
+    `position` may name a single number that rises with the trading order, which aggregates faster.
+    """
+    order = position or F.struct(*TRADING_ORDER)
     return [
         F.min_by("average_price", order).alias("open_price"),
         F.max("average_price").alias("high_price"),

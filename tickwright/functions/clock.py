@@ -60,6 +60,11 @@ def format_to_second(time: ColumnOrName) -> Column:
     return F.substring_index(as_column(time).cast("string"), ".", 1)
 
 
+def format_time_of_day(second_of_day: ColumnOrName) -> Column:
+    """Seconds since midnight as HH:mm:ss."""
+    return F.substring_index(clock_time(second_of_day).cast("string"), " ", -1)
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday of a date's week."""
     return F.date_sub(day, F.weekday(day))

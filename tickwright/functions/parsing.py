@@ -13,7 +13,7 @@ from tickwright.functions import ColumnOrName, as_column
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_DECIMAL = r"(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def parse_day(text: ColumnOrName) -> Column:
@@ -42,8 +42,7 @@ def second_of_day(time_text: ColumnOrName) -> Column:
 def parse_price(text: ColumnOrName) -> Column:
     """The value of trimmed decimal text; signs, exponents, NaN and Infinity are allowed."""
     text = as_column(text)
-    pattern = rf"\s*[+-]?(?:{_DECIMAL}(?:[eE][+-]?\d+)?|NaN|Infinity)\s*"
-    return F.when(_matches(text, pattern), text.try_cast("double"))
+    return F.when(_matches(text, rf"\s*[+-]?(?:{_NUMBER}|NaN|Infinity)\s*"), text.try_cast("double"))
 
 
 def parse_volume(text: ColumnOrName) -> Column:
@@ -52,9 +51,9 @@ def parse_volume(text: ColumnOrName) -> Column:
     The digits never pass through a double, so counts above 2^53 stay exact.
     """
     text = as_column(text)
-    whole_part = F.substring_index(F.btrim(text, F.lit(" \t\n\x0b\f\r")), ".", 1)
-    value = F.when(whole_part.isin("", "+", "-"), 0).otherwise(whole_part.try_cast("bigint"))
-    return F.when(_matches(text, rf"\s*[+-]?{_DECIMAL}\s*"), value)
+    whole_part = F.substring_index(text, ".", 1).try_cast("bigint")
+    has_whole_part = _matches(text, r"\s*[+-]?\d++(?:\.\d*+)?\s*")
+    return F.when(has_whole_part, whole_part).when(_matches(text, r"\s*[+-]?\.\d++\s*"), 0)
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -23,11 +23,12 @@ LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# The layout of a record whose fields are not known in advance.
-ANY_RECORD = MapType(StringType(), VariantType())
+_TEXT_ELEMENTS = ArrayType(StringType())
+_TEXT_FIELDS = MapType(StringType(), StringType())
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "end of payload"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
@@ -39,7 +40,7 @@ def decode_utf8(data: ColumnOrName) -> Column:
 def is_json(text: ColumnOrName) -> Column:
     """Whether text is one complete standard JSON value; false for null."""
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
-    parsed = F.from_json(wrapped, ArrayType(StringType()), _STANDARD_JSON)
+    parsed = F.from_json(wrapped, _TEXT_ELEMENTS, _STANDARD_JSON)
     return F.slice(parsed, 2, 2).eqNullSafe(F.array(F.lit(_END_MARKER)))
 
 
@@ -54,20 +55,23 @@ def parse_records(text: ColumnOrName, record: StructType | MapType) -> Column:
     Keys match exactly. A field that is missing or of the wrong kind is null and costs the record
     nothing else; a text field takes the JSON text of any other value.
     """
-    text = as_column(text)
     marker_field = record.names[0] if isinstance(record, StructType) else "marker"
     marker = f'[{{"{marker_field}":"{_END_MARKER}"}}]'
-    is_bare = _opens_with(text, "{")
-    wrapped = F.when(is_bare, F.concat(F.lit("[["), text, F.lit(f"],{marker}]"))).otherwise(
-        F.concat(F.lit("["), text, F.lit(f",{marker}]"))
-    )
 
-    def unwrap(parsed: Column) -> Column:
-        records, found = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)[marker_field]
-        is_complete = found.cast("string") == _END_MARKER
-        return F.when(is_complete & (~is_bare | (F.size(records) == 1)), records)
+    def parse(payload: Column) -> Column:
+        is_bare = _opens_with(payload, "{")
+        wrapped = F.when(is_bare, F.concat(F.lit("[["), payload, F.lit(f"],{marker}]"))).otherwise(
+            F.concat(F.lit("["), payload, F.lit(f",{marker}]"))
+        )
+
+        def unwrap(parsed: Column) -> Column:
+            records, found = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)[marker_field]
+            is_complete = found.cast("string") == _END_MARKER
+            return F.when(is_complete & (~is_bare | (F.size(records) == 1)), records)
+
+        return evaluate_once(F.from_json(wrapped, ArrayType(ArrayType(record)), _STANDARD_JSON), unwrap)
 
-    return evaluate_once(F.from_json(wrapped, ArrayType(ArrayType(record)), _STANDARD_JSON), unwrap)
+    return evaluate_once(as_column(text), parse)
 
 
 def parse_array_elements(text: ColumnOrName, record: StructType) -> Column:
@@ -76,15 +80,35 @@ def parse_array_elements(text: ColumnOrName, record: StructType) -> Column:
     Any text that is not a complete array gives null.
     """
     one_by_one = F.transform(
-        _variant_elements(text),
-        lambda element: F.when(
-            json_kind(element) == "struct", F.from_json(F.to_json(element), record, _STANDARD_JSON)
-        ),
+        _element_texts(text),
+        lambda element: F.when(element.startswith("{"), F.from_json(element, record, _STANDARD_JSON)),
     )
     elements = F.coalesce(parse_records(text, record), F.when(is_json(text), one_by_one))
     return F.when(_opens_with(text, "["), elements)
 
 
+def record_fields(text: ColumnOrName) -> Column:
+    """The `name` and `kind` of each top-level field of each record that `parse_records` would find.
+
+    A kind is string, bigint, double, boolean, array or struct, or null for JSON null. Where a record
+    repeats a key, its last value counts.
+    """
+
+    def describe(record: Column, shapes: Column) -> Column:
+        fields = F.zip_with(
+            F.map_keys(record),
+            F.map_values(shapes),
+            lambda name, shape: F.struct(name.alias("name"), _kind(shape).alias("kind")),
+        )
+        return evaluate_once(
+            F.reverse(F.map_keys(record)),
+            lambda names: F.filter(F.reverse(fields), lambda field, at: F.array_position(names, field["name"]) == at + 1),
+        )
+
+    records = F.zip_with(parse_records(text, _TEXT_FIELDS), parse_records(_blank_strings(text), _TEXT_FIELDS), describe)
+    return F.flatten(F.array_compact(records))
+
+
 def rewrite_field(array_text: ColumnOrName, field: str, rewrite: Callable[[Column], Column]) -> Column:
     """Rewrite one text field in each object of a valid JSON array and return the array's text.
 
@@ -92,7 +116,7 @@ def rewrite_field(array_text: ColumnOrName, field: str, rewrite: Callable[[Colum
     without the field doesn't gain it.
     """
 
-    def rewrite_record(record: Column) -> Column:
+    def rewrite_variants(record: Column) -> Column:
         return F.transform_values(
             record,
             lambda key, value: F.when(
@@ -100,15 +124,21 @@ def rewrite_field(array_text: ColumnOrName, field: str, rewrite: Callable[[Colum
             ).otherwise(value),
         )
 
-    def element_text(element: Column) -> Column:
-        rewritten = F.to_json(rewrite_record(element.try_cast(ANY_RECORD)))
-        return F.coalesce(rewritten, F.to_json(element), F.lit("null"))
+    def rewrite_text(element: Column) -> Column:
+        fields = F.from_json(element, _TEXT_FIELDS)
+        values = _member_texts(element, lambda text: F.map_values(F.from_json(text, _TEXT_FIELDS)))
+        new_value = _as_json(rewrite(F.from_json(element, StructType().add(field, "string"))[field]))
+        members = F.zip_with(
+            F.map_keys(fields),
+            values,
+            lambda key, value: F.concat_ws(":", _as_json(key), F.when(key == field, new_value).otherwise(value)),
+        )
+        return F.when(element.startswith("{"), F.format_string("{%s}", F.array_join(members, ","))).otherwise(element)
 
-    records = F.from_json(array_text, ArrayType(ANY_RECORD), _STANDARD_JSON)
-    mixed = F.array_join(F.transform(_variant_elements(array_text), element_text), ",")
-    return F.coalesce(
-        F.to_json(F.transform(records, rewrite_record)), F.concat(F.lit("["), mixed, F.lit("]"))
-    )
+    # One pass through variants serves an array of ordinary records. Anything else is taken apart as text.
+    records = F.from_json(array_text, ArrayType(MapType(StringType(), VariantType())), _STANDARD_JSON)
+    elements = F.array_join(F.transform(_element_texts(array_text), rewrite_text), ",")
+    return F.coalesce(F.to_json(F.transform(records, rewrite_variants)), F.concat(F.lit("["), elements, F.lit("]")))
 
 
 def quote_numbers(text: ColumnOrName, fields: Iterable[str]) -> Column:
@@ -120,17 +150,6 @@ def quote_numbers(text: ColumnOrName, fields: Iterable[str]) -> Column:
     return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
 
 
-def json_kind(value: Column) -> Column:
-    """A variant's kind: string, bigint, double, boolean, array or struct; null for JSON null."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind.isin("STRING", "BIGINT", "DOUBLE", "BOOLEAN"), F.lower(kind))
-        .when(kind.startswith("DECIMAL"), "double")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "struct")
-    )
-
-
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind a costly expression so that `use` can mention it many times for the price of one."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -140,5 +159,34 @@ def _opens_with(text: ColumnOrName, bracket: str) -> Column:
     return as_column(text).rlike(rf"\A[ \t\r\n]*+\{bracket}")
 
 
-def _variant_elements(array_text: ColumnOrName) -> Column:
-    return F.try_parse_json(array_text).try_cast(ArrayType(VariantType()))
+def _blank_strings(text: ColumnOrName) -> Column:
+    """JSON with every string emptied. Read as text, its members then show their kind: a string is ""."""
+    return F.regexp_replace(text, _JSON_STRING, '""')
+
+
+def _kind(shape: Column) -> Column:
+    return (
+        F.when(shape == "", "string")
+        .when(shape.startswith("{"), "struct")
+        .when(shape.startswith("["), "array")
+        .when(shape.isin("true", "false"), "boolean")
+        .when(shape.try_cast("bigint").isNotNull(), "bigint")
+        .when(shape.isNotNull(), "double")
+    )
+
+
+def _element_texts(array_text: ColumnOrName) -> Column:
+    return _member_texts(as_column(array_text), lambda text: F.from_json(text, _TEXT_ELEMENTS))
+
+
+def _member_texts(text: Column, members: Callable[[Column], Column]) -> Column:
+    """The JSON text of a container's members. Reading them as text unquotes strings, so those are quoted again."""
+    return F.zip_with(
+        members(text),
+        members(_blank_strings(text)),
+        lambda member, shape: F.when(shape != "", member).otherwise(_as_json(member)),
+    )
+
+
+def _as_json(value: Column) -> Column:
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))

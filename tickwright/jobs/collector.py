@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.feeds.directory import watched
 from tickwright.feeds.responses import cut_dates_to_days, element_dates, failure_reason
-from tickwright.functions.payloads import evaluate_once
 from tickwright.jobs.side_by_side import run_side_by_side
 from tickwright.session import cached
 from tickwright.sinks.journal import Journal
@@ -111,9 +110,14 @@ def delivery_counts(messages: DataFrame, receipts: Receipts) -> DataFrame:
 
 
 def _prepare(answers: DataFrame) -> DataFrame:
-    """Each answer with its `outcome` and, if it is to be delivered, its `payload`."""
-    judged = answers.withColumn("outcome", F.coalesce(failure_reason(), F.lit(DELIVERED)))
-    return judged.withColumn("payload", F.when(F.col("outcome") == DELIVERED, cut_dates_to_days("body"))).drop("body")
+    """Each answer with its `outcome` and, if it is to be delivered, its `payload` and record counts."""
+    return (
+        answers.withColumn("outcome", F.coalesce(failure_reason(), F.lit(DELIVERED)))
+        .withColumn("payload", F.when(F.col("outcome") == DELIVERED, cut_dates_to_days("body")))
+        .withColumn("dates", element_dates("payload"))
+        .withColumns({"record_count": F.array_size("dates"), "undated_count": F.array_size(F.filter("dates", F.isnull))})
+        .drop("body", "dates")
+    )
 
 
 def _deliver(
@@ -121,19 +125,9 @@ def _deliver(
 ) -> None:
     good = prepared.where(F.col("outcome") == DELIVERED)
     topic.publish(as_messages(good, "response_id", "coin", "payload", "page_no"), in_key_order, batch_name)
-
-    counts = evaluate_once(
-        element_dates("payload"),
-        lambda dates: F.struct(
-            F.array_size(dates).alias("record_count"), F.array_size(F.filter(dates, F.isnull)).alias("undated_count")
-        ),
-    )
-    issued = prepared.select(
-        F.lit(topic.name).alias("topic"), "coin", "page_no", "response_id", "http_status", "outcome", counts.alias("n")
-    )
-    with cached(issued.select("*", "n.*").drop("n")) as issued:
-        receipts.append(issued, batch_name)
-        _log_outcomes(topic.name, issued)
+    issued = prepared.drop("payload").withColumn("topic", F.lit(topic.name))
+    receipts.append(issued, batch_name)
+    _log_outcomes(topic.name, issued)
 
 
 def _log_outcomes(topic: str, issued: DataFrame) -> None:

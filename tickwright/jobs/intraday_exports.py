@@ -14,6 +14,7 @@ from tickwright.feeds.ticks import SESSION_KEY
 from tickwright.functions.clock import format_to_second, week_range
 from tickwright.operators.joins import lookup
 from tickwright.operators.latest import keep_latest
+from tickwright.operators.ordered import OrderedGroups
 from tickwright.operators.packing import json_array_agg, number_chunks, unpack_records
 from tickwright.schemas import BAR_FIELDS, BAR_RECORD, TICK_FIELDS, TICK_RECORD, from_wire_names
 from tickwright.sinks.table import Table
@@ -66,8 +67,9 @@ class BarExport:
         chosen = lookup(in_range, watched(watchlists, "stock", "ticker"), ["ticker"])
         own_key = chosen.withColumn("untimed_id", F.when(F.col("bar_time").isNull(), F.col("bar_id")))
         current = keep_latest(own_key, [*BAR_KEY, "untimed_id"], ["bar_id"])
+        tickers = OrderedGroups.of(current, ["ticker"], ["bar_time", "bar_id"], sized_by=in_range)
         arrays = (
-            number_chunks(current, ["ticker"], ["bar_time", "bar_id"], self._bars_per_array, sized_by=in_range)
+            number_chunks(tickers, self._bars_per_array)
             .withColumn("bar_time", format_to_second("bar_time"))
             .groupBy("ticker", "chunk_no")
             .agg(json_array_agg(BAR_FIELDS, "position").alias("value"))
@@ -81,9 +83,9 @@ class BarExport:
 
 def publish_tick_messages(ticks: DataFrame, topic: Topic, ticks_per_message: int = 500) -> None:
     """Publish each ticker's day in id order as messages keyed by the ticker, each tick once and whole."""
-    once = ticks.where(F.col("ticker").isNotNull()).distinct()
+    sessions = OrderedGroups.of(ticks.where(F.col("ticker").isNotNull()), SESSION_KEY, ["tick_id"], drop_copies=True)
     chunks = (
-        number_chunks(once, SESSION_KEY, ["tick_id"], ticks_per_message, sized_by=ticks)
+        number_chunks(sessions, ticks_per_message)
         .groupBy(*SESSION_KEY, "chunk_no")
         .agg(
             F.count("*").alias("record_count"),

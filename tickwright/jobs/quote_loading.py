@@ -12,7 +12,7 @@ from tickwright.audits.quotes import judge_quotes
 from tickwright.feeds.quotes import type_quotes
 from tickwright.functions.payloads import LOSSLESS_JSON
 from tickwright.schemas import QUOTE_FIELDS, TYPED_QUOTE_RECORD, from_wire_names, to_wire_names
-from tickwright.session import scoped_settings
+from tickwright.session import cached, scoped_settings, shuffle_partitions
 from tickwright.sinks.mapping import mapping_for
 from tickwright.sinks.search import SearchIndex
 from tickwright.sinks.table import Table
@@ -45,9 +45,12 @@ def export_by_company(raw_quotes: DataFrame, path: str) -> None:
     readable = F.regexp_extract(F.regexp_replace(company, "[^A-Za-z0-9]", "_"), r"\A.{0,64}", 0)
     digest = F.sha1(company)
     folder = F.when(company.rlike(r"\A[A-Z0-9]{1,64}\z"), company).otherwise(F.concat_ws("-", readable, digest))
-    quotes = type_quotes(raw_quotes).where(company.isNotNull()).select(*QUOTE_FIELDS)
-    records = to_wire_names(quotes, QUOTE_FIELDS).withColumn("dataset", folder)
-    records.hint("rebalance", "dataset").write.partitionBy("dataset").options(**LOSSLESS_JSON).json(path)
+    quotes = type_quotes(raw_quotes.where(company.isNotNull()).withColumn("spread", F.hash("*")))
+    with cached(to_wire_names(quotes.select(*QUOTE_FIELDS, "spread", folder.alias("dataset")), QUOTE_FIELDS)) as records:
+        # Ranges give every task an equal share of the folders to create, and split a very large company.
+        tasks = shuffle_partitions(records.sparkSession)
+        spread = records.repartitionByRange(tasks, "dataset", "spread").drop("spread")
+        spread.write.partitionBy("dataset").options(**LOSSLESS_JSON).json(path)
 
 
 def read_company_export(spark: SparkSession, path: str) -> DataFrame:

@@ -11,8 +11,8 @@ from tickwright.storage import materialize
 
 _TRAITS = ("mean_change", "volatility", "up_share")
 
-# A trait whose deviation is below this fraction of its size varies only by rounding.
-_ROUNDING = 1e-12
+# Traits that agree to this many decimals differ only by the order in which they were summed.
+_DECIMALS = 9
 
 
 def behavior_clusters(changes: DataFrame, cluster_count: int = 5, min_days: int = 20, seed: int = 1) -> DataFrame:
@@ -31,9 +31,9 @@ def behavior_clusters(changes: DataFrame, cluster_count: int = 5, min_days: int
     )
     moments = traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _TRAITS)).first()
     standardised = [
-        (F.col(name) - mean) / deviation
+        F.round((F.col(name) - mean) / deviation, _DECIMALS)
         for name, (mean, deviation) in zip(_TRAITS, moments)
-        if deviation is not None and deviation > _ROUNDING * max(abs(mean), 1)
+        if deviation is not None and deviation > 10**-_DECIMALS * max(abs(mean), 1)
     ]
     if not standardised:
         return traits.withColumn("cluster_no", F.lit(0))

@@ -6,36 +6,46 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickwright.feeds.ticks import trades, turnover
-from tickwright.storage import materialize
+from tickwright.session import cached
 
-# Features are logarithms or small numbers, so a tree can split the missing ones off at this value.
-_MISSING = -1e9
+# Features are small whole numbers, so a tree can split the missing ones off at this value.
+_MISSING = -1_000_000
 
 
 def split_ticks(ticks: DataFrame, train_before: date) -> tuple[DataFrame, DataFrame]:
     """The labelled trades before a day, to learn from, and all other trades."""
     is_training = F.col("investor_type").isNotNull() & (F.col("trade_date") < F.lit(train_before))
-    traded = materialize(trades(ticks, "investor_type", "order_type", "order_count", "prev_price_change"), "trades")
+    traded = trades(ticks, "investor_type", "order_type", "order_count", "prev_price_change")
     return traded.where(is_training), traded.where(~is_training)
 
 
-def train(labelled: DataFrame, max_depth: int = 7, min_leaf_ticks: int = 30, seed: int = 1) -> PipelineModel | None:
-    """Fit a decision tree, which needs one pass over the ticks per level; None without any tick."""
-    if labelled.isEmpty():
-        return None
+def train(labelled: DataFrame, max_depth: int = 6, min_leaf_ticks: int = 30, seed: int = 1) -> PipelineModel | None:
+    """Fit a decision tree to all the labelled trades; None without any.
+
+    The features are coarse enough that trades fall into a limited number of cells. One pass counts
+    them, and the tree is grown on the cells, weighted by their counts, instead of on the trades.
+    """
     features = _features()
-    stages = [
-        StringIndexer(inputCol="investor_type", outputCol="label"),
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_ticks, maxBins=64, seed=seed),
-    ]
-    return Pipeline(stages=stages).fit(labelled.withColumns(features))
+    with cached(labelled.withColumns(features).groupBy("investor_type", *features).count()) as cells:
+        label_counts = cells.groupBy("investor_type").agg(F.sum("count")).collect()
+        if not label_counts:
+            return None
+        commonest_first = [label for label, _ in sorted(label_counts, key=lambda row: (-row[1], row[0]))]
+        tree = DecisionTreeClassifier(
+            weightCol="count",
+            maxDepth=max_depth,
+            maxBins=128,
+            minWeightFractionPerNode=min(min_leaf_ticks / sum(count for _, count in label_counts), 0.05),
+            seed=seed,
+        )
+        indexer = StringIndexerModel.from_labels(commonest_first, "investor_type", "label")
+        return Pipeline(stages=[indexer, VectorAssembler(inputCols=list(features), outputCol="features"), tree]).fit(cells)
 
 
 def predict(model: PipelineModel | None, traded: DataFrame) -> DataFrame:
@@ -64,17 +74,16 @@ def held_out_error(model: PipelineModel, predictions: DataFrame) -> Row:
 
 
 def _features() -> dict[str, Column]:
-    side = F.when(F.col("order_type") == "Buy", 1).when(F.col("order_type") == "Sell", -1).otherwise(0)
     features = {
-        "log_turnover": F.log(turnover()),
-        "log_order_value": F.log(F.try_divide(turnover(), "order_count")),
-        "log_volume": F.log("volume"),
-        "log_order_size": F.log(F.try_divide("volume", "order_count")),
-        "log_price": F.log("average_price"),
-        "orders": F.col("order_count"),
-        "side": side,
-        "time_of_day": F.col("second"),
-        "price_step": F.col("prev_price_change"),
+        "turnover_level": _log_level(turnover(), 0.1),
+        "order_value_level": _log_level(F.try_divide(turnover(), "order_count"), 0.25),
+        "volume_level": _log_level(F.col("volume"), 0.5),
+        "side": F.when(F.col("order_type") == "Buy", 1).when(F.col("order_type") == "Sell", -1).otherwise(0),
+        "hour": F.col("second") / 3600,
+        "price_direction": F.signum("prev_price_change"),
     }
-    doubles = {name: value.cast("double") for name, value in features.items()}
-    return {name: F.when(F.abs(value) < float("inf"), value).otherwise(_MISSING) for name, value in doubles.items()}
+    return {name: F.coalesce(value.try_cast("int"), F.lit(_MISSING)) for name, value in features.items()}
+
+
+def _log_level(value: Column, step: float) -> Column:
+    return F.rint(F.log(value) / step)

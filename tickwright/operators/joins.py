@@ -47,15 +47,17 @@ def asof_join(
 ) -> DataFrame:
     """Give each row the latest `history` row with its keys whose `time` is not after its own.
 
-    Rows without one get nulls. `history` has one row per keys and time, and `row_id` tells `rows`
-    apart. Both sides are merged into one timeline, so no row meets more than its one partner.
+    Rows without one get nulls. `history` has one row per keys and time. Rows that share a `row_id`
+    must be copies, and come out once. Both sides are merged into one timeline, so no row meets more
+    than its one partner.
     """
     values = [name for name in history.columns if name not in (*keys, time)]
     entries = history.select(*keys, time, F.struct(*values).alias("_entry"))
     timeline = rows.unionByName(entries, allowMissingColumns=True)
     # History rows have no id, and nulls sort first, so they precede the rows of the same instant.
-    matched = OrderedGroups.of(timeline, keys, [time, row_id], sized_by).previous("_match", F.col("_entry"))
-    return matched.result().where(F.col("_entry").isNull()).select(*rows.columns, "_match.*")
+    in_order = OrderedGroups.of(timeline, keys, [time, row_id], sized_by, drop_copies=True)
+    matched = in_order.previous("_match", F.col("_entry")).result()
+    return matched.where(F.col("_entry").isNull()).select(*rows.columns, "_match.*")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -32,13 +32,13 @@ class OrderedGroups:
     """Rows in groups with a total order, cut into pieces that each fit one task.
 
     A piece is a whole group (`SLICE` is `WHOLE_GROUP`) or one of a large group's consecutive
-    slices (`SLICE` rises with the order).
+    slices (`SLICE` rises with the order). `sliced_rows` are the rows of the latter, if there are any.
     """
 
     rows: DataFrame
+    sliced_rows: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
 
     @classmethod
     def of(
@@ -47,33 +47,38 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         sized_by: DataFrame | None = None,
+        drop_copies: bool = False,
     ) -> OrderedGroups:
         """Measure the groups and slice the large ones.
 
-        The `order` columns ascend and must tell the rows of a group apart. `sized_by` may name
+        The `order` columns ascend and must tell the rows of a group apart, exact copies aside if
+        `drop_copies` is set; that removes them without a shuffle of its own. `sized_by` may name
         rows with the same key columns and about the same group sizes that are cheaper to count,
         such as the input before cleaning.
         """
         tasks = shuffle_partitions(rows.sparkSession)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
         heavy = _heavy_buckets(rows if sized_by is None else sized_by, bucket, tasks)
-        pieces = rows.withColumn(SLICE, F.lit(WHOLE_GROUP))
+        pieces, slices = rows.withColumn(SLICE, F.lit(WHOLE_GROUP)), None
         if heavy:
-            ranges = rows.where(bucket.isin(heavy)).repartitionByRange(tasks, *keys, *order)
+            large = rows.where(bucket.isin(heavy))
+            # Copies would share a range, and in a large group they may be what makes it large.
+            ranges = (large.distinct() if drop_copies else large).repartitionByRange(tasks, *keys, *order)
             # Range bounds are sampled anew on every run, so the slices are written down once.
             slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
             pieces = pieces.where(~bucket.isin(heavy)).unionByName(slices)
-        return cls(pieces, tuple(keys), tuple(order), bool(heavy))
+        groups = cls(pieces, slices, tuple(keys), tuple(order))
+        return groups._without_copies() if drop_copies else groups
 
     @property
     def piece(self) -> tuple[str, ...]:
         """The columns that identify a piece."""
         return (*self.keys, SLICE)
 
-    @property
-    def sliced_rows(self) -> DataFrame:
-        """The rows of the groups that were cut into slices."""
-        return self.rows.where(F.col(SLICE) != WHOLE_GROUP)
+    def within_piece(self, backwards: bool = False) -> WindowSpec:
+        """The window over one piece in order."""
+        direction = F.desc if backwards else F.asc
+        return Window.partitionBy(*self.piece).orderBy(*map(direction, self.order))
 
     def result(self) -> DataFrame:
         """The rows with every column added so far."""
@@ -81,7 +86,7 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep only some rows; later calculations see just these."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._transform(lambda rows: rows.where(condition))
 
     def row_number(self, name: str) -> OrderedGroups:
         """Add each row's position in its group, from 1, as a 64-bit integer."""
@@ -89,19 +94,18 @@ class OrderedGroups:
 
     def running_sum(self, **values: Column) -> OrderedGroups:
         """Add, for each non-null value, its sum from the group's first row up to this one."""
-        so_far = self._within_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = {name: F.sum(value).over(so_far) for name, value in values.items()}
-        if not self.is_sliced:
+        so_far = self.within_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = {name: F.try_sum(value).over(so_far) for name, value in values.items()}
+        if self.sliced_rows is None:
             return self._with_columns(local)
-        totals = self.sliced_rows.groupBy(*self.piece).agg(
-            *(F.sum(value).alias(name) for name, value in values.items())
-        )
-        carried = self._carry(
-            totals, lambda before: F.struct(*(F.sum(name).over(before).alias(name) for name in values))
-        )
-        return carried._with_columns(
-            {name: local[name] + F.coalesce(F.col(_CARRY)[name], F.lit(0)) for name in values}
-        )
+
+        def earlier_totals(before: WindowSpec) -> Column:
+            return F.struct(*(F.try_sum(name).over(before).alias(name) for name in values))
+
+        totals = [F.try_sum(value).alias(name) for name, value in values.items()]
+        carried = self._carry(self.sliced_rows.groupBy(*self.piece).agg(*totals), earlier_totals)
+        offset = {name: F.when(F.col(_CARRY).isNull(), 0).otherwise(F.col(_CARRY)[name]) for name in values}
+        return carried._with_columns({name: F.try_add(local[name], offset[name]) for name in values})
 
     def previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the nearest non-null `value` among the rows before this one."""
@@ -113,45 +117,50 @@ class OrderedGroups:
 
     def preceding_sum(self, name: str, value: Column, length: int) -> OrderedGroups:
         """Add the sum of a non-null value over the `length` rows before this one; null with fewer."""
-        frame = self._within_piece().rowsBetween(-length, -1)
-        total = F.sum(value).over(frame)
-        lacking = length + 1 - F.row_number().over(self._within_piece())
-        if not self.is_sliced:
+        total = F.sum(value).over(self.within_piece().rowsBetween(-length, -1))
+        lacking = length + 1 - F.row_number().over(self.within_piece())
+        if self.sliced_rows is None:
             return self._with_columns({name: F.when(lacking <= 0, total)})
 
-        age = F.row_number().over(self._within_piece(backwards=True))
-        tails = (
-            self.sliced_rows.select(*self.piece, age.alias("age"), value.alias("value"))
-            .where(F.col("age") <= length)
-            .groupBy(*self.piece)
-            .agg(F.sort_array(F.collect_list(F.struct("age", "value")))["value"].alias("tail"))
-        )
-
         def newest_first(before: WindowSpec) -> Column:
             recent_tails = F.collect_list("tail").over(before.rowsBetween(-length, -1))
             return F.slice(F.flatten(F.reverse(recent_tails)), 1, length)
 
-        carried = self._carry(tails, newest_first)
-        rows = carried.rows.withColumns({name: F.coalesce(total, F.lit(0)), "_lacking": lacking})
-        sum_type = rows.schema[name].dataType
-        completed = F.aggregate(
-            F.slice(_CARRY, 1, F.col("_lacking")), F.col(name), lambda acc, x: (acc + x).cast(sum_type)
-        )
-        whole = F.when(F.col("_lacking") <= 0, F.col(name)).when(
-            F.array_size(_CARRY) >= F.col("_lacking"), completed
+        def complete(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumns({name: F.coalesce(total, F.lit(0)), "_lacking": lacking})
+            partial, count, sum_type = F.col(name), F.col("_lacking"), rows.schema[name].dataType
+            completed = F.aggregate(F.slice(_CARRY, 1, count), partial, lambda acc, x: (acc + x).cast(sum_type))
+            whole = F.when(count <= 0, partial).when(F.array_size(_CARRY) >= count, completed)
+            return rows.withColumn(name, whole).drop(_CARRY, "_lacking")
+
+        age = F.row_number().over(self.within_piece(backwards=True))
+        tails = (
+            self.sliced_rows.select(*self.piece, age.alias("_age"), value.alias("_value"))
+            .where(F.col("_age") <= length)
+            .groupBy(*self.piece)
+            .agg(F.sort_array(F.collect_list(F.struct("_age", "_value")))["_value"].alias("tail"))
         )
-        return replace(self, rows=rows.withColumn(name, whole).drop(_CARRY, "_lacking"))
+        return self._carry(tails, newest_first)._transform(complete)
+
+    def with_carried(self, carried: DataFrame) -> OrderedGroups:
+        """Add the values carried into each row's slice, or nulls at the start of a group.
+
+        `carried` has one row per slice that continues a group. Only one group can cross each
+        range bound, so there are fewer such rows than tasks and they are safe to broadcast.
+        """
+        names = {name: f"_carried_{name}" for name in self.piece}
+        same_piece = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+        small = F.broadcast(carried.withColumnsRenamed(names))
+        return self._transform(lambda rows: rows.join(small, same_piece, "left").drop(*names.values()))
 
     def _nearest(self, name: str, value: Column, backwards: bool) -> OrderedGroups:
-        passed = self._within_piece(backwards).rowsBetween(Window.unboundedPreceding, -1)
+        passed = self.within_piece(backwards).rowsBetween(Window.unboundedPreceding, -1)
         local = F.last(value, ignorenulls=True).over(passed)
-        if not self.is_sliced:
+        if self.sliced_rows is None:
             return self._with_columns({name: local})
-        pick = F.min_by if backwards else F.max_by
-        edges = self.sliced_rows.groupBy(*self.piece).agg(
-            pick(value, F.when(value.isNotNull(), F.struct(*self.order))).alias("edge")
-        )
-        carried = self._carry(edges, lambda before: F.last("edge", ignorenulls=True).over(before), backwards)
+        edge = (F.min_by if backwards else F.max_by)(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        edges = self.sliced_rows.groupBy(*self.piece).agg(edge.alias("_edge"))
+        carried = self._carry(edges, lambda before: F.last("_edge", ignorenulls=True).over(before), backwards)
         return carried._with_columns({name: F.coalesce(local, F.col(_CARRY))})
 
     def _carry(
@@ -160,30 +169,19 @@ class OrderedGroups:
         """Attach to each slice a fold over the summaries of its group's slices before it."""
         across = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if backwards else SLICE)
         carry = fold(across.rowsBetween(Window.unboundedPreceding, -1))
-        carried = (
-            summaries.withColumns({_CARRY: carry, "_slice_no": F.row_number().over(across)})
-            .where(F.col("_slice_no") > 1)
-            .select(*self.piece, _CARRY)
-        )
-        return replace(self, rows=self.join_carried(carried))
+        folded = summaries.withColumns({_CARRY: carry, "_slice_no": F.row_number().over(across)})
+        return self.with_carried(folded.where(F.col("_slice_no") > 1).select(*self.piece, _CARRY))
 
-    def join_carried(self, carried: DataFrame) -> DataFrame:
-        """The rows with the values carried into their slice, or nulls at the start of a group.
-
-        `carried` has one row per slice that continues a group. Only one group can cross each
-        range bound, so there are fewer such rows than tasks and they are safe to broadcast.
-        """
-        names = {name: f"_carried_{name}" for name in self.piece}
-        same_piece = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
-        carried = F.broadcast(carried.withColumnsRenamed(names))
-        return self.rows.join(carried, same_piece, "left").drop(*names.values())
-
-    def _within_piece(self, backwards: bool = False) -> WindowSpec:
-        direction = F.desc if backwards else F.asc
-        return Window.partitionBy(*self.piece).orderBy(*map(direction, self.order))
+    def _without_copies(self) -> OrderedGroups:
+        is_first = F.rank().over(self.within_piece()) == F.row_number().over(self.within_piece())
+        return replace(self, rows=self.rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first"))
 
     def _with_columns(self, columns: dict[str, Column]) -> OrderedGroups:
-        return replace(self, rows=self.rows.withColumns(columns).drop(_CARRY))
+        return self._transform(lambda rows: rows.withColumns(columns).drop(_CARRY))
+
+    def _transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        sliced_rows = None if self.sliced_rows is None else step(self.sliced_rows)
+        return replace(self, rows=step(self.rows), sliced_rows=sliced_rows)
 
 
 def _heavy_buckets(rows: DataFrame, bucket: Column, tasks: int) -> list[int]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +22,14 @@ def json_array_agg(fields: Mapping[str, str], position: ColumnOrName) -> Column:
     return F.to_json(F.sort_array(entries)["record"], LOSSLESS_JSON)
 
 
-def number_chunks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    chunk_size: int,
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
+def number_chunks(groups: OrderedGroups, chunk_size: int) -> DataFrame:
     """Add each row's `position` in its group and its `chunk_no`, both from 1.
 
     Every chunk but a group's last has `chunk_size` rows, which makes chunks safe to pack.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
-    numbered = OrderedGroups.of(rows, keys, order, sized_by).row_number("position").result()
+    numbered = groups.row_number("position").result()
     return numbered.withColumn("chunk_no", F.expr(f"int((position - 1) div {int(chunk_size)} + 1)"))
 
 

@@ -22,43 +22,44 @@ _HELPERS = ("_size", "_opens_piece", "_closed", "_fill")
 
 
 def number_segments(groups: OrderedGroups, size: str, target: int) -> DataFrame:
-    """Add `segment_no`, from 1 within each group. Sizes are positive integers; rows are never split."""
+    """Add `segment_no`, from 1 within each group, and `fill_before`, what the segment held before the row.
+
+    Sizes are positive integers, and a row is never split.
+    """
     if target < 1:
         raise ValueError("target must be at least 1")
     # A row at or above the target always closes its segment, so capping sizes changes no cut and
     # keeps the running sums far from overflow.
     capped = F.least(F.col(size), F.lit(target)).cast("bigint").alias("_size")
-    if groups.is_sliced:
-        slices = groups.sliced_rows.select(*groups.piece, *groups.order, capped)
-        rows = groups.join_carried(_inherited_states(groups, slices, target))
-    else:
+    if groups.sliced_rows is None:
         rows = groups.rows.withColumns({"_closed": F.lit(0), "_fill": F.lit(0)})
+    else:
+        slices = groups.sliced_rows.select(*groups.piece, *groups.order, capped)
+        rows = groups.with_carried(_inherited_states(groups, slices, target)).rows.fillna(0, ["_closed", "_fill"])
     columns = groups.result().schema
-    opens_piece = F.lag(F.lit(False), default=True).over(Window.partitionBy(*groups.piece).orderBy(*groups.order))
     prepared = (
-        rows.withColumn("_opens_piece", opens_piece)
+        rows.withColumn("_opens_piece", F.row_number().over(groups.within_piece()) == 1)
         .sortWithinPartitions(*groups.piece, *groups.order)
         .select(*columns.names, capped, "_opens_piece", "_closed", "_fill")
-        .fillna(0, ["_closed", "_fill"])
     )
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closed = fill = 0
         for batch in batches:
-            sizes, opens, inherited_closed, inherited_fill = (
-                batch[name].to_numpy(zero_copy_only=False) for name in _HELPERS
-            )
-            numbers = np.empty(len(sizes), dtype=np.int64)
+            sizes, opens, closed_before, fill_before = (batch[name].to_numpy(False) for name in _HELPERS)
+            numbers, fills = np.empty((2, len(sizes)), dtype=np.int64)
             bounds = np.union1d(np.flatnonzero(opens), [0, len(sizes)])
             for start, end in zip(bounds[:-1], bounds[1:]):
                 if opens[start]:
-                    closed, fill = int(inherited_closed[start]), int(inherited_fill[start])
-                closers, fill = _closing_rows(sizes[start:end], fill, target)
-                numbers[start:end] = closed + 1 + np.searchsorted(closers, np.arange(end - start))
-                closed += len(closers)
-            yield batch.drop_columns(list(_HELPERS)).append_column("segment_no", pa.array(numbers))
+                    closed, fill = int(closed_before[start]), int(fill_before[start])
+                levels = _fill_levels(sizes[start:end], fill, target)
+                closed_so_far = closed + np.append(0, np.cumsum(levels[1:] == 0))
+                numbers[start:end], fills[start:end] = closed_so_far[:-1] + 1, levels[:-1]
+                closed, fill = closed_so_far[-1], levels[-1]
+            numbered = batch.drop_columns(list(_HELPERS)).append_column("segment_no", pa.array(numbers))
+            yield numbered.append_column("fill_before", pa.array(fills))
 
-    return prepared.mapInArrow(number, _with_integers(columns, "segment_no"))
+    return prepared.mapInArrow(number, _with_integers(columns, "segment_no", "fill_before"))
 
 
 def _inherited_states(groups: OrderedGroups, slices: DataFrame, target: int) -> DataFrame:
@@ -91,15 +92,15 @@ def _inherited_states(groups: OrderedGroups, slices: DataFrame, target: int) ->
     )
 
 
-def _closing_rows(sizes: np.ndarray, fill: int, target: int) -> tuple[list[int], int]:
-    """The positions of the rows that close a segment, and the fill left over at the end."""
-    totals = np.cumsum(sizes) + fill
-    next_closer = np.searchsorted(totals, totals + target)
-    closers, row = [], np.searchsorted(totals, target)
-    while row < len(sizes):
-        closers.append(row)
-        row = next_closer[row]
-    return closers, int(totals[-1] - (totals[closers[-1]] if closers else 0))
+def _fill_levels(sizes: np.ndarray, fill: int, target: int) -> np.ndarray:
+    """The open segment's fill before each row and after the last, starting from `fill`."""
+    totals = np.cumsum(np.append(fill, sizes))
+    next_cut = np.searchsorted(totals, totals + target)
+    emptied, cut = np.zeros_like(totals), np.searchsorted(totals, target)
+    while cut < len(totals):
+        emptied[cut] = totals[cut]
+        cut = next_cut[cut]
+    return totals - np.maximum.accumulate(emptied)
 
 
 def _outcomes(sizes: np.ndarray, target: int) -> dict[str, np.ndarray]:

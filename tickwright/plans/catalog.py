@@ -33,7 +33,10 @@ def all_plans() -> dict[str, Plan]:
 def equivalent_sql(plan: Plan) -> str | None:
     """A self-contained DuckDB query for a plan's result over views named like the tables, if there is one."""
     statement = files(plan.__module__.rpartition(".")[0]) / f"{plan.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_cleaned_feeds(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_cleaned_feeds(statement: str) -> str:
+    """A DuckDB query together with the shared definitions of the cleaned feeds that it may use."""
     cleaned_feeds = (files(plans) / "cleaned_feeds.sql").read_text("utf-8")
-    return f"{cleaned_feeds}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{cleaned_feeds}\nSELECT * FROM (\n{statement})"

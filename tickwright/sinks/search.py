@@ -25,6 +25,7 @@ class SearchIndex(ABC):
     """JSON documents under ids derived from key columns, so a retried write adds no second copy.
 
     A document holds the columns that the mapping names; id and version columns needn't be among them.
+    A single bigint is its own id. Any other key is digested, as it might be null, empty or too long.
     """
 
     name: str
@@ -123,10 +124,9 @@ def _annotated(documents: DataFrame, mapping: FieldMapping, upsert_no: int) -> D
 
 
 def _documents(rows: DataFrame, mapping: FieldMapping, id_columns: Sequence[str], version: str | None) -> DataFrame:
-    if len(id_columns) == 1:
-        doc_id = F.col(id_columns[0]).cast("string")
-    else:
-        doc_id = F.sha2(F.to_json(F.struct(*id_columns), LOSSLESS_JSON), 256)
+    doc_id = F.sha2(F.to_json(F.struct(*id_columns), LOSSLESS_JSON), 256)
+    if [rows.schema[name].dataType for name in id_columns] == [LongType()]:
+        doc_id = F.coalesce(F.col(id_columns[0]).cast("string"), doc_id)
     return rows.select(
         doc_id.alias("doc_id"),
         F.to_json(conforming_document(rows.schema, mapping), LOSSLESS_JSON).alias("source"),

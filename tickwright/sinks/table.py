@@ -127,7 +127,9 @@ class Table:
         return [name]
 
     def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(schema).options(basePath=self._folder.make("data"), **self._options)
+        if not folders:
+            return self._spark.read.schema(schema).parquet()
+        reader = self._spark.read.schema(schema).options(basePath=self._folder / "data", **self._options)
         with scoped_settings(self._spark, listing_settings(self._spark)):
             rows = reader.load([self._folder / f"data/{name}" for name in folders], self._file_format)
         return rows.select(*(f"`{name}`" for name in schema.names))

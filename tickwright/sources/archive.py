@@ -32,7 +32,9 @@ class Archive:
 
     def delivery_folder(self) -> str:
         """Restore the recorded quote files as real files, in a folder that lasts as long as the application."""
-        return restore_deliveries(self.table("quote_files"), shared_folder(self.spark).make_temporary("deliveries"))
+        path = shared_folder(self.spark).make_temporary("deliveries")
+        restore_deliveries(self.table("quote_files"), path)
+        return path
 
     def messages(self, *topics: str) -> DataFrame:
         """The recorded messages of the named topics, or of all, in the layout that topics deliver."""

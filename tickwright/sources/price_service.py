@@ -9,13 +9,14 @@ from __future__ import annotations
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from tickwright.feeds.responses import LIVE_PAGES, resource_url
+from tickwright.feeds.responses import LIVE_PAGES
 from tickwright.operators.latest import keep_latest
 from tickwright.schemas import RESPONSE
 from tickwright.sources.archive import Archive
@@ -47,12 +48,8 @@ class RecordedPriceService(PriceService):
 
     def fetch_histories(self, coins: DataFrame) -> DataFrame:
         recorded = self._archive.table("api_responses").where(F.col("page_no").isNull())
-        # The newest answers are chosen by id alone, so bodies are shuffled by their unique id, not by coin.
-        newest = keep_latest(recorded.select("coin", "response_id"), ["coin"], ["response_id"])
-        asked = coins.join(newest, "coin", "left")
-        answered = asked.join(recorded.drop("coin"), "response_id")
-        unanswered = asked.where(F.col("response_id").isNull())
-        return answered.unionByName(unanswered, allowMissingColumns=True).select(*_ANSWER.names)
+        newest = keep_latest(recorded.select(*_ANSWER.names), ["coin"], ["response_id"])
+        return coins.join(newest, "coin", "left").select(*_ANSWER.names)
 
     def page_stream(self) -> DataFrame:
         recorded = self._archive.stream("api_responses")
@@ -86,15 +83,14 @@ class HttpPriceService(PriceService):
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One answer per row of `coin` and `page_no`, such as the open rows of a request plan."""
-        client = self._client
+        client, base_url = self._client, self._base_url
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for request in batch.to_pylist():
-                    yield _ask(client, **request)
+                    yield _ask(client, base_url, **request)
 
-        addressed = requests.select("coin", "page_no", resource_url(self._base_url).alias("url"))
-        return addressed.repartition(self._connections, "coin").mapInArrow(ask, RESPONSE)
+        return requests.select("coin", "page_no").repartition(self._connections, "coin").mapInArrow(ask, RESPONSE)
 
     def page_stream(self) -> DataFrame:
         reader, source_name = self._pages, unique_name("price-pages")
@@ -136,9 +132,10 @@ class _PageReader(DataSourceStreamReader):
         coins, pages = partition.value
         for coin in coins:
             for page_no in pages:
-                yield _ask(self._client, coin, page_no, f"{self._base_url}{coin}{page_no}")
+                yield _ask(self._client, self._base_url, coin, page_no)
 
 
-def _ask(client: HttpClient, coin: str, page_no: int | None, url: str) -> pa.RecordBatch:
-    status, body = client.send("GET", url)
+def _ask(client: HttpClient, base_url: str, coin: str, page_no: int | None) -> pa.RecordBatch:
+    resource = coin if page_no is None else f"{coin}{page_no}"
+    status, body = client.send("GET", base_url + quote(resource, safe=""))
     return pa.record_batch([[time.time_ns() // 1000], [coin], [page_no], [status], [body]], schema=_ANSWER)

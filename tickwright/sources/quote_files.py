@@ -1,20 +1,22 @@
 """Stock quotes as delivered: a folder of multi-line JSON files, or records already in memory.
 
-A delivery may lie anywhere under the folder. If it lies in a subfolder `file_id=<n>`, that number
-orders it among the others; otherwise its modification time does.
+A delivery may lie anywhere under the folder. If its name or its subfolder's starts with
+`file_id=<n>`, that number orders it among the others; otherwise its modification time does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.schemas import QUOTE_FIELDS, RAW_QUOTE_RECORD, from_wire_names
 from tickwright.session import scoped_settings, shuffle_partitions
-from tickwright.storage import listing_settings
+from tickwright.storage import Folder, listing_settings, unique_name
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -33,12 +35,27 @@ def watch_deliveries(spark: SparkSession, path: str, files_per_batch: int = 100_
     return _identify(reader.text(path, wholetext=True, recursiveFileLookup=True))
 
 
-def restore_deliveries(files: DataFrame, path: str) -> str:
-    """Write archived files (`file_id`, `file_text`) out as a delivery folder and return its path."""
-    texts = files.select("file_id", F.coalesce("file_text", F.lit("")))
-    spread = texts.repartition(shuffle_partitions(files.sparkSession), "file_id")
-    spread.write.mode("append").partitionBy("file_id").text(path)
-    return path
+def restore_deliveries(files: DataFrame, path: str) -> None:
+    """Add archived files (`file_id`, `file_text`) to a delivery folder, each as a file of its own."""
+    spark = files.sparkSession
+    texts = files.select("file_id", F.coalesce("file_text", F.lit("")).alias("file_text"))
+    mount = Folder(spark, path).mounted_path()
+    if mount is None:
+        spread = texts.repartition(shuffle_partitions(spark), "file_id")
+        spread.write.mode("append").partitionBy("file_id").text(path)
+        return
+
+    # Spark's writer needs a subfolder per file. On a mounted file system the tasks can do without.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Path(mount).mkdir(parents=True, exist_ok=True)
+        for batch in batches:
+            for file_id, text in zip(*batch.columns):
+                draft = Path(mount, unique_name("_draft"))
+                draft.write_bytes(text.as_buffer())
+                draft.rename(Path(mount, f"file_id={file_id}.json"))
+            yield batch.select(["file_id"])
+
+    texts.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def scan_quotes(
@@ -66,6 +83,6 @@ def quotes_from_records(spark: SparkSession, records: Iterable[Mapping[str, str
 
 def _identify(texts: DataFrame) -> DataFrame:
     file_path = F.col("_metadata.file_path")
-    numbered = F.regexp_extract(file_path, r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("bigint")
+    numbered = F.regexp_extract(file_path, r"/file_id=(-?\d+)[^/]*(/[^/]+)?$", 1).try_cast("bigint")
     file_id = F.coalesce(numbered, F.unix_micros("_metadata.file_modification_time"))
     return texts.select(file_id.alias("file_id"), file_path.alias("file_path"), F.col("value").alias("file_text"))

@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright.functions.clock import clock_literal
 from tickwright.session import shuffle_partitions
 from tickwright.storage import Folder, shared_folder
 
 # A wave's rows may all sit in the state store at once, so this bounds the state of one partition.
 ROWS_PER_TASK_AND_WAVE = 1_000_000
 
+_MIN_ROWS_PER_FILE = 25_000
+
 
 def replay(
     feeds: Sequence[DataFrame],
@@ -33,12 +37,16 @@ def replay(
     feeds advance together, at the pace of the first. `waves` defaults to what its size calls for.
     """
     spark = feeds[0].sparkSession
-    waves = waves or max(2, math.ceil(feeds[0].count() / (ROWS_PER_TASK_AND_WAVE * shuffle_partitions(spark))))
-    wave = _wave_number(feeds[0], arrival, waves)
+    row_count, tasks = feeds[0].count(), shuffle_partitions(spark)
+    waves = waves or max(2, math.ceil(row_count / (ROWS_PER_TASK_AND_WAVE * tasks)))
+    rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(row_count / (waves * tasks)))
+    wave = _wave_number(F.col(arrival), _wave_ends(feeds[0], arrival, waves))
+
     stages = [Folder(spark, shared_folder(spark).make_temporary("replay")) for _ in feeds]
     streams = []
     for feed, stage in zip(feeds, stages):
-        feed.withColumn("wave", wave).write.partitionBy("wave").parquet(stage / "waiting")
+        writer = feed.withColumn("wave", wave).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("wave").parquet(stage / "waiting")
         streams.append(spark.readStream.schema(feed.schema).parquet(stage.make("arrived"), recursiveFileLookup=True))
     for number in range(waves):
         for stage in stages:
@@ -47,9 +55,17 @@ def replay(
         start_job(*streams).awaitTermination()
 
 
-def _wave_number(feed: DataFrame, arrival: str, waves: int) -> Column:
+def _wave_ends(feed: DataFrame, arrival: str, waves: int) -> list[datetime]:
+    """The latest arrival time of each wave but the last."""
     shares = [number / waves for number in range(1, waves + 1)]
-    ends = feed.agg(F.percentile_approx(arrival, shares, 100 * waves).cast("array<string>")).first()[0] or []
-    time_type = feed.schema[arrival].dataType.simpleString()
-    inner_ends = F.lit(ends[:-1]).cast(f"array<{time_type}>")
-    return F.size(F.filter(inner_ends, lambda end: end < F.col(arrival)))
+    return (feed.agg(F.percentile_approx(arrival, shares, 100 * waves)).first()[0] or [])[:-1]
+
+
+def _wave_number(arrival: Column, ends: list[datetime], first: int = 0) -> Column:
+    """A binary search among the waves' ends, as nested conditions."""
+    if not ends:
+        return F.lit(first)
+    middle = len(ends) // 2
+    earlier = _wave_number(arrival, ends[:middle], first)
+    later = _wave_number(arrival, ends[middle + 1 :], first + middle + 1)
+    return F.when(arrival <= clock_literal(ends[middle]), earlier).otherwise(later)

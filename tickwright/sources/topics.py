@@ -83,6 +83,8 @@ class KafkaTopic(Topic):
     earliest offset and to carry on past lost offsets.
     """
 
+    connector = "kafka"
+
     def __init__(
         self, spark: SparkSession, name: str, bootstrap_servers: str, options: Mapping[str, str] | None = None
     ):
@@ -100,14 +102,14 @@ class KafkaTopic(Topic):
         records = messages.select(
             "key", "value", headers.cast("array<struct<key: string, value: binary>>").alias("headers")
         )
-        records.write.format("kafka").options(topic=self.name, **self._options).mode("append").save()
+        records.write.format(self.connector).options(topic=self.name, **self._options).mode("append").save()
 
     def read(self) -> DataFrame:
         options = {**self._read_options(), "startingOffsets": "earliest"}
-        return self._from_kafka(self._spark.read.format("kafka").options(**options).load())
+        return self._from_kafka(self._spark.read.format(self.connector).options(**options).load())
 
     def stream(self) -> DataFrame:
-        return self._from_kafka(self._spark.readStream.format("kafka").options(**self._read_options()).load())
+        return self._from_kafka(self._spark.readStream.format(self.connector).options(**self._read_options()).load())
 
     def _read_options(self) -> dict[str, str]:
         defaults = {"startingOffsets": "earliest", "failOnDataLoss": "false"}

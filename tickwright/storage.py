@@ -22,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def mounted_path(self) -> str | None:
+        """The folder's operating-system path, or None if it is on HDFS or an object store."""
+        address = self._fs.makeQualified(self._new_path(self.path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._at(name))

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwright.functions.payloads import LOSSLESS_JSON
 from tickwright.session import scoped_settings
-from tickwright.storage import listing_settings
 
 # For stateful queries that emit nothing when the watermark moves: their state can as well be
 # dropped by the next batch that has data, which saves an empty batch after each one.
@@ -52,8 +51,7 @@ def stream_to_batches(
 def _start(
     rows: DataFrame, writer: DataStreamWriter, checkpoint: str, every: str | None, settings: Mapping[str, str] | None
 ) -> StreamingQuery:
-    spark = rows.sparkSession
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts and keeps them from then on.
-    with scoped_settings(spark, {**listing_settings(spark), **(settings or {})}):
+    with scoped_settings(rows.sparkSession, settings or {}):
         return writer.option("checkpointLocation", checkpoint).start()

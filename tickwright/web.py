@@ -5,7 +5,6 @@ from __future__ import annotations
 import http.client
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -49,8 +48,7 @@ class HttpClient:
     ) -> Answer:
         """Send a request, trying again after transient failures, and return the last answer."""
         headers = {**self.headers, "Content-Type": content_type} if body else dict(self.headers)
-        escaped = urllib.parse.quote(url, safe="%/:=&?@[],")
-        request = urllib.request.Request(escaped, body, headers, method=method)
+        request = urllib.request.Request(url, body, headers, method=method)
         answer = Answer(None, None)
         for attempt in range(self.attempts):
             self.pause_before(attempt)
