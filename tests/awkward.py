@@ -18,7 +18,23 @@ TICKERS = ["HOT", "HOT", "HOT", "007", "A/B=C", "hot", " HOT", "", "Ø", None]
 COMPANIES = ["HOT", "007", "7", "A/B=C", "hot", "", " ", "Ø", "FLAT", "TWIN1", "TWIN2", "～", "\U0001f600"]
 
 ODD_NUMBERS = [None, 0.0, -3.5, math.nan, math.inf]
-ODD_PRICES = [None, "", "null", "NaN", "Infinity", "-Infinity", "inf", "0", "-4", " 9.5\t", "1e1", "1,5", "9d", ".5", "+7."]
+ODD_PRICES = [
+    None,
+    "",
+    "null",
+    "NaN",
+    "Infinity",
+    "-Infinity",
+    "inf",
+    "0",
+    "-4",
+    " 9.5\t",
+    "1e1",
+    "1,5",
+    "9d",
+    ".5",
+    "+7.",
+]
 ODD_VOLUMES = [None, "", "1.2e3", "-12.9", "-0.5", " 77 ", "9007199254740993.0", "9223372036854775808", ".5", "1,000"]
 ODD_DAYS = [None, "", "2023-02-30", "2023-12-1", "2023-12-15 ", "2023-12-15\n", "15/12/2023", "0000-01-01"]
 ODD_TIMES = [None, "", "24:00:00", "9:15:00", "09:15:60", "09:15:00.5", "09:15:00\n"]
@@ -86,7 +102,9 @@ def _ticks(pick: random.Random) -> list[tuple]:
 def _bars(pick: random.Random) -> list[tuple]:
     rows = []
     for bar_id in _ids(pick, 900):
-        time = pick.choice(_SESSION_STARTS) + timedelta(minutes=pick.randrange(30), seconds=_mostly(pick, 0, [0.5, 30], 0.2))
+        time = pick.choice(_SESSION_STARTS) + timedelta(
+            minutes=pick.randrange(30), seconds=_mostly(pick, 0, [0.5, 30], 0.2)
+        )
         low = round(pick.uniform(90, 102), 1)
         prices = [_mostly(pick, price, ODD_NUMBERS) for price in (low + 1, low + pick.choice([8, 8, -1]), low, low + 2)]
         volume = _mostly(pick, pick.choice([100, 200]), [None, 0, -7, 750, 5000, 2**53 + 1], 0.2)
@@ -108,17 +126,30 @@ def _quotes(pick: random.Random) -> list[tuple]:
                 closes[company] = round(opening * (1 + common[number % 3] + pick.gauss(0, 0.013)), 0)
             close = closes[company]
             factor = 1.0 if day.month == 12 or company == "FLAT" else [0.5, 0.98, 2.0][number % 3]
-            prices = [opening, max(opening, close), min(opening, close) + _mostly(pick, 0, [9], 0.02), close, close * factor]
+            prices = [
+                opening,
+                max(opening, close),
+                min(opening, close) + _mostly(pick, 0, [9], 0.02),
+                close,
+                close * factor,
+            ]
             if pick.random() > 0.04:
                 texts = [_mostly(pick, str(price), ODD_PRICES, 0 if is_twin else 0.02) for price in prices]
                 volume = _mostly(pick, f"{pick.randint(1, 9)}000.0", ODD_VOLUMES)
-                rows.append((_mostly(pick, company, [None], 0.01), _mostly(pick, str(day), ODD_DAYS, 0.02), *texts, volume))
+                rows.append(
+                    (_mostly(pick, company, [None], 0.01), _mostly(pick, str(day), ODD_DAYS, 0.02), *texts, volume)
+                )
     restated = [
         ("HOT", "2023-12-08", "100", "101", "99", close, "100", pick.choice(["5", "5.5", "5", None]))
         for close in pick.choices(["100", "100.0", "1e2", "101", "NaN", None], k=500)
     ]
-    rows += pick.choices(rows, k=80) + restated
-    return [(quote_id, *row, _NOON + timedelta(hours=pick.randrange(99))) for quote_id, row in zip(_ids(pick, len(rows)), rows)]
+    corrected = [(*row[:-1], "123.0") for row in pick.choices(rows, k=80)]
+    rows += pick.choices(rows, k=80) + corrected + restated
+    return [
+        (quote_id, *row, _NOON + timedelta(hours=pick.randrange(99))) for quote_id, row in zip(
+            _ids(pick, len(rows)), rows
+        )
+    ]
 
 
 def _damaged(pick: random.Random, records: list, **layout: object) -> str | None:
@@ -126,12 +157,18 @@ def _damaged(pick: random.Random, records: list, **layout: object) -> str | None
     text = json.dumps(records, **layout)
     bare = json.dumps(records[0])
     mixed = json.dumps([*records, 5, bare, records])
-    return _mostly(pick, text, [*ODD_PAYLOADS, bare, bare, mixed, mixed, text[:-9], text + "]", text + " x", f"{bare},{bare}"], 0.4)
+    return _mostly(
+        pick, text, [*ODD_PAYLOADS, bare, bare, mixed, mixed, text[:-9], text + "]", text + " x", f"{bare},{bare}"], 0.4
+    )
 
 
 def _with_odd_keys(pick: random.Random, record: dict) -> dict | None:
     kept = {_mostly(pick, key, [key.swapcase()], 0.03): value for key, value in record.items() if pick.random() > 0.03}
-    extras = [{"Audit": {"Date": "2023-12-10T06:00:00.000", "Close": 1}}, {"Note": 'é "Date": 1 }, ]'}, {"Lots": [1, 2.5]}]
+    extras = [
+        {"Audit": {"Date": "2023-12-10T06:00:00.000", "Close": 1}},
+        {"Note": 'é "Date": 1 }, ]'},
+        {"Lots": [1, 2.5]},
+    ]
     return _mostly(pick, {**_mostly(pick, {}, extras, 0.2), **kept}, [None], 0.04)
 
 
@@ -140,14 +177,20 @@ def _quote_files(pick: random.Random) -> list[tuple]:
         prices = ("Open", "High", "Low", "Close", "Adj Close")
         fields = {
             "Date": _mostly(pick, f"2023-12-{pick.choice([14, 15, 15, 18, 19])}", ODD_DAYS),
-            **{name: _mostly(pick, str(pick.randint(90, 110)), [*ODD_PRICES, 68.35, 70, True], 0.15) for name in prices},
+            **{
+                name: _mostly(pick, str(pick.randint(90, 110)), [*ODD_PRICES, 68.35, 70, True], 0.15) for name in prices
+            },
             "Volume": _mostly(pick, "1200.0", [*ODD_VOLUMES, 59700, 29696400.0], 0.4),
             "company": pick.choice([*COMPANIES, None, "NEW", "..", "x" * 300, 12]),
-            **_mostly(pick, {}, [{"Size": 3}, {"Ratio": 3}, {"Ratio": 1.0}, {"Halted": False}, {"Void": None}, {"": 1}], 0.3),
+            **_mostly(
+                pick, {}, [{"Size": 3}, {"Ratio": 3}, {"Ratio": 1.0}, {"Halted": False}, {"Void": None}, {"": 1}], 0.3
+            ),
         }
         return _with_odd_keys(pick, fields)
 
-    texts = [_damaged(pick, [record() for _ in range(pick.randint(1, 15))], indent=2, ensure_ascii=False) for _ in range(45)]
+    texts = [
+        _damaged(pick, [record() for _ in range(pick.randint(1, 15))], indent=2, ensure_ascii=False) for _ in range(45)
+    ]
     texts += pick.choices(texts, k=12) + [text.replace("\n", "\r\n") for text in texts[:3] if text]
     return [(file_id, f"{file_id}.json", _NOON, text) for file_id, text in zip(_ids(pick, len(texts)), texts)]
 
@@ -188,7 +231,9 @@ def _messages(pick: random.Random) -> list[tuple]:
     rows = []
     for message_id, offset in zip(_ids(pick, 300), pick.sample(range(330), 300)):
         text = _damaged(pick, _coin_records(pick, [""]))
-        value = _mostly(pick, None if text is None else text.encode(), [b"\xff[]", b'[{"Symbol": "\xed\xa0\x80"}]'], 0.04)
+        value = _mostly(
+            pick, None if text is None else text.encode(), [b"\xff[]", b'[{"Symbol": "\xed\xa0\x80"}]'], 0.04
+        )
         topic = pick.choice(["coin", "coin", "coin", "realtime", "realtime", "Coin"])
         published = _NOON + timedelta(microseconds=pick.choice([-(10**10), -1, 0, 1, 10**10]))
         key = pick.choice([b"Hot Coin", b"\xff", None])

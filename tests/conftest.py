@@ -9,7 +9,7 @@ import pytest
 
 from tests.archives import write_archive
 from tests.awkward import awkward_tables
-from tickwright.operators import joins, ordered, tiles
+from tests.large import take_paths_for_large_inputs
 from tickwright.session import build_session
 from tickwright.sources.archive import Archive
 
@@ -65,12 +65,4 @@ def setting(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Send small inputs down the paths meant for large ones: slices, salted joins and tiles."""
-    monkeypatch.setattr(ordered, "_heavy_buckets", lambda rows, bucket, tasks: _busier_half(rows, bucket))
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(tiles, "TILE_SIZE", 3)
-
-
-def _busier_half(rows, bucket) -> list[int]:
-    buckets = [number for number, _ in sorted(rows.groupBy(bucket).count().collect(), key=lambda row: -row[1])]
-    return buckets[: (len(buckets) + 1) // 2]
+    take_paths_for_large_inputs(monkeypatch)

@@ -92,7 +92,9 @@ class FakeSearchCluster:
                 answer = {index: {"mappings": indexes[index]["mappings"]}}
             elif action == "_bulk":
                 pairs = zip(bodies[::2], bodies[1::2])
-                answer = {"items": [{"index": self._store(state, index, head["index"], source)} for head, source in pairs]}
+                answer = {
+                    "items": [{"index": self._store(state, index, head["index"], source)} for head, source in pairs]
+                }
             elif action == "_search":
                 part = bodies[0]["slice"]
                 hits = [{"_id": key, "_source": source} for key, (_, source) in indexes[index]["documents"].items()]

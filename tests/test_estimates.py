@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tests.archives import query, rows_of
 from tests.compare import tuples
 from tests.markets import as_changes, change_matrix
-from tickwright.analytics import sketches
-from tickwright.analytics.factors import change_factors
+from tickwright.analytics import factors, sketches
 from tickwright.analytics.similarity import band_layout, similar_companies
+from tickwright.operators import series
 from tickwright.plans.catalog import with_cleaned_feeds
 from tickwright.plans.intraday import reports as tick_plans
 from tickwright.plans.quotes import reports as quote_plans
@@ -80,7 +80,9 @@ def test_busiest_tickers(spark, data_dir):
 def test_tickers_right_at_the_threshold_are_found_among_more_than_the_sketch_can_track(spark):
     number = F.col("id")
     ticker = F.when(number % 100 == 99, "spread").when(number < 3030, "early").otherwise(number.cast("string"))
-    ticks = spark.range(300_000, numPartitions=3).select(F.lit(date(2024, 1, 3)).alias("trade_date"), ticker.alias("ticker"))
+    ticks = spark.range(300_000, numPartitions=3).select(
+        F.lit(date(2024, 1, 3)).alias("trade_date"), ticker.alias("ticker")
+    )
     _check_busiest(sketches.busiest_tickers(ticks), list(zip(*ticks.toArrow().to_pydict().values())))
 
 
@@ -113,19 +115,30 @@ def test_buckets_multiply_with_the_market_far_faster_than_bands():
     assert 2 ** (bits - few_bits) > 10**5 and bands / few_bands < 25
 
 
-def test_factors_are_the_leading_right_singular_vectors(spark, data_dir, setting):
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    _, days, matrix = change_matrix(data_dir)
+def _check_factors(found: list[tuple], matrix: np.ndarray) -> None:
     _, strengths, vectors = np.linalg.svd(np.nan_to_num(matrix))
-    factors = tuples(quote_plans.market_change_factors(spark, data_dir))
-    assert [row[:2] for row in factors] == [(number, day) for number in (1, 2, 3) for day in days]
     loadings = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors[:3]]
-    assert [row[2] for row in factors] == pytest.approx(np.ravel(loadings), abs=1e-8)
-    assert [row[3] for row in factors[:: len(days)]] == pytest.approx(strengths[:3] ** 2 / (strengths**2).sum())
+    assert [row[2] for row in found] == pytest.approx(np.ravel(loadings), abs=1e-8)
+    assert [row[3] for row in found[:: matrix.shape[1]]] == pytest.approx(strengths[:3] ** 2 / (strengths**2).sum())
+
+
+def test_factors_are_the_leading_right_singular_vectors(spark, data_dir):
+    _, days, matrix = change_matrix(data_dir)
+    found = tuples(quote_plans.market_change_factors(spark, data_dir))
+    assert [row[:2] for row in found] == [(number, day) for number in (1, 2, 3) for day in days]
+    _check_factors(found, matrix)
+
+
+def test_factors_of_a_calendar_too_long_for_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(factors, "BASIS_CELLS", 2000)
+    monkeypatch.setattr(series, "MAX_MATRIX_CELLS", 1000)
+    random = np.random.default_rng(8)
+    matrix = random.normal(size=(50, 3)) @ random.normal(size=(3, 200)) + 0.3 * random.normal(size=(50, 200))
+    _check_factors(tuples(factors.change_factors(as_changes(spark, matrix))), matrix)
 
 
 @pytest.mark.parametrize("rank", [0, 1, 2])
 def test_there_are_no_more_factors_than_the_rank(spark, rank):
     random = np.random.default_rng(2)
     matrix = random.normal(size=(300, rank)) @ random.normal(size=(rank, 5))
-    assert change_factors(as_changes(spark, matrix)).count() == 5 * rank
+    assert factors.change_factors(as_changes(spark, matrix)).count() == 5 * rank

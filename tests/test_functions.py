@@ -24,7 +24,17 @@ def check(request, spark, setting):
 
 
 def test_a_day_must_be_real_and_written_in_full(check):
-    bad = ["2023-02-29", "2024-1-2", "2024-01-02 ", "2024-01-02\n", "2024-01-02T00", "0000-01-01", "２０２４-01-02", "", None]
+    bad = [
+        "2023-02-29",
+        "2024-1-2",
+        "2024-01-02 ",
+        "2024-01-02\n",
+        "2024-01-02T00",
+        "0000-01-01",
+        "２０２４-01-02",
+        "",
+        None,
+    ]
     check(parsing.parse_day("x"), {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min, **dict.fromkeys(bad)})
 
 
@@ -36,13 +46,30 @@ def test_a_timestamp_needs_a_fraction_and_no_zone(check):
 
 
 def test_prices_are_decimal_text_and_nothing_else_that_java_would_read(check):
-    good = {"1.5": 1.5, " -2\t": -2.0, "+.5": 0.5, "7.": 7.0, "4.381e+01": 43.81, "NaN": math.nan, "-Infinity": -math.inf}
+    good = {
+        "1.5": 1.5,
+        " -2\t": -2.0,
+        "+.5": 0.5,
+        "7.": 7.0,
+        "4.381e+01": 43.81,
+        "NaN": math.nan,
+        "-Infinity": -math.inf,
+    }
     bad = ["", ".", "null", "1,5", "12d", "0x1p3", "inf", "nan", "1e", "1 2", "\u00a01", "\x011", "٣", None]
     check(parsing.parse_price("x"), {**good, "1e999": math.inf, **dict.fromkeys(bad)})
 
 
 def test_volumes_are_truncated_exactly(check):
-    good = {"1200.0": 1200, "12.9": 12, "-12.9": -12, " +7.\n": 7, "\x0b8\f": 8, "-.5": 0, "0" * 50 + "3": 3, "1." + "9" * 50: 1}
+    good = {
+        "1200.0": 1200,
+        "12.9": 12,
+        "-12.9": -12,
+        " +7.\n": 7,
+        "\x0b8\f": 8,
+        "-.5": 0,
+        "0" * 50 + "3": 3,
+        "1." + "9" * 50: 1,
+    }
     large = {"9007199254740993.0": 2**53 + 1, "9223372036854775807.9": 2**63 - 1, "-9223372036854775808": -(2**63)}
     bad = ["9223372036854775808", "1.2e3", "1,200", "1.2.3", ".", "-", "NaN", "", None]
     check(parsing.parse_volume("x"), {**good, **large, **dict.fromkeys(bad)})
@@ -57,7 +84,11 @@ def test_session_minutes_count_from_a_quarter_past_nine_through_lunch(check):
 def test_clock_times_ignore_daylight_saving(check):
     skipped_in_new_york = datetime(2023, 3, 12, 2, 30)
     check(clock.clock_time(clock.clock_second("x", F.lit(9000))), {date(2023, 3, 12): skipped_in_new_york}, "date")
-    texts = {"2023-03-12 02:30:00.999999": "2023-03-12 02:30:00", "2023-11-05 01:30:00": "2023-11-05 01:30:00", None: None}
+    texts = {
+        "2023-03-12 02:30:00.999999": "2023-03-12 02:30:00",
+        "2023-11-05 01:30:00": "2023-11-05 01:30:00",
+        None: None,
+    }
     check(clock.format_to_second(F.col("x").cast("timestamp_ntz")), texts)
     check(clock.format_time_of_day("x"), {0: "00:00:00", 86_399: "23:59:59"}, "int")
 
@@ -67,7 +98,13 @@ def test_flooring_goes_down_for_negative_numbers(check):
 
 
 def test_percent_change_is_null_for_a_zero_or_missing_start(check):
-    cases = {(100.0, 125.0): 25.0, (0.0, 1.0): None, (0.0, math.nan): None, (None, 1.0): None, (math.nan, 1.0): math.nan}
+    cases = {
+        (100.0, 125.0): 25.0,
+        (0.0, 1.0): None,
+        (0.0, math.nan): None,
+        (None, 1.0): None,
+        (math.nan, 1.0): math.nan,
+    }
     check(prices.percent_change("x.a", "x.b"), cases, "struct<a: double, b: double>")
 
 

@@ -60,7 +60,9 @@ def test_each_watched_coins_newest_history_is_published_whole(spark, awkward_dir
     responses = sorted(rows_of(awkward_dir, "api_responses"), key=lambda response: response["response_id"])
     newest = {r["coin"]: _array_in(r) for r in responses if r["page_no"] is None and r["coin"] in watched}
     messages = coin_history_backfill(spark, awkward_dir).collect()
-    assert sorted(message.msg_key for message in messages) == sorted(coin for coin in newest if newest[coin] is not None)
+    assert sorted(message.msg_key for message in messages) == sorted(
+        coin for coin in newest if newest[coin] is not None
+    )
     for topic, coin, value, *counts in messages:
         days = _days(newest[coin])
         assert (topic, json.loads(value)) == ("coin", newest[coin])
@@ -133,7 +135,9 @@ def test_each_company_gets_its_own_folder_even_where_case_is_ignored(spark, awkw
 
 def test_accepted_and_quarantined_quotes_add_up(spark, awkward, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tickwright")
-    quotes, accepted, quarantine = awkward.table("stock_quotes"), Table(spark, tmp_path / "a"), Table(spark, tmp_path / "q")
+    quotes, accepted, quarantine = awkward.table("stock_quotes"), Table(spark, tmp_path / "a"), Table(
+        spark, tmp_path / "q"
+    )
     counts = quote_loading.quarantine_bad_quotes(quotes, accepted, quarantine)
     assert sum(counts) == quotes.count() and f"{counts.quarantined} quarantined" in caplog.text
     assert dict(accepted.read().dtypes)["volume"] == "bigint"
@@ -209,8 +213,9 @@ def test_unpacking_tick_messages_gives_back_exactly_the_ticks(spark, awkward, aw
 
 def test_daily_loads_apply_corrections_leave_other_tickers_alone_and_can_be_repeated(spark, tmp_path):
     def load(day: int, *bars: tuple) -> None:
+        session, received = date(2024, 1, 1), datetime(2024, 1, day)
         rows = [
-            (bar_id, ticker, date(2024, 1, 1), datetime(2024, 1, 1, 10, minute), price, price, price, price, volume, datetime(2024, 1, day))
+            (bar_id, ticker, session, datetime(2024, 1, 1, 10, minute), *[price] * 4, volume, received)
             for bar_id, ticker, minute, price, volume in bars
         ]
         store.load(spark.createDataFrame(arrow_table("minute_bars", rows)))

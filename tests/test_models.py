@@ -42,11 +42,17 @@ def test_every_untrained_trade_gets_a_label_whatever_its_own_and_a_saved_model_a
     training, others = investor_type.split_ticks(awkward.table("stock_ticks"), date(2023, 12, 14))
     model = investor_type.train(training)
     predictions = investor_type.predict(model, others)
-    assert_same_rows(predictions.select("tick_id", "investor_type"), query(awkward_dir, with_cleaned_feeds(_UNTRAINED_TICKS)))
-    assert all(label is not None and 0 < share <= 1 for label, share in tuples(predictions, "predicted_type", "confidence"))
+    assert_same_rows(
+        predictions.select("tick_id", "investor_type"), query(awkward_dir, with_cleaned_feeds(_UNTRAINED_TICKS))
+    )
+    assert all(
+        label is not None and 0 < share <= 1 for label, share in tuples(predictions, "predicted_type", "confidence")
+    )
 
     model.save(str(tmp_path / "model"))
-    relabelled = investor_type.predict(PipelineModel.load(str(tmp_path / "model")), others.withColumn("investor_type", F.lit("NEW")))
+    relabelled = investor_type.predict(
+        PipelineModel.load(str(tmp_path / "model")), others.withColumn("investor_type", F.lit("NEW"))
+    )
     assert_same_rows(relabelled.drop("investor_type"), predictions.drop("investor_type"))
 
 
@@ -67,7 +73,9 @@ def test_a_volume_forecast_does_not_see_its_own_day_or_later_ones(awkward):
     quotes, day = current_quotes(awkward.table("stock_quotes")).where("volume > 0"), date(2023, 12, 6)
     changed = quotes.withColumn("volume", F.when(F.col("quote_date") >= day, 77).otherwise(F.col("volume")))
     forecasts = [
-        volume_forecast.forecast_volumes(table, date(2023, 12, 1)).where(F.col("quote_date") <= day).drop("actual_volume")
+        volume_forecast.forecast_volumes(table, date(2023, 12, 1)).where(F.col("quote_date") <= day).drop(
+            "actual_volume"
+        )
         for table in (quotes, changed)
     ]
     assert_same_rows(*forecasts)
@@ -76,7 +84,9 @@ def test_a_volume_forecast_does_not_see_its_own_day_or_later_ones(awkward):
 @pytest.mark.parametrize("train_before", [date(2000, 1, 1), date(2023, 12, 1)], ids=["untrained", "trained"])
 def test_constant_volumes_are_forecast_exactly(awkward, train_before):
     quotes = current_quotes(awkward.table("stock_quotes")).withColumn("volume", F.lit(500).cast("bigint"))
-    forecasts = [volume for (volume,) in tuples(volume_forecast.forecast_volumes(quotes, train_before), "predicted_volume")]
+    forecasts = [
+        volume for (volume,) in tuples(volume_forecast.forecast_volumes(quotes, train_before), "predicted_volume")
+    ]
     assert forecasts and forecasts == pytest.approx([500] * len(forecasts))
 
 
@@ -111,7 +121,9 @@ def test_company_types_are_inferred_far_better_than_by_the_commonest(spark, samp
 
 
 def _infer(spark, matrix: np.ndarray, types: list[str | None]) -> list[str | None]:
-    companies = spark.createDataFrame([(f"C{n:03}", name) for n, name in enumerate(types)], "ticker string, company_type string")
+    companies = spark.createDataFrame(
+        [(f"C{n:03}", name) for n, name in enumerate(types)], "ticker string, company_type string"
+    )
     return [row[2] for row in tuples(company_type.infer_types(as_changes(spark, matrix), companies))]
 
 
@@ -136,8 +148,12 @@ def _garch(changes: np.ndarray, omega, alpha, beta) -> tuple:
 
 def test_garch_fits_are_consistent_and_as_likely_as_the_best_of_a_dense_grid(spark, data_dir):
     companies, _, matrix = change_matrix(data_dir)
-    series = {name: row[~np.isnan(row)] for name, row in zip(companies, matrix) if np.count_nonzero(np.nan_to_num(row)) >= 60}
-    level, persistence, share = np.meshgrid(np.geomspace(1e-4, 2, 50), 1 - np.geomspace(1e-3, 1, 30), np.linspace(0, 1, 21) ** 2)
+    series = {
+        name: row[~np.isnan(row)] for name, row in zip(companies, matrix) if np.count_nonzero(np.nan_to_num(row)) >= 60
+    }
+    level, persistence, share = np.meshgrid(
+        np.geomspace(1e-4, 2, 50), 1 - np.geomspace(1e-3, 1, 30), np.linspace(0, 1, 21) ** 2
+    )
     fits = tuples(quote_plans.company_volatility_fit(spark, data_dir))
     assert [fit[0] for fit in fits] == sorted(series)
     for company, day_count, omega, alpha, beta, *outcome in fits:
@@ -178,7 +194,12 @@ def test_every_trade_gets_a_finite_score_and_few_are_flagged(spark, sample_dir):
 def test_a_planted_storm_is_one_turbulent_spell_and_a_dead_day_is_calm(spark):
     random = np.random.default_rng(6)
     size = np.concatenate([np.ones(40), random.uniform(2.5, 5, 15), np.ones(24), [0.0]])
-    days = tuples(regimes.label_regimes(as_changes(spark, random.normal(size=(80, 80)) * size)), "quote_date", "regime", "spell_no")
+    days = tuples(
+        regimes.label_regimes(as_changes(spark, random.normal(size=(80, 80)) * size)),
+        "quote_date",
+        "regime",
+        "spell_no",
+    )
     assert [day[1:] for day in days] == [("calm", 1)] * 40 + [("turbulent", 2)] * 15 + [("calm", 3)] * 25
 
 

@@ -26,7 +26,9 @@ def test_a_lookup_is_broadcast_only_when_it_measures_small(spark, monkeypatch, s
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(60).withColumn("key", F.greatest(F.col("id") - 57, F.lit(0)))
-    joined = joins.lookup(rows, spark.createDataFrame([(0, "x" * 200), (1, "y")], "key long, name string"), ["key"], "left")
+    joined = joins.lookup(
+        rows, spark.createDataFrame([(0, "x" * 200), (1, "y")], "key long, name string"), ["key"], "left"
+    )
     assert strategy in physical_plan(joined)
     assert tuples(joined, "id", "name") == [*((n, "x" * 200) for n in range(58)), (58, "y"), (59, None)]
 

@@ -46,11 +46,19 @@ HAND_PICKED = [
 ]
 
 _SCALARS = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.floats(-1e300, 1e300) | st.text(max_size=4)
-_VALUES = st.recursive(_SCALARS, lambda inner: st.lists(inner, max_size=2) | st.fixed_dictionaries({"Date": inner}), max_leaves=3)
+_VALUES = st.recursive(
+    _SCALARS, lambda inner: st.lists(inner, max_size=2) | st.fixed_dictionaries({"Date": inner}), max_leaves=3
+)
 _DATES = st.datetimes().map(lambda moment: moment.isoformat()) | _VALUES
-_RECORDS = st.fixed_dictionaries({}, optional={"Symbol": st.text(max_size=4), "Close": _VALUES, "Date": _DATES, "x": _VALUES})
-_SOUND = (st.lists(_RECORDS | st.none(), max_size=3) | st.lists(_RECORDS | _VALUES, max_size=3) | _RECORDS).map(json.dumps)
-_DAMAGED = st.builds(lambda text, cut, tail: text[:cut] + tail, _SOUND, st.integers(0, 99), st.sampled_from(["", "]", "}", ",1"]))
+_RECORDS = st.fixed_dictionaries(
+    {}, optional={"Symbol": st.text(max_size=4), "Close": _VALUES, "Date": _DATES, "x": _VALUES}
+)
+_SOUND = (st.lists(_RECORDS | st.none(), max_size=3) | st.lists(_RECORDS | _VALUES, max_size=3) | _RECORDS).map(
+    json.dumps
+)
+_DAMAGED = st.builds(
+    lambda text, cut, tail: text[:cut] + tail, _SOUND, st.integers(0, 99), st.sampled_from(["", "]", "}", ",1"])
+)
 _BATCHES = st.lists(_SOUND | _DAMAGED, min_size=60, max_size=60).map(lambda texts: texts + HAND_PICKED)
 
 # Each example is a whole batch and costs a Spark job; a failure names the one text that matters.

@@ -1,36 +1,56 @@
-"""Every plan against the SQL statement beside it."""
+"""Every plan against the SQL statement beside it, and on an archive without rows."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.archives import query, write_archive
 from tests.compare import assert_same_rows
+from tests.large import take_paths_for_large_inputs
 from tickwright.plans.catalog import all_plans, equivalent_sql
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
 
-# Plans that write, stream or fit something, which is where having no rows can go wrong.
-WITH_STEPS = [
-    name
-    for name, plan in PLANS.items()
-    if not plan.__module__.endswith("reports") or name.startswith("approx") or name.endswith(("groups", "factors"))
-]
+
+def _run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the plans of the tests that use a fixture, several at a time, since one alone leaves most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(lambda plan: plan(spark, data_dir).toArrow(), PLANS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return _run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        take_paths_for_large_inputs(patch)
+        return _run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, tmp_path_factory):
+    return _run_selected(request, spark, write_archive(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample(spark, sample_dir, name):
+def test_matches_sql_on_the_sample(on_sample, sample_dir, name):
     expected = query(sample_dir, equivalent_sql(PLANS[name]))
     assert len(expected) > 0
-    assert_same_rows(PLANS[name](spark, sample_dir), expected)
+    assert_same_rows(on_sample[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows_taking_the_paths_for_large_inputs(spark, awkward_dir, as_if_large, name):
+def test_matches_sql_on_awkward_rows_taking_the_paths_for_large_inputs(on_awkward_rows, awkward_dir, name):
     expected = query(awkward_dir, equivalent_sql(PLANS[name]))
     assert len(expected) > 0
-    assert_same_rows(PLANS[name](spark, awkward_dir), expected)
+    assert_same_rows(on_awkward_rows[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", WITH_STEPS)
-def test_an_empty_archive_gives_no_rows(spark, tmp_path, name):
-    assert PLANS[name](spark, write_archive(tmp_path)).collect() == []
+@pytest.mark.parametrize("name", PLANS)
+def test_an_empty_archive_gives_no_rows(on_nothing, name):
+    assert len(on_nothing[name].result()) == 0

@@ -41,7 +41,14 @@ def frame(spark):
 def test_a_mapping_follows_from_the_column_types():
     schema = StructType.fromDDL("a string, b bigint, c double, d date, e timestamp_ntz, f array<struct<g: int>>")
     nested = {"type": "nested", "properties": {"g": {"type": "integer"}}}
-    assert list(mapping_for(schema).values()) == [{"type": "keyword"}, {"type": "long"}, ANY_DOUBLE, DAY, SECOND, nested]
+    assert list(mapping_for(schema).values()) == [
+        {"type": "keyword"},
+        {"type": "long"},
+        ANY_DOUBLE,
+        DAY,
+        SECOND,
+        nested,
+    ]
 
 
 def test_documents_conform_to_the_mapping_and_come_back_unharmed(spark, index):
@@ -84,7 +91,7 @@ def test_without_versions_the_last_upsert_wins_also_after_compaction(folder_inde
     assert tuples(folder_index.read(), "key", "count") == [("a", 4), ("b", 3)]
 
 
-def test_documents_are_resent_to_a_busy_cluster_and_refusals_inside_a_bulk_answer_raise(remote_index, frame, monkeypatch):
+def test_bulk_items_are_resent_to_a_busy_cluster_and_raise_when_refused(remote_index, frame, monkeypatch):
     monkeypatch.setattr(elasticsearch, "BULK_BYTES", 300)
     rows = [("busy", "0"), *((f"k{number}", "1") for number in range(9))]
     remote_index.replace(frame(*rows), MAPPING, ["key"])

@@ -20,7 +20,15 @@ from tickwright.streaming.launch import stream_to_batches, stream_to_files
 from tickwright.web import Answer, HttpClient
 
 # A quote made up for these tests.
-QUOTE = {"Date": "2024-01-02", "Open": "10", "High": "12.5", "Low": "9", "Close": "11", "Volume": "1500.0", "company": "007"}
+QUOTE = {
+    "Date": "2024-01-02",
+    "Open": "10",
+    "High": "12.5",
+    "Low": "9",
+    "Close": "11",
+    "Volume": "1500.0",
+    "company": "007",
+}
 TYPED = (date(2024, 1, 2), 10.0, 11.0, None, 1500, "007")
 TYPED_COLUMNS = ("quote_date", "open_price", "close_price", "adj_close", "volume", "company")
 
@@ -30,15 +38,21 @@ def _drain(stream, tmp_path):
     return stream.sparkSession.read.schema(stream.schema).parquet(str(tmp_path / "out"))
 
 
-@pytest.mark.parametrize("options", [{}, {"schema": None}, {"multi_line": False}], ids=["declared", "inferred", "lines"])
+@pytest.mark.parametrize(
+    "options", [{}, {"schema": None}, {"multi_line": False}], ids=["declared", "inferred", "lines"]
+)
 def test_scanning_quote_files(spark, tmp_path, options):
     lines = f"{json.dumps(QUOTE)}\n" * 2
-    (tmp_path / "quotes.json").write_text(json.dumps([QUOTE, QUOTE], indent=2) if options.get("multi_line", True) else lines)
+    (tmp_path / "quotes.json").write_text(
+        json.dumps([QUOTE, QUOTE], indent=2) if options.get("multi_line", True) else lines
+    )
     assert tuples(type_quotes(quote_files.scan_quotes(spark, str(tmp_path), **options)), *TYPED_COLUMNS) == [TYPED] * 2
 
 
 def test_quotes_from_records_in_memory(spark):
-    assert tuples(type_quotes(quote_files.quotes_from_records(spark, [QUOTE])), "quote_id", *TYPED_COLUMNS) == [(1, *TYPED)]
+    assert tuples(type_quotes(quote_files.quotes_from_records(spark, [QUOTE])), "quote_id", *TYPED_COLUMNS) == [
+        (1, *TYPED)
+    ]
 
 
 def test_unnumbered_deliveries_are_ordered_by_modification_time(spark, tmp_path):
@@ -73,13 +87,17 @@ def topic(request, spark, tmp_path):
 
 
 def test_a_topic_keeps_ids_headers_and_each_keys_order(spark, topic, tmp_path):
-    rows = spark.range(40, 0, -1, 4).select("id", F.concat(F.lit("é"), F.col("id") % 2).alias("coin"), F.lit(3).alias("page_no"))
+    rows = spark.range(40, 0, -1, 4).select(
+        "id", F.concat(F.lit("é"), F.col("id") % 2).alias("coin"), F.lit(3).alias("page_no")
+    )
     topic.publish(as_messages(rows, "id", "coin", F.lit("[]"), "page_no"), in_key_order=True)
 
     place = ["offset_no"] if isinstance(topic, KafkaTopic) else ["_metadata.file_name", "_metadata.row_index"]
     even = topic.read().where(F.col("key") == "é0".encode()).select(*place, "message_id")
     assert [row[-1] for row in tuples(even)] == list(range(2, 41, 2))
-    streamed = _drain(topic.stream().select("message_id", "topic", "value", F.col("headers")["page_no"].alias("p")), tmp_path)
+    streamed = _drain(
+        topic.stream().select("message_id", "topic", "value", F.col("headers")["page_no"].alias("p")), tmp_path
+    )
     assert tuples(streamed) == [(number, "pages", b"[]", "3") for number in range(1, 41)]
 
 

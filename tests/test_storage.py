@@ -32,7 +32,9 @@ def table(spark, tmp_path, frame):
 
 def _session(spark, master: str, checkpoint_dir: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    return SimpleNamespace(
+        conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc
+    )
 
 
 def test_the_work_area_is_the_folder_that_the_session_names(spark, tmp_path):

@@ -69,7 +69,19 @@ def shrinks_at_times(sizes: list[int]) -> bool:
 
 def _tick(tick_id: int, second: int, delay: int = 0) -> tuple:
     time = NINE + timedelta(seconds=second)
-    return (tick_id, "A", time.date(), f"{time:%H:%M:%S}", "Buy", None, 10, 5.0, 1, 0.0, time + timedelta(seconds=delay))
+    return (
+        tick_id,
+        "A",
+        time.date(),
+        f"{time:%H:%M:%S}",
+        "Buy",
+        None,
+        10,
+        5.0,
+        1,
+        0.0,
+        time + timedelta(seconds=delay),
+    )
 
 
 def _feed_in_parts(rows, parts, start_job, tmp_path) -> None:
@@ -80,18 +92,25 @@ def _feed_in_parts(rows, parts, start_job, tmp_path) -> None:
         start_job(journal.stream()).awaitTermination()
 
 
-def test_thinning_keeps_one_real_tick_of_every_minute(spark, awkward, awkward_dir, out, checkpoint):
-    feeds = [awkward.table("stock_ticks")]
-    sizes = replay_with_a_crash(feeds, lambda ticks: start_thinning(ticks, out, checkpoint), checkpoint)
-    kept = spark.read.schema(THINNED_TICK).parquet(out)
+def _check_thinned(kept, data_dir: str) -> None:
     live = f"SELECT {', '.join(kept.columns)} FROM timed_ticks WHERE abs(delay_seconds) <= 600"
-    candidates = spark.createDataFrame(query(awkward_dir, with_cleaned_feeds(live)))
+    candidates = kept.sparkSession.createDataFrame(query(data_dir, with_cleaned_feeds(live)))
     key = ["ticker", "trade_date", "total_minutes"]
     assert_same_rows(kept.select(key), candidates.select(key).distinct())
     assert kept.subtract(candidates).isEmpty()
+
+
+def test_thinning_keeps_one_real_tick_of_every_minute(spark, awkward, awkward_dir, out, checkpoint):
+    feeds = [awkward.table("stock_ticks")]
+    sizes = replay_with_a_crash(feeds, lambda ticks: start_thinning(ticks, out, checkpoint), checkpoint)
+    _check_thinned(spark.read.schema(THINNED_TICK).parquet(out), awkward_dir)
     assert shrinks_at_times(sizes)
 
 
+def test_thinning_the_sample(spark, sample_dir):
+    _check_thinned(live_plans.stream_minute_dedup(spark, sample_dir), sample_dir)
+
+
 def test_price_bars_do_not_depend_on_batch_boundaries(spark, awkward, awkward_dir, out, checkpoint):
     bars = WindowTable(spark, out, "ticker")
     feeds = [awkward.table("stock_ticks")]
@@ -116,12 +135,16 @@ def test_the_bar_check_does_not_depend_on_batch_boundaries(spark, awkward, awkwa
     assert shrinks_at_times(sizes)
 
 
-def test_the_latest_possible_tick_after_the_earliest_possible_one_still_joins_two_bursts(spark, tmp_path, out, checkpoint):
+def test_the_most_disordered_live_tick_still_joins_two_bursts(spark, tmp_path, out, checkpoint):
     rows = [_tick(1, 0), _tick(2, 240), _tick(3, 361), _tick(4, 1320, delay=-600), _tick(5, 120, delay=600)]
     bursts = TradeBursts(spark, out, checkpoint)
     ticks = spark.createDataFrame(arrow_table("stock_ticks", rows))
     _feed_in_parts(ticks, ["tick_id < 5", "tick_id = 5"], bursts.start, tmp_path)
-    spans = [((start - NINE).seconds, (end - NINE).seconds) for start, end in tuples(bursts.read(), "burst_start", "burst_end")]
+    spans = [
+        ((start - NINE).seconds, (end - NINE).seconds) for start, end in tuples(
+            bursts.read(), "burst_start", "burst_end"
+        )
+    ]
     assert spans == [(0, 240), (361, 361), (1320, 1320)]
 
 
@@ -135,7 +158,9 @@ def test_ticks_in_any_order_and_sent_again_alert_once(spark, awkward, awkward_di
 def test_replayed_history_never_overwrites_a_newer_coin_quote(spark, awkward, awkward_dir, tmp_path, out, checkpoint):
     latest = LatestQuotes(spark, out)
     parts = ["message_id >= 0", "message_id < 0", "message_id < 0"]
-    _feed_in_parts(awkward.messages("coin", "realtime"), parts, lambda stream: latest.start(stream, checkpoint), tmp_path)
+    _feed_in_parts(
+        awkward.messages("coin", "realtime"), parts, lambda stream: latest.start(stream, checkpoint), tmp_path
+    )
     assert_same_rows(latest.read(), query(awkward_dir, equivalent_sql(stream_coin_latest)))
 
 
@@ -145,11 +170,23 @@ def test_a_retried_batch_lands_nothing_twice_and_lines_keep_their_field_names(sp
     crash_before_commit(checkpoint)
     start_landing(awkward.message_stream("coin"), out, checkpoint).awaitTermination()
     assert_same_rows(read_landed(spark, out), landed)
-    assert set(spark.read.json(out).columns) == {"Name", "Symbol", "Date", "Open", "High", "Low", "Close", "Volume", "Market Cap"}
+    assert set(spark.read.json(out).columns) == {
+        "Name",
+        "Symbol",
+        "Date",
+        "Open",
+        "High",
+        "Low",
+        "Close",
+        "Volume",
+        "Market Cap",
+    }
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, awkward, out, checkpoint):
-    run = start_landing(awkward.message_stream("coin"), out, checkpoint, every="100 milliseconds", file_format="parquet")
+    run = start_landing(
+        awkward.message_stream("coin"), out, checkpoint, every="100 milliseconds", file_format="parquet"
+    )
     run.processAllAvailable()
     assert run.isActive
     run.stop()
@@ -157,7 +194,9 @@ def test_a_stream_with_an_interval_keeps_running(spark, awkward, out, checkpoint
 
 
 @pytest.mark.parametrize("broken", ["index", "monitor"])
-def test_a_failing_sink_is_reported_and_the_retry_adds_nothing_twice(spark, awkward, tmp_path, checkpoint, capsys, broken):
+def test_a_failing_sink_is_reported_and_the_retry_adds_nothing_twice(
+    spark, awkward, tmp_path, checkpoint, capsys, broken
+):
     documents = live_documents(awkward.message_stream("realtime"))
     index, monitor = FolderIndex(spark, str(tmp_path / "index")), Monitor(spark, tmp_path / "monitor", documents.schema)
     message_ids = tuples(awkward.messages("realtime"), "message_id")

@@ -81,6 +81,26 @@ def gapless_minutes(bars: DataFrame) -> DataFrame:
     )
 
 
+def realized_volatility(bars: DataFrame, minutes: int = 5) -> DataFrame:
+    """Each ticker's volatility within a day, in percent: the root of its summed squared log returns.
+
+    Returns are taken between the closes of periods with trades, which are long enough to leave out
+    most of the bounce between bid and ask.
+    """
+    session = Window.partitionBy("ticker", "session_date").orderBy("period")
+    log_return = F.log("close") - F.log(F.lag("close").over(session))
+    return (
+        current_bars(bars)
+        .where(F.col("close_price").isNotNull())
+        .withColumn("period", floor_to(minute_of_day("bar_time"), minutes))
+        .groupBy("ticker", F.col("bar_time").cast("date").alias("session_date"), "period")
+        .agg(F.max_by("close_price", "bar_time").alias("close"))
+        .withColumn("square", log_return**2)
+        .groupBy("ticker", "session_date")
+        .agg(F.count("square").alias("return_count"), (F.sqrt(F.sum("square")) * 100).alias("volatility_percent"))
+    )
+
+
 def volume_spikes(bars: DataFrame, factor: int = 5, length: int = 20) -> DataFrame:
     """Bars with more than `factor` times the mean volume of their ticker's previous `length` bars."""
     counted = current_bars(bars).where(F.col("volume") >= 0).select(*BAR_KEY, "volume")

@@ -19,9 +19,8 @@ _CELLS_PER_STEP = 1_000_000
 
 def list_correlations(changes: DataFrame, watchlists: DataFrame, min_days: int = 20) -> DataFrame:
     """The correlation of every two companies that share a stock list and at least `min_days` dates."""
-    series = collect_series(changes, *QUOTE_KEY, "change")
     return (
-        _correlate_within_lists(series, watchlists, min_days)
+        _correlate_within_lists(_watched_series(changes, watchlists), watchlists, min_days)
         .groupBy("company_a", "company_b")
         .agg(
             F.count("*").alias("list_count"),
@@ -35,8 +34,7 @@ def comoving_groups(
     changes: DataFrame, watchlists: DataFrame, min_correlation: float = 0.6, min_days: int = 30
 ) -> DataFrame:
     """Watched companies grouped by chains of strong correlations within lists, named after the least member."""
-    on_a_list = watched(watchlists, "stock", "company")
-    series = materialize(collect_series(changes.join(on_a_list, "company"), *QUOTE_KEY, "change"), "series")
+    series = _watched_series(changes, watchlists)
     links = _correlate_within_lists(series, watchlists, min_days, min_correlation).select("company_a", "company_b")
     roots = connected_components(links).withColumnRenamed("node", "company")
     members = series.join(roots, "company", "left").select(
@@ -45,6 +43,12 @@ def comoving_groups(
     return with_component_size(members, "group_company", "group_size")
 
 
+def _watched_series(changes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Written out, so that adaptive execution can split their join with a company that is on most lists."""
+    on_a_list = changes.join(watched(watchlists, "stock", "company"), "company")
+    return materialize(collect_series(on_a_list, *QUOTE_KEY, "change"), "series")
+
+
 def _correlate_within_lists(
     series: DataFrame, watchlists: DataFrame, min_days: int, min_correlation: float | None = None
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """The common daily patterns behind all companies' changes.
 
-The matrix of changes has a row per company, without bound, and a column per date, bounded by the
-calendar. Its right singular vectors are the eigenvectors of its date-by-date Gram matrix, which
-tasks sum over their companies in one pass. Only that small matrix is decomposed in one place.
+The matrix A of changes has a row per company, without bound, and a column per date. Its leading
+right singular vectors are found by subspace iteration: tasks multiply a small date-by-width basis
+by AᵀA over their own companies, and only the summed product is decomposed in one place. For up to
+eight years of trading days the basis spans every date, and a single pass gives the exact answer.
 """
 
 from __future__ import annotations
@@ -15,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.feeds.quotes import QUOTE_KEY
-from tickwright.operators.series import by_day, collect_series
+from tickwright.operators.series import by_day, collect_series, in_blocks
+from tickwright.session import cached
+
+# The size of the basis that is broadcast, and of the product that is collected: 32 MiB.
+BASIS_CELLS = 2048 * 2048
+
+_TOLERANCE = 1e-11
+_MAX_PASSES = 500
 
 
 def change_factors(changes: DataFrame, factor_count: int = 3) -> DataFrame:
@@ -23,41 +31,56 @@ def change_factors(changes: DataFrame, factor_count: int = 3) -> DataFrame:
 
     Absent changes count as 0 and nothing is centred. A factor's largest loading is positive.
     """
-    gram_rows = (
-        collect_series(changes, *QUOTE_KEY, "change")
-        .mapInArrow(_gram_entries, "day int, other_day int, product double")
-        .groupBy("day", "other_day")
-        .agg(F.sum("product").alias("product"))
-        .toArrow()
-    )
-    day, other_day, product = (column.to_numpy() for column in gram_rows.columns)
-    calendar = np.unique(day)
-    gram = np.zeros((len(calendar), len(calendar)))
-    gram[np.searchsorted(calendar, day), np.searchsorted(calendar, other_day)] = product
-
-    strengths, vectors = np.linalg.eigh(gram, UPLO="L")
-    noise = strengths.max(initial=0) * len(calendar) * np.finfo(float).eps * 8
-    leading = np.flatnonzero(strengths > noise)[::-1][:factor_count]
-    loadings = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors.T[leading]]
+    with cached(collect_series(changes, *QUOTE_KEY, "change")) as series:
+        calendar, total = _calendar_and_total(series)
+        strengths, vectors = _leading_eigenpairs(series, calendar, factor_count) if total else ([], [])
     factors = {
-        "factor_no": np.repeat(np.arange(1, len(leading) + 1, dtype=np.int32), len(calendar)),
-        "quote_date": pa.array(np.tile(calendar, len(leading)), pa.int32()).cast(pa.date32()),
-        "loading": np.ravel(loadings),
-        "explained_share": np.repeat(strengths[leading] / gram.trace(), len(calendar)),
+        "factor_no": np.repeat(np.arange(1, len(vectors) + 1, dtype=np.int32), len(calendar)),
+        "quote_date": pa.array(np.tile(calendar, len(vectors)), pa.int32()).cast(pa.date32()),
+        "loading": np.ravel([vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors]),
+        "explained_share": np.repeat([strength / total for strength in strengths], len(calendar)),
     }
     return changes.sparkSession.createDataFrame(pa.table(factors))
 
 
-def _gram_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lower triangle of the Gram matrix of one task's companies."""
-    calendar, gram = np.empty(0, dtype=np.int32), np.zeros((0, 0))
-    for batch in batches:
-        days, matrix = by_day(batch, absent=0.0)
-        new_days = np.setdiff1d(days, calendar)
-        slots = np.searchsorted(calendar, new_days)
-        calendar = np.insert(calendar, slots, new_days)
-        gram = np.insert(np.insert(gram, slots, 0, axis=0), slots, 0, axis=1)
-        columns = np.searchsorted(calendar, days)
-        gram[np.ix_(columns, columns)] += matrix.T @ matrix
-    rows, columns = np.tril_indices(len(calendar))
-    yield pa.record_batch({"day": calendar[rows], "other_day": calendar[columns], "product": gram[rows, columns]})
+def _calendar_and_total(series: DataFrame) -> tuple[np.ndarray, float]:
+    """The days that have any change, in order, and the sum of all squared changes."""
+    points = series.select(F.inline(F.arrays_zip("days", "values")).alias("day", "change"))
+    days = points.groupBy("day").agg(F.sum(F.col("change") ** 2).alias("squares")).toArrow().sort_by("day")
+    return days["day"].to_numpy(), days["squares"].to_numpy().sum()
+
+
+def _leading_eigenpairs(series: DataFrame, calendar: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest non-zero eigenvalues of AᵀA, and their vectors as rows."""
+    width = min(len(calendar), max(BASIS_CELLS // len(calendar), 2 * count))
+    product = np.random.default_rng(0).normal(size=(len(calendar), width))
+    for _ in range(_MAX_PASSES):
+        basis = np.linalg.qr(product)[0]
+        product = _gram_product(series, calendar, basis)
+        strengths, mixes = np.linalg.eigh(basis.T @ product)
+        noise = strengths[-1] * len(calendar) * 8 * np.finfo(float).eps
+        leading = np.flatnonzero(strengths > noise)[::-1][:count]
+        vectors = basis @ mixes[:, leading]
+        residuals = np.linalg.norm(product @ mixes[:, leading] - vectors * strengths[leading], axis=0)
+        if (residuals <= _TOLERANCE * strengths[leading] + noise).all():
+            return strengths[leading], vectors.T
+    raise ArithmeticError(f"the factors did not settle in {_MAX_PASSES} passes")
+
+
+def _gram_product(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """AᵀA times the basis, in one pass over the companies."""
+    shared_basis = series.sparkSession.sparkContext.broadcast(basis)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(shared_basis.value)
+        for block in in_blocks(batches):
+            days, matrix = by_day(block, absent=0.0)
+            rows = np.searchsorted(calendar, days)
+            product[rows] += matrix.T @ (matrix @ shared_basis.value[rows])
+        cells = np.flatnonzero(product)
+        yield pa.record_batch({"cell": cells, "part": product.flat[cells]})
+
+    sums = series.mapInArrow(multiply, "cell bigint, part double").groupBy("cell").sum("part").toArrow()
+    shared_basis.destroy()
+    cells, values = (column.to_numpy() for column in sums.columns)
+    return np.bincount(cells, values, basis.size).reshape(basis.shape)

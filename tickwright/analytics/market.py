@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.feeds.directory import UNKNOWN_TYPE, company_types
+from tickwright.feeds.directory import UNKNOWN_TYPE, company_types, list_entries
 from tickwright.operators.median import aggregate_with_median
 
 # A day's mean depends on the order of summation by about this much, relative to the changes in it.
@@ -47,6 +47,22 @@ def breadth(changes: DataFrame, companies: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed({"row_count": "company_count", "median": "median_change"})
 
 
+def list_performance(changes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Per stock list and day, the mean change of its companies, its lead over the market and its best company."""
+    best = F.min(F.struct((-F.col("change")).alias("loss"), "company"))["company"]
+    return (
+        list_entries(watchlists, "stock", "company")
+        .join(with_market_change(changes), "company")
+        .groupBy("list_id", "quote_date")
+        .agg(
+            F.count("*").alias("company_count"),
+            F.avg("change").alias("mean_change"),
+            F.avg(F.col("change") - F.col("market_change")).alias("excess_change"),
+            best.alias("best_company"),
+        )
+    )
+
+
 def with_market_change(changes: DataFrame) -> DataFrame:
     """Add each day's mean change as `market_change` and its mean size as `market_size`."""
     market = changes.groupBy("quote_date").agg(

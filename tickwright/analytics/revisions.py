@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,6 @@ from tickwright.operators.ordered import OrderedGroups
 
 def quote_versions(raw_quotes: DataFrame) -> DataFrame:
     """One row per run of loads in which a quote's close and volume stayed the same, with its validity."""
-    close = F.col("close_price")
-    values = F.struct(F.when(F.abs(close) < float("inf"), close).alias("close_price"), "volume")
-    loads = keyed_quotes(raw_quotes).select(*QUOTE_KEY, "quote_id", "loaded_at", values.alias("values"))
-
     starts_version = ~F.col("values").eqNullSafe(F.col("values_before"))
     is_last_load = F.col("next_id").isNull()
     # A version's loads are counted up to the next version's first load, or past the quote's last load.
@@ -26,7 +23,7 @@ def quote_versions(raw_quotes: DataFrame) -> DataFrame:
         (F.col("load_no") + F.when(starts_version, 0).otherwise(1)).alias("load_no"),
     )
     versions = (
-        OrderedGroups.of(loads, QUOTE_KEY, ["quote_id"])
+        OrderedGroups.of(_loads(raw_quotes), QUOTE_KEY, ["quote_id"])
         .row_number("load_no")
         .previous("values_before", F.col("values"))
         .following("next_id", F.col("quote_id"))
@@ -45,7 +42,26 @@ def quote_versions(raw_quotes: DataFrame) -> DataFrame:
     )
 
 
-def as_known_at(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The version of each quote that a report run at `moment` would have seen."""
-    at = clock_literal(moment)
-    return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+def restated_since(raw_quotes: DataFrame, moment: datetime) -> DataFrame:
+    """The quotes whose values, as loaded by `moment`, have been corrected since: what was known then and now."""
+    id_if_known = F.when(F.col("loaded_at") <= clock_literal(moment), F.col("quote_id"))
+    return (
+        _loads(raw_quotes)
+        .groupBy(*QUOTE_KEY)
+        .agg(F.max_by("values", id_if_known).alias("known"), F.max_by("values", "quote_id").alias("current"))
+        .where(F.col("known").isNotNull() & ~F.col("known").eqNullSafe(F.col("current")))
+        .select(
+            *QUOTE_KEY,
+            F.col("known.close_price").alias("known_close"),
+            F.col("current.close_price").alias("current_close"),
+            F.col("known.volume").alias("known_volume"),
+            F.col("current.volume").alias("current_volume"),
+        )
+    )
+
+
+def _loads(raw_quotes: DataFrame) -> DataFrame:
+    """Each load of a quote with the `values` that tell its versions apart."""
+    close = F.col("close_price")
+    values = F.struct(F.when(F.abs(close) < math.inf, close).alias("close_price"), "volume")
+    return keyed_quotes(raw_quotes).select(*QUOTE_KEY, "quote_id", "loaded_at", values.alias("values"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.feeds.quotes import QUOTE_KEY
-from tickwright.operators.series import by_day, collect_series
+from tickwright.operators.series import by_day, collect_series, in_blocks
 from tickwright.operators.tiles import match_within_groups
 from tickwright.storage import materialize
 
@@ -38,7 +38,7 @@ def similar_companies(
     bands, bits = band_layout(series.count(), min_similarity, miss_rate)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             days, vectors = by_day(batch, absent=0.0)
             # Seeding by day gives every task the same hyperplanes without a shared calendar.
             planes = [np.random.default_rng([seed, int(day) % 2**32]).normal(size=bands * bits) for day in days]

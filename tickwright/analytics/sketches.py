@@ -70,10 +70,10 @@ def active_tickers(hourly_sketches: DataFrame) -> DataFrame:
 def busiest_tickers(ticks: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The tickers with at least `min_share` of a day's rows, from one frequent-items sketch per day.
 
-    The sketch overcounts by at most a twentieth of `min_share` and never undercounts, so no busy
+    The sketch overcounts by at most a fifth of `min_share` and never undercounts, so no busy
     ticker is missed.
     """
-    top, tracked = math.ceil(2 / min_share), math.ceil(80 / min_share)
+    top, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
     days = (
         ticks.where(F.col("ticker").isNotNull())
         .groupBy("trade_date")

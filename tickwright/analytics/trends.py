@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwright.feeds.quotes import QUOTE_KEY, with_usable
 from tickwright.functions.prices import percent_change
-from tickwright.operators.series import by_step, collect_series
+from tickwright.operators.series import by_step, collect_series, in_blocks
 
 
 def rolling_volatility(quotes: DataFrame, length: int = 20) -> DataFrame:
@@ -83,7 +83,7 @@ def macd(quotes: DataFrame, fast_span: int = 12, slow_span: int = 26, signal_spa
     """
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             closes, is_real = by_step(batch)
             fast, slow = _exponential_average(closes, fast_span), _exponential_average(closes, slow_span)
             yield pa.record_batch(

@@ -1,24 +1,25 @@
-"""Audits of the captured ticks, alone and against the vendor's minute bars."""
+"""Audits of the captured ticks and the vendor's minute bars, alone and against the other feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.feeds.bars import current_bars
 from tickwright.feeds.ticks import SESSION_KEY, trades
 from tickwright.functions.clock import clock_second, clock_time, floor_to, minute_of_day, seconds
 from tickwright.functions.parsing import is_time_of_day, second_of_day
-from tickwright.functions.prices import is_usable
+from tickwright.functions.prices import is_usable, latest, percent_change, usable_or_null
 
 
 def tick_quality(ticks: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     """Per ticker and day, how many ticks were repeated, invalid or late."""
-    traded_at = clock_time(clock_second("trade_date", second_of_day("tick_time")))
     once = ticks.groupBy(
         *SESSION_KEY,
         "tick_id",
-        F.when(is_time_of_day("tick_time"), F.col("received_at") - traded_at).alias("delay"),
+        _delay().alias("delay"),
         is_usable("average_price").eqNullSafe(True).alias("has_price"),
         (F.col("volume") > 0).eqNullSafe(True).alias("has_volume"),
     ).count()
@@ -33,6 +34,24 @@ def tick_quality(ticks: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     )
 
 
+def delay_coverage(ticks: DataFrame, limits: Sequence[int] = (5, 60, 600, 3600, 86_400)) -> DataFrame:
+    """Per day, the share of timed ticks that a stream would keep under each limit on their delay, in seconds.
+
+    A longer limit keeps more ticks but holds more state, so this is the evidence for choosing one.
+    """
+    delays = ticks.select("tick_id", "trade_date", F.abs(_delay()).alias("delay")).dropna().distinct()
+    kept = [
+        F.struct(F.lit(limit).alias("limit_seconds"), F.count_if(F.col("delay") <= seconds(limit)).alias("kept_count"))
+        for limit in limits
+    ]
+    return (
+        delays.groupBy("trade_date")
+        .agg(F.array(*kept).alias("limits"), F.count("*").alias("tick_count"))
+        .select("trade_date", F.inline("limits"), "tick_count")
+        .withColumn("kept_share", F.col("kept_count") / F.col("tick_count"))
+    )
+
+
 def reconcile_ticks_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """Per ticker and day, the minutes and volume that the ticks and the bars each cover."""
     from_ticks = trades(ticks).select(
@@ -67,3 +86,30 @@ def reconcile_ticks_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
         )
         .withColumn("capture_ratio", F.try_divide("tick_volume", "bar_volume"))
     )
+
+
+def reconcile_bars_with_quotes(bars: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each ticker's day of minute bars beside its current daily quote, to catch a feed that drifts from the other."""
+    sessions = (
+        current_bars(bars)
+        .groupBy("ticker", F.col("bar_time").cast("date").alias("session_date"))
+        .agg(latest("close_price", "bar_time").alias("bar_close"), F.try_sum("volume").alias("bar_volume"))
+    )
+    quoted = quotes.select(
+        F.col("company").alias("ticker"),
+        F.col("quote_date").alias("session_date"),
+        usable_or_null("close_price").alias("quote_close"),
+        F.col("volume").alias("quote_volume"),
+    )
+    return sessions.join(quoted, ["ticker", "session_date"], "left").withColumns(
+        {
+            "close_gap_percent": percent_change("quote_close", "bar_close"),
+            "volume_ratio": F.try_divide("bar_volume", "quote_volume"),
+        }
+    )
+
+
+def _delay() -> Column:
+    """How long after its own time a tick arrived; null without a valid time."""
+    traded_at = clock_time(clock_second("trade_date", second_of_day("tick_time")))
+    return F.when(is_time_of_day("tick_time"), F.col("received_at") - traded_at)

@@ -60,7 +60,9 @@ def inferred_fields(files: DataFrame) -> DataFrame:
     kinds = fields.groupBy("field_name", "kind").count()
     kind = F.col("kind")
     field_type = (
-        F.when(F.count(kind) == 1, F.max(kind)).when(F.every(kind.isin("bigint", "double")), "double").otherwise("string")
+        F.when(F.count(kind) == 1, F.max(kind))
+        .when(F.every(kind.isin("bigint", "double")), "double")
+        .otherwise("string")
     )
     return kinds.groupBy("field_name").agg(
         field_type.alias("field_type"),

@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     collect = commands.add_parser("collect", parents=[stream], help="publish coin histories and live pages")
     collect.add_argument("--service", required=True, help="the price service's base URL, or an archive folder")
     collect.add_argument("--watchlists", required=True, help="the watch lists as a Parquet table")
-    collect.add_argument("--live-coins", nargs="*", default=[], help="the coins whose pages the live service is asked for")
+    collect.add_argument("--live-coins", nargs="*", default=[], help="the coins whose live pages to ask for")
     collect.add_argument("--history-topic", required=True, help=_TOPIC_HELP)
     collect.add_argument("--live-topic", required=True, help=_TOPIC_HELP)
     collect.add_argument("--receipts", required=True, help="the folder for the outcome of each request")

@@ -102,7 +102,7 @@ def record_fields(text: ColumnOrName) -> Column:
         )
         return evaluate_once(
             F.reverse(F.map_keys(record)),
-            lambda names: F.filter(F.reverse(fields), lambda field, at: F.array_position(names, field["name"]) == at + 1),
+            lambda names: F.filter(F.reverse(fields), lambda item, at: F.array_position(names, item["name"]) == at + 1),
         )
 
     records = F.zip_with(parse_records(text, _TEXT_FIELDS), parse_records(_blank_strings(text), _TEXT_FIELDS), describe)

@@ -115,7 +115,8 @@ def _prepare(answers: DataFrame) -> DataFrame:
         answers.withColumn("outcome", F.coalesce(failure_reason(), F.lit(DELIVERED)))
         .withColumn("payload", F.when(F.col("outcome") == DELIVERED, cut_dates_to_days("body")))
         .withColumn("dates", element_dates("payload"))
-        .withColumns({"record_count": F.array_size("dates"), "undated_count": F.array_size(F.filter("dates", F.isnull))})
+        .withColumn("record_count", F.array_size("dates"))
+        .withColumn("undated_count", F.array_size(F.filter("dates", F.isnull)))
         .drop("body", "dates")
     )
 

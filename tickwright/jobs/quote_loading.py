@@ -12,7 +12,7 @@ from tickwright.audits.quotes import judge_quotes
 from tickwright.feeds.quotes import type_quotes
 from tickwright.functions.payloads import LOSSLESS_JSON
 from tickwright.schemas import QUOTE_FIELDS, TYPED_QUOTE_RECORD, from_wire_names, to_wire_names
-from tickwright.session import cached, scoped_settings, shuffle_partitions
+from tickwright.session import cached, scoped_settings, task_count
 from tickwright.sinks.mapping import mapping_for
 from tickwright.sinks.search import SearchIndex
 from tickwright.sinks.table import Table
@@ -41,16 +41,12 @@ def export_by_company(raw_quotes: DataFrame, path: str) -> None:
     digest in its folder name, so that no two share a folder on any file system; its exact text is
     in the records.
     """
-    company = F.col("company")
-    readable = F.regexp_extract(F.regexp_replace(company, "[^A-Za-z0-9]", "_"), r"\A.{0,64}", 0)
-    digest = F.sha1(company)
-    folder = F.when(company.rlike(r"\A[A-Z0-9]{1,64}\z"), company).otherwise(F.concat_ws("-", readable, digest))
-    quotes = type_quotes(raw_quotes.where(company.isNotNull()).withColumn("spread", F.hash("*")))
-    with cached(to_wire_names(quotes.select(*QUOTE_FIELDS, "spread", folder.alias("dataset")), QUOTE_FIELDS)) as records:
+    named = raw_quotes.where(F.col("company").isNotNull()).withColumn("row_hash", F.hash("*"))
+    quotes = type_quotes(named).select(*QUOTE_FIELDS, "row_hash", _folder_name(F.col("company")).alias("dataset"))
+    with cached(to_wire_names(quotes, QUOTE_FIELDS)) as records:
         # Ranges give every task an equal share of the folders to create, and split a very large company.
-        tasks = shuffle_partitions(records.sparkSession)
-        spread = records.repartitionByRange(tasks, "dataset", "spread").drop("spread")
-        spread.write.partitionBy("dataset").options(**LOSSLESS_JSON).json(path)
+        spread = records.repartitionByRange(task_count(records.sparkSession), "dataset", "row_hash")
+        spread.drop("row_hash").write.partitionBy("dataset").options(**LOSSLESS_JSON).json(path)
 
 
 def read_company_export(spark: SparkSession, path: str) -> DataFrame:
@@ -69,3 +65,9 @@ def quarantine_bad_quotes(raw_quotes: DataFrame, accepted: Table, quarantine: Ta
     counts = QuarantineCounts(accepted.read().count(), quarantine.read().count())
     _log.info("%d quotes accepted, %d quarantined", *counts)
     return counts
+
+
+def _folder_name(company: Column) -> Column:
+    readable = F.when(F.length(company) <= 64, F.regexp_replace(company, "[^A-Za-z0-9]", "_"))
+    is_plain = company.rlike(r"\A[A-Z0-9]{1,64}\z")
+    return F.when(is_plain, company).otherwise(F.concat_ws("-", readable, F.sha2(company, 224)))

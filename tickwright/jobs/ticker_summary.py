@@ -103,11 +103,11 @@ def _partial_summaries(versions: DataFrame) -> DataFrame:
 
 def _summaries_per_load(partials: DataFrame) -> DataFrame:
     """Each ticker's summary as of each of its load dates from `first_load` on."""
-    loads = partials.where(F.col("load_date") >= F.col("first_load")).select("ticker", F.col("load_date").alias("as_of"))
-    as_of, replaced_on = F.col("as_of"), F.col("replaced_on")
+    loaded_on, replaced_on, as_of = F.col("load_date"), F.col("replaced_on"), F.col("as_of")
+    loads = partials.where(loaded_on >= F.col("first_load")).select("ticker", loaded_on.alias("as_of"))
     merged = (
         partials.join(loads.distinct(), "ticker")
-        .where((F.col("load_date") <= as_of) & (replaced_on.isNull() | (replaced_on > as_of)))
+        .where((loaded_on <= as_of) & (replaced_on.isNull() | (replaced_on > as_of)))
         .groupBy("ticker", as_of.alias("load_date"))
         .agg(*merge_summaries())
     )

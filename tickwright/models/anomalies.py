@@ -65,10 +65,10 @@ def score_ticks(ticks: DataFrame, threshold: float = 6.0) -> DataFrame:
         "timing_score",
     )
     scores = {cause: F.col(f"{cause}_score") for cause in ("price", "size", "timing")}
-    largest = F.greatest(*(F.struct(score.alias("score"), F.lit(cause).alias("cause")) for cause, score in scores.items()))
+    main_cause = F.coalesce(*(F.when(score == F.greatest(*scores.values()), cause) for cause, score in scores.items()))
     combined = F.sqrt(sum(score * score for score in scores.values()))
     return scored.withColumns(
-        {"anomaly_score": combined, "main_cause": largest["cause"], "is_anomaly": combined >= threshold}
+        {"anomaly_score": combined, "main_cause": main_cause, "is_anomaly": combined >= threshold}
     )
 
 

@@ -6,7 +6,7 @@ gets the type whose other members' combined moves point most nearly the same way
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickwright.analytics.market import with_market_change
@@ -41,17 +41,8 @@ def infer_types(changes: DataFrame, companies: DataFrame, min_days: int = 40) ->
     )
 
     known = moves.select("company", "known_type").distinct()
-    # A company that shares no date with a labelled one gets the commonest type among the others.
-    commonest = known.dropna().groupBy("known_type").count().orderBy(F.desc("count"), F.desc("known_type")).take(2)
-    votes = [
-        F.struct((count - F.col("known_type").eqNullSafe(name).cast("bigint")).alias("votes"), F.lit(name).alias("type"))
-        for name, count in commonest
-    ]
-    favourite = F.array_max(F.array(*votes).cast("array<struct<votes: bigint, type: string>>"))
-    fallback = F.when(favourite["votes"] > 0, favourite["type"])
-    return known.join(nearest, "company", "left").select(
-        "company", "known_type", F.coalesce("nearest_type", fallback).alias("predicted_type")
-    )
+    predicted = F.coalesce("nearest_type", _commonest_other_type(known))
+    return known.join(nearest, "company", "left").select("company", "known_type", predicted.alias("predicted_type"))
 
 
 def held_out_accuracy(inferred: DataFrame) -> Row:
@@ -81,3 +72,11 @@ def _own_moves(changes: DataFrame, min_days: int) -> DataFrame:
         .where(F.col("days") >= min_days)
         .select("company", "quote_date", "move")
     )
+
+
+def _commonest_other_type(known: DataFrame) -> Column:
+    """For a company that shares no date with a labelled one: the commonest type, not counting its own vote."""
+    leaders = known.dropna().groupBy("known_type").count().orderBy(F.desc("count"), F.desc("known_type")).take(2)
+    votes = [F.struct(count - F.col("known_type").eqNullSafe(name).cast("int"), F.lit(name)) for name, count in leaders]
+    favourite = F.array_max(F.array(*votes).cast("array<struct<votes: bigint, type: string>>"))
+    return F.when(favourite["votes"] > 0, favourite["type"])

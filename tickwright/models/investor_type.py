@@ -45,7 +45,8 @@ def train(labelled: DataFrame, max_depth: int = 6, min_leaf_ticks: int = 30, see
             seed=seed,
         )
         indexer = StringIndexerModel.from_labels(commonest_first, "investor_type", "label")
-        return Pipeline(stages=[indexer, VectorAssembler(inputCols=list(features), outputCol="features"), tree]).fit(cells)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        return Pipeline(stages=[indexer, assembler, tree]).fit(cells)
 
 
 def predict(model: PipelineModel | None, traded: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.feeds.quotes import QUOTE_KEY
-from tickwright.operators.series import by_step, collect_series
-from tickwright.session import shuffle_partitions
+from tickwright.operators.series import by_step, collect_series, in_blocks
+from tickwright.session import task_count
 
 # The search runs in a box whose every point is an allowed model. Its axes are the memory
 # -ln(1 - alpha - beta), alpha's share of alpha + beta, and the log of omega's relative size.
@@ -28,7 +28,7 @@ _SHARES = (0.0, 0.04, 0.12, 0.3, 0.6, 1.0)
 _LEVELS = (-4.0, -1.5, -0.6, 0.0, 1.0, 3.0)
 _FIRST_STEPS = np.array([0.6, 0.08, 0.6])
 _CLIMBS = 24
-_COMPANIES_PER_BLOCK = 128
+_COMPANIES_PER_BLOCK = 256
 
 _FIT = (
     "company string, day_count bigint, omega double, alpha double, beta double,"
@@ -41,13 +41,12 @@ def fit_garch(changes: DataFrame, min_moves: int = 60) -> DataFrame:
     series = collect_series(changes, *QUOTE_KEY, "change")
     eligible = series.where(F.size(F.filter("values", lambda change: change != 0)) >= min_moves)
     # Fitting costs far more than the rows' size suggests, so they are spread over all tasks regardless.
-    return eligible.repartition(shuffle_partitions(changes.sparkSession), "company").mapInArrow(_fit_batches, _FIT)
+    return eligible.repartition(task_count(changes.sparkSession), "company").mapInArrow(_fit_batches, _FIT)
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _COMPANIES_PER_BLOCK):
-            yield _fit_block(batch.slice(start, _COMPANIES_PER_BLOCK))
+    for block in in_blocks(batches, _COMPANIES_PER_BLOCK):
+        yield _fit_block(block)
 
 
 def _fit_block(block: pa.RecordBatch) -> pa.RecordBatch:

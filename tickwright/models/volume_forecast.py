@@ -2,7 +2,8 @@
 
 Log volume is regressed on its previous value and its means over the last week and month, all
 measured from the company's mean so far. That makes companies of any size comparable, so one pooled
-model serves them all.
+model serves them all. Freak volumes are tamed first, so that one bad quote spoils neither the fit
+nor the following month's forecasts.
 """
 
 from __future__ import annotations
@@ -12,23 +13,26 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.feeds.quotes import QUOTE_KEY
 from tickwright.storage import materialize
 
+MIN_EARLIER_QUOTES = 5
+
 _HORIZONS = {"last_day": 1, "last_week": 5, "last_month": 20}
 _MIN_TRAINING_ROWS = 50
+_MAX_LOG_JUMP = 1.5
 _MAX_LOG_VOLUME = 63 * math.log(2)
 
 
-def forecast_volumes(quotes: DataFrame, train_before: date, min_history: int = 5) -> DataFrame:
+def forecast_volumes(quotes: DataFrame, train_before: date) -> DataFrame:
     """Learn from current quotes before a day, and forecast each later one from the quotes before it.
 
     With too few training quotes the forecast is the geometric mean of the last week.
     """
-    examples = materialize(_examples(quotes, min_history), "volume-examples")
+    examples = materialize(_examples(quotes), "volume-examples")
     is_training = F.col("quote_date") < F.lit(train_before)
     training = VectorAssembler(inputCols=list(_HORIZONS), outputCol="features").transform(examples.where(is_training))
     deviation = F.col("last_week")
@@ -51,7 +55,7 @@ def held_out_error(forecasts: DataFrame) -> Row:
     ).first()
 
 
-def _examples(quotes: DataFrame, min_history: int) -> DataFrame:
+def _examples(quotes: DataFrame) -> DataFrame:
     history = Window.partitionBy("company").orderBy("quote_date")
     log_volume = F.col("log_volume")
     level = F.avg(log_volume).over(history.rowsBetween(Window.unboundedPreceding, -1))
@@ -59,7 +63,7 @@ def _examples(quotes: DataFrame, min_history: int) -> DataFrame:
         (F.avg(log_volume).over(history.rowsBetween(-length, -1)) - level).alias(name)
         for name, length in _HORIZONS.items()
     ]
-    traded = quotes.where(F.col("volume") > 0).withColumn("log_volume", F.log("volume"))
+    traded = quotes.where(F.col("volume") > 0).withColumn("log_volume", _tamed(F.log("volume"), history))
     examples = traded.select(
         *QUOTE_KEY,
         F.col("volume").alias("actual_volume"),
@@ -69,4 +73,14 @@ def _examples(quotes: DataFrame, min_history: int) -> DataFrame:
         (log_volume - level).alias("deviation"),
         *recent,
     )
-    return examples.where(F.col("earlier_quotes") >= min_history)
+    return examples.where(F.col("earlier_quotes") >= MIN_EARLIER_QUOTES)
+
+
+def _tamed(value: Column, history: WindowSpec) -> Column:
+    """The value, held near the median of itself and the two before it.
+
+    The first two look ahead instead, but only to quotes that precede the first forecast.
+    """
+    neighbours = [F.coalesce(F.lag(value, n).over(history), F.lead(value, n).over(history)) for n in (1, 2)]
+    median = F.sort_array(F.array(value, *neighbours))[1]
+    return F.least(F.greatest(value, median - _MAX_LOG_JUMP), median + _MAX_LOG_JUMP)

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwright.session import shuffle_partitions
+from tickwright.session import task_count
 from tickwright.storage import materialize
 
 SLICE = "_slice"
@@ -56,7 +56,7 @@ class OrderedGroups:
         rows with the same key columns and about the same group sizes that are cheaper to count,
         such as the input before cleaning.
         """
-        tasks = shuffle_partitions(rows.sparkSession)
+        tasks = task_count(rows.sparkSession)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
         heavy = _heavy_buckets(rows if sized_by is None else sized_by, bucket, tasks)
         pieces, slices = rows.withColumn(SLICE, F.lit(WHOLE_GROUP)), None

@@ -6,11 +6,15 @@ rows the instrument had in the feed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_MATRIX_CELLS = 4_000_000
+
 
 def collect_series(rows: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """One row per key with its `days` (since 1970, rising) and `values`; needs one row per key and day."""
@@ -19,6 +23,16 @@ def collect_series(rows: DataFrame, key: str, day: str, value: str) -> DataFrame
     return points.select(key, F.col("points.day").alias("days"), F.col("points.value").alias("values"))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], max_series: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Batches of series, halved until their matrices are small even if a few series are very long."""
+    for batch in batches:
+        cells = len(batch) * len(batch["days"].flatten().unique())
+        if len(batch) > 1 and (len(batch) > max_series or cells > MAX_MATRIX_CELLS):
+            yield from in_blocks([batch[: len(batch) // 2], batch[len(batch) // 2 :]], max_series)
+        elif len(batch):
+            yield batch
+
+
 def by_day(series: pa.RecordBatch | pa.Table, absent: float) -> tuple[np.ndarray, np.ndarray]:
     """The days that occur in a batch of series, and a matrix with one row per series and one column per day."""
     days, lengths = _flatten(series["days"])

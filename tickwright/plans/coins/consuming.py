@@ -36,7 +36,9 @@ def coin_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, run / "landed")
 
 
-def coin_ingest_restart(spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2023, 12, 13, 12)) -> DataFrame:
+def coin_ingest_restart(
+    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2023, 12, 13, 12)
+) -> DataFrame:
     """Rehearse an outage: stop the coin stream, let messages pile up, resume it, and restart it once more."""
     run = work_folder(spark, "coin-restart")
     recorded = Archive(spark, data_dir).messages(HISTORY_TOPIC)

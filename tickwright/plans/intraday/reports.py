@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.analytics import bars, sketches, ticks
-from tickwright.audits.intraday import reconcile_ticks_with_bars, tick_quality
+from tickwright.audits import intraday as audits
+from tickwright.feeds.quotes import current_quotes
 from tickwright.sinks.table import Table
 from tickwright.sources.archive import Archive
 from tickwright.storage import work_folder
@@ -61,14 +62,30 @@ def volume_spikes(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFr
     return bars.volume_spikes(_bars(spark, data_dir), factor)
 
 
+def session_realized_volatility(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Measure each ticker's volatility within each day from its minute bars."""
+    return bars.realized_volatility(_bars(spark, data_dir), minutes)
+
+
+def tick_delay_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each day's ticks the live streams would keep under different delay limits."""
+    return audits.delay_coverage(_ticks(spark, data_dir))
+
+
+def bar_quote_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's minute bars with the daily quote of the same company."""
+    quotes = current_quotes(Archive(spark, data_dir).table("stock_quotes"))
+    return audits.reconcile_bars_with_quotes(_bars(spark, data_dir), quotes)
+
+
 def tick_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated, invalid and late ticks per ticker and day."""
-    return tick_quality(_ticks(spark, data_dir))
+    return audits.tick_quality(_ticks(spark, data_dir))
 
 
 def tick_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the captured ticks with the vendor's bars, per ticker and day."""
-    return reconcile_ticks_with_bars(_ticks(spark, data_dir), _bars(spark, data_dir))
+    return audits.reconcile_ticks_with_bars(_ticks(spark, data_dir), _bars(spark, data_dir))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

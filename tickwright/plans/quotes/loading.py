@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.analytics.revisions import quote_versions
+from tickwright.analytics.revisions import quote_versions, restated_since
 from tickwright.audits.quotes import file_states, inferred_fields
 from tickwright.feeds.quotes import QUOTE_KEY, quotes_in_files
 from tickwright.jobs.daily_change import DailyChangeTable, publish_daily_change
@@ -79,6 +79,11 @@ def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.read()
 
 
+def quotes_restated_since(spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 12, 14)) -> DataFrame:
+    """List the quotes whose close or volume is no longer what a report run at a past moment saw."""
+    return restated_since(Archive(spark, data_dir).table("stock_quotes"), moment)
+
+
 def quote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound quotes typed and return the others from quarantine, each with its reason."""
     run = work_folder(spark, "quote-quarantine")

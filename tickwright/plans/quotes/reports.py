@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.analytics import comovement, factors, market, quote_history, similarity, trends
+from tickwright.audits.watchlists import unknown_entries
 from tickwright.feeds.quotes import current_quotes, daily_changes
 from tickwright.functions.clock import week_range
 from tickwright.plans import TODAY
@@ -53,6 +54,17 @@ def company_type_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.breadth(_changes(spark, data_dir), Archive(spark, data_dir).table("companies"))
 
 
+def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each stock watch list did each day, compared with the market."""
+    return market.list_performance(_changes(spark, data_dir), Archive(spark, data_dir).table("watchlists"))
+
+
+def watchlist_unknown_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find watched symbols that match no instrument and so silently get no data, and suggest a spelling."""
+    archive = Archive(spark, data_dir)
+    return unknown_entries(archive.table("watchlists"), archive.table("companies"), archive.table("api_responses"))
+
+
 def company_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each company follows the market."""
     return market.market_beta(_changes(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Record layouts on the wire, and the column names they have inside the library.
+"""Record layouts on the wire and in the archive, and the column names they have inside the library.
 
 Each ``*_FIELDS`` table maps a column name to the field name that feeds and consumers use.
 """
@@ -84,6 +84,29 @@ MESSAGE = "message_id bigint, key binary, value binary, headers map<string, stri
 
 RESPONSE = "response_id bigint, coin string, page_no int, http_status int, body string"
 
+ARCHIVE_TABLES = {
+    "stock_ticks": (
+        "tick_id bigint, ticker string, trade_date date, tick_time string, order_type string, investor_type string,"
+        " volume bigint, average_price double, order_count bigint, prev_price_change double, received_at timestamp_ntz"
+    ),
+    "minute_bars": (
+        "bar_id bigint, ticker string, trade_date date, bar_time timestamp_ntz, open_price double, high_price double,"
+        " low_price double, close_price double, volume bigint, received_at timestamp_ntz"
+    ),
+    "stock_quotes": (
+        "quote_id bigint, company string, quote_date string, open_price string, high_price string, low_price string,"
+        " close_price string, adj_close string, volume string, loaded_at timestamp_ntz"
+    ),
+    "quote_files": "file_id bigint, file_name string, delivered_at timestamp_ntz, file_text string",
+    "api_responses": f"{RESPONSE}, requested_at timestamp_ntz",
+    "topic_messages": (
+        "message_id bigint, topic string, partition_no int, offset_no bigint, published_at timestamp_ntz,"
+        " msg_key binary, msg_value binary"
+    ),
+    "companies": "ticker string, company_name string, company_type string",
+    "watchlists": "list_id bigint, asset_kind string, symbol string",
+}
+
 HISTORY_TOPIC = "coin"
 LIVE_TOPIC = "realtime"
 

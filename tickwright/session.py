@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -32,9 +34,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that share the rows of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that should share a large step: the shuffle partitions, if they were chosen.
+
+    Spark's default of 200 is too many for one machine and too few for a large cluster.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.schemas import ARCHIVE_TABLES
+from tickwright.session import task_count
 from tickwright.sources.quote_files import restore_deliveries
 from tickwright.storage import Folder, shared_folder
 
+_BYTES_PER_TASK_AND_BATCH = 512 * 1024 * 1024
+
 
 class Archive:
-    """Reads the recorded feeds as tables or as streams."""
+    """Reads the recorded feeds, whose layouts are in `ARCHIVE_TABLES`, as tables or as streams."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -20,15 +22,19 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         """A recorded feed as a table."""
-        return self.spark.read.parquet(self._folder / f"{name}.parquet")
+        return self.spark.read.schema(ARCHIVE_TABLES[name]).parquet(self._folder / f"{name}.parquet")
+
+    def stream(self, name: str, in_one_batch: bool = False) -> DataFrame:
+        """A recorded feed as a stream of its files, in no particular order.
 
-    def stream(self, name: str) -> DataFrame:
-        """A recorded feed as a stream of its files, in no particular row order."""
-        path = self._folder / f"{name}.parquet"
-        if not self._folder.has_folder(f"{name}.parquet"):
-            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        return self.spark.readStream.schema(self.table(name).schema).parquet(path)
+        Batches are sized to the cluster, unless the consumer has to see all waiting rows at once.
+        """
+        reader = self.spark.readStream.schema(ARCHIVE_TABLES[name])
+        if not in_one_batch:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_TASK_AND_BATCH * task_count(self.spark))
+        entry = f"{name}.parquet"
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        return reader.parquet(self._folder / (entry if self._folder.has_folder(entry) else f"{{{entry}}}"))
 
     def delivery_folder(self) -> str:
         """Restore the recorded quote files as real files, in a folder that lasts as long as the application."""
@@ -47,6 +53,5 @@ class Archive:
 
 def _as_messages(log: DataFrame, topics: tuple[str, ...]) -> DataFrame:
     chosen = log.where(F.col("topic").isin(*topics)) if topics else log
-    return chosen.withColumnsRenamed({"msg_key": "key", "msg_value": "value"}).withColumn(
-        "headers", F.lit(None).cast("map<string, string>")
-    )
+    renamed = chosen.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+    return renamed.withColumn("headers", F.lit(None).cast("map<string, string>"))

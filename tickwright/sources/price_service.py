@@ -24,7 +24,13 @@ from tickwright.storage import unique_name
 from tickwright.web import HttpClient
 
 _ANSWER = pa.schema(
-    {"response_id": pa.int64(), "coin": pa.string(), "page_no": pa.int32(), "http_status": pa.int32(), "body": pa.string()}
+    {
+        "response_id": pa.int64(),
+        "coin": pa.string(),
+        "page_no": pa.int32(),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+    }
 )
 
 
@@ -52,7 +58,8 @@ class RecordedPriceService(PriceService):
         return coins.join(newest, "coin", "left").select(*_ANSWER.names)
 
     def page_stream(self) -> DataFrame:
-        recorded = self._archive.stream("api_responses")
+        # Recorded files aren't in fetching order, so only a single batch can be put in that order.
+        recorded = self._archive.stream("api_responses", in_one_batch=True)
         return recorded.where(F.col("page_no").between(LIVE_PAGES[0], LIVE_PAGES[-1])).select(*_ANSWER.names)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.schemas import QUOTE_FIELDS, RAW_QUOTE_RECORD, from_wire_names
-from tickwright.session import scoped_settings, shuffle_partitions
+from tickwright.session import scoped_settings, task_count
 from tickwright.storage import Folder, listing_settings, unique_name
 
 
@@ -41,7 +41,7 @@ def restore_deliveries(files: DataFrame, path: str) -> None:
     texts = files.select("file_id", F.coalesce("file_text", F.lit("")).alias("file_text"))
     mount = Folder(spark, path).mounted_path()
     if mount is None:
-        spread = texts.repartition(shuffle_partitions(spark), "file_id")
+        spread = texts.repartition(task_count(spark), "file_id")
         spread.write.mode("append").partitionBy("file_id").text(path)
         return
 
@@ -50,9 +50,10 @@ def restore_deliveries(files: DataFrame, path: str) -> None:
         Path(mount).mkdir(parents=True, exist_ok=True)
         for batch in batches:
             for file_id, text in zip(*batch.columns):
-                draft = Path(mount, unique_name("_draft"))
-                draft.write_bytes(text.as_buffer())
-                draft.rename(Path(mount, f"file_id={file_id}.json"))
+                draft, file = Path(mount, unique_name("_draft")), Path(mount, f"file_id={file_id}.json")
+                if not file.exists():
+                    draft.write_bytes(text.as_buffer())
+                    draft.rename(file)
             yield batch.select(["file_id"])
 
     texts.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.functions.clock import clock_literal
-from tickwright.session import shuffle_partitions
+from tickwright.session import task_count
 from tickwright.storage import Folder, shared_folder
 
 # A wave's rows may all sit in the state store at once, so this bounds the state of one partition.
@@ -37,7 +37,7 @@ def replay(
     feeds advance together, at the pace of the first. `waves` defaults to what its size calls for.
     """
     spark = feeds[0].sparkSession
-    row_count, tasks = feeds[0].count(), shuffle_partitions(spark)
+    row_count, tasks = feeds[0].count(), task_count(spark)
     waves = waves or max(2, math.ceil(row_count / (ROWS_PER_TASK_AND_WAVE * tasks)))
     rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(row_count / (waves * tasks)))
     wave = _wave_number(F.col(arrival), _wave_ends(feeds[0], arrival, waves))

@@ -18,7 +18,9 @@ from tickwright.sinks.table import Table
 from tickwright.storage import materialize
 from tickwright.streaming.launch import stream_to_batches
 
-_ALERT = "tick_id bigint, ticker string, trade_date date, reference_date date, reference_close double, move_percent double"
+_ALERT = (
+    "tick_id bigint, ticker string, trade_date date, reference_date date, reference_close double, move_percent double"
+)
 
 
 class PriceAlerts:
@@ -47,6 +49,8 @@ class PriceAlerts:
     def _raise_alerts(self, traded: DataFrame, closes: DataFrame) -> None:
         with cached(traded):
             days = [row.trade_date for row in traded.select("trade_date").distinct().collect()]
+            if not days:
+                return
             raised = self._table.read().where(F.col("trade_date").isin(days))
             self._table.append(
                 lookup(traded, _closes_for(closes, days), SESSION_KEY)
@@ -75,4 +79,5 @@ def _closes_for(closes: DataFrame, days: list[date]) -> DataFrame:
         F.lit(days).cast("array<date>"),
         lambda day: (day > F.col("reference_date")) & (day <= F.coalesce("last_day", day)),
     )
-    return closes.withColumn("trade_date", F.explode(served_days)).drop("last_day")
+    recent = closes.where(F.col("last_day").isNull() | (F.col("last_day") >= min(days)))
+    return recent.withColumn("trade_date", F.explode(served_days)).drop("last_day")

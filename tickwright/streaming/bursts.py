@@ -13,7 +13,9 @@ from tickwright.storage import Folder
 from tickwright.streaming.event_time import live_trades
 from tickwright.streaming.launch import stream_to_files
 
-_BURST = "ticker string, burst_start timestamp_ntz, burst_end timestamp_ntz, tick_count bigint, volume bigint, vwap double"
+_BURST = (
+    "ticker string, burst_start timestamp_ntz, burst_end timestamp_ntz, tick_count bigint, volume bigint, vwap double"
+)
 _TOTALS = ("first_second", "last_second", "tick_count", "volume", "turnover")
 
 # Each task merges its own ticks into sessions first, so a busy ticker sends few rows to its state store.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwright.functions.payloads import LOSSLESS_JSON
-from tickwright.session import scoped_settings
+from tickwright.session import SHUFFLE_PARTITIONS, scoped_settings, task_count
 
 # For stateful queries that emit nothing when the watermark moves: their state can as well be
 # dropped by the next batch that has data, which saves an empty batch after each one.
@@ -52,6 +52,7 @@ def _start(
     rows: DataFrame, writer: DataStreamWriter, checkpoint: str, every: str | None, settings: Mapping[str, str] | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    spark = rows.sparkSession
     # A query copies the session's settings when it starts and keeps them from then on.
-    with scoped_settings(rows.sparkSession, settings or {}):
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark)), **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).start()

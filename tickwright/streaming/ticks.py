@@ -47,10 +47,11 @@ def start_bar_check(
     ranges = live_bars.withColumn("minute_start", F.explode(F.sequence(first_minute, last_minute, F.lit(60))))
     bar_side = with_watermark(ranges, "minute", F.col("minute_start"), coarseness=120)
 
+    meeting_place = ["ticker", "minute"]
     since_bar_start = F.col("traded_at") - F.col("bar_time")
     flagged = (
-        tick_side.select("ticker", "minute", "tick_id", "traded_at", "average_price")
-        .join(bar_side.select("ticker", "minute", "bar_id", "bar_time", "low_price", "high_price"), ["ticker", "minute"])
+        tick_side.select(*meeting_place, "tick_id", "traded_at", "average_price")
+        .join(bar_side.select(*meeting_place, "bar_id", "bar_time", "low_price", "high_price"), meeting_place)
         .where((since_bar_start >= seconds(0)) & (since_bar_start < seconds(60)))
         .where(~F.col("average_price").between(F.col("low_price"), F.col("high_price")))
         # Repeated ticks are removed from the few flagged rows rather than from the whole feed.

@@ -41,18 +41,18 @@ def sector_flow(ticks: DataFrame, companies: DataFrame, minutes: int = 15, slide
 
 
 class WindowTable:
-    """A stored table of windows, one row per `key` and `window_start`, divided by day."""
+    """A stored table of windows, one row per `key` and `window_start`, divided by hour to keep rewrites small."""
 
     def __init__(self, spark: SparkSession, path: str, key: str):
-        self._table = Table(spark, path, partition_by="window_date")
+        self._table = Table(spark, path, partition_by="hour")
         self._keys = [key, "window_start"]
 
     def start(self, windows: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Upsert each window whenever it changes. Its tick count only grows, so it tells which row is newer."""
-        dated = windows.withColumn("window_date", F.col("window_start").cast("date"))
-        self._table.create(dated.schema)
+        by_hour = windows.withColumn("hour", F.substring_index(F.col("window_start").cast("string"), ":", 1))
+        self._table.create(by_hour.schema)
         return stream_to_batches(
-            dated,
+            by_hour,
             lambda batch, _: self._table.upsert(batch, self._keys, ["tick_count"]),
             checkpoint,
             every,
@@ -62,7 +62,7 @@ class WindowTable:
 
     def read(self) -> DataFrame:
         """All windows so far, open ones included."""
-        return self._table.read().drop("window_date")
+        return self._table.read().drop("hour")
 
 
 def _period(minutes: int) -> str:
