@@ -14,7 +14,7 @@ from tests.archives import query, rows_of
 from tests.compare import tuples
 from tests.markets import as_changes, change_matrix
 from tickwright.analytics import factors, sketches
-from tickwright.analytics.similarity import band_layout, similar_companies
+from tickwright.analytics.similarity import hash_layout, similar_companies
 from tickwright.operators import series
 from tickwright.plans.catalog import with_cleaned_feeds
 from tickwright.plans.intraday import reports as tick_plans
@@ -111,8 +111,8 @@ def test_pairs_near_the_threshold_and_a_crowd_of_copies_are_found(spark, as_if_l
 
 
 def test_buckets_multiply_with_the_market_far_faster_than_bands():
-    (few_bands, few_bits), (bands, bits) = band_layout(10**3, 0.9, 0.005), band_layout(10**8, 0.9, 0.005)
-    assert 2 ** (bits - few_bits) > 10**5 and bands / few_bands < 25
+    small, large = hash_layout(10**4, 0.9, 0.005), hash_layout(10**9, 0.9, 0.005)
+    assert 2 ** (large.band_bits - small.band_bits) > 50_000 and large.bands / small.bands < 20
 
 
 def _check_factors(found: list[tuple], matrix: np.ndarray) -> None:

@@ -1,4 +1,4 @@
-"""Latest rows, lookups, tiles and connected components."""
+"""Latest rows, lookups, copies, tiles and connected components."""
 
 import random
 from itertools import combinations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import physical_plan, tuples
 from tickwright.operators import joins, tiles
 from tickwright.operators.components import connected_components
+from tickwright.operators.copies import drop_nearby_repeats
 from tickwright.operators.latest import keep_latest
 
 
@@ -33,6 +34,13 @@ def test_a_lookup_is_broadcast_only_when_it_measures_small(spark, monkeypatch, s
     assert tuples(joined, "id", "name") == [*((n, "x" * 200) for n in range(58)), (58, "y"), (59, None)]
 
 
+def test_a_flood_of_copies_shrinks_to_one_row_per_batch_and_no_key_is_lost(spark):
+    rows = spark.range(30_000, numPartitions=1).withColumn("key", F.when(F.col("id") % 3000 == 1, F.col("id")))
+    kept = tuples(drop_nearby_repeats(rows, ["key"]))
+    assert [number for number, key in kept if key is None] == [0, 10_000, 20_000]
+    assert [key for _, key in kept if key is not None] == list(range(1, 30_000, 3000))
+
+
 def test_every_two_members_meet_once_and_no_task_sees_a_whole_large_group(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_SIZE", 8)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.feeds.directory import UNKNOWN_TYPE, company_types, list_entries
 from tickwright.operators.median import aggregate_with_median
+from tickwright.storage import materialize
 
 # A day's mean depends on the order of summation by about this much, relative to the changes in it.
 _SUMMATION_NOISE = 1e-12
@@ -31,7 +32,7 @@ def breadth(changes: DataFrame, companies: DataFrame) -> DataFrame:
     """How many companies rose and fell, and by how much, per day and company type and for the whole market."""
     company_type = F.when(F.col("is_total"), "all").otherwise(F.coalesce("company_type", F.lit(UNKNOWN_TYPE)))
     counted_twice = (
-        changes.join(company_types(companies, "company"), "company", "left")
+        materialize(changes.join(company_types(companies, "company"), "company", "left"), "typed-changes")
         .withColumn("is_total", F.explode(F.lit([False, True])))
         .withColumn("company_type", company_type)
     )

@@ -1,18 +1,21 @@
 """Searching the whole market for companies whose daily changes are nearly alike.
 
 Comparing all pairs is out of reach, so companies are hashed by random hyperplanes (Charikar, 2002):
-two series fall on the same side of one with probability 1 - angle / pi. Only companies that agree
-on every hyperplane of a band are compared, and those are compared exactly.
+one separates two series with probability angle / pi. Companies meet only if no hyperplane of some
+band separates them. They bring just a 64-byte sketch of further hyperplanes to that meeting, however
+long their history, and only the pairs with close sketches have their series compared exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.feeds.quotes import QUOTE_KEY
@@ -20,8 +23,17 @@ from tickwright.operators.series import by_day, collect_series, in_blocks
 from tickwright.operators.tiles import match_within_groups
 from tickwright.storage import materialize
 
-_COMPANIES_PER_BUCKET = 32
-_MIN_BITS = 4
+_COMPANIES_PER_BUCKET = 128
+_MIN_BAND_BITS = 5
+_SKETCH_BITS = 512
+
+
+class HashLayout(NamedTuple):
+    """The number of bands, the hyperplanes in each, and the sketch bits in which a candidate pair may differ."""
+
+    bands: int
+    band_bits: int
+    max_distance: int
 
 
 def similar_companies(
@@ -32,40 +44,66 @@ def similar_companies(
     A pair right at the threshold is missed with probability `miss_rate` and closer pairs less often.
     No false pair is returned.
     """
-    all_series = collect_series(changes, *QUOTE_KEY, "change")
     is_eligible = (F.size("days") >= min_days) & F.exists("values", lambda change: change != 0)
-    series = materialize(all_series.where(is_eligible), "series")
-    bands, bits = band_layout(series.count(), min_similarity, miss_rate)
+    series = materialize(collect_series(changes, *QUOTE_KEY, "change").where(is_eligible), "series")
+    layout = hash_layout(series.count(), min_similarity, miss_rate)
+    pairs = _candidates(materialize(_hashed(series, layout, seed), "hashes"), layout)
+    for side in "ab":
+        vectors = series.select("company", F.map_from_arrays("days", "values"), F.sqrt(_sum(_squares("values"))))
+        pairs = pairs.join(vectors.toDF(f"company_{side}", f"vector_{side}", f"length_{side}"), f"company_{side}")
+    products = F.map_zip_with("vector_a", "vector_b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
+    cosine = F.try_divide(_sum(F.map_values(products)), F.col("length_a") * F.col("length_b"))
+    similarity = F.least(F.nanvl(cosine, F.lit(0.0)), F.lit(1.0)).alias("similarity")
+    return pairs.select("company_a", "company_b", similarity).where(F.col("similarity") >= min_similarity)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches):
-            days, vectors = by_day(batch, absent=0.0)
-            # Seeding by day gives every task the same hyperplanes without a shared calendar.
-            planes = [np.random.default_rng([seed, int(day) % 2**32]).normal(size=bands * bits) for day in days]
-            sides = (vectors @ np.array(planes) > 0).reshape(-1, bits)
-            buckets = pa.ListArray.from_arrays(np.arange(0, len(sides) + 1, bands), sides @ (1 << np.arange(bits)))
-            yield batch.append_column("buckets", buckets)
-
-    def compare(members: pa.Table, wanted: np.ndarray) -> pa.Table:
-        vectors = by_day(members, absent=0.0)[1]
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        cosines = np.minimum(units @ units.T, 1.0)
-        a, b = np.nonzero(wanted & (cosines >= min_similarity))
-        companies = members["company"]
-        return pa.table({"company_a": companies.take(a), "company_b": companies.take(b), "similarity": cosines[a, b]})
-
-    signed = series.mapInArrow(sign, "company string, days array<int>, values array<double>, buckets array<bigint>")
-    members = signed.select("company", "days", "values", F.posexplode("buckets").alias("band", "bucket"))
-    pairs = match_within_groups(
-        members, ["band", "bucket"], "company", compare, "company_a string, company_b string, similarity double"
-    )
-    return pairs.groupBy("company_a", "company_b").agg(F.max("similarity").alias("similarity"))
-
-
-def band_layout(company_count: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
-    """How many bands, and hyperplanes per band, keep buckets small and the miss rate as asked."""
+
+def hash_layout(company_count: int, min_similarity: float, miss_rate: float) -> HashLayout:
+    """A layout that keeps buckets small for this many companies; bands and sketches share the miss rate."""
     if not (0 < min_similarity < 1 and 0 < miss_rate < 1):
         raise ValueError("min_similarity and miss_rate must lie between 0 and 1")
-    bits = max(_MIN_BITS, (company_count // _COMPANIES_PER_BUCKET).bit_length())
-    same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
-    return math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)), bits
+    separated = math.acos(min_similarity) / math.pi
+    band_bits = max(_MIN_BAND_BITS, (company_count // _COMPANIES_PER_BUCKET).bit_length())
+    bands = math.log(0.9 * miss_rate) / math.log1p(-((1 - separated) ** band_bits))
+    distance = NormalDist(_SKETCH_BITS * separated, math.sqrt(_SKETCH_BITS * separated * (1 - separated)))
+    return HashLayout(math.ceil(bands), band_bits, math.ceil(distance.inv_cdf(1 - 0.1 * miss_rate)))
+
+
+def _hashed(series: DataFrame, layout: HashLayout, seed: int) -> DataFrame:
+    """Each company's `sketch`, and its bucket in each band."""
+    bands, band_bits, _ = layout
+
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, max_series=1000):
+            days, vectors = by_day(block, absent=0.0)
+            # Seeding by day gives every task the same hyperplanes without a shared calendar.
+            generators = (np.random.default_rng([seed, int(day) % 2**32]) for day in days)
+            planes = np.array([random.normal(size=_SKETCH_BITS + bands * band_bits) for random in generators])
+            sides = vectors @ planes > 0
+            buckets = sides[:, _SKETCH_BITS:].reshape(-1, bands, band_bits) @ (1 << np.arange(band_bits))
+            sketches = [bits.tobytes() for bits in np.packbits(sides[:, :_SKETCH_BITS], axis=1)]
+            yield pa.record_batch({"company": block["company"], "sketch": sketches, "buckets": list(buckets)})
+
+    return series.mapInArrow(hash_blocks, "company string, sketch binary, buckets array<bigint>")
+
+
+def _candidates(hashed: DataFrame, layout: HashLayout) -> DataFrame:
+    """Each pair, once, that shares a bucket and has close sketches."""
+    min_agreement = _SKETCH_BITS - 2 * layout.max_distance
+
+    def close_sketches(members: pa.Table, wanted: np.ndarray) -> pa.Table:
+        bits = np.unpackbits(np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint8))
+        signs = bits.reshape(-1, _SKETCH_BITS).astype(np.float32) * 2 - 1
+        a, b = np.nonzero(wanted & (signs @ signs.T >= min_agreement))
+        return pa.table({"company_a": members["company"].take(a), "company_b": members["company"].take(b)})
+
+    members = hashed.select("company", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+    schema = "company_a string, company_b string"
+    return match_within_groups(members, ["band", "bucket"], "company", close_sketches, schema).distinct()
+
+
+def _squares(values: str) -> Column:
+    return F.transform(values, lambda value: value * value)
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

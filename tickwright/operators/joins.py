@@ -22,9 +22,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     The table is measured first, so it should be cheap to read twice. It is broadcast if it is
     small; otherwise the join is salted.
     """
-    if _size_in_bytes(dimension) <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(rows, dimension, keys, how)
+    size = _size_in_bytes(dimension)
+    if size > BROADCAST_LIMIT_BYTES:
+        return salted_join(rows, dimension, keys, how)
+    # Told that the table is empty, the optimizer removes the join.
+    return rows.join(F.broadcast(dimension if size else dimension.limit(0)), list(keys), how)
 
 
 def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

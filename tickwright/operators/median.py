@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.operators.joins import lookup
 from tickwright.operators.ordered import OrderedGroups
 
 
@@ -16,16 +17,17 @@ def aggregate_with_median(
     """One row per non-null key with `row_count`, the `aggregates` and the exact `median` of `value`.
 
     Spark's own `median` holds a group's values in one task's memory. Here the rows are numbered in
-    value order instead, and each group picks its middle one or two by position.
+    value order instead, and each group picks its middle one or two by position. The rows are read
+    several times, so they should be cheap to read.
     """
     numbered = OrderedGroups.of(rows, keys, [value, row_id]).row_number("position").result()
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"), *(aggregate.alias(name) for name, aggregate in aggregates.items())
     )
     middle = F.array(F.shiftright(F.col("row_count") + 1, 1), F.shiftright(F.col("row_count") + 2, 1))
+    middles = groups.withColumn("position", F.explode(middle))
     return (
-        groups.withColumn("position", F.explode(middle))
-        .join(numbered.select(*keys, "position", value), [*keys, "position"])
+        lookup(numbered.select(*keys, "position", value), middles, [*keys, "position"])
         .groupBy(*keys)
         .agg(*(F.max(name).alias(name) for name in ("row_count", *aggregates)), F.avg(value).alias("median"))
     )

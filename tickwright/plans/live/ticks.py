@@ -24,7 +24,7 @@ def stream_minute_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ohlcv_bars(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Build price bars from the live ticks, despite repeats and disorder."""
     run = work_folder(spark, "live-bars")
-    bars = WindowTable(spark, run / "bars", key="ticker")
+    bars = WindowTable(spark, run / "bars", key="ticker", partition_hours=24)
     replay([_ticks(spark, data_dir)], lambda ticks: bars.start(price_bars(ticks, minutes), run / "checkpoint"))
     return bars.read()
 
@@ -33,7 +33,7 @@ def stream_sliding_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track buying and selling per company type over a sliding quarter hour."""
     run = work_folder(spark, "live-flow")
     companies = Archive(spark, data_dir).table("companies")
-    flows = WindowTable(spark, run / "flows", key="company_type")
+    flows = WindowTable(spark, run / "flows", key="company_type", partition_hours=24)
     recorded = _ticks(spark, data_dir, "order_type")
     replay([recorded], lambda ticks: flows.start(sector_flow(ticks, companies), run / "checkpoint"))
     return flows.read()

@@ -20,7 +20,7 @@ from tickwright.session import task_count
 from tickwright.storage import Folder, shared_folder
 
 # A wave's rows may all sit in the state store at once, so this bounds the state of one partition.
-ROWS_PER_TASK_AND_WAVE = 1_000_000
+ROWS_PER_TASK_AND_WAVE = 250_000
 
 _MIN_ROWS_PER_FILE = 25_000
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickwright.feeds.ticks import TRADE_COLUMNS, event_second, priced_ticks
 from tickwright.functions import ColumnOrName, as_column
 from tickwright.functions.clock import clock_time, seconds
+from tickwright.operators.copies import drop_nearby_repeats
 
 MAX_DELAY_SECONDS = 600
 
@@ -32,6 +33,7 @@ def with_watermark(rows: DataFrame, name: str, second: Column, coarseness: int =
     """Add an event-time column, from wall-clock seconds that lie up to `coarseness` from each live row's own time.
 
     Watermarks need a zoned timestamp, so the wall clock is read as UTC; `to_clock_time` undoes that.
+    Spark's watermark starts in 1970, so rows from before then count as late.
     """
     delay = 2 * MAX_DELAY_SECONDS + coarseness + 1
     return rows.withColumn(name, F.timestamp_seconds(second)).withWatermark(name, f"{delay} seconds")
@@ -44,5 +46,5 @@ def to_clock_time(event_time: ColumnOrName) -> Column:
 
 def live_trades(ticks: DataFrame, *more_columns: str) -> DataFrame:
     """Each live priced tick once, with a watermarked `event_time`; ids are forgotten as it passes them."""
-    traded = live_ticks(priced_ticks(ticks)).select(*TRADE_COLUMNS, *more_columns)
+    traded = drop_nearby_repeats(live_ticks(priced_ticks(ticks)).select(*TRADE_COLUMNS, *more_columns), ["tick_id"])
     return with_watermark(traded, "event_time", event_second()).dropDuplicates(["tick_id", "event_time"])

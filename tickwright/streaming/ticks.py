@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.feeds.ticks import SESSION_KEY, event_second, priced_ticks, timed_ticks
+from tickwright.feeds.ticks import SESSION_KEY, TRADE_COLUMNS, event_second, priced_ticks, timed_ticks
 from tickwright.functions.clock import clock_second, clock_time, floor_to, minute_of_day, seconds, session_minute
 from tickwright.functions.prices import is_usable
+from tickwright.operators.copies import drop_nearby_repeats
 from tickwright.streaming.event_time import is_live, live_ticks, with_watermark
 from tickwright.streaming.launch import SKIP_EMPTY_BATCHES, stream_to_files
 
@@ -22,10 +23,13 @@ FLAGGED_TICK = "tick_id bigint, bar_id bigint, ticker string, average_price doub
 
 def start_thinning(ticks: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append the first live tick seen of each ticker and minute to a folder, as `THINNED_TICK` rows."""
-    minutes = with_watermark(live_ticks(timed_ticks(ticks)), "minute", floor_to(event_second(), 60), coarseness=60)
-    kept = minutes.dropDuplicates(["ticker", "minute"]).select(
-        *SESSION_KEY, session_minute("second").alias("total_minutes"), "tick_id", "tick_time", "volume", "average_price"
+    minute, minute_start = session_minute("second").alias("total_minutes"), floor_to(event_second(), 60).alias("start")
+    live = live_ticks(timed_ticks(ticks)).select(
+        *SESSION_KEY, minute, "tick_id", "tick_time", "volume", "average_price", minute_start
     )
+    thinned = drop_nearby_repeats(live, ["ticker", "start"])
+    minutes = with_watermark(thinned, "minute", F.col("start"), coarseness=60)
+    kept = minutes.dropDuplicates(["ticker", "minute"]).drop("start", "minute")
     return stream_to_files(kept, path, checkpoint, every, settings=SKIP_EMPTY_BATCHES)
 
 
@@ -37,7 +41,8 @@ def start_bar_check(
     The streams meet on ticker and calendar minute. That spreads a busy ticker over the state stores,
     shows each tick only its own minute's bars, and lets the watermark drop whole minutes.
     """
-    traded = live_ticks(priced_ticks(ticks)).withColumn("traded_at", clock_time(event_second()))
+    live = drop_nearby_repeats(live_ticks(priced_ticks(ticks)).select(*TRADE_COLUMNS), ["tick_id"])
+    traded = live.withColumn("traded_at", clock_time(event_second()))
     tick_side = with_watermark(traded, "minute", floor_to(event_second(), 60), coarseness=120)
 
     first_minute = clock_second(F.col("bar_time").cast("date"), minute_of_day("bar_time") * 60)
@@ -51,11 +56,10 @@ def start_bar_check(
     since_bar_start = F.col("traded_at") - F.col("bar_time")
     flagged = (
         tick_side.select(*meeting_place, "tick_id", "traded_at", "average_price")
+        .dropDuplicates(["tick_id", "minute"])
         .join(bar_side.select(*meeting_place, "bar_id", "bar_time", "low_price", "high_price"), meeting_place)
         .where((since_bar_start >= seconds(0)) & (since_bar_start < seconds(60)))
         .where(~F.col("average_price").between(F.col("low_price"), F.col("high_price")))
-        # Repeated ticks are removed from the few flagged rows rather than from the whole feed.
-        .dropDuplicates(["tick_id", "bar_id", "minute"])
         .select("tick_id", "bar_id", "ticker", "average_price", "low_price", "high_price")
     )
     return stream_to_files(flagged, path, checkpoint, every, settings=SKIP_EMPTY_BATCHES)

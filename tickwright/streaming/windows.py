@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.feeds.directory import UNKNOWN_TYPE, company_types
 from tickwright.feeds.ticks import bar_aggregates
-from tickwright.functions.clock import SECONDS_PER_DAY
+from tickwright.functions.clock import SECONDS_PER_DAY, floor_to
 from tickwright.functions.prices import sum_where
 from tickwright.operators.joins import lookup
 from tickwright.sinks.table import Table
@@ -41,18 +41,24 @@ def sector_flow(ticks: DataFrame, companies: DataFrame, minutes: int = 15, slide
 
 
 class WindowTable:
-    """A stored table of windows, one row per `key` and `window_start`, divided by hour to keep rewrites small."""
+    """A stored table of windows, one row per `key` and `window_start`.
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self._table = Table(spark, path, partition_by="hour")
+    A batch rewrites the partitions it touches, so `partition_hours` should be about the stretch of
+    event time that one batch covers, or 1 for a live stream.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, partition_hours: int = 1):
+        self._table = Table(spark, path, partition_by="period")
         self._keys = [key, "window_start"]
+        self._partition_hours = partition_hours
 
     def start(self, windows: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Upsert each window whenever it changes. Its tick count only grows, so it tells which row is newer."""
-        by_hour = windows.withColumn("hour", F.substring_index(F.col("window_start").cast("string"), ":", 1))
-        self._table.create(by_hour.schema)
+        day, hour = F.col("window_start").cast("date"), floor_to(F.hour("window_start"), self._partition_hours)
+        by_period = windows.withColumn("period", F.format_string("%sT%02d", day.cast("string"), hour))
+        self._table.create(by_period.schema)
         return stream_to_batches(
-            by_hour,
+            by_period,
             lambda batch, _: self._table.upsert(batch, self._keys, ["tick_count"]),
             checkpoint,
             every,
@@ -62,7 +68,7 @@ class WindowTable:
 
     def read(self) -> DataFrame:
         """All windows so far, open ones included."""
-        return self._table.read().drop("hour")
+        return self._table.read().drop("period")
 
 
 def _period(minutes: int) -> str:
