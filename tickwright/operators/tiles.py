@@ -32,7 +32,7 @@ def match_within_groups(
     """Run `matcher` so that every two members of a group are offered to it exactly once.
 
     `matcher` gets some members, sorted by the `member` column, and a boolean matrix that marks the
-    pairs it should judge; the row index is always the lower one. It returns rows of `schema`.
+    pairs it should compare; the row index is always the lower one. It returns rows of `schema`.
     `sized_by` may name cheaper rows with at least as many members per group.
     """
     large_groups = (
