@@ -6,9 +6,10 @@ from tickwright.operators import joins, ordered, tiles
 
 
 def take_paths_for_large_inputs(patch: pytest.MonkeyPatch) -> None:
-    """Slice the busier half of all groups, salt every lookup, and tile all but the smallest groups."""
+    """Slice the busier half of all groups, broadcast no lookup, and tile all but the smallest groups."""
     patch.setattr(ordered, "_heavy_buckets", _busier_half)
     patch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    patch.setattr(joins, "MIN_ROWS_TO_SPREAD", 0)
     patch.setattr(tiles, "TILE_SIZE", 3)
 
 

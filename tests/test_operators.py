@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import physical_plan, tuples
-from tickwright.operators import joins, tiles
+from tickwright.operators import components, joins, tiles
 from tickwright.operators.components import connected_components
 from tickwright.operators.copies import drop_nearby_repeats
 from tickwright.operators.latest import keep_latest
@@ -22,7 +22,7 @@ def test_the_latest_row_wins_whole_including_its_nulls(spark, order):
     assert tuples(keep_latest(table, ["key"], order, copies=F.count("*"))) == [(*rows[3], 1), (*rows[1], 3)]
 
 
-@pytest.mark.parametrize("limit, strategy", [(10_000, "BroadcastHashJoin"), (100, "_salt")])
+@pytest.mark.parametrize("limit, strategy", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_when_it_measures_small(spark, monkeypatch, setting, limit, strategy):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -34,6 +34,17 @@ def test_a_lookup_is_broadcast_only_when_it_measures_small(spark, monkeypatch, s
     assert tuples(joined, "id", "name") == [*((n, "x" * 200) for n in range(58)), (58, "y"), (59, None)]
 
 
+@pytest.mark.parametrize("tasks", [6, 30])
+def test_a_hot_key_is_spread_in_step_with_the_tasks_and_cold_keys_are_not_copied(spark, as_if_large, setting, tasks):
+    setting("spark.sql.shuffle.partitions", tasks)
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 300, 0).otherwise(F.col("id")).cast("int"))
+    hot_hash = rows.select(F.xxhash64("key")).first()[0]
+    assert joins.hot_key_spreads(rows, ["key"]) == {hot_hash: tasks // 3}
+    names = spark.range(899).select(F.col("id").alias("key"), (-F.col("id")).alias("name"))
+    expected = [(n, 0 if n < 300 else -n if n < 899 else None) for n in range(900)]
+    assert tuples(joins.lookup(rows, names, ["key"], "left"), "id", "name") == expected
+
+
 def test_a_flood_of_copies_shrinks_to_one_row_per_batch_and_no_key_is_lost(spark):
     rows = spark.range(30_000, numPartitions=1).withColumn("key", F.when(F.col("id") % 3000 == 1, F.col("id")))
     kept = tuples(drop_nearby_repeats(rows, ["key"]))
@@ -55,11 +66,12 @@ def test_every_two_members_meet_once_and_no_task_sees_a_whole_large_group(spark,
 
 
 @pytest.mark.parametrize("edges_per_batch", [10, 10_000])
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, setting, edges_per_batch):
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, setting, monkeypatch, edges_per_batch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_batch)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     nodes = [f"n{number}" for number in random.Random(3).sample(range(1000), 304)]
     chain, (hub, *spokes), loose = nodes[:200], nodes[200:300], nodes[300:]
     edges = [*zip(chain, chain[1:]), *((hub, spoke) for spoke in spokes * 2), tuple(loose[:2]), (loose[2], loose[2])]
     roots = connected_components(spark.createDataFrame(edges, "a string, b string"))
-    components = [chain, [hub, *spokes], loose[:2]]
-    assert tuples(roots) == sorted((node, min(group)) for group in components for node in group if node != min(group))
+    groups = [chain, [hub, *spokes], loose[:2]]
+    assert tuples(roots) == sorted((node, min(group)) for group in groups for node in group if node != min(group))

@@ -2,13 +2,15 @@
 
 This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). It needs a number of passes that is polylogarithmic in the number of nodes, not
-linear in the longest chain. Every task also contracts each batch of edges it holds, which settles
-small components early.
+linear in the longest chain. Between passes the edges are counted and dealt to tasks of a bounded
+size, each of which contracts the edges it holds. That settles most components early.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from tickwright.operators.joins import lookup
 from tickwright.storage import materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label nodes with the least node of their component.
@@ -39,6 +43,19 @@ def with_component_size(members: DataFrame, component: str, name: str) -> DataFr
     return sized.select(*members.columns, F.coalesce(name, F.lit(1)).alias(name))
 
 
+def star_links(left: pa.Array, right: pa.Array) -> pa.RecordBatch:
+    """Edges from `node` to the least `root` that connect the same nodes as the given edges, for use in a task."""
+    nodes = pc.unique(pa.concat_arrays([left, right])).sort()
+    left, right = (pc.index_in(ends, nodes).to_numpy() for ends in (left, right))
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(linked), "root": nodes.take(root[linked])})
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge once, pointing from its greater `node` to its lesser `root`."""
     oriented = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
@@ -73,18 +90,19 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    return materialize(links.mapInArrow(_contract_batches, links.schema), "links")
+    links = materialize(links, "links")
+    tasks = max(1, math.ceil(links.count() / EDGES_PER_TASK))
+    contracted = links.coalesce(tasks).mapInArrow(partial(_contract_batches, EDGES_PER_TASK), links.schema)
+    return materialize(contracted, "links")
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges with stars that connect the same nodes."""
+def _contract_batches(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges, about `limit` at a time, with stars that connect the same nodes."""
+    held = []
     for batch in batches:
-        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        left, right = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        linked = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes.take(linked), "root": nodes.take(root[linked])})
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            yield star_links(*pa.concat_batches(held).columns)
+            held = []
+    if held:
+        yield star_links(*pa.concat_batches(held).columns)

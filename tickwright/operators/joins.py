@@ -2,41 +2,66 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tickwright.operators.ordered import OrderedGroups
+from tickwright.session import task_count
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALTS = 16
+
+# Below this many rows a key costs less than spreading it would.
+MIN_ROWS_TO_SPREAD = 20_000
 
 _BYTES_PER_FIELD = 16
+_BUCKETS_PER_TASK = 16
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join batch or streaming rows with a flat batch table that has few rows per key.
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of batch or streaming rows with a flat batch table that has few rows per key.
 
     The table is measured first, so it should be cheap to read twice. It is broadcast if it is
-    small; otherwise the join is salted.
+    small. Otherwise the keys of `rows` are counted: each hot key is spread over as many tasks as
+    its rows fill, and all other keys are joined plainly. `sized_by` may name rows with the same key
+    columns and about the same skew that are cheaper to count; a stream can only be sized that way.
     """
     size = _size_in_bytes(dimension)
-    if size > BROADCAST_LIMIT_BYTES:
-        return salted_join(rows, dimension, keys, how)
-    # Told that the table is empty, the optimizer removes the join.
-    return rows.join(F.broadcast(dimension if size else dimension.limit(0)), list(keys), how)
+    if size <= BROADCAST_LIMIT_BYTES:
+        # Told that the table is empty, the optimizer removes the join.
+        return rows.join(F.broadcast(dimension if size else dimension.limit(0)), list(keys), how)
+    counted = rows if sized_by is None else sized_by
+    spreads = {} if counted.isStreaming else hot_key_spreads(counted, keys)
+    if not spreads:
+        return rows.join(dimension, list(keys), how)
+    return _salted_join(rows, dimension, keys, how, spreads)
 
 
-def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that spreads each key's rows over `SALTS` tasks.
+def hot_key_spreads(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hash of each key with more than a task's share of the rows, the number of tasks it fills.
 
-    The salt is a hash of the row, so a retried task sends every row to the same place again.
+    There are fewer such keys than tasks. They are looked for only in the hash buckets that are
+    heavy themselves, so the many cold keys are never shuffled.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    tasks = task_count(rows.sparkSession)
+    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+    bucket = F.pmod("hash", F.lit(tasks * _BUCKETS_PER_TASK))
+    sizes = dict(hashes.groupBy(bucket).count().collect())
+    fair_share = max(sum(sizes.values()) / tasks, MIN_ROWS_TO_SPREAD)
+    heavy = [number for number, size in sizes.items() if size > fair_share]
+    if not heavy:
+        return {}
+    hot = hashes.where(bucket.isin(heavy)).groupBy("hash").count().where(F.col("count") > fair_share)
+    return {key: math.ceil(count / fair_share) for key, count in hot.collect()}
 
 
 def asof_join(
@@ -62,6 +87,23 @@ def asof_join(
     return matched.where(F.col("_entry").isNull()).select(*rows.columns, "_match.*")
 
 
+def _salted_join(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, spreads: dict[int, int]
+) -> DataFrame:
+    """The salt is a hash of the row, so a retried task sends every row to the same place again."""
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    spread_by_hash = F.create_map(*(F.lit(number).cast("bigint") for entry in spreads.items() for number in entry))
+    spread = F.coalesce(F.try_element_at(spread_by_hash, key_hash), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), spread))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    plain = (field.name.replace("`", "``") for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return F.hash(*(f"`{name}`" for name in plain))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     size = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     for field in table.schema:

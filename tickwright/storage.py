@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import nullcontext
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.session import is_single_machine
+from tickwright.session import is_single_machine, scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """Names and small marker files in one folder, on any file system that Spark can reach."""
@@ -110,15 +113,17 @@ def work_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, shared_folder(spark) / unique_name(label))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
     """Write rows to the shared work area and continue from the files.
 
     This cuts the lineage in a way that survives lost executors, and lets later steps read only
-    the columns they need. The files last as long as the application.
+    the columns they need. The files last as long as the application. With `free_shuffles`, Spark
+    drops the write's shuffle files as soon as it has succeeded, instead of at some later time.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark).make_temporary(label)}/rows"
-    rows.write.parquet(path)
+    with scoped_settings(spark, _FREE_SHUFFLES) if free_shuffles else nullcontext():
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
