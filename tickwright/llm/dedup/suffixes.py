@@ -18,7 +18,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tickwright.llm.dedup.multikey import multikey_quicksort
-from tickwright.llm.text.blocks import binary_array, flat_bytes, ranges, run_heads
+from tickwright.llm.text.blocks import binary_array, flat_bytes, run_heads
 
 # 2^64 divided by the golden ratio: the multiplier of Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -124,8 +124,8 @@ def find_anchors(batch: pa.RecordBatch, layout: Layout) -> Iterator[Anchors]:
 def find_repeats(records: np.ndarray, split_leads: list[bytes], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Sort a bucket's suffixes, and report the spans that a document with a smaller id has too.
 
-    Suffixes that start with one of `split_leads` may have their equals in other buckets. Their
-    windows are reported as well, each with its bytes as `window`, to be compared across buckets.
+    Suffixes that start with one of `split_leads` may have their equals in other buckets. Their windows
+    that aren't repeats here are reported too, with their bytes as `window`, to be compared across buckets.
     """
     order, is_new = multikey_quicksort(records["content"])
     firsts, kind = np.flatnonzero(is_new), np.cumsum(is_new) - 1
@@ -135,14 +135,16 @@ def find_repeats(records: np.ndarray, split_leads: list[bytes], layout: Layout)
     yield _spans(records, copies, *records["content"][copies, -2:].T, layout)
 
     leads = np.ascontiguousarray(records["content"][order[firsts], : layout.lead]).view(f"S{layout.lead}").ravel()
-    nearest, farthest = _windows_seen_earlier(records["content"], order[firsts], earliest, run_heads(leads), layout)
+    repeated = _windows_seen_earlier(records["content"], order[firsts], earliest, run_heads(leads), layout)
     originals, kind = order[~is_copy], kind[~is_copy]
-    partly = farthest[kind] >= 0
-    yield _spans(records, originals[partly], nearest[kind[partly]], farthest[kind[partly]], layout)
+    partly = repeated.any(axis=1)[kind]
+    lost = repeated[kind[partly]]
+    yield _spans(records, originals[partly], lost.argmax(axis=1), layout.reach - lost[:, ::-1].argmax(axis=1), layout)
 
-    at_boundary = originals[np.isin(leads, np.array(split_leads, leads.dtype))[kind]]
+    at_boundary = np.flatnonzero(np.isin(leads, np.array(split_leads, leads.dtype))[kind])
     for first in range(0, len(at_boundary), _SUFFIXES_UNFOLDED_AT_ONCE):
-        yield _each_window(records[at_boundary[first : first + _SUFFIXES_UNFOLDED_AT_ONCE]], layout)
+        some = at_boundary[first : first + _SUFFIXES_UNFOLDED_AT_ONCE]
+        yield _open_windows(records[originals[some]], repeated[kind[some]], layout)
 
 
 def _least_hash_places(data: np.ndarray, windows: int, layout: Layout) -> np.ndarray:
@@ -163,11 +165,11 @@ def _least_hash_places(data: np.ndarray, windows: int, layout: Layout) -> np.nda
 
 def _windows_seen_earlier(
     content: np.ndarray, distinct: np.ndarray, earliest: np.ndarray, lead_heads: np.ndarray, layout: Layout
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the sorted `distinct` suffixes, how far back its nearest and farthest repeated windows start.
+) -> np.ndarray:
+    """For each of the sorted `distinct` suffixes and each distance before it, whether that window is a repeat.
 
     Equal windows belong to suffixes with the same leading bytes and start equally far before them,
-    so each such group is sorted once per distance. Without a repeated window `farthest` is -1.
+    so each such group is sorted once per distance.
     """
     group_starts, group = np.flatnonzero(lead_heads), np.cumsum(lead_heads) - 1
     is_shared = np.minimum.reduceat(earliest, group_starts) < np.maximum.reduceat(earliest, group_starts)
@@ -175,21 +177,20 @@ def _windows_seen_earlier(
     content = content[distinct[shared]]
     text = _in_text_order(content, layout)
 
-    nearest, farthest = np.full(len(distinct), layout.reach), np.full(len(distinct), -1)
+    repeated = np.zeros((len(distinct), layout.reach + 1), bool)
     for back in range(layout.reach + 1):
         having = np.flatnonzero((content[:, -2] <= back) & (back <= content[:, -1]))
         windows = text[having, layout.reach - back : layout.reach - back + layout.length]
         order, is_new = multikey_quicksort(windows, run_heads(group[shared[having]]))
         suffixes = shared[having[order]]
         first_seen = np.minimum.reduceat(earliest[suffixes], np.flatnonzero(is_new))[np.cumsum(is_new) - 1]
-        later = suffixes[earliest[suffixes] > first_seen]
-        nearest[later], farthest[later] = np.minimum(nearest[later], back), back
-    return nearest, farthest
+        repeated[suffixes, back] = earliest[suffixes] > first_seen
+    return repeated
 
 
-def _each_window(records: np.ndarray, layout: Layout) -> pa.RecordBatch:
-    nearest, farthest = records["content"][:, -2:].T.astype(np.int64)
-    rows, back = np.repeat(np.arange(len(records)), farthest - nearest + 1), ranges(nearest, farthest - nearest + 1)
+def _open_windows(records: np.ndarray, repeated: np.ndarray, layout: Layout) -> pa.RecordBatch:
+    nearest, farthest, distances = records["content"][:, [-2]], records["content"][:, [-1]], np.arange(layout.reach + 1)
+    rows, back = np.nonzero((nearest <= distances) & (distances <= farthest) & ~repeated)
     text = _in_text_order(records["content"], layout)
     windows = sliding_window_view(text, layout.length, axis=1)[rows, layout.reach - back]
     as_bytes = binary_array(windows.ravel(), np.arange(len(rows) + 1) * layout.length)
