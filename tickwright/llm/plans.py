@@ -21,6 +21,7 @@ from tickwright.llm.labels import in_fold
 from tickwright.llm.mixing import mix_sources
 from tickwright.llm.scoring.ppm import score_documents
 from tickwright.llm.scoring.token_counts import count_tokens, tokenizer_path
+from tickwright.llm.text.blocks import use_small_batches
 
 URL_RULES = (
     (ALLOW, "org", "/"),
@@ -34,7 +35,8 @@ CONTEXT_TOKENS = 1024
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder, with the session set up to read it in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(corpus_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -11,13 +11,27 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 * 1024 * 1024
 
+# Spark's defaults suit short rows. With documents they make batches of tens of megabytes, of which a
+# task holds several copies, on the heap, off it and in Python.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 15 // 16),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply those `BATCH_SETTINGS` that the session has no value for. They stay, as results are computed later."""
+    for name, value in BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def utf8(column: str = "text") -> Column:
     """The bytes of a text column, with null read as empty."""

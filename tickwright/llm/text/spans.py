@@ -53,24 +53,31 @@ def covered_bytes(spans: Column) -> Column:
 
 def bytes_outside(spans: Column) -> Column:
     """The bytes of `text` that merged spans leave, joined."""
-    return _cut(spans, whole_characters=False)
+    return _cut(spans, whole_characters=False).cast("binary")
 
 
 def text_outside(spans: Column) -> Column:
     """The characters of `text` that merged spans leave whole, joined; a null text stays null."""
-    return F.when(F.col("text").isNotNull(), _cut(spans, whole_characters=True).cast("string"))
+    return F.when(F.size(spans) > 0, _cut(spans, whole_characters=True)).otherwise(F.col("text"))
 
 
 def _cut(spans: Column, whole_characters: bool) -> Column:
-    def cut_one(text: bytes, runs: list[dict]) -> bytes:
-        if not runs:
-            return text
-        edges = [0, *(edge for run in runs for edge in (run["start"], run["end"])), len(text)]
-        pieces = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
-
-    def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        kept = (cut_one(text.as_py(), runs) for text, runs in zip(texts, lists.to_pylist()))
-        return pa.array(kept, pa.binary(), size=len(texts))
-
-    return F.arrow_udf(cut, "binary")(utf8(), spans)
+    def remains(text: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _character_edge(text, start, step=1), _character_edge(text, end, step=-1)
+            return F.substring(text, start + 1, end - start).cast("string")
+
+        starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
+        ends = F.array_append(spans["start"].cast("array<int>"), F.octet_length(text))
+        return F.array_join(F.zip_with(starts, ends, piece), "")
+
+    # As the argument of a function, the text is encoded once and not once for each piece.
+    return F.transform(F.array(utf8()), remains)[0]
+
+
+def _character_edge(text: Column, place: Column, step: int) -> Column:
+    """The nearest place in the direction of `step` that is not inside a UTF-8 character."""
+    places = [place + step * distance for distance in range(4)]
+    edges = (F.when(~F.substring(text, near + 1, 1).between(b"\x80", b"\xbf"), near) for near in places[:-1])
+    return F.coalesce(*edges, places[-1])
