@@ -61,6 +61,7 @@ TABLES = {
     "companies": {"ticker": _TEXT, "company_name": _TEXT, "company_type": _TEXT},
     "watchlists": {"list_id": _ID, "asset_kind": _TEXT, "symbol": _TEXT},
 }
+TABLES |= {"resumed_responses": TABLES["api_responses"], "quote_archive": TABLES["stock_quotes"]}
 
 
 def arrow_table(name: str, rows: list[tuple | dict]) -> pa.Table:

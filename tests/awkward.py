@@ -63,6 +63,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "topic_messages": _messages(pick),
         "companies": [(name, None, pick.choice(["Bank", "Mine", "all", "unknown", None])) for name in COMPANIES[:-2]],
         "watchlists": _watchlists(pick),
+        "resumed_responses": _responses(pick),
     }
 
 

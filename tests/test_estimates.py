@@ -115,6 +115,19 @@ def test_buckets_multiply_with_the_market_far_faster_than_bands():
     assert 2 ** (large.band_bits - small.band_bits) > 50_000 and large.bands / small.bands < 20
 
 
+def test_comparisons_per_company_and_band_stay_few_in_a_market_with_a_common_factor():
+    random = np.random.default_rng(9)
+    market = random.normal(size=(20_000, 200)) + 0.5 * random.normal(size=200)
+    units = market / np.linalg.norm(market, axis=1, keepdims=True)
+
+    def partners(mean_cosine: float) -> float:
+        bits = hash_layout(len(market), 0.9, 0.005, mean_cosine).band_bits
+        bands = ((market @ random.normal(size=(200, bits)) > 0) @ (1 << np.arange(bits)) for _ in range(30))
+        return np.mean([(np.bincount(buckets) ** 2).sum() / len(market) for buckets in bands])
+
+    assert partners((units.mean(axis=0) ** 2).sum()) < 150 < partners(0.0)
+
+
 def _check_factors(found: list[tuple], matrix: np.ndarray) -> None:
     _, strengths, vectors = np.linalg.svd(np.nan_to_num(matrix))
     loadings = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors[:3]]
@@ -130,7 +143,7 @@ def test_factors_are_the_leading_right_singular_vectors(spark, data_dir):
 
 
 def test_factors_of_a_calendar_too_long_for_one_pass(spark, monkeypatch):
-    monkeypatch.setattr(factors, "BASIS_CELLS", 2000)
+    monkeypatch.setattr(factors, "BLOCK_WIDTH", 10)
     monkeypatch.setattr(series, "MAX_MATRIX_CELLS", 1000)
     random = np.random.default_rng(8)
     matrix = random.normal(size=(50, 3)) @ random.normal(size=(3, 200)) + 0.3 * random.normal(size=(50, 200))

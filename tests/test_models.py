@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -182,7 +183,7 @@ def test_planted_ticks_score_highest_for_the_right_cause(spark):
     scores = anomalies.score_ticks(spark.createDataFrame(arrow_table("stock_ticks", usual + planted)))
     highest = scores.orderBy(F.desc("anomaly_score")).select("tick_id", "main_cause", "is_anomaly").take(5)
     assert [row[:2] for row in highest[:4]] == [(1, "price"), (2, "price"), (3, "size"), (4, "timing")]
-    assert [row.is_anomaly for row in highest] == [True, True, True, False, False]
+    assert [row.is_anomaly for row in highest] == [True, True, True, True, False]
 
 
 def test_every_trade_gets_a_finite_score_and_few_are_flagged(spark, sample_dir):
@@ -191,9 +192,10 @@ def test_every_trade_gets_a_finite_score_and_few_are_flagged(spark, sample_dir):
     assert np.isfinite(scores["anomaly_score"]).all() and 0 < scores["is_anomaly"].to_numpy().mean() < 0.01
 
 
-def test_a_planted_storm_is_one_turbulent_spell_and_a_dead_day_is_calm(spark):
+def test_a_planted_storm_is_one_turbulent_spell_and_lone_days_change_no_regime(spark):
     random = np.random.default_rng(6)
     size = np.concatenate([np.ones(40), random.uniform(2.5, 5, 15), np.ones(24), [0.0]])
+    size[20], size[47] = 6.0, 0.5
     days = tuples(
         regimes.label_regimes(as_changes(spark, random.normal(size=(80, 80)) * size)),
         "quote_date",
@@ -205,6 +207,27 @@ def test_a_planted_storm_is_one_turbulent_spell_and_a_dead_day_is_calm(spark):
 
 def test_every_day_is_labelled_and_turbulent_days_are_the_wilder_ones(spark, data_dir):
     days = tuples(quote_plans.market_regime_labels(spark, data_dir), "turbulence", "regime", "quote_date")
-    labels = [regime for _, regime, _ in days]
     assert sorted(day for *_, day in days) == change_matrix(data_dir)[1]
-    assert labels == sorted(labels) and set(labels) == {"calm", "turbulent"}
+    calm, turbulent = ([level for level, regime, _ in days if regime == name] for name in ("calm", "turbulent"))
+    assert calm and len(calm) + len(turbulent) == len(days)
+    assert not turbulent or np.median(turbulent) > np.median(calm)
+
+
+def test_regimes_over_the_archived_years_last_for_weeks(spark, sample_dir):
+    days = quote_plans.market_regime_history(spark, sample_dir)
+    spells = Counter(tuples(days, "spell_no"))
+    assert len(spells) >= 3 and spells.total() / len(spells) >= 20
+    (_, calm), (_, turbulent) = tuples(days.groupBy("regime").agg(F.median("turbulence")))
+    assert turbulent > 1.3 * calm
+
+
+def test_the_held_out_reports(spark):
+    layout = "actual_volume long, previous_volume long, predicted_volume double"
+    forecasts = spark.createDataFrame([(100, 400, 200.0), (100, 100, 100.0)], layout)
+    assert volume_forecast.held_out_error(forecasts) == pytest.approx((2, math.log(2) / 2, math.log(2)))
+
+    guesses = [("a", "a"), ("a", "a"), ("b", "b"), ("c", "a"), (None, "b")]
+    inferred = spark.createDataFrame(guesses, "known_type string, predicted_type string")
+    assert company_type.held_out_accuracy(inferred) == (4, 0.75, 0.5)
+    model = SimpleNamespace(stages=[SimpleNamespace(labels=["b", "a"])])
+    assert investor_type.held_out_error(model, inferred.toDF("investor_type", "predicted_type")) == (4, 0.25, 0.75)

@@ -1,9 +1,9 @@
 """The common daily patterns behind all companies' changes.
 
 The matrix A of changes has a row per company, without bound, and a column per date. Its leading
-right singular vectors are found by subspace iteration: tasks multiply a small date-by-width basis
-by AᵀA over their own companies, and only the summed product is decomposed in one place. For up to
-eight years of trading days the basis spans every date, and a single pass gives the exact answer.
+right singular vectors are found by block Lanczos iteration: in each pass, tasks multiply a narrow block
+of vectors by AᵀA over their own companies, and the summed product extends a basis. The passes end
+when the factors have settled, and at the latest when the basis spans every date.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from tickwright.feeds.quotes import QUOTE_KEY
 from tickwright.operators.series import by_day, collect_series, in_blocks
 from tickwright.session import cached
 
-# The size of the basis that is broadcast, and of the product that is collected: 32 MiB.
-BASIS_CELLS = 2048 * 2048
+# The number of vectors that a pass broadcasts and collects.
+BLOCK_WIDTH = 128
 
 _TOLERANCE = 1e-11
-_MAX_PASSES = 500
 
 
 def change_factors(changes: DataFrame, factor_count: int = 3) -> DataFrame:
@@ -52,19 +51,19 @@ def _calendar_and_total(series: DataFrame) -> tuple[np.ndarray, float]:
 
 def _leading_eigenpairs(series: DataFrame, calendar: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The greatest non-zero eigenvalues of AᵀA, and their vectors as rows."""
-    width = min(len(calendar), max(BASIS_CELLS // len(calendar), 2 * count))
-    product = np.random.default_rng(0).normal(size=(len(calendar), width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(product)[0]
-        product = _gram_product(series, calendar, basis)
+    basis = product = np.empty((len(calendar), 0))
+    block = np.random.default_rng(0).normal(size=(len(calendar), max(BLOCK_WIDTH, count)))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        block = _gram_product(series, calendar, np.ascontiguousarray(fresh))
+        basis, product = np.hstack([basis, fresh]), np.hstack([product, block])
         strengths, mixes = np.linalg.eigh(basis.T @ product)
         noise = strengths[-1] * len(calendar) * 8 * np.finfo(float).eps
         leading = np.flatnonzero(strengths > noise)[::-1][:count]
         vectors = basis @ mixes[:, leading]
         residuals = np.linalg.norm(product @ mixes[:, leading] - vectors * strengths[leading], axis=0)
-        if (residuals <= _TOLERANCE * strengths[leading] + noise).all():
+        if basis.shape[1] == len(calendar) or (residuals <= _TOLERANCE * strengths[leading] + noise).all():
             return strengths[leading], vectors.T
-    raise ArithmeticError(f"the factors did not settle in {_MAX_PASSES} passes")
 
 
 def _gram_product(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -46,7 +46,8 @@ def similar_companies(
     """
     is_eligible = (F.size("days") >= min_days) & F.exists("values", lambda change: change != 0)
     series = materialize(collect_series(changes, *QUOTE_KEY, "change").where(is_eligible), "series")
-    layout = hash_layout(series.count(), min_similarity, miss_rate)
+    count = series.count()
+    layout = hash_layout(count, min_similarity, miss_rate, _mean_cosine(series, count))
     pairs = _candidates(materialize(_hashed(series, layout, seed), "hashes"), layout)
     for side in "ab":
         vectors = series.select("company", F.map_from_arrays("days", "values"), F.sqrt(_sum(_squares("values"))))
@@ -57,17 +58,31 @@ def similar_companies(
     return pairs.select("company_a", "company_b", similarity).where(F.col("similarity") >= min_similarity)
 
 
-def hash_layout(company_count: int, min_similarity: float, miss_rate: float) -> HashLayout:
-    """A layout that keeps buckets small for this many companies; bands and sketches share the miss rate."""
+def hash_layout(company_count: int, min_similarity: float, miss_rate: float, mean_cosine: float = 0.0) -> HashLayout:
+    """A layout that keeps buckets small for this many companies; bands and sketches share the miss rate.
+
+    The market's common move makes even unrelated companies alike. The higher their `mean_cosine`, the
+    more hyperplanes it takes to part them.
+    """
     if not (0 < min_similarity < 1 and 0 < miss_rate < 1):
         raise ValueError("min_similarity and miss_rate must lie between 0 and 1")
     separated = math.acos(min_similarity) / math.pi
-    band_bits = max(_MIN_BAND_BITS, (company_count // _COMPANIES_PER_BUCKET).bit_length())
+    unrelated_together = 1 - math.acos(min(max(mean_cosine, 0.0), min_similarity / 2)) / math.pi
+    needed_bits = math.log(_COMPANIES_PER_BUCKET / max(company_count, 1), unrelated_together)
+    band_bits = max(_MIN_BAND_BITS, math.ceil(needed_bits))
     bands = math.log(0.9 * miss_rate) / math.log1p(-((1 - separated) ** band_bits))
     distance = NormalDist(_SKETCH_BITS * separated, math.sqrt(_SKETCH_BITS * separated * (1 - separated)))
     return HashLayout(math.ceil(bands), band_bits, math.ceil(distance.inv_cdf(1 - 0.1 * miss_rate)))
 
 
+def _mean_cosine(series: DataFrame, count: int) -> float:
+    """The mean over all pairs, each company with itself included: the squared length of the mean unit vector."""
+    measured = series.withColumn("length", F.sqrt(_sum(_squares("values"))))
+    points = measured.select("length", F.inline(F.arrays_zip("days", "values")))
+    days = points.groupBy("days").agg(F.sum(F.nanvl(F.try_divide("values", "length"), F.lit(0.0))).alias("total"))
+    return (days.agg(F.sum(F.col("total") ** 2)).first()[0] or 0.0) / max(count, 1) ** 2
+
+
 def _hashed(series: DataFrame, layout: HashLayout, seed: int) -> DataFrame:
     """Each company's `sketch`, and its bucket in each band."""
     bands, band_bits, _ = layout

@@ -21,17 +21,23 @@ _NORMAL_IQR = 1.349
 _MIN_PRICE_SPREAD = 0.01
 _MIN_SIZE_SPREAD = 0.5
 
-_MIN_SESSION_TICKS = 5
+# A day with this many ticks counts as much for its usual price as all days together do.
+_HALF_TRUST_TICKS = 5
+
+# The market counts as open in a slot with this share of its busiest slot's ticks.
 _SLOT_SECONDS = 15 * 60
+_OPEN_SHARE = 0.01
+_CLOSED_SECONDS_PER_DEVIATION = 30 * 60
+
 _QUANTILE_ACCURACY = 1000
 
 
 def score_ticks(ticks: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Each trade with its three scores, their combined `anomaly_score`, the `main_cause` and a flag.
 
-    The price is compared with the ticker's median of that day, or of all days if the day has too few
-    trades. The size is compared with the ticker's median size, and the quarter hour with how often
-    the ticker trades in its busiest one.
+    The price is compared with the ticker's median of that day, blended with that of all days the
+    fewer trades the day has. The size is compared with the ticker's median size. The timing counts
+    how rarely the ticker trades in that quarter hour, and how far it is from the market's open hours.
     """
     traded = materialize(trades(ticks, "tick_time"), "trades").withColumn("slot", floor_to("second", _SLOT_SECONDS))
     log_price, log_size = F.log("average_price"), F.log("volume")
@@ -43,16 +49,18 @@ def score_ticks(ticks: DataFrame, threshold: float = 6.0) -> DataFrame:
     sessions = traded.groupBy(*SESSION_KEY).agg(
         *_centre_and_spread(log_price, "day_price", _MIN_PRICE_SPREAD), F.count("*").alias("ticks")
     )
-    is_busy = F.col("ticks") >= _MIN_SESSION_TICKS
+    trust = F.col("ticks") / (F.col("ticks") + _HALF_TRUST_TICKS)
     price_norm = [
-        F.when(is_busy, F.col(f"day_price_{part}")).otherwise(F.col(f"usual_price_{part}")).alias(f"price_{part}")
+        (trust * F.col(f"day_price_{part}") + (1 - trust) * F.col(f"usual_price_{part}")).alias(f"price_{part}")
         for part in ("centre", "spread")
     ]
     norms = sessions.join(tickers, "ticker").select(*SESSION_KEY, *price_norm, "size_centre", "size_spread")
 
     # A normal density falls to a fraction f of its peak at sqrt(-2 ln f) deviations.
     rarity = F.sqrt(2 * F.log(F.max("count").over(Window.partitionBy("ticker")) / F.col("count")))
-    slots = traded.groupBy("ticker", "slot").count().select("ticker", "slot", rarity.alias("timing_score"))
+    counts = materialize(traded.groupBy("ticker", "slot").count(), "slots")
+    timing = rarity + _seconds_from_open_hours(counts) / _CLOSED_SECONDS_PER_DEVIATION
+    slots = counts.select("ticker", "slot", timing.alias("timing_score"))
 
     scored = lookup(lookup(traded, materialize(norms, "norms"), SESSION_KEY), slots, ["ticker", "slot"]).select(
         "tick_id",
@@ -72,6 +80,13 @@ def score_ticks(ticks: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
 
+def _seconds_from_open_hours(counts: DataFrame) -> Column:
+    """The distance of a `slot` from the nearest one in which the market is open; a day has only 96."""
+    market = dict(counts.groupBy("slot").sum("count").collect())
+    open_slots = [slot for slot, ticks in market.items() if ticks >= _OPEN_SHARE * max(market.values())]
+    return F.array_min(F.transform(F.lit(open_slots).cast("array<int>"), lambda slot: F.abs(slot - F.col("slot"))))
+
+
 def _centre_and_spread(value: Column, name: str, min_spread: float) -> list[Column]:
     quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(min_spread))

@@ -1,61 +1,82 @@
-"""Telling calm trading days from turbulent ones."""
+"""Telling calm spells of the market from turbulent ones."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.storage import materialize
-
 # A day on which nothing moved counts as this turbulent, in percent, so that it has a logarithm.
 _MIN_TURBULENCE = 0.01
 
+# A regime is expected to last two months, and one day in ten to be wild or still whatever the regime.
+_SWITCH_RATE = 1 / 40
+_LONE_DAY_SHARE = 0.1
+
+# A day with this many companies counts as half the evidence of one with very many.
+_HALF_TRUST_COMPANIES = 3
+
+_MIN_SPREAD = 0.01
+_PASSES = 30
 
-def label_regimes(changes: DataFrame, seed: int = 1) -> DataFrame:
+
+def label_regimes(changes: DataFrame) -> DataFrame:
     """Each day's market statistics, its probability of being turbulent, its `regime` and its `spell_no`.
 
-    A day's turbulence is the mean size of all companies' changes. A mixture of two normal
-    distributions is fitted to its logarithm, with days weighted by their number of companies. A
-    spell is a run of trading days in one regime.
+    A day's turbulence is the mean size of all companies' changes. A hidden Markov model with two
+    lasting states is fitted to its logarithm, so a lone wild or still day doesn't change the regime.
+    A spell is a run of trading days in one regime.
     """
-    days = materialize(
-        changes.groupBy("quote_date").agg(
-            F.count("*").alias("company_count"),
-            F.avg("change").alias("market_change"),
-            F.stddev_pop("change").alias("dispersion"),
-            F.avg(F.abs("change")).alias("turbulence"),
-        ),
-        "market-days",
+    # One row per date: the calendar bounds what is collected.
+    days = changes.groupBy("quote_date").agg(
+        F.count("*").alias("company_count"),
+        F.avg("change").alias("market_change"),
+        F.stddev_pop("change").alias("dispersion"),
+        F.avg(F.abs("change")).alias("turbulence"),
     )
-    regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
-    labelled = _with_turbulent_probability(days, seed).withColumn("regime", regime)
-    # One row per date, so a single window is bounded by the calendar.
-    by_date = Window.orderBy("quote_date")
-    opens_spell = ~F.col("regime").eqNullSafe(F.lag("regime").over(by_date))
-    return labelled.withColumn("spell_no", F.sum(opens_spell.cast("int")).over(by_date).cast("int"))
-
-
-def _with_turbulent_probability(days: DataFrame, seed: int) -> DataFrame:
-    level = F.log(F.greatest("turbulence", F.lit(_MIN_TURBULENCE)))
-
-    def with_features(value: Column) -> DataFrame:
-        return days.withColumn("features", array_to_vector(F.array(value)))
-
-    spread = days.agg(F.max(level) - F.min(level)).first()[0]
-    if spread is None or spread < 1e-6:
-        return days.withColumn("turbulent_probability", F.lit(0.0))
-    model = GaussianMixture(k=2, weightCol="company_count", maxIter=30, seed=seed).fit(with_features(level))
-    means = [float(gaussian.mean[0]) for gaussian in model.gaussians]
-    turbulent = means.index(max(means))
-
-    # Far out on the narrower component's side the wider one wins again. Stopping at the narrower
-    # one's mean keeps the quietest days calm and the wildest turbulent.
-    variances = [gaussian.cov[0, 0] for gaussian in model.gaussians]
-    if variances[turbulent] >= variances[1 - turbulent]:
-        level = F.greatest(level, F.lit(min(means)))
-    else:
-        level = F.least(level, F.lit(max(means)))
-    probability = vector_to_array("probability")[turbulent].alias("turbulent_probability")
-    return model.transform(with_features(level)).select(*days.columns, probability)
+    days = days.toArrow().sort_by("quote_date")
+    counts = days["company_count"].to_numpy()
+    levels = np.log(np.nan_to_num(days["turbulence"].to_numpy()).clip(_MIN_TURBULENCE))
+    probability = _turbulent_probability(levels, counts / (counts + _HALF_TRUST_COMPANIES))
+    is_turbulent = probability > 0.5
+    labels = {
+        "turbulent_probability": pa.array(probability),
+        "regime": pa.array(np.where(is_turbulent, "turbulent", "calm"), pa.string()),
+        "spell_no": pa.array(np.cumsum(np.diff(is_turbulent, prepend=~is_turbulent[:1])), pa.int32()),
+    }
+    return changes.sparkSession.createDataFrame(pa.table({**dict(zip(days.column_names, days.columns)), **labels}))
+
+
+def _turbulent_probability(levels: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """Fit the states' means and common spread by expectation maximisation. States that hardly differ are all calm."""
+    if len(levels) < 2 or levels.std() < _MIN_SPREAD:
+        return np.zeros(len(levels))
+    column = levels[:, None]
+    as_lone_day = _LONE_DAY_SHARE * _density(column, levels.mean(), np.ptp(levels))
+    means, spread = np.quantile(levels, [0.25, 0.9]), levels.std() / 2
+    for _ in range(_PASSES):
+        as_usual_day = (1 - _LONE_DAY_SHARE) * _density(column, means, spread)
+        states = _state_probabilities((as_usual_day + as_lone_day) ** trust[:, None])
+        weights = trust[:, None] * states * as_usual_day / (as_usual_day + as_lone_day) + 1e-12
+        means = (weights * column).sum(axis=0) / weights.sum(axis=0)
+        spread = max(np.sqrt(np.average((column - means) ** 2, weights=weights)), _MIN_SPREAD)
+    return states[:, means.argmax()] if np.ptp(means) > spread else np.zeros(len(levels))
+
+
+def _state_probabilities(likelihoods: np.ndarray) -> np.ndarray:
+    """The forward-backward algorithm. The chain is symmetric, so both directions are the same pass."""
+    switches = np.where(np.eye(2), 1 - _SWITCH_RATE, _SWITCH_RATE)
+
+    def expected_from_earlier(days: np.ndarray) -> np.ndarray:
+        beliefs = [np.full(2, 0.5)]
+        for day in days[:-1]:
+            beliefs.append(switches @ (beliefs[-1] * day) / (beliefs[-1] @ day))
+        return np.array(beliefs)
+
+    joint = expected_from_earlier(likelihoods) * likelihoods * expected_from_earlier(likelihoods[::-1])[::-1]
+    return joint / joint.sum(axis=1, keepdims=True)
+
+
+def _density(values: np.ndarray, mean: np.ndarray | float, spread: float) -> np.ndarray:
+    return np.exp(-(((values - mean) / spread) ** 2) / 2) / spread

@@ -11,8 +11,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from tickwright.storage import materialize
 MIN_EARLIER_QUOTES = 5
 
 _HORIZONS = {"last_day": 1, "last_week": 5, "last_month": 20}
-_MIN_TRAINING_ROWS = 50
+_PENALTY = 5.0
 _MAX_LOG_JUMP = 1.5
 _MAX_LOG_VOLUME = 63 * math.log(2)
 
@@ -30,16 +29,14 @@ _MAX_LOG_VOLUME = 63 * math.log(2)
 def forecast_volumes(quotes: DataFrame, train_before: date) -> DataFrame:
     """Learn from current quotes before a day, and forecast each later one from the quotes before it.
 
-    With too few training quotes the forecast is the geometric mean of the last week.
+    The model is a ridge regression around the geometric mean of the last week, so the fewer training
+    quotes there are, the closer the forecast stays to that mean.
     """
     examples = materialize(_examples(quotes), "volume-examples")
     is_training = F.col("quote_date") < F.lit(train_before)
-    training = VectorAssembler(inputCols=list(_HORIZONS), outputCol="features").transform(examples.where(is_training))
-    deviation = F.col("last_week")
-    if training.count() >= _MIN_TRAINING_ROWS:
-        model = LinearRegression(labelCol="deviation", solver="normal", regParam=1e-6).fit(training)
-        terms = (float(weight) * F.col(name) for name, weight in zip(_HORIZONS, model.coefficients))
-        deviation = sum(terms, F.lit(model.intercept))
+    inputs = [F.lit(1.0), *map(F.col, _HORIZONS)]
+    weights = _ridge(examples.where(is_training), inputs, F.col("deviation") - F.col("last_week"))
+    deviation = sum((float(weight) * value for weight, value in zip(weights, inputs)), F.col("last_week"))
     log_forecast = F.least(F.greatest(F.col("level") + deviation, F.lit(0.0)), F.lit(_MAX_LOG_VOLUME))
     return examples.where(~is_training).select(
         *QUOTE_KEY, "actual_volume", "previous_volume", F.exp(log_forecast).alias("predicted_volume")
@@ -55,6 +52,13 @@ def held_out_error(forecasts: DataFrame) -> Row:
     ).first()
 
 
+def _ridge(rows: DataFrame, inputs: list[Column], target: Column) -> np.ndarray:
+    """The penalised least-squares weights, from one pass that sums the products of the columns."""
+    products = (F.coalesce(F.sum(left * right), F.lit(0.0)) for left in inputs for right in (*inputs, target))
+    sums = np.reshape(rows.agg(F.array(*products)).first()[0], (len(inputs), -1))
+    return np.linalg.solve(sums[:, :-1] + _PENALTY * np.eye(len(inputs)), sums[:, -1])
+
+
 def _examples(quotes: DataFrame) -> DataFrame:
     history = Window.partitionBy("company").orderBy("quote_date")
     log_volume = F.col("log_volume")

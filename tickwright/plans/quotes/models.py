@@ -46,5 +46,12 @@ def market_regime_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.label_regimes(_changes(spark, data_dir))
 
 
+def market_regime_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each trading day calm or turbulent over the archived years and the current quotes together."""
+    archive = Archive(spark, data_dir)
+    quotes = archive.table("quote_archive").union(archive.table("stock_quotes"))
+    return regimes.label_regimes(daily_changes(current_quotes(quotes)))
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_changes(current_quotes(Archive(spark, data_dir).table("stock_quotes")))

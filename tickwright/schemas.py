@@ -69,10 +69,6 @@ _COIN_TEXT_COLUMNS = ("name", "symbol", "quote_date")
 
 RAW_QUOTE_RECORD = StructType([StructField(field, StringType()) for field in QUOTE_FIELDS.values()])
 
-TYPED_QUOTE_RECORD = (
-    "Date date, Open double, High double, Low double, Close double, `Adj Close` double, Volume bigint, company string"
-)
-
 TICK_RECORD = (
     "ticker string, time string, orderType string, investorType string, volume bigint,"
     " averagePrice double, orderCount bigint, prevPriceChange double, total_minutes int"
@@ -106,6 +102,8 @@ ARCHIVE_TABLES = {
     "companies": "ticker string, company_name string, company_type string",
     "watchlists": "list_id bigint, asset_kind string, symbol string",
 }
+ARCHIVE_TABLES["resumed_responses"] = ARCHIVE_TABLES["api_responses"]
+ARCHIVE_TABLES["quote_archive"] = ARCHIVE_TABLES["stock_quotes"]
 
 HISTORY_TOPIC = "coin"
 LIVE_TOPIC = "realtime"
