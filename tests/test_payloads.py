@@ -19,6 +19,8 @@ INVALID = object()
 RECORD = coin_record(["symbol", "close_price"])
 
 HAND_PICKED = [
+    '[{"Symbol": "A"}],[{"Symbol": "end of payload", "marker": "end of payload"}]',
+    '1, "end of payload"]',
     '[{"Symbol": "A", "Close": 1}] x',
     '[{"Symbol": "A"}]]',
     '[{"Symbol": "A"}],[{"Symbol": "B"}]',
@@ -150,6 +152,12 @@ def test_field_kinds_agree_with_a_strict_parser(spark, texts):
         assert Counter(map(tuple, fields or [])) == Counter(expected), text
 
 
+def test_cutting_dates_keeps_every_number_as_it_was_written(spark):
+    record = '{"Close":1e400,"Lots":[-0.50,0.1234567890123456789012345678901234567890123],"Note":"7"}'
+    for text, rewritten in _apply(spark, [f"[{record}]", f"[1.0E2,{record}]"], cut_dates_to_days("x")):
+        assert rewritten == text
+
+
 def test_bytes_that_are_not_utf8_decode_to_null(spark):
     data = spark.createDataFrame([("é".encode(),), (b"\xff",), (b"\xed\xa0\x80",), (None,)], "x binary")
     assert [row[0] for row in data.select(payloads.decode_utf8("x")).collect()] == ["é", None, None, None]

@@ -3,7 +3,7 @@
 Spark's JSON parser stops after the first value and ignores what follows, so a payload with
 trailing garbage would pass as sound. Each payload is therefore parsed as the first element of an
 array whose second element is an end marker: the marker is reached only if the payload was
-exactly one complete value.
+exactly one complete value. The marker is a digest of the payload, so no payload can forge it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ _TEXT_ELEMENTS = ArrayType(StringType())
 _TEXT_FIELDS = MapType(StringType(), StringType())
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARKER = "end of payload"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
@@ -39,9 +38,12 @@ def decode_utf8(data: ColumnOrName) -> Column:
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether text is one complete standard JSON value; false for null."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
-    parsed = F.from_json(wrapped, _TEXT_ELEMENTS, _STANDARD_JSON)
-    return F.slice(parsed, 2, 2).eqNullSafe(F.array(F.lit(_END_MARKER)))
+
+    def reaches(payload: Column, marker: Column) -> Column:
+        wrapped = F.concat(F.lit("["), payload, F.lit(',"'), marker, F.lit('"]'))
+        return F.slice(F.from_json(wrapped, _TEXT_ELEMENTS, _STANDARD_JSON), 2, 2).eqNullSafe(F.array(marker))
+
+    return _with_marker(text, reaches)
 
 
 def is_json_array(text: ColumnOrName) -> Column:
@@ -56,22 +58,20 @@ def parse_records(text: ColumnOrName, record: StructType | MapType) -> Column:
     nothing else; a text field takes the JSON text of any other value.
     """
     marker_field = record.names[0] if isinstance(record, StructType) else "marker"
-    marker = f'[{{"{marker_field}":"{_END_MARKER}"}}]'
 
-    def parse(payload: Column) -> Column:
+    def parse(payload: Column, marker: Column) -> Column:
         is_bare = _opens_with(payload, "{")
-        wrapped = F.when(is_bare, F.concat(F.lit("[["), payload, F.lit(f"],{marker}]"))).otherwise(
-            F.concat(F.lit("["), payload, F.lit(f",{marker}]"))
-        )
+        listed = F.when(is_bare, F.concat(F.lit("["), payload, F.lit("]"))).otherwise(payload)
+        wrapped = F.concat(F.lit("["), listed, F.lit(f',[{{"{marker_field}":"'), marker, F.lit('"}]]'))
 
         def unwrap(parsed: Column) -> Column:
             records, found = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)[marker_field]
-            is_complete = found.cast("string") == _END_MARKER
+            is_complete = found.cast("string") == marker
             return F.when(is_complete & (~is_bare | (F.size(records) == 1)), records)
 
         return evaluate_once(F.from_json(wrapped, ArrayType(ArrayType(record)), _STANDARD_JSON), unwrap)
 
-    return evaluate_once(as_column(text), parse)
+    return _with_marker(text, parse)
 
 
 def parse_array_elements(text: ColumnOrName, record: StructType) -> Column:
@@ -112,8 +112,8 @@ def record_fields(text: ColumnOrName) -> Column:
 def rewrite_field(array_text: ColumnOrName, field: str, rewrite: Callable[[Column], Column]) -> Column:
     """Rewrite one text field in each object of a valid JSON array and return the array's text.
 
-    Other fields, nested objects and elements that aren't objects keep their values, and an object
-    without the field doesn't gain it.
+    Other fields, nested objects and elements that aren't objects keep their values, numbers their
+    very spelling, and an object without the field doesn't gain it.
     """
 
     def rewrite_variants(record: Column) -> Column:
@@ -135,10 +135,20 @@ def rewrite_field(array_text: ColumnOrName, field: str, rewrite: Callable[[Colum
         )
         return F.when(element.startswith("{"), F.format_string("{%s}", F.array_join(members, ","))).otherwise(element)
 
-    # One pass through variants serves an array of ordinary records. Anything else is taken apart as text.
-    records = F.from_json(array_text, ArrayType(MapType(StringType(), VariantType())), _STANDARD_JSON)
-    elements = F.array_join(F.transform(_element_texts(array_text), rewrite_text), ",")
-    return F.coalesce(F.to_json(F.transform(records, rewrite_variants)), F.concat(F.lit("["), elements, F.lit("]")))
+    def rewrite_array(text: Column) -> Column:
+        # One pass through variants serves an array of ordinary records. Anything else is taken apart as text.
+        records = F.from_json(text, ArrayType(MapType(StringType(), VariantType())), _STANDARD_JSON)
+        elements = F.array_join(F.transform(_element_texts(text), rewrite_text), ",")
+        return F.coalesce(F.to_json(F.transform(records, rewrite_variants)), F.concat(F.lit("["), elements, F.lit("]")))
+
+    def keeping_numbers(text: Column, marker: Column) -> Column:
+        # A parser would round or respell numbers, so they pass through it as marked strings.
+        next_number = F.lit(rf'\G((?:{_JSON_STRING}|[^"\d-])*+)({_JSON_NUMBER})')
+        marked = F.regexp_replace(text, next_number, F.concat(F.lit('$1"'), marker, F.lit('$2"')))
+        marked_number = F.concat(F.lit('"'), marker, F.lit('([^"]*)"'))
+        return F.regexp_replace(evaluate_once(marked, rewrite_array), marked_number, F.lit("$1"))
+
+    return _with_marker(array_text, keeping_numbers)
 
 
 def quote_numbers(text: ColumnOrName, fields: Iterable[str]) -> Column:
@@ -155,6 +165,11 @@ def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _with_marker(text: ColumnOrName, use: Callable[[Column, Column], Column]) -> Column:
+    """Bind a text, and a marker that it can't contain."""
+    return evaluate_once(as_column(text), lambda bound: evaluate_once(F.md5(bound), lambda marker: use(bound, marker)))
+
+
 def _opens_with(text: ColumnOrName, bracket: str) -> Column:
     return as_column(text).rlike(rf"\A[ \t\r\n]*+\{bracket}")
 
