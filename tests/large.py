@@ -13,6 +13,6 @@ def take_paths_for_large_inputs(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(tiles, "TILE_SIZE", 3)
 
 
-def _busier_half(rows, bucket, tasks) -> list[int]:
-    buckets = [number for number, _ in sorted(rows.groupBy(bucket).count().collect(), key=lambda row: -row[1])]
-    return buckets[: (len(buckets) + 1) // 2]
+def _busier_half(rows, bucket, tasks) -> dict[int, int]:
+    sizes = sorted(rows.groupBy(bucket).count().collect(), key=lambda row: -row[1])
+    return dict(sizes[: (len(sizes) + 1) // 2])

@@ -5,6 +5,7 @@ import pytest
 from tests.archives import query
 from tests.compare import assert_same_rows
 from tickwright import cli
+from tickwright.jobs import end_of_day
 from tickwright.plans.catalog import all_plans, equivalent_sql
 from tickwright.sinks.elasticsearch import ElasticsearchIndex
 from tickwright.sources.price_service import HttpPriceService
@@ -68,3 +69,17 @@ def test_the_applications_work_together(spark, awkward, awkward_dir, tmp_path):
     assert_same_rows(published, query(awkward_dir, equivalent_sql(plans["daily_change_publish"])))
     assert_same_rows(read_landed(spark, landed), query(awkward_dir, equivalent_sql(plans["coin_fetch_to_files"])))
     assert cli.open_index(spark, pages).read().count() == cli.open_topic(spark, live).read().count() > 0
+
+
+def test_the_end_of_day_jobs_fill_named_places_despite_a_failure_and_can_be_rerun(spark, awkward_dir, tmp_path):
+    names = "company-folder", "snapshot-folder", "bar-folder", "quote-index", "summary-index"
+    places = [str(tmp_path / name) for name in names]
+    command = ["end-of-day", f"--data={awkward_dir}", "--day=2023-12-15", *map("--{}={}".format, names, places)]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ExceptionGroup, match="jobs failed: typed_quotes"):
+        patch.setattr(end_of_day, "publish_quotes", lambda *_: 1 / 0)
+        cli.main(command, spark)
+    assert {path.name for path in tmp_path.iterdir()} == set(names) - {"quote-index"}
+
+    cli.main(command, spark)
+    filled = end_of_day.Destinations(*places[:3], *(cli.open_index(spark, place) for place in places[3:]))
+    assert_same_rows(filled.record_counts(spark), query(awkward_dir, equivalent_sql(all_plans()["end_of_day_exports"])))

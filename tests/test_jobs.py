@@ -11,7 +11,7 @@ from urllib.parse import unquote, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from tests.archives import arrow_table, query, rows_of
+from tests.archives import arrow_table, query, rows_of, write_archive
 from tests.compare import assert_same_rows, tuples
 from tests.test_payloads import strict_loads, with_days
 from tickwright.analytics.ticks import last_tick_per_minute
@@ -23,8 +23,10 @@ from tickwright.jobs.coin_compaction import CoinHistory
 from tickwright.jobs.collector import Receipts, backfill_histories
 from tickwright.jobs.daily_change import DailyChangeTable, publish_daily_change
 from tickwright.jobs.intraday_exports import BarExport, TickSnapshot
+from tickwright.jobs.log_restore import FolderBroker, restore_log
 from tickwright.jobs.market_app import run_market_app
 from tickwright.jobs.quote_history import QuoteHistory
+from tickwright.jobs.resumed_crawl import Crawl
 from tickwright.jobs.side_by_side import run_side_by_side
 from tickwright.jobs.ticker_summary import SummaryStore
 from tickwright.plans import TODAY
@@ -34,6 +36,7 @@ from tickwright.plans.intraday.publishing import tick_message_packing
 from tickwright.plans.quotes.loading import quote_history_upsert
 from tickwright.sinks.search import FolderIndex
 from tickwright.sinks.table import Table
+from tickwright.sources.archive import Archive
 from tickwright.sources.price_service import RecordedPriceService
 from tickwright.sources.quote_files import read_deliveries
 from tickwright.sources.topics import FolderTopic
@@ -125,7 +128,7 @@ def test_each_company_gets_its_own_folder_even_where_case_is_ignored(spark, awkw
     quotes = quotes_in_files(awkward.table("quote_files"))
     quote_loading.export_by_company(quotes, str(tmp_path / "export"))
     companies = defaultdict(set)
-    for file in (tmp_path / "export").glob("*/*.json"):
+    for file in (tmp_path / "export").rglob("dataset=*/*.json"):
         for record in map(json.loads, file.read_text().splitlines()):
             assert list(record) == ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume", "company"]
             companies[file.parent.name.lower()].add(record["company"])
@@ -183,16 +186,18 @@ def test_sampling_minutes_again_changes_nothing(awkward):
     assert_same_rows(last_tick_per_minute(sampled), sampled)
 
 
-@pytest.mark.parametrize("bars_per_array", [20, 50_000])
-def test_exported_bars_are_in_time_order_in_arrays_of_bounded_length(spark, awkward, tmp_path, bars_per_array):
-    export = BarExport(spark, tmp_path, bars_per_array)
-    export.save(awkward.table("minute_bars"), awkward.table("watchlists"), date(2023, 12, 24), days_back=7, days_long=2)
-    lengths = defaultdict(list)
-    for records in _json_lines(export.read()):
+def test_each_ticker_is_exported_as_one_array_in_time_order_however_long(spark, awkward, tmp_path):
+    untimed = [{"bar_id": 2**60 + n, "ticker": "HOT", "trade_date": date(2023, 12, 11)} for n in range(50_001)]
+    bars = awkward.table("minute_bars").union(spark.createDataFrame(arrow_table("minute_bars", untimed)))
+    export = BarExport(spark, tmp_path)
+    export.save(bars, awkward.table("watchlists"), date(2023, 12, 24), days_back=7, days_long=2)
+    texts = [f"{text}]" for file in tmp_path.rglob("*.txt") for text in file.read_text().split("]\n")[:-1]]
+    arrays = list(map(json.loads, texts))
+    for records in arrays:
         assert all(list(record) == ["time", "open", "high", "low", "close", "volume", "ticker"] for record in records)
         assert records == sorted(records, key=lambda record: record["time"] or "")
-        lengths[records[0]["ticker"]].append(len(records))
-    assert all(set(sorted(found)[1:]) <= {bars_per_array} for found in lengths.values())
+    lengths = sorted((records[0]["ticker"], len(records)) for records in arrays)
+    assert lengths == tuples(export.read().groupBy("ticker").count()) and dict(lengths)["HOT"] > 50_001
     assert {time[:10] for (time,) in tuples(export.read().select("bar_time").dropna())} == {"2023-12-11", "2023-12-13"}
 
 
@@ -229,3 +234,47 @@ def test_daily_loads_apply_corrections_leave_other_tickers_alone_and_can_be_repe
     current = [("A", date(2024, 1, 2), 2, 150, 12.0, 20.0), ("B", date(2024, 1, 1), 1, 1, 5.0, 0.0)]
     assert tuples(store.current(), *columns) == current
     assert tuples(store.history(), *columns) == [("A", date(2024, 1, 1), 2, 1000, 90.0, 800.0), *current]
+
+
+def test_summaries_are_upserted_once_per_load_date(spark, tmp_path, monkeypatch):
+    bar = {"ticker": "A", "bar_time": datetime(2024, 1, 1, 10)}
+    rows = [{**bar, "bar_id": day, "volume": day, "received_at": datetime(2024, 1, day)} for day in (3, 1, 2)]
+    store, upserts = SummaryStore(spark, tmp_path), []
+    monkeypatch.setattr(store._summaries, "upsert", lambda rows, _: upserts.append(tuples(rows, "total_volume")))
+    store.load(spark.createDataFrame(arrow_table("minute_bars", rows)))
+    assert upserts == [[(1,)], [(2,)], [(3,)]]
+
+
+def test_a_refused_publication_leaves_receipts_that_say_so(spark, awkward, tmp_path, monkeypatch):
+    topic, receipts = FolderTopic(spark, "coin", tmp_path / "topic"), Receipts(spark, tmp_path / "receipts")
+    monkeypatch.setattr(topic, "publish", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        backfill_histories(RecordedPriceService(awkward), awkward.table("watchlists"), topic, receipts)
+    assert {row.outcome for row in receipts.read().collect()} == {"send_failed", "no_answer", "http_error", "bad_body"}
+
+
+def test_a_crawl_resumed_again_asks_only_for_what_is_open_and_keeps_pages_in_order(spark, tmp_path):
+    def service(*pages: int) -> RecordedPriceService:
+        answers = [(100 * len(pages) - page, "A", page, datetime(2024, 1, 1), 200, "[]") for page in pages]
+        return RecordedPriceService(Archive(spark, write_archive(tmp_path, api_responses=answers)))
+
+    watchlists = spark.createDataFrame(arrow_table("watchlists", [(1, "coin", "A")]))
+    done = [{"response_id": page, "coin": "A", "page_no": page, "http_status": 200} for page in range(4, 10)]
+    earlier = spark.createDataFrame(arrow_table("api_responses", done))
+    topics = [FolderTopic(spark, name, tmp_path / name) for name in ("coin", "realtime")]
+    crawl = Crawl("test", *topics, Table(spark, tmp_path / "open"))
+    crawl.resume(service(1, 2), watchlists, earlier)
+    assert tuples(crawl.open_requests.read(), "page_no") == [(None,), (3,)]
+    outcomes = crawl.resume(service(1, 2, 3, 4), watchlists, earlier)
+    assert tuples(outcomes, "page_no", "outcome") == [(None, "open"), *((page, "published") for page in (1, 2, 3))]
+    assert [headers["page_no"] for _, headers in tuples(topics[1].read(), "message_id", "headers")] == ["1", "2", "3"]
+
+
+def test_a_broker_holds_exactly_the_delivered_messages(spark, awkward, tmp_path):
+    broker, receipts = FolderBroker(spark, str(tmp_path / "broker"), ["coin"], 500), Table(spark, tmp_path / "receipts")
+    restore_log(awkward.messages(), broker, receipts)
+    outcomes = receipts.read().select("outcome", F.col("error").isNull(), F.col("delivery_no").isNull()).distinct()
+    assert tuples(outcomes) == [("delivered", True, False), ("too_large", False, True), ("unknown_topic", False, True)]
+    columns = "message_id", "key", "value"
+    small = [row for row in tuples(awkward.messages("coin"), *columns) if sum(map(len, filter(None, row[1:]))) <= 500]
+    assert tuples(broker.read(), *columns) == small and receipts.read().count() == awkward.messages().count()

@@ -74,9 +74,17 @@ def test_each_message_is_parsed_once(explain, name):
     assert explain(name).count("from_json(") == 1
 
 
-@pytest.mark.parametrize("name", ["daily_top_movers", "latest_ticks_page"])
-def test_top_rows_are_picked_before_the_shuffle(explain, name):
-    steps = _steps(explain(name))
+def test_the_newest_ticks_take_one_scan_and_no_join(explain):
+    steps = _steps(explain("latest_ticks_page"))
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2) and "SortMergeJoin" not in steps
+
+
+def test_bars_are_built_without_sorting_the_ticks(explain):
+    assert not {"Sort", "SortAggregate"} & set(_steps(explain("tick_minute_bars")))
+
+
+def test_top_rows_are_picked_before_the_shuffle(explain):
+    steps = _steps(explain("daily_top_movers"))
     assert ("WindowGroupLimit", "Exchange") in zip(steps, steps[1:])
 
 

@@ -1,21 +1,29 @@
-"""Quote files, topics, the live price service and replays."""
+"""Quote files, topics, the live price service and ordered streams."""
 
 import json
 import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.archives import write_archive
 from tests.compare import assert_same_rows, tuples
 from tests.fakes import FakeKafkaTopic, FakePriceService
 from tickwright.feeds.quotes import quotes_in_files, type_quotes
+from tickwright.jobs.collector import Receipts, start_page_feed
+from tickwright.jobs.daily_change import publish_quote_changes
+from tickwright.jobs.quote_loading import export_by_company, read_company_export
+from tickwright.sinks.monitor import ConsoleMonitor
+from tickwright.sinks.search import FolderIndex
 from tickwright.sources import quote_files
 from tickwright.sources.archive import Archive
-from tickwright.sources.price_service import HttpPriceService
-from tickwright.sources.replay import replay
+from tickwright.sources.price_service import HttpPriceService, RecordedPriceService
+from tickwright.sources.replay import stream_in_order
 from tickwright.sources.topics import FolderTopic, KafkaTopic, as_messages
-from tickwright.storage import Folder
+from tickwright.storage import materialize
+from tickwright.streaming.coins import live_documents, start_fan_out
 from tickwright.streaming.launch import stream_to_batches, stream_to_files
 from tickwright.web import Answer, HttpClient
 
@@ -63,10 +71,7 @@ def test_unnumbered_deliveries_are_ordered_by_modification_time(spark, tmp_path)
     assert tuples(quotes, "file_id", "company") == [(100_000_000, "b.json"), (200_000_000, "a.json")]
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_restored_deliveries_hold_the_archived_records(spark, awkward, tmp_path, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(Folder, "mounted_path", lambda self: None)
+def test_restored_deliveries_hold_the_archived_records(spark, awkward, tmp_path):
     archived = awkward.table("quote_files").select("file_id", "file_text")
     quote_files.restore_deliveries(archived, str(tmp_path / "new folder"))
     restored = quote_files.read_deliveries(spark, str(tmp_path / "new folder")).drop("file_path")
@@ -139,13 +144,52 @@ def test_the_page_stream_fetches_in_order_and_resumes_after_the_last_page(spark,
     assert transport.calls() == {f"{coin}{page}": 1 for coin, page in wanted}
 
 
-def test_a_replay_delivers_every_row_once_in_waves_of_rising_arrival(spark, tmp_path):
+def test_an_ordered_stream_delivers_every_row_once_in_batches_of_rising_arrival(spark, tmp_path):
     arrivals = [datetime(2024, 3, 10, 2, minute * 7 % 60, 0, 1) for minute in range(60)]
-    waves = []
-
-    def start(stream):
-        return stream_to_batches(stream, lambda batch, _: waves.append(tuples(batch)), str(tmp_path))
-
-    replay([spark.createDataFrame([(at,) for at in arrivals], "received_at timestamp_ntz")], start, waves=5)
-    assert [len(wave) for wave in waves] == [12] * 5
-    assert [at for wave in waves for (at,) in wave] == sorted(arrivals)
+    rows, batches = spark.createDataFrame([(at,) for at in arrivals], "received_at timestamp_ntz"), []
+    stream = stream_in_order(rows, rows_per_task=3)
+    stream_to_batches(stream, lambda batch, _: batches.append(tuples(batch)), str(tmp_path)).awaitTermination()
+    assert [len(batch) for batch in batches] == [12] * 5
+    assert [at for batch in batches for (at,) in batch] == sorted(arrivals)
+
+
+@pytest.mark.parametrize("kind", ["recorded", "http"])
+def test_a_page_feed_stopped_after_publishing_repeats_no_document(spark, tmp_path, kind):
+    def run_feed():
+        script = {f"A{page}": [Answer(200, "[]")] for page in range(1, 10)}
+        live, _ = _live_service(spark, tmp_path, script, live_coins=["A"])
+        service = live if kind == "http" else RecordedPriceService(Archive(spark, tmp_path))
+        start_page_feed(service, topic, receipts, str(tmp_path / "feed")).awaitTermination()
+
+    write_archive(tmp_path, api_responses=[(page, "A", page, datetime(2024, 1, 1), 200, "[]") for page in range(1, 10)])
+    topic, receipts = FakeKafkaTopic(spark, "pages", tmp_path / "broker"), Receipts(spark, tmp_path / "receipts")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(receipts, "append", lambda *_: 1 / 0)
+        run_feed()
+    run_feed()
+
+    index = FolderIndex(spark, str(tmp_path / "index"))
+    start_fan_out(live_documents(topic.stream()), index, ConsoleMonitor(), str(tmp_path / "fan-out")).awaitTermination()
+    assert topic.read().count() > 9 and tuples(index.read(), "page_no") == [(page,) for page in range(1, 10)]
+
+
+@pytest.mark.parametrize("layout", [{"indent": 2}, {"separators": (",", ":"), "sort_keys": True}])
+def test_one_large_file_is_split_among_tasks_whatever_its_layout(spark, tmp_path, setting, as_if_large, layout):
+    setting("spark.sql.files.maxPartitionBytes", 2000)
+    companies = ["007", '"},{"company":"x"}', "}}]\\", "{é\n", None] * 12
+    records = [{**QUOTE, "company": name, "Audit": {"company": {"}": "{"}}} for name in companies]
+    (tmp_path / "quotes.json").write_text(json.dumps(records, ensure_ascii=False, **layout), "utf-8", newline="\r\n")
+    quotes = materialize(quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json")), "quotes")
+    assert tuples(quotes, "record_no", "company") == list(enumerate(companies, start=1))
+
+    index = FolderIndex(spark, str(tmp_path / "index"))
+    publish_quote_changes(quotes, TYPED[0], index)
+    export_by_company(quotes, str(tmp_path / "export"))
+    assert tuples(index.read(), "PercentageChange") == [(10.0,)] * 60
+    assert read_company_export(spark, str(tmp_path / "export")).count() == 48
+
+
+def test_a_large_file_that_is_cut_off_is_refused(spark, tmp_path):
+    (tmp_path / "quotes.json").write_text(json.dumps([QUOTE, QUOTE])[:-2])
+    with pytest.raises(ValueError, match="doesn't end like"):
+        quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json"))

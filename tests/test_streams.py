@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from tests.archives import arrow_table, query
 from tests.compare import assert_same_rows, tuples
 from tickwright.feeds.quotes import current_quotes
+from tickwright.functions.clock import clock_literal
 from tickwright.plans.catalog import equivalent_sql, with_cleaned_feeds
-from tickwright.plans.coins.consuming import stream_coin_latest
+from tickwright.plans.coins.consuming import stream_coin_latest, stream_topic_monitor
 from tickwright.plans.live import ticks as live_plans
 from tickwright.sinks.journal import Journal
 from tickwright.sinks.monitor import Monitor
 from tickwright.sinks.search import FolderIndex
 from tickwright.sources.quote_files import watch_deliveries
-from tickwright.sources.replay import replay
+from tickwright.sources.replay import stream_in_order
 from tickwright.streaming.alerts import PriceAlerts
 from tickwright.streaming.bursts import TradeBursts
 from tickwright.streaming.coins import LatestQuotes, live_documents, read_landed, start_fan_out, start_landing
 from tickwright.streaming.quote_files import start_change_index
 from tickwright.streaming.ticks import FLAGGED_TICK, THINNED_TICK, start_bar_check, start_thinning
-from tickwright.streaming.windows import WindowTable, price_bars
+from tickwright.streaming.traffic import TrafficMonitor
+from tickwright.streaming.windows import WindowTable, price_bars, sector_flow
 
 NINE = datetime(2023, 12, 11, 9)
 
@@ -47,19 +49,21 @@ def crash_before_commit(checkpoint: str) -> None:
 
 
 def replay_with_a_crash(feeds, start_job, checkpoint: str, waves: int = 5) -> list[int]:
-    """Replay in several waves, crashing once on the way, and return the state size after each."""
+    """Feed waves of arrivals, restarting after each and crashing once, and return the state size after each."""
+    shares = [number / waves for number in range(1, waves)]
+    ends = feeds[0].agg(F.percentile_approx("received_at", shares, 100 * waves)).first()[0]
+    wave = sum((F.col("received_at") > clock_literal(end)).cast("int") for end in ends)
+    journals = [Journal(feed.sparkSession, f"{checkpoint}-feed-{n}", feed.schema) for n, feed in enumerate(feeds)]
     state_sizes = []
-
-    def start(*streams):
-        if len(state_sizes) == 2:
+    for number in range(waves):
+        for feed, journal in zip(feeds, journals):
+            journal.append(feed.where(wave == number))
+        if number == 2:
             crash_before_commit(checkpoint)
-        run = start_job(*streams)
+        run = start_job(*(journal.stream() for journal in journals))
         run.awaitTermination()
         state_sizes.append(sum(operator.numRowsTotal for operator in run.lastProgress.stateOperators))
         assert not any(op.numRowsDroppedByWatermark for batch in run.recentProgress for op in batch.stateOperators)
-        return run
-
-    replay(feeds, start, waves=waves)
     return state_sizes
 
 
@@ -119,6 +123,46 @@ def test_price_bars_do_not_depend_on_batch_boundaries(spark, awkward, awkward_di
     assert shrinks_at_times(sizes)
 
 
+def test_sliding_flows_survive_a_crash_and_forget_old_windows(spark, awkward, awkward_dir, out, checkpoint):
+    def start(ticks):
+        runs.append(flows.start(sector_flow(ticks, awkward.table("companies")), checkpoint))
+        return runs[-1]
+
+    flows, runs = WindowTable(spark, out, "company_type"), []
+    replay_with_a_crash([awkward.table("stock_ticks")], start, checkpoint, waves=3)
+    assert_same_rows(flows.read(), query(awkward_dir, equivalent_sql(live_plans.stream_sliding_flow)))
+    (windows,) = (state for state in runs[-1].lastProgress.stateOperators if state.operatorName == "stateStoreSave")
+    assert windows.numRowsTotal < flows.read().count()
+
+
+def test_a_day_in_eight_batches_writes_less_than_twice_its_bars(spark, out, checkpoint):
+    ticks = spark.createDataFrame(arrow_table("stock_ticks", [_tick(n, 30 * n) for n in range(800)]))
+    bars = WindowTable(spark, out, "ticker", minutes=5)
+    run = bars.start(price_bars(stream_in_order(ticks, rows_per_task=25)), checkpoint)
+    run.awaitTermination()
+    assert len(run.recentProgress) == 8 and tuples(bars.read(), "tick_count") == [(10,)] * 80
+    assert spark.read.parquet(f"{out}/data").count() < 2 * 80
+
+
+def test_ticks_before_1970_count_and_an_overflowing_volume_is_null(spark, tmp_path, out, checkpoint):
+    long_ago = datetime(1969, 7, 21, 9)
+    rows = [_tick(1, int((long_ago - NINE).total_seconds())), _tick(2, 0), _tick(3, 1)]
+    ticks = stream_in_order(spark.createDataFrame(arrow_table("stock_ticks", rows)).withColumn("volume", F.lit(2**62)))
+    bars, bursts = WindowTable(spark, tmp_path / "bars", "ticker"), TradeBursts(spark, out, checkpoint)
+    for run in [bars.start(price_bars(ticks), str(tmp_path / "bar-checkpoint")), bursts.start(ticks)]:
+        run.awaitTermination()
+    expected = [(long_ago, 2**62), (NINE, None)]
+    assert tuples(bars.read(), "window_start", "volume") == tuples(bursts.read(), "burst_start", "volume") == expected
+
+
+def test_the_traffic_monitor_shows_changed_figures_batch_by_batch(spark, awkward, awkward_dir, capsys):
+    monitor = TrafficMonitor(spark)
+    monitor.start(stream_in_order(awkward.messages(), "message_id")).awaitTermination()
+    expected = query(awkward_dir, equivalent_sql(stream_topic_monitor))
+    assert_same_rows(monitor.figures(), expected)
+    assert len(expected) < capsys.readouterr().out.count("unreadable") <= 2 * len(expected)
+
+
 def test_bursts_do_not_depend_on_batch_boundaries(spark, awkward, awkward_dir, out, checkpoint):
     bursts = TradeBursts(spark, out, checkpoint)
     sizes = replay_with_a_crash([awkward.table("stock_ticks")], bursts.start, checkpoint)

@@ -66,6 +66,7 @@ def list_performance(changes: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 def with_market_change(changes: DataFrame) -> DataFrame:
     """Add each day's mean change as `market_change` and its mean size as `market_size`."""
+    changes = materialize(changes, "changes")
     market = changes.groupBy("quote_date").agg(
         F.avg("change").alias("market_change"), F.avg(F.abs("change")).alias("market_size")
     )

@@ -34,6 +34,8 @@ def last_tick_per_minute(ticks: DataFrame, session_start: int = SESSION_START_MI
 def first_page(ticks: DataFrame, page_size: int = 1) -> DataFrame:
     """The newest `page_size` ticks of each ticker and day, with the number of pages there are."""
     once = timed_ticks(ticks).select(*SESSION_KEY, "tick_id", *_VENDOR_COLUMNS).distinct()
+    if page_size == 1:
+        return keep_latest(once, SESSION_KEY, ["tick_time", "tick_id"], page_count=F.count("*"))
     newest_first = Window.partitionBy(*SESSION_KEY).orderBy(F.desc("tick_time"), F.desc("tick_id"))
     page = once.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= page_size)
     page_counts = once.groupBy(*SESSION_KEY).agg(F.ceil(F.count("*") / page_size).alias("page_count"))

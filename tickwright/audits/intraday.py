@@ -68,7 +68,7 @@ def reconcile_ticks_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
         F.lit(False).alias("is_tick"),
         F.coalesce("volume", F.lit(0)).alias("volume"),
     )
-    is_tick, volume = F.col("is_tick"), F.col("volume")
+    is_tick, volume = F.col("is_tick"), F.col("volume").cast("decimal(19, 0)")
     minutes = (
         from_ticks.unionByName(from_bars)
         .groupBy("ticker", "session_date", "minute_start")
@@ -81,8 +81,8 @@ def reconcile_ticks_with_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
             F.count_if(has_ticks & has_bars).alias("shared_minutes"),
             F.count_if(~has_bars).alias("tick_only_minutes"),
             F.count_if(~has_ticks).alias("bar_only_minutes"),
-            F.coalesce(F.sum("of_ticks"), F.lit(0)).alias("tick_volume"),
-            F.coalesce(F.sum("of_bars"), F.lit(0)).alias("bar_volume"),
+            F.coalesce(F.sum("of_ticks"), F.lit(0)).try_cast("bigint").alias("tick_volume"),
+            F.coalesce(F.sum("of_bars"), F.lit(0)).try_cast("bigint").alias("bar_volume"),
         )
         .withColumn("capture_ratio", F.try_divide("tick_volume", "bar_volume"))
     )

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.feeds.responses import HTTP_OK
+from tickwright.storage import materialize
 
 
-def unknown_entries(watchlists: DataFrame, companies: DataFrame, responses: DataFrame) -> DataFrame:
+def unknown_entries(watchlists: DataFrame, stocks: Sequence[DataFrame], responses: DataFrame) -> DataFrame:
     """The watched symbols that name no known instrument, with the lists affected and the likely intended one.
 
-    A stock is known if the directory lists it, and a coin if the price service ever answered for it.
+    A stock is known if any of `stocks`, tables of one column, has it: the directory misses some that
+    have quotes, ticks or bars. A coin is known if the price service ever answered for it.
     `suggestion` is set if exactly one known symbol differs only in case and padding.
     """
-    stocks = companies.select(F.lit("stock").alias("asset_kind"), F.col("ticker").alias("symbol"))
-    coins = responses.where(F.col("http_status") == HTTP_OK).select(F.lit("coin"), "coin").distinct()
-    known = stocks.union(coins)
+    tickers = reduce(DataFrame.union, stocks).select(F.lit("stock"), "*").toDF("asset_kind", "symbol")
+    coins = responses.where(F.col("http_status") == HTTP_OK).select(F.lit("coin"), "coin")
+    known = materialize(tickers.union(coins).distinct(), "instruments")
 
     spelling = F.upper(F.regexp_replace("symbol", r"\A\s+|\s+\z", "")).alias("spelling")
     suggestions = known.groupBy("asset_kind", spelling).agg(

@@ -13,16 +13,20 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import SparkSession
 
 from tickwright.jobs.collector import Receipts, run_collector
+from tickwright.jobs.end_of_day import Destinations, run_end_of_day
 from tickwright.jobs.market_app import run_market_app
+from tickwright.jobs.quote_loading import load_large_delivery
 from tickwright.plans.catalog import Plan, all_plans
 from tickwright.session import build_session
 from tickwright.sinks.elasticsearch import ElasticsearchIndex
-from tickwright.sinks.monitor import Monitor
+from tickwright.sinks.monitor import ConsoleMonitor, Monitor
 from tickwright.sinks.search import FolderIndex, SearchIndex
+from tickwright.sinks.table import Table
 from tickwright.sources.archive import Archive
 from tickwright.sources.price_service import HttpPriceService, PriceService, RecordedPriceService
 from tickwright.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickwright.streaming.coins import live_documents, start_fan_out
+from tickwright.streaming.traffic import TrafficMonitor
 from tickwright.web import HttpClient
 
 AUTHORIZATION_VARIABLE = "TICKWRIGHT_INDEX_AUTHORIZATION"
@@ -105,8 +109,27 @@ def _parser() -> argparse.ArgumentParser:
     fan_out = commands.add_parser("fan-out", parents=[stream], help="send live pages to a monitor and an index")
     fan_out.add_argument("--topic", required=True, help=_TOPIC_HELP)
     fan_out.add_argument("--index", required=True, help=_INDEX_HELP)
-    fan_out.add_argument("--monitor", help="the folder in which the monitor keeps what it shows")
+    fan_out.add_argument("--monitor", help="a folder in which to keep what is shown; by default nothing is kept")
     fan_out.set_defaults(run=_run_fan_out)
+
+    watch = commands.add_parser("monitor", help="show running counts per topic and hour on the console")
+    watch.add_argument("--messages", required=True, help="kafka://host:port/topic[,topic...], or an archive folder")
+    watch.add_argument("--every", help="a batch interval; without it, catch up and stop")
+    watch.set_defaults(run=_run_monitor)
+
+    close = commands.add_parser("end-of-day", help="run the five export and publishing jobs")
+    close.add_argument("--data", required=True, help="the archive folder")
+    close.add_argument("--day", required=True, type=date.fromisoformat, help="today's date")
+    for name in ("company", "snapshot", "bar"):
+        close.add_argument(f"--{name}-folder", required=True, help=f"the folder of the {name} export")
+    for name in ("quote", "summary"):
+        close.add_argument(f"--{name}-index", required=True, help=_INDEX_HELP)
+    close.set_defaults(run=_run_end_of_day)
+
+    load = commands.add_parser("load-quotes", help="load one JSON array of quotes, of any size, into a typed table")
+    load.add_argument("--file", required=True, help="the delivered file")
+    load.add_argument("--table", required=True, help="the folder of the table")
+    load.set_defaults(run=lambda spark, options: load_large_delivery(spark, options.file, Table(spark, options.table)))
     return parser
 
 
@@ -138,11 +161,25 @@ def _run_collector(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_fan_out(spark: SparkSession, options: argparse.Namespace) -> None:
     documents = live_documents(open_topic(spark, options.topic).stream())
-    monitor = Monitor(spark, options.monitor, documents.schema) if options.monitor else None
+    monitor = Monitor(spark, options.monitor, documents.schema) if options.monitor else ConsoleMonitor()
     index = open_index(spark, options.index)
     start_fan_out(documents, index, monitor, options.checkpoint, options.every).awaitTermination()
 
 
+def _run_monitor(spark: SparkSession, options: argparse.Namespace) -> None:
+    address = options.messages
+    is_live = urlsplit(address).scheme == "kafka"
+    messages = open_topic(spark, address).stream() if is_live else Archive(spark, address).message_stream()
+    TrafficMonitor(spark).start(messages, options.every).awaitTermination()
+
+
+def _run_end_of_day(spark: SparkSession, options: argparse.Namespace) -> None:
+    indexes = open_index(spark, options.quote_index), open_index(spark, options.summary_index)
+    destinations = Destinations(options.company_folder, options.snapshot_folder, options.bar_folder, *indexes)
+    run_end_of_day(Archive(spark, options.data), destinations, options.day)
+    destinations.record_counts(spark).groupBy("job").sum("row_count").show(truncate=False)
+
+
 def _plan_parameter(plan: Plan, text: str) -> tuple[str, object]:
     """A `name=value` argument, with the value in the type of the parameter's default."""
     name, _, value = text.partition("=")

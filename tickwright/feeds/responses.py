@@ -21,6 +21,11 @@ def resource_url(base_url: str) -> Column:
     return F.concat_ws("", F.lit(base_url), "coin", F.col("page_no").cast("string"))
 
 
+def request_key() -> Column:
+    """`coin` and `page_no` as one join key, `request`, in which a null page equals a null page."""
+    return F.struct("coin", "page_no").alias("request")
+
+
 def failure_reason() -> Column:
     """Why an answer is of no use: no_answer, http_error or bad_body; null if it is a JSON array."""
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ def event_second() -> Column:
     return clock_second("trade_date", "second")
 
 
+def trading_position() -> Column:
+    """`TRADING_ORDER` as one number. Unlike a struct, it lets `min_by` and `max_by` run in a hash aggregate."""
+    return F.col("second").cast("decimal(5, 0)") * F.lit(Decimal(2**64)) + F.col("tick_id")
+
+
 def turnover() -> Column:
     """The money that changed hands in a tick."""
     return F.col("average_price") * F.col("volume")
@@ -54,9 +61,9 @@ def turnover() -> Column:
 def bar_aggregates(position: str | None = None) -> list[Column]:
     """Aggregates: open, high, low, close, volume and tick count of trades from one session.
 
-    `position` may name a single number that rises with the trading order, which aggregates faster.
+    `position` may name an integer that rises with the trading order, which aggregates faster.
     """
-    order = position or F.struct(*TRADING_ORDER)
+    order = position or trading_position()
     return [
         F.min_by("average_price", order).alias("open_price"),
         F.max("average_price").alias("high_price"),

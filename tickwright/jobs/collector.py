@@ -19,6 +19,7 @@ from tickwright.storage import materialize
 from tickwright.streaming.launch import stream_to_batches
 
 DELIVERED = "delivered"
+SEND_FAILED = "send_failed"
 
 _RECEIPT = (
     "topic string, coin string, page_no int, response_id bigint, http_status int, outcome string,"
@@ -51,7 +52,8 @@ def start_page_feed(
         with cached(batch):
             _deliver(batch, topic, receipts, in_key_order=True, batch_name=batch_name)
 
-    return stream_to_batches(_prepare(service.page_stream()), deliver, checkpoint, every)
+    answers = service.page_stream(f"{checkpoint}/pages")
+    return stream_to_batches(_prepare(answers), deliver, checkpoint, every)
 
 
 def run_collector(
@@ -125,8 +127,13 @@ def _deliver(
     prepared: DataFrame, topic: Topic, receipts: Receipts, in_key_order: bool = False, batch_name: str | None = None
 ) -> None:
     good = prepared.where(F.col("outcome") == DELIVERED)
-    topic.publish(as_messages(good, "response_id", "coin", "payload", "page_no"), in_key_order, batch_name)
     issued = prepared.drop("payload").withColumn("topic", F.lit(topic.name))
+    try:
+        topic.publish(as_messages(good, "response_id", "coin", "payload", "page_no"), in_key_order, batch_name)
+    except Exception:
+        # A topic doesn't say which messages of a refused batch it took, so none counts as delivered.
+        receipts.append(issued.replace(DELIVERED, SEND_FAILED, "outcome"), batch_name and f"{batch_name}-failed")
+        raise
     receipts.append(issued, batch_name)
     _log_outcomes(topic.name, issued)
 

@@ -18,7 +18,12 @@ CHANGE_MAPPING = {"company": {"type": "keyword"}, "PercentageChange": ANY_DOUBLE
 
 def publish_daily_change(files: DataFrame, day: date, index: SearchIndex) -> None:
     """Replace the index's content with one document per delivered record of that day, repeats included."""
-    quotes = type_quotes(_on_day(quotes_in_files(files), day))
+    publish_quote_changes(quotes_in_files(files), day, index)
+
+
+def publish_quote_changes(raw_quotes: DataFrame, day: date, index: SearchIndex) -> None:
+    """The same for raw quotes that have a `file_path` and a `record_no`, such as those of a large delivery."""
+    quotes = type_quotes(_on_day(raw_quotes, day))
     changes = quotes.select("file_path", "record_no", "company", open_to_close().alias("percentage_change"))
     index.replace(to_wire_names(changes, CHANGE_FIELDS), CHANGE_MAPPING, ["file_path", "record_no"])
 

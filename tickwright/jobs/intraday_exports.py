@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.analytics.ticks import last_tick_per_minute
@@ -12,6 +12,7 @@ from tickwright.feeds.bars import BAR_KEY
 from tickwright.feeds.directory import watched
 from tickwright.feeds.ticks import SESSION_KEY
 from tickwright.functions.clock import format_to_second, week_range
+from tickwright.functions.payloads import LOSSLESS_JSON
 from tickwright.operators.joins import lookup
 from tickwright.operators.latest import keep_latest
 from tickwright.operators.ordered import OrderedGroups
@@ -47,15 +48,14 @@ class TickSnapshot:
 
 
 class BarExport:
-    """Watched tickers' minute bars: one JSON array per ticker on each line, in time order.
+    """Watched tickers' minute bars: one JSON array per ticker, in time order.
 
-    A ticker with more than `bars_per_array` bars, which is over a month of minutes, continues in
-    further arrays.
+    An array has one record on each line, so it is written and read without ever being held whole.
+    A file holds the whole arrays of some tickers, one after the other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bars_per_array: int = 50_000):
+    def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, file_format="text")
-        self._bars_per_array = bars_per_array
 
     def save(self, bars: DataFrame, watchlists: DataFrame, today: date, days_back: int = 0, days_long: int = 0) -> None:
         """Replace the export with the sessions of a `week_range`: by default this week's Monday.
@@ -67,18 +67,17 @@ class BarExport:
         chosen = lookup(in_range, watched(watchlists, "stock", "ticker"), ["ticker"])
         own_key = chosen.withColumn("untimed_id", F.when(F.col("bar_time").isNull(), F.col("bar_id")))
         current = keep_latest(own_key, [*BAR_KEY, "untimed_id"], ["bar_id"])
-        tickers = OrderedGroups.of(current, ["ticker"], ["bar_time", "bar_id"], sized_by=in_range)
-        arrays = (
-            number_chunks(tickers, self._bars_per_array)
-            .withColumn("bar_time", format_to_second("bar_time"))
-            .groupBy("ticker", "chunk_no")
-            .agg(json_array_agg(BAR_FIELDS, "position").alias("value"))
-        )
-        self._table.replace(arrays.select("value"))
+        in_order = Window.partitionBy("ticker").orderBy("bar_time", "bar_id")
+        values = {name: F.col(name) for name in BAR_FIELDS} | {"bar_time": format_to_second("bar_time")}
+        record = F.to_json(F.struct(*(values[name].alias(field) for name, field in BAR_FIELDS.items())), LOSSLESS_JSON)
+        opening, closing = F.lag(F.lit(""), 1, "[").over(in_order), F.lead(F.lit(","), 1, "]").over(in_order)
+        lines = current.withColumn("value", F.concat(opening, record, closing))
+        self._table.replace(lines.sortWithinPartitions("ticker", "bar_time", "bar_id").select("value"))
 
     def read(self) -> DataFrame:
         """One row per exported bar, its time as text."""
-        return from_wire_names(unpack_records(self._table.read(), "value", BAR_RECORD), BAR_FIELDS)
+        record = F.from_json(F.btrim("value", F.lit("[,]")), BAR_RECORD, LOSSLESS_JSON)
+        return from_wire_names(self._table.read().select(F.inline(F.array(record))), BAR_FIELDS)
 
 
 def publish_tick_messages(ticks: DataFrame, topic: Topic, ticks_per_message: int = 500) -> None:

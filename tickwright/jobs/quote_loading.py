@@ -5,18 +5,16 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.audits.quotes import judge_quotes
-from tickwright.feeds.quotes import type_quotes
-from tickwright.functions.payloads import LOSSLESS_JSON
-from tickwright.schemas import QUOTE_FIELDS, TYPED_QUOTE_RECORD, from_wire_names, to_wire_names
-from tickwright.session import cached, scoped_settings, task_count
+from tickwright.feeds.quotes import QUOTE_KEY, type_quotes
+from tickwright.schemas import QUOTE_FIELDS, QUOTE_VALUES, from_wire_names, to_wire_names
 from tickwright.sinks.mapping import mapping_for
 from tickwright.sinks.search import SearchIndex
 from tickwright.sinks.table import Table
-from tickwright.storage import listing_settings
+from tickwright.sources.quote_files import read_large_delivery
 
 _log = logging.getLogger(__name__)
 
@@ -35,25 +33,25 @@ def publish_quotes(raw_quotes: DataFrame, index: SearchIndex) -> None:
 
 
 def export_by_company(raw_quotes: DataFrame, path: str) -> None:
-    """Write the typed quotes as JSON into one folder per company, in one pass; `path` must be new.
+    """Replace an export with the typed quotes, as JSON in one folder per company, in one pass.
 
     Quotes without a company are left out. A company that isn't plain capitals and digits gets a
     digest in its folder name, so that no two share a folder on any file system; its exact text is
     in the records.
     """
-    named = raw_quotes.where(F.col("company").isNotNull()).withColumn("row_hash", F.hash("*"))
-    quotes = type_quotes(named).select(*QUOTE_FIELDS, "row_hash", _folder_name(F.col("company")).alias("dataset"))
-    with cached(to_wire_names(quotes, QUOTE_FIELDS)) as records:
-        # Ranges give every task an equal share of the folders to create, and split a very large company.
-        spread = records.repartitionByRange(task_count(records.sparkSession), "dataset", "row_hash")
-        spread.drop("row_hash").write.partitionBy("dataset").options(**LOSSLESS_JSON).json(path)
+    named = raw_quotes.where(F.col("company").isNotNull())
+    quotes = type_quotes(named).select(*QUOTE_FIELDS, _folder_name(F.col("company")).alias("dataset"))
+    _company_export(raw_quotes.sparkSession, path).replace(to_wire_names(quotes, QUOTE_FIELDS))
 
 
 def read_company_export(spark: SparkSession, path: str) -> DataFrame:
-    """The typed quotes in an export, or in one company's folder of it."""
-    with scoped_settings(spark, listing_settings(spark)):
-        records = spark.read.schema(TYPED_QUOTE_RECORD).json(path, recursiveFileLookup=True)
-    return from_wire_names(records, QUOTE_FIELDS)
+    """The typed quotes in an export."""
+    return from_wire_names(_company_export(spark, path).read().drop("dataset"), QUOTE_FIELDS)
+
+
+def load_large_delivery(spark: SparkSession, path: str, table: Table) -> None:
+    """Make the typed quotes of one JSON array file, of any size, the content of a table; repeats stay."""
+    table.replace(type_quotes(read_large_delivery(spark, path)).select("record_no", *QUOTE_KEY, *QUOTE_VALUES))
 
 
 def quarantine_bad_quotes(raw_quotes: DataFrame, accepted: Table, quarantine: Table) -> QuarantineCounts:
@@ -67,6 +65,10 @@ def quarantine_bad_quotes(raw_quotes: DataFrame, accepted: Table, quarantine: Ta
     return counts
 
 
+def _company_export(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, partition_by="dataset", file_format="json")
+
+
 def _folder_name(company: Column) -> Column:
     readable = F.when(F.length(company) <= 64, F.regexp_replace(company, "[^A-Za-z0-9]", "_"))
     is_plain = company.rlike(r"\A[A-Z0-9]{1,64}\z")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tickwright.operators.latest import keep_latest
 from tickwright.sinks.mapping import SECOND
 from tickwright.sinks.search import SearchIndex
 from tickwright.sinks.table import Table
+from tickwright.storage import materialize
 
 # The fields and types that readers of the two indexes rely on.
 SUMMARY_MAPPING = {
@@ -58,7 +61,7 @@ class SummaryStore:
         self._summaries = Table(spark, f"{path}/summaries", partition_by="load_date")
 
     def load(self, bars: DataFrame) -> None:
-        """Take in the bars received on one day, or catch up on several days at once.
+        """Take in bars, in one load for each day on which some were received, the earliest first.
 
         Repeating a load changes nothing, which is also how an interrupted one is finished.
         """
@@ -72,12 +75,12 @@ class SummaryStore:
             F.col("received_at").cast("date").alias("load_date"),
             F.col("bar_time").cast("date").alias("session"),
         )
-        sessions = self._bars.upsert(keep_latest(arrivals, _VERSION_KEY, ["bar_id"]), _VERSION_KEY, ["bar_id"])
-        self._partials.replace_partitions(_partial_summaries(sessions))
-
-        touched = arrivals.groupBy("ticker").agg(F.min("load_date").alias("first_load"))
-        fresh = _summaries_per_load(self._partials.read().join(touched, "ticker"))
-        self._summaries.upsert(fresh, ["ticker", "load_date"])
+        # Stored in order of load date, so that each load skips the other days' files.
+        versions = materialize(keep_latest(arrivals, _VERSION_KEY, ["bar_id"]).orderBy("load_date", "bar_id"), "loads")
+        days = sorted(day for (day,) in versions.select("load_date").distinct().collect())
+        # A load of nothing still creates the store.
+        for day in days or [date.today()]:
+            self._load_day(versions.where(F.col("load_date") == day), day)
 
     def history(self) -> DataFrame:
         """One row per ticker and day on which it received bars: its summary after that load."""
@@ -87,6 +90,13 @@ class SummaryStore:
         """Each ticker's newest summary."""
         return keep_latest(self.history(), ["ticker"], ["load_date"])
 
+    def _load_day(self, arrivals: DataFrame, day: date) -> None:
+        self._partials.replace_partitions(_partial_summaries(self._bars.upsert(arrivals, _VERSION_KEY, ["bar_id"])))
+        in_force = (F.col("load_date") <= day) & (F.col("replaced_on").isNull() | (F.col("replaced_on") > day))
+        partials = self._partials.read().where(in_force).join(arrivals.select("ticker").distinct(), "ticker")
+        merged = partials.groupBy("ticker", F.lit(day).alias("load_date")).agg(*merge_summaries())
+        self._summaries.upsert(with_percentages(merged), ["ticker", "load_date"])
+
 
 def _partial_summaries(versions: DataFrame) -> DataFrame:
     """Summaries of the bars that were loaded on `load_date` and outranked on `replaced_on`, if ever.
@@ -99,16 +109,3 @@ def _partial_summaries(versions: DataFrame) -> DataFrame:
         .groupBy("ticker", "session", "load_date", "replaced_on")
         .agg(*summarize("bar_time"))
     )
-
-
-def _summaries_per_load(partials: DataFrame) -> DataFrame:
-    """Each ticker's summary as of each of its load dates from `first_load` on."""
-    loaded_on, replaced_on, as_of = F.col("load_date"), F.col("replaced_on"), F.col("as_of")
-    loads = partials.where(loaded_on >= F.col("first_load")).select("ticker", loaded_on.alias("as_of"))
-    merged = (
-        partials.join(loads.distinct(), "ticker")
-        .where((loaded_on <= as_of) & (replaced_on.isNull() | (replaced_on > as_of)))
-        .groupBy("ticker", as_of.alias("load_date"))
-        .agg(*merge_summaries())
-    )
-    return with_percentages(merged)

@@ -8,6 +8,7 @@ a small summary of the slices before it is added afterwards. The results are the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,6 +24,9 @@ WHOLE_GROUP = -1
 # Below this size a group costs less than slicing it would.
 MIN_ROWS_TO_SLICE = 20_000
 
+# Some calculations hold a whole slice in memory, so more rows make more slices and not larger ones.
+ROWS_PER_SLICE = 2_000_000
+
 _CARRY = "_carry"
 _BUCKETS_PER_TASK = 16
 
@@ -61,12 +65,13 @@ class OrderedGroups:
         heavy = _heavy_buckets(rows if sized_by is None else sized_by, bucket, tasks)
         pieces, slices = rows.withColumn(SLICE, F.lit(WHOLE_GROUP)), None
         if heavy:
-            large = rows.where(bucket.isin(heavy))
+            large = rows.where(bucket.isin(*heavy))
+            count = max(tasks, math.ceil(sum(heavy.values()) / ROWS_PER_SLICE))
             # Copies would share a range, and in a large group they may be what makes it large.
-            ranges = (large.distinct() if drop_copies else large).repartitionByRange(tasks, *keys, *order)
+            ranges = (large.distinct() if drop_copies else large).repartitionByRange(count, *keys, *order)
             # Range bounds are sampled anew on every run, so the slices are written down once.
             slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
-            pieces = pieces.where(~bucket.isin(heavy)).unionByName(slices)
+            pieces = pieces.where(~bucket.isin(*heavy)).unionByName(slices)
         groups = cls(pieces, slices, tuple(keys), tuple(order))
         return groups._without_copies() if drop_copies else groups
 
@@ -146,7 +151,7 @@ class OrderedGroups:
         """Add the values carried into each row's slice, or nulls at the start of a group.
 
         `carried` has one row per slice that continues a group. Only one group can cross each
-        range bound, so there are fewer such rows than tasks and they are safe to broadcast.
+        range bound, so there are fewer such rows than slices and they are safe to broadcast.
         """
         names = {name: f"_carried_{name}" for name in self.piece}
         same_piece = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
@@ -184,8 +189,8 @@ class OrderedGroups:
         return replace(self, rows=step(self.rows), sliced_rows=sliced_rows)
 
 
-def _heavy_buckets(rows: DataFrame, bucket: Column, tasks: int) -> list[int]:
-    """The hash buckets that hold more than a task's share; their number is fixed by the task count."""
+def _heavy_buckets(rows: DataFrame, bucket: Column, tasks: int) -> dict[int, int]:
+    """The sizes of the hash buckets that hold more than a task's share; their number is fixed by the task count."""
     sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
     fair_share = max(sum(sizes.values()) / tasks, MIN_ROWS_TO_SLICE)
-    return [number for number, size in sizes.items() if size > fair_share]
+    return {number: size for number, size in sizes.items() if size > fair_share}

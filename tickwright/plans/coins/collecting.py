@@ -13,8 +13,11 @@ from tickwright.jobs.collector import (
     run_collector,
     start_page_feed,
 )
+from tickwright.jobs.log_restore import FolderBroker, restore_log
+from tickwright.jobs.resumed_crawl import Crawl
 from tickwright.schemas import HISTORY_TOPIC, LIVE_TOPIC
 from tickwright.sinks.search import FolderIndex
+from tickwright.sinks.table import Table
 from tickwright.sources.archive import Archive
 from tickwright.sources.price_service import RecordedPriceService
 from tickwright.sources.topics import FolderTopic, Topic
@@ -71,6 +74,24 @@ def live_pages_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resumed_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch only the new and failed requests of a crawl, publish the answers and report what is still open."""
+    archive, run = Archive(spark, data_dir), work_folder(spark, "resumed-crawl")
+    histories, pages = (FolderTopic(spark, name, run / name) for name in (HISTORY_TOPIC, LIVE_TOPIC))
+    crawl = Crawl("resumed", histories, pages, Table(spark, run / "open-requests"))
+    service = RecordedPriceService(archive, "resumed_responses")
+    return crawl.resume(service, archive.table("watchlists"), archive.table("api_responses"))
+
+
+def topic_replay_receipts(spark: SparkSession, data_dir: str, max_message_bytes: int = 20_000) -> DataFrame:
+    """Publish the message log to a fresh broker, with a receipt for each message, refused ones included."""
+    run = work_folder(spark, "log-restore")
+    broker = FolderBroker(spark, run / "broker", [HISTORY_TOPIC, LIVE_TOPIC], max_message_bytes)
+    receipts = Table(spark, run / "receipts")
+    restore_log(Archive(spark, data_dir).messages(), broker, receipts)
+    return receipts.read().drop("key", "error")
+
+
 def _publish_histories(archive: Archive, run: Folder) -> Topic:
     topic = FolderTopic(archive.spark, HISTORY_TOPIC, run / HISTORY_TOPIC)
     receipts = Receipts(archive.spark, run / "receipts")

@@ -26,6 +26,7 @@ from tickwright.streaming.coins import (
     start_fan_out,
     start_landing,
 )
+from tickwright.streaming.traffic import TrafficMonitor
 
 
 def coin_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,13 @@ def stream_coin_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.read()
 
 
+def stream_topic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch all topics on the console, with running counts per topic and hour."""
+    monitor = TrafficMonitor(spark)
+    monitor.start(Archive(spark, data_dir).message_stream()).awaitTermination()
+    return monitor.figures()
+
+
 def market_app_run(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
     """Run the coin stream and the daily change job side by side and count what each wrote."""
     archive, run = Archive(spark, data_dir), work_folder(spark, "market-app")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tickwright.jobs.end_of_day import Destinations, run_end_of_day
 from tickwright.jobs.intraday_exports import BarExport, TickSnapshot, describe_tick_messages, publish_tick_messages
 from tickwright.jobs.ticker_summary import SummaryStore, publish_summaries, publish_total_volumes
 from tickwright.plans import TODAY
@@ -57,11 +57,17 @@ def ticker_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read().drop("doc_id").withColumnRenamed("companyType", "company_type")
 
 
-def ticker_summary_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Keep stored ticker summaries current: catch up on the earlier loads, then apply those since today."""
-    bars = Archive(spark, data_dir).table("minute_bars")
+def ticker_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep stored ticker summaries current as each day's bars, late bars and corrections are loaded."""
     store = SummaryStore(spark, work_folder(spark, "summary-refresh") / "store")
-    is_backlog = F.col("received_at").cast("date") < F.lit(today)
-    store.load(bars.where(is_backlog))
-    store.load(bars.where(~is_backlog))
+    store.load(Archive(spark, data_dir).table("minute_bars"))
     return store.history().select("ticker", "load_date", "bar_count", "total_volume", "max_high", "min_low", "growth")
+
+
+def end_of_day_exports(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Run the five export and publishing jobs and count what each destination holds per instrument."""
+    run = work_folder(spark, "end-of-day")
+    indexes = FolderIndex(spark, run / "quotes"), FolderIndex(spark, run / "summaries")
+    destinations = Destinations(run / "companies", run / "snapshot", run / "bars", *indexes)
+    run_end_of_day(Archive(spark, data_dir), destinations, today)
+    return destinations.record_counts(spark)

@@ -1,4 +1,4 @@
-"""Stateful streams over the recorded ticks, fed in arrival order and resumed from their checkpoint on the way."""
+"""Stateful streams over the recorded ticks, fed in arrival order and in bounded batches."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.feeds.quotes import current_quotes
 from tickwright.sources.archive import Archive
-from tickwright.sources.replay import replay
+from tickwright.sources.replay import stream_in_order
 from tickwright.storage import work_folder
 from tickwright.streaming.alerts import PriceAlerts
 from tickwright.streaming.bursts import TradeBursts
@@ -17,25 +17,25 @@ from tickwright.streaming.windows import WindowTable, price_bars, sector_flow
 def stream_minute_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the live ticks to one per ticker and session minute."""
     run = work_folder(spark, "minute-ticks")
-    replay([_ticks(spark, data_dir)], lambda ticks: start_thinning(ticks, run / "ticks", run / "checkpoint"))
+    start_thinning(_ticks(spark, data_dir), run / "ticks", run / "checkpoint").awaitTermination()
     return spark.read.schema(THINNED_TICK).parquet(run / "ticks")
 
 
 def stream_ohlcv_bars(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Build price bars from the live ticks, despite repeats and disorder."""
     run = work_folder(spark, "live-bars")
-    bars = WindowTable(spark, run / "bars", key="ticker", partition_hours=24)
-    replay([_ticks(spark, data_dir)], lambda ticks: bars.start(price_bars(ticks, minutes), run / "checkpoint"))
+    bars = WindowTable(spark, run / "bars", key="ticker", minutes=minutes)
+    bars.start(price_bars(_ticks(spark, data_dir), minutes), run / "checkpoint").awaitTermination()
     return bars.read()
 
 
 def stream_sliding_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track buying and selling per company type over a sliding quarter hour."""
-    run = work_folder(spark, "live-flow")
-    companies = Archive(spark, data_dir).table("companies")
-    flows = WindowTable(spark, run / "flows", key="company_type", partition_hours=24)
-    recorded = _ticks(spark, data_dir, "order_type")
-    replay([recorded], lambda ticks: flows.start(sector_flow(ticks, companies), run / "checkpoint"))
+    archive, run = Archive(spark, data_dir), work_folder(spark, "live-flow")
+    flows = WindowTable(spark, run / "flows", key="company_type")
+    ticks = _ticks(spark, data_dir, "order_type")
+    windows = sector_flow(ticks, archive.table("companies"), sized_by=archive.table("stock_ticks"))
+    flows.start(windows, run / "checkpoint").awaitTermination()
     return flows.read()
 
 
@@ -43,7 +43,7 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str, max_gap_seconds: int
     """Group each ticker's live ticks into bursts separated by quiet spells."""
     run = work_folder(spark, "trade-bursts")
     bursts = TradeBursts(spark, run / "bursts", run / "checkpoint", max_gap_seconds)
-    replay([_ticks(spark, data_dir)], bursts.start)
+    bursts.start(_ticks(spark, data_dir)).awaitTermination()
     return bursts.read()
 
 
@@ -51,8 +51,8 @@ def stream_tick_bar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the live tick and bar streams and flag trades priced outside their bar."""
     run = work_folder(spark, "bar-check")
     bar_columns = ("bar_id", "ticker", "bar_time", "low_price", "high_price", "received_at")
-    feeds = [_ticks(spark, data_dir), Archive(spark, data_dir).table("minute_bars").select(*bar_columns)]
-    replay(feeds, lambda ticks, bars: start_bar_check(ticks, bars, run / "flagged", run / "checkpoint"))
+    bars = stream_in_order(Archive(spark, data_dir).table("minute_bars").select(*bar_columns))
+    start_bar_check(_ticks(spark, data_dir), bars, run / "flagged", run / "checkpoint").awaitTermination()
     return spark.read.schema(FLAGGED_TICK).parquet(run / "flagged")
 
 
@@ -67,4 +67,4 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, min_move_percent: fl
 
 def _ticks(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     columns = ("tick_id", "ticker", "trade_date", "tick_time", "volume", "average_price", "received_at")
-    return Archive(spark, data_dir).table("stock_ticks").select(*columns, *more_columns)
+    return stream_in_order(Archive(spark, data_dir).table("stock_ticks").select(*columns, *more_columns))

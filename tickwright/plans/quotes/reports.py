@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.analytics import comovement, factors, market, quote_history, similarity, trends
+from tickwright.analytics import comovement, factors, market, momentum, quote_history, similarity, trends
 from tickwright.audits.watchlists import unknown_entries
 from tickwright.feeds.quotes import current_quotes, daily_changes
 from tickwright.functions.clock import week_range
@@ -62,7 +62,9 @@ def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_unknown_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find watched symbols that match no instrument and so silently get no data, and suggest a spelling."""
     archive = Archive(spark, data_dir)
-    return unknown_entries(archive.table("watchlists"), archive.table("companies"), archive.table("api_responses"))
+    stocks = [archive.table(name).select("ticker") for name in ("companies", "stock_ticks", "minute_bars")]
+    stocks.append(archive.table("stock_quotes").select("company"))
+    return unknown_entries(archive.table("watchlists"), stocks, archive.table("api_responses"))
 
 
 def company_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +118,11 @@ def market_change_factors(spark: SparkSession, data_dir: str, factor_count: int
     return factors.change_factors(_changes(spark, data_dir), factor_count)
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str, portfolios: int = 5, lookback_weeks: int = 4) -> DataFrame:
+    """Backtest weekly rebalanced portfolios, from past losers to past winners."""
+    return momentum.backtest(_quotes(spark, data_dir), portfolios, lookback_weeks)
+
+
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_quotes(Archive(spark, data_dir).table("stock_quotes"))
 

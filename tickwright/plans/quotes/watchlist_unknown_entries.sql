@@ -1,7 +1,9 @@
 WITH known AS (
     SELECT 'stock' AS asset_kind, ticker AS symbol FROM companies
-    UNION
-    SELECT 'coin', coin FROM api_responses WHERE http_status = 200
+    UNION SELECT 'stock', company FROM stock_quotes
+    UNION SELECT 'stock', ticker FROM stock_ticks
+    UNION SELECT 'stock', ticker FROM minute_bars
+    UNION SELECT 'coin', coin FROM api_responses WHERE http_status = 200
 )
 SELECT asset_kind, symbol, count(DISTINCT list_id) AS list_count,
        (SELECT CASE WHEN count(*) = 1 THEN min(k.symbol) END

@@ -1,4 +1,4 @@
-"""The monitor: shows a stream's batches on the console and keeps what it was sent."""
+"""Monitors, which show a stream's batches on the console."""
 
 from __future__ import annotations
 
@@ -8,13 +8,28 @@ from pyspark.sql.types import StructType
 from tickwright.sinks.journal import Journal
 
 
-class Monitor(Journal):
-    """Prints the head of each batch; the whole batch stays readable afterwards."""
+class ConsoleMonitor:
+    """Prints the head of each batch and keeps nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, shown_rows: int = 5):
-        super().__init__(spark, path, schema)
+    def __init__(self, shown_rows: int = 5):
         self._shown_rows = shown_rows
 
     def append(self, rows: DataFrame, batch_name: str | None = None) -> None:
+        """Show a batch."""
         rows.show(self._shown_rows, truncate=80)
-        super().append(rows, batch_name)
+
+
+class Monitor(ConsoleMonitor):
+    """A console monitor whose whole batches stay readable in a folder."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, shown_rows: int = 5):
+        super().__init__(shown_rows)
+        self._journal = Journal(spark, path, schema)
+
+    def append(self, rows: DataFrame, batch_name: str | None = None) -> None:
+        super().append(rows)
+        self._journal.append(rows, batch_name)
+
+    def read(self) -> DataFrame:
+        """All batches so far."""
+        return self._journal.read()

@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from tickwright.feeds.responses import LIVE_PAGES
+from tickwright.feeds.responses import LIVE_PAGES, request_key
 from tickwright.operators.latest import keep_latest
 from tickwright.schemas import RESPONSE
 from tickwright.sources.archive import Archive
+from tickwright.sources.replay import stream_in_order
 from tickwright.storage import unique_name
 from tickwright.web import HttpClient
 
+_PAGES_PER_TASK_AND_BATCH = 50_000
+
 _ANSWER = pa.schema(
     {
         "response_id": pa.int64(),
@@ -42,32 +45,39 @@ class PriceService(ABC):
         """One answer for each distinct `coin`: its whole history."""
 
     @abstractmethod
-    def page_stream(self) -> DataFrame:
-        """The answers for the numbered live pages, as a stream."""
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """One answer per row of `coin` and `page_no`, such as the open rows of a request plan."""
+
+    @abstractmethod
+    def page_stream(self, folder: str | None = None) -> DataFrame:
+        """The answers for the numbered live pages, as a stream; it may keep files in `folder` to be resumable."""
 
 
 class RecordedPriceService(PriceService):
-    """Answers from the archive, for reruns and for work without a network."""
+    """Answers from a table of the archive, for reruns and for work without a network."""
 
-    def __init__(self, archive: Archive):
-        self._archive = archive
+    def __init__(self, archive: Archive, table: str = "api_responses"):
+        self._recorded = archive.table(table).select(*_ANSWER.names)
 
     def fetch_histories(self, coins: DataFrame) -> DataFrame:
-        recorded = self._archive.table("api_responses").where(F.col("page_no").isNull())
-        newest = keep_latest(recorded.select(*_ANSWER.names), ["coin"], ["response_id"])
+        newest = keep_latest(self._recorded.where(F.col("page_no").isNull()), ["coin"], ["response_id"])
         return coins.join(newest, "coin", "left").select(*_ANSWER.names)
 
-    def page_stream(self) -> DataFrame:
-        # Recorded files aren't in fetching order, so only a single batch can be put in that order.
-        recorded = self._archive.stream("api_responses", in_one_batch=True)
-        return recorded.where(F.col("page_no").between(LIVE_PAGES[0], LIVE_PAGES[-1])).select(*_ANSWER.names)
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        newest = keep_latest(self._recorded, ["coin", "page_no"], ["response_id"])
+        answers = newest.select(request_key(), "response_id", "http_status", "body")
+        return requests.select(request_key(), "coin", "page_no").join(answers, "request", "left").select(*_ANSWER.names)
+
+    def page_stream(self, folder: str | None = None) -> DataFrame:
+        pages = self._recorded.where(F.col("page_no").between(LIVE_PAGES[0], LIVE_PAGES[-1]))
+        return stream_in_order(pages, "response_id", _PAGES_PER_TASK_AND_BATCH, folder)
 
 
 class HttpPriceService(PriceService):
     """The live service, asked from the executors by at most `connections` tasks at a time.
 
-    `live_coins` are the coins whose pages the stream follows. An answer's id is the microsecond at
-    which it arrived.
+    `live_coins` are the coins whose pages the stream follows. A streamed page's id is its number
+    plus that of its crawl, so a retry gives it the same id. Other answers get the microsecond they came.
     """
 
     def __init__(
@@ -89,7 +99,6 @@ class HttpPriceService(PriceService):
         return self.fetch(coins.withColumn("page_no", F.lit(None).cast("int")))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """One answer per row of `coin` and `page_no`, such as the open rows of a request plan."""
         client, base_url = self._client, self._base_url
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +108,7 @@ class HttpPriceService(PriceService):
 
         return requests.select("coin", "page_no").repartition(self._connections, "coin").mapInArrow(ask, RESPONSE)
 
-    def page_stream(self) -> DataFrame:
+    def page_stream(self, folder: str | None = None) -> DataFrame:
         reader, source_name = self._pages, unique_name("price-pages")
 
         class PageSource(DataSource):
@@ -118,31 +127,42 @@ class HttpPriceService(PriceService):
 
 
 class _PageReader(DataSourceStreamReader):
-    """The offset is the last page read. Each task fetches the new pages of its share of the coins, in order."""
+    """Each task fetches the new pages of its share of the coins, in order.
+
+    The offset is the last page read and the number of the crawl, which is the microsecond it began.
+    """
 
     def __init__(self, client: HttpClient, base_url: str, coins: list[str], pages: range, tasks: int):
         self._client = client
         self._base_url = base_url
         self._shares = [coins[n::tasks] for n in range(max(1, min(tasks, len(coins))))]
         self._pages = pages
+        self._crawl = _microsecond()
 
     def initialOffset(self) -> dict:
         return {"page": self._pages[0] - 1}
 
     def latestOffset(self) -> dict:
-        return {"page": self._pages[-1]}
+        return {"page": self._pages[-1], "crawl": self._crawl}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition((coins, range(start["page"] + 1, end["page"] + 1))) for coins in self._shares]
+        pages = range(start["page"] + 1, end["page"] + 1)
+        return [InputPartition((coins, pages, end["crawl"])) for coins in self._shares]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        coins, pages = partition.value
+        coins, pages, crawl = partition.value
         for coin in coins:
             for page_no in pages:
-                yield _ask(self._client, self._base_url, coin, page_no)
+                yield _ask(self._client, self._base_url, coin, page_no, crawl + page_no)
+
+
+def _microsecond() -> int:
+    return time.time_ns() // 1000
 
 
-def _ask(client: HttpClient, base_url: str, coin: str, page_no: int | None) -> pa.RecordBatch:
+def _ask(
+    client: HttpClient, base_url: str, coin: str, page_no: int | None, answer_id: int | None = None
+) -> pa.RecordBatch:
     resource = coin if page_no is None else f"{coin}{page_no}"
     status, body = client.send("GET", base_url + quote(resource, safe=""))
-    return pa.record_batch([[time.time_ns() // 1000], [coin], [page_no], [status], [body]], schema=_ANSWER)
+    return pa.record_batch([[answer_id or _microsecond()], [coin], [page_no], [status], [body]], schema=_ANSWER)

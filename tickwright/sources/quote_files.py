@@ -6,17 +6,16 @@ A delivery may lie anywhere under the folder. If its name or its subfolder's sta
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from pathlib import Path
+from collections.abc import Iterable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.schemas import QUOTE_FIELDS, RAW_QUOTE_RECORD, from_wire_names
 from tickwright.session import scoped_settings, task_count
-from tickwright.storage import Folder, listing_settings, unique_name
+from tickwright.sources.json_array import read_json_array
+from tickwright.storage import listing_settings
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -37,26 +36,14 @@ def watch_deliveries(spark: SparkSession, path: str, files_per_batch: int = 100_
 
 def restore_deliveries(files: DataFrame, path: str) -> None:
     """Add archived files (`file_id`, `file_text`) to a delivery folder, each as a file of its own."""
-    spark = files.sparkSession
     texts = files.select("file_id", F.coalesce("file_text", F.lit("")).alias("file_text"))
-    mount = Folder(spark, path).mounted_path()
-    if mount is None:
-        spread = texts.repartition(task_count(spark), "file_id")
-        spread.write.mode("append").partitionBy("file_id").text(path)
-        return
-
-    # Spark's writer needs a subfolder per file. On a mounted file system the tasks can do without.
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        Path(mount).mkdir(parents=True, exist_ok=True)
-        for batch in batches:
-            for file_id, text in zip(*batch.columns):
-                draft, file = Path(mount, unique_name("_draft")), Path(mount, f"file_id={file_id}.json")
-                if not file.exists():
-                    draft.write_bytes(text.as_buffer())
-                    draft.rename(file)
-            yield batch.select(["file_id"])
-
-    texts.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    texts.repartition(task_count(files.sparkSession), "file_id").write.mode("append").partitionBy("file_id").text(path)
+
+
+def read_large_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The raw quotes of one JSON array file of any size, with `file_path` and each one's `record_no` from 1."""
+    records = read_json_array(spark, path, RAW_QUOTE_RECORD)
+    return from_wire_names(records, QUOTE_FIELDS).withColumn("file_path", F.lit(path))
 
 
 def scan_quotes(

@@ -1,71 +1,41 @@
-"""Feeding recorded rows to a stream in the order they arrived.
+"""Reading recorded rows as a stream, in the order of one column.
 
-A job with a watermark is only right if rows reach it roughly in arrival order, and a table's files
-promise no order. The rows are therefore cut by arrival time into waves of about equal size, in one
-pass without a shuffle, and the job catches up from its checkpoint after each wave is released.
+A job with a watermark, or one that must publish in order, needs its rows to arrive in order, and a
+table's files promise none. So the rows are range-partitioned into files once, and Spark's file
+source reads those in bounded batches.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
-from tickwright.functions.clock import clock_literal
 from tickwright.session import task_count
-from tickwright.storage import Folder, shared_folder
+from tickwright.storage import Folder, shared_folder, unique_name
 
-# A wave's rows may all sit in the state store at once, so this bounds the state of one partition.
-ROWS_PER_TASK_AND_WAVE = 250_000
+# A batch's rows may all sit in the state store at once, so this bounds the state of one partition.
+ROWS_PER_TASK_AND_BATCH = 250_000
 
-_MIN_ROWS_PER_FILE = 25_000
+_SMALLEST_FILE_SHARE = 0.1
 
 
-def replay(
-    feeds: Sequence[DataFrame],
-    start_job: Callable[..., StreamingQuery],
-    arrival: str = "received_at",
-    waves: int | None = None,
-) -> None:
-    """Run a streaming job over recorded feeds until it has seen all their rows.
+def stream_in_order(
+    rows: DataFrame, column: str = "received_at", rows_per_task: int | None = None, folder: str | None = None
+) -> DataFrame:
+    """A stream of the rows in which no batch has a lower `column` than an earlier one.
 
-    `start_job` gets one stream per feed and starts a query that stops when it has caught up. All
-    feeds advance together, at the pace of the first. `waves` defaults to what its size calls for.
+    A stream that is to be resumed needs a lasting `folder` for its files; rows already there are kept.
     """
-    spark = feeds[0].sparkSession
-    row_count, tasks = feeds[0].count(), task_count(spark)
-    waves = waves or max(2, math.ceil(row_count / (ROWS_PER_TASK_AND_WAVE * tasks)))
-    rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(row_count / (waves * tasks)))
-    wave = _wave_number(F.col(arrival), _wave_ends(feeds[0], arrival, waves))
-
-    stages = [Folder(spark, shared_folder(spark).make_temporary("replay")) for _ in feeds]
-    streams = []
-    for feed, stage in zip(feeds, stages):
-        writer = feed.withColumn("wave", wave).write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy("wave").parquet(stage / "waiting")
-        streams.append(spark.readStream.schema(feed.schema).parquet(stage.make("arrived"), recursiveFileLookup=True))
-    for number in range(waves):
-        for stage in stages:
-            if stage.has(f"waiting/wave={number}"):
-                stage.promote(f"waiting/wave={number}", f"arrived/{number}")
-        start_job(*streams).awaitTermination()
-
-
-def _wave_ends(feed: DataFrame, arrival: str, waves: int) -> list[datetime]:
-    """The latest arrival time of each wave but the last."""
-    shares = [number / waves for number in range(1, waves + 1)]
-    return (feed.agg(F.percentile_approx(arrival, shares, 100 * waves)).first()[0] or [])[:-1]
-
-
-def _wave_number(arrival: Column, ends: list[datetime], first: int = 0) -> Column:
-    """A binary search among the waves' ends, as nested conditions."""
-    if not ends:
-        return F.lit(first)
-    middle = len(ends) // 2
-    earlier = _wave_number(arrival, ends[:middle], first)
-    later = _wave_number(arrival, ends[middle + 1 :], first + middle + 1)
-    return F.when(arrival <= clock_literal(ends[middle]), earlier).otherwise(later)
+    spark, tasks = rows.sparkSession, task_count(rows.sparkSession)
+    row_count, rows_per_task = rows.count(), rows_per_task or ROWS_PER_TASK_AND_BATCH
+    batches = max(2, math.ceil(row_count / (rows_per_task * tasks)))
+    files_per_batch = min(tasks, max(1, math.ceil(row_count / (batches * rows_per_task * _SMALLEST_FILE_SHARE))))
+
+    stage = Folder(spark, folder or shared_folder(spark).make_temporary("ordered"))
+    if not stage.has("rows"):
+        draft = unique_name("draft")
+        rows.repartitionByRange(batches * files_per_batch, column).write.parquet(stage / draft)
+        stage.date_in_name_order(draft)
+        stage.promote(draft, "rows")
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(stage / "rows")

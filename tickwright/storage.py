@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from contextlib import nullcontext
 from functools import cache
@@ -27,11 +28,6 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def mounted_path(self) -> str | None:
-        """The folder's operating-system path, or None if it is on HDFS or an object store."""
-        address = self._fs.makeQualified(self._new_path(self.path)).toUri()
-        return address.getPath() if address.getScheme() == "file" else None
-
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._at(name))
@@ -66,6 +62,14 @@ class Folder:
         if not self._fs.rename(self._at(draft), self._at(name)):
             raise OSError(f"could not rename {self / draft} to {self / name}")
 
+    def date_in_name_order(self, subfolder: str) -> None:
+        """Give a subfolder's files rising modification times, which is the order that file streams read them in."""
+        for millisecond, name in enumerate(self.names(subfolder), start=int(time.time() * 1000)):
+            file = self._at(f"{subfolder}/{name}")
+            self._fs.setTimes(file, millisecond, -1)
+            if self._fs.getFileStatus(file).getModificationTime() != millisecond:
+                raise OSError(f"the file system of {self.path} doesn't keep modification times")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

@@ -16,7 +16,7 @@ from tickwright.streaming.launch import stream_to_files
 _BURST = (
     "ticker string, burst_start timestamp_ntz, burst_end timestamp_ntz, tick_count bigint, volume bigint, vwap double"
 )
-_TOTALS = ("first_second", "last_second", "tick_count", "volume", "turnover")
+_TOTALS = ("first_second", "last_second", "tick_count", "volume_high", "volume_low", "turnover")
 
 # Each task merges its own ticks into sessions first, so a busy ticker sends few rows to its state store.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -40,7 +40,9 @@ class TradeBursts:
         """Append each burst to the folder when it is finished."""
         # Ticks fall on whole seconds, so half a second more keeps a gap of exactly the limit inside the burst.
         session = F.session_window("event_time", f"{self._max_gap_seconds * 1000 + 500} milliseconds")
-        totals = [F.min(event_second()), F.max(event_second()), F.count("*"), F.sum("volume"), F.sum(turnover())]
+        # The halves of the volumes are summed apart, so that no running total overflows.
+        halves = F.sum(F.shiftright("volume", 32)), F.sum(F.col("volume") % 2**32)
+        totals = [F.min(event_second()), F.max(event_second()), F.count("*"), *halves, F.sum(turnover())]
         sessions = live_trades(ticks).groupBy("ticker", session)
         bursts = _as_bursts(sessions.agg(*(total.alias(name) for total, name in zip(totals, _TOTALS))))
         return stream_to_files(bursts, self._path, self._checkpoint.path, every, settings=_MERGE_BEFORE_SHUFFLE)
@@ -69,6 +71,6 @@ def _as_bursts(totals: DataFrame) -> DataFrame:
         clock_time("first_second").alias("burst_start"),
         clock_time("last_second").alias("burst_end"),
         "tick_count",
-        "volume",
-        (F.col("turnover") / F.col("volume")).alias("vwap"),
+        F.try_add(F.try_multiply("volume_high", F.lit(2**32)), "volume_low").alias("volume"),
+        (F.col("turnover") / (F.col("volume_high") * 2.0**32 + F.col("volume_low"))).alias("vwap"),
     )

@@ -15,7 +15,7 @@ from tickwright.operators.latest import keep_latest
 from tickwright.schemas import COIN_FIELDS, coin_record, from_wire_names, to_wire_names
 from tickwright.session import cached
 from tickwright.sinks.mapping import mapping_for
-from tickwright.sinks.monitor import Monitor
+from tickwright.sinks.monitor import ConsoleMonitor
 from tickwright.sinks.search import SearchIndex
 from tickwright.sinks.table import Table
 from tickwright.streaming.launch import stream_to_batches, stream_to_files
@@ -74,7 +74,7 @@ def document_records() -> Column:
 
 
 def start_fan_out(
-    documents: DataFrame, index: SearchIndex, monitor: Monitor | None, checkpoint: str, every: str | None = None
+    documents: DataFrame, index: SearchIndex, monitor: ConsoleMonitor | None, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Send live documents to a search index and, if there is one, a monitor.
 
@@ -90,7 +90,7 @@ def start_fan_out(
 
 
 class LatestQuotes:
-    """A stored table of each coin's newest quote, in `buckets` parts so a batch rewrites only those it touches."""
+    """A stored table of each coin's newest quote, in `buckets` parts so a batch rewrites only those it changes."""
 
     _RECENCY = ("quote_date", *PUBLISHING_ORDER)
 
@@ -119,7 +119,11 @@ class LatestQuotes:
         return self._table.read().drop("record_no", "bucket")
 
     def _upsert(self, quotes: DataFrame, _: str) -> None:
-        self._table.upsert(keep_latest(quotes, ["symbol"], self._RECENCY), ["symbol"], self._RECENCY)
+        recency = F.struct(*self._RECENCY)
+        stored = self._table.read().select("symbol", recency.alias("stored"))
+        candidates = keep_latest(quotes, ["symbol"], self._RECENCY).join(stored, "symbol", "left")
+        newer = candidates.where(F.col("stored").isNull() | (recency > F.col("stored"))).drop("stored")
+        self._table.upsert(newer, ["symbol"], self._RECENCY)
 
 
 def _send_to_all(sinks: Mapping[str, Callable[[DataFrame, str], None]], batch: DataFrame, batch_name: str) -> None:

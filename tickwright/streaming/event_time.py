@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from tickwright.feeds.ticks import TRADE_COLUMNS, event_second, priced_ticks
 from tickwright.functions import ColumnOrName, as_column
-from tickwright.functions.clock import clock_time, seconds
+from tickwright.functions.clock import SECONDS_PER_DAY, clock_time, seconds
 from tickwright.operators.copies import drop_nearby_repeats
 
 MAX_DELAY_SECONDS = 600
+MAX_DISORDER_SECONDS = 2 * MAX_DELAY_SECONDS
+
+# Spark takes every event time before 1970 as late. Whole days move any date past that and shift no window.
+_EPOCH_SHIFT_SECONDS = 1_000_000 * SECONDS_PER_DAY
 
 
 def is_live(own_time: ColumnOrName) -> Column:
@@ -32,16 +36,17 @@ def live_ticks(timed: DataFrame) -> DataFrame:
 def with_watermark(rows: DataFrame, name: str, second: Column, coarseness: int = 0) -> DataFrame:
     """Add an event-time column, from wall-clock seconds that lie up to `coarseness` from each live row's own time.
 
-    Watermarks need a zoned timestamp, so the wall clock is read as UTC; `to_clock_time` undoes that.
-    Spark's watermark starts in 1970, so rows from before then count as late.
+    Watermarks need a zoned timestamp, so the wall clock is shifted and read as UTC;
+    `to_clock_time` undoes that.
     """
-    delay = 2 * MAX_DELAY_SECONDS + coarseness + 1
-    return rows.withColumn(name, F.timestamp_seconds(second)).withWatermark(name, f"{delay} seconds")
+    delay = MAX_DISORDER_SECONDS + coarseness + 1
+    event_time = F.timestamp_seconds(second + _EPOCH_SHIFT_SECONDS)
+    return rows.withColumn(name, event_time).withWatermark(name, f"{delay} seconds")
 
 
 def to_clock_time(event_time: ColumnOrName) -> Column:
     """An event time as the zoneless timestamp it stands for."""
-    return clock_time(F.unix_seconds(event_time))
+    return clock_time(F.unix_seconds(event_time) - _EPOCH_SHIFT_SECONDS)
 
 
 def live_trades(ticks: DataFrame, *more_columns: str) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.feeds.directory import UNKNOWN_TYPE, company_types
 from tickwright.feeds.ticks import bar_aggregates
-from tickwright.functions.clock import SECONDS_PER_DAY, floor_to
+from tickwright.functions.clock import SECONDS_PER_DAY, clock_literal, seconds
 from tickwright.functions.prices import sum_where
 from tickwright.operators.joins import lookup
+from tickwright.operators.latest import keep_latest
+from tickwright.session import cached
 from tickwright.sinks.table import Table
-from tickwright.streaming.event_time import live_trades, to_clock_time
+from tickwright.streaming.event_time import MAX_DISORDER_SECONDS, live_trades, to_clock_time
 from tickwright.streaming.launch import SKIP_EMPTY_BATCHES, stream_to_batches
 
 
@@ -26,9 +28,14 @@ def price_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     return _with_window_start(bars)
 
 
-def sector_flow(ticks: DataFrame, companies: DataFrame, minutes: int = 15, slide_minutes: int = 5) -> DataFrame:
-    """A stream of the ticks and the volume bought and sold per company type and sliding window."""
-    typed = lookup(live_trades(ticks, "order_type"), company_types(companies), ["ticker"], "left")
+def sector_flow(
+    ticks: DataFrame, companies: DataFrame, minutes: int = 15, slide_minutes: int = 5, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """A stream of the ticks and the volume bought and sold per company type and sliding window.
+
+    `sized_by` may name past ticks, which tell the hot tickers if the directory is too large to broadcast.
+    """
+    typed = lookup(live_trades(ticks, "order_type"), company_types(companies), ["ticker"], "left", sized_by)
     flows = typed.groupBy(
         F.coalesce("company_type", F.lit(UNKNOWN_TYPE)).alias("company_type"),
         F.window("event_time", f"{minutes} minutes", _period(slide_minutes)),
@@ -43,32 +50,36 @@ def sector_flow(ticks: DataFrame, companies: DataFrame, minutes: int = 15, slide
 class WindowTable:
     """A stored table of windows, one row per `key` and `window_start`.
 
-    A batch rewrites the partitions it touches, so `partition_hours` should be about the stretch of
-    event time that one batch covers, or 1 for a live stream.
+    A window that no tick can reach any more is written once and never touched again. Only the few
+    recent ones are replaced with each batch. `minutes` is the length of a window, or more.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, partition_hours: int = 1):
-        self._table = Table(spark, path, partition_by="period")
+    _OPEN = "open"
+
+    def __init__(self, spark: SparkSession, path: str, key: str, minutes: int = 15):
+        self._table = Table(spark, path, partition_by="closed_by")
         self._keys = [key, "window_start"]
-        self._partition_hours = partition_hours
+        self._open_seconds = 60 * minutes + MAX_DISORDER_SECONDS + 1
 
     def start(self, windows: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Upsert each window whenever it changes. Its tick count only grows, so it tells which row is newer."""
-        day, hour = F.col("window_start").cast("date"), floor_to(F.hour("window_start"), self._partition_hours)
-        by_period = windows.withColumn("period", F.format_string("%sT%02d", day.cast("string"), hour))
-        self._table.create(by_period.schema)
-        return stream_to_batches(
-            by_period,
-            lambda batch, _: self._table.upsert(batch, self._keys, ["tick_count"]),
-            checkpoint,
-            every,
-            output_mode="update",
-            settings=SKIP_EMPTY_BATCHES,
-        )
+        """Store each window whenever it changes."""
+        self._table.create(windows.withColumn("closed_by", F.lit(self._OPEN)).schema)
+        return stream_to_batches(windows, self._store, checkpoint, every, "update", SKIP_EMPTY_BATCHES)
 
     def read(self) -> DataFrame:
         """All windows so far, open ones included."""
-        return self._table.read().drop("period")
+        return self._table.read().drop("closed_by")
+
+    def _store(self, changed: DataFrame, batch_name: str) -> None:
+        """A retried batch takes back what it closed before. A tick count only grows, so it tells the newer row."""
+        unsettled = self._table.read().where(F.col("closed_by").isin(self._OPEN, batch_name)).drop("closed_by")
+        with cached(changed):
+            windows = unsettled.unionByName(changed)
+            if newest := windows.agg(F.max("window_start")).first()[0]:
+                is_open = F.col("window_start") >= clock_literal(newest) - seconds(self._open_seconds)
+                closed_by = F.when(is_open, self._OPEN).otherwise(batch_name)
+                current = keep_latest(windows, self._keys, ["tick_count"])
+                self._table.replace_partitions(current.withColumn("closed_by", closed_by))
 
 
 def _period(minutes: int) -> str:
