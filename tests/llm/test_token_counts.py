@@ -1,20 +1,54 @@
 """Token counts, against encoding each text with the tokenizer's own library."""
 
+import base64
+from functools import cache
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from tests.compare import tuples
 from tests.llm.corpora import documents, in_order, junk, odd_rows
 from tickwright.llm.scoring.pre_tokens import ByteLevelPreTokenizer, PreTokenizer
 from tickwright.llm.scoring.token_counts import count_tokens, tokenizer_path
+from tickwright.llm.scoring.vocabularies import VOCABULARY_BY_SUFFIX
 
 BYTE_LEVEL = tokenizer_path("byte_bpe_50k.json")
 PRE_TOKENIZER = ByteLevelPreTokenizer(Tokenizer.from_file(BYTE_LEVEL))
 
 PARTS = [" ", " ", "\n", " ", " ", "　", "\x1c", "a", "é", "7", "'", "s", "ll", "!", "<", "<|endoftext|>"]
+OTHER_PARTS = ["▁", "<s>", "</s>", "<unk>", "<0x41>", "\x00", "語", "😀"]
+
+# The usual byte-level split pattern.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@cache
+def library_count(name):
+    path = tokenizer_path(name)
+    if name.endswith(".model"):
+        model = SentencePieceProcessor(model_file=path)
+        return lambda text: len(model.encode(text))
+    if name.endswith(".tiktoken"):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+        encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: len(encoding.encode_ordinary(text))
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+
+@cache
+def two_steps(name):
+    file = Path(tokenizer_path(name))
+    vocabulary = VOCABULARY_BY_SUFFIX[file.suffix](file.read_bytes())
+    return vocabulary.split_block, vocabulary.piece_counter(file.read_bytes())
 
 
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=4))
@@ -26,11 +60,22 @@ def test_a_block_is_split_as_the_library_splits_each_text(texts):
     assert list(zip(terms.owners, spelled)) == expected
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
+@given(st.lists(st.lists(st.sampled_from(PARTS + OTHER_PARTS), max_size=12).map("".join), min_size=1, max_size=4))
+@settings(deadline=None, max_examples=300)
+def test_the_pieces_of_the_pre_tokens_add_up_to_those_of_the_text(name, texts):
+    split_block, pieces = two_steps(name)
+    terms = split_block(pa.array([text.encode() for text in texts]))
+    counts = [pieces(term.decode()) for term in terms.vocabulary.take(terms.ids).to_pylist()]
+    assert list(np.bincount(terms.owners, counts, len(texts))) == list(map(library_count(name), texts))
+
+
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"]
+)
 def test_counts_of_odd_rows_equal_the_library(spark, small_blocks, name):
     rows = [*odd_rows(), (20, junk(1)), (21, "It's  <|endoftext|>'ll\n\n <|endoftext|><|ENDOFTEXT|> <|endof 12 345  ")]
-    encode = Tokenizer.from_file(tokenizer_path(name)).encode
-    expected = [(n, len((text or "").encode()), len(encode(text or "", add_special_tokens=False))) for n, text in rows]
+    expected = [(n, len((text or "").encode()), library_count(name)(text or "")) for n, text in rows]
     table = documents(spark, rows, clashing="n_tokens term pieces digest")
     assert tuples(count_tokens(table, tokenizer_path(name))) == in_order(expected)
 
@@ -42,3 +87,8 @@ def test_an_empty_table(spark):
 def test_a_tokenizer_without_pre_tokens_is_refused():
     with pytest.raises(ValueError, match="no pre-tokens"):
         PreTokenizer.of(Tokenizer(models.BPE()))
+
+
+def test_a_file_of_an_unknown_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="must end in"):
+        count_tokens(documents(spark, []), "vocabulary.txt")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,13 @@ _KIND_EXAMPLES = "a0!"
 _WHITE_SPACE = len(_KIND_EXAMPLES)
 
 
+def split_each(texts: pa.Array, split: Callable[[str], list[str]]) -> Terms:
+    """The terms of a block of texts, given a function that splits one."""
+    lists = pa.array([split(text.decode(errors="replace")) for text in texts.to_pylist()], pa.list_(pa.binary()))
+    numbered, owners = lists.values.dictionary_encode(), np.repeat(np.arange(len(texts)), lists.value_lengths())
+    return Terms(numbered.dictionary, numbered.indices.to_numpy(), owners)
+
+
 class PreTokenizer:
     """The steps of any tokenizer before its model: special tokens, normalisation and splitting."""
 
@@ -53,10 +61,7 @@ class PreTokenizer:
 
     def split_block(self, texts: pa.Array) -> Terms:
         """The pre-tokens of a block of texts."""
-        split = [self.split(text.decode(errors="replace")) for text in texts.to_pylist()]
-        lists = pa.array(split, pa.list_(pa.binary()))
-        numbered, owners = lists.values.dictionary_encode(), np.repeat(np.arange(len(texts)), lists.value_lengths())
-        return Terms(numbered.dictionary, numbered.indices.to_numpy(), owners)
+        return split_each(texts, self.split)
 
     def spelling(self, term: str) -> str:
         """A term of `split_block` as the tokenizer's model expects it."""

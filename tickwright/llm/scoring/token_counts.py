@@ -14,9 +14,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tickwright.llm.scoring.pre_tokens import PreTokenizer
+from tickwright.llm.scoring.vocabularies import VOCABULARY_BY_SUFFIX, Vocabulary
 from tickwright.llm.text.terms import Splitter, count_terms, once_per_input_row, sum_over_terms
 from tickwright.storage import materialize
 
@@ -29,32 +28,31 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each row's `doc_id`, the UTF-8 `n_bytes` of its text, and its `n_tokens`.
 
-    `tokenizer_file` is a JSON file of the `tokenizers` library, read on the submitting machine. The
-    count is what the library gives without added special tokens, truncation or padding; a special
-    token's string inside a text is one token. A tokenizer without pre-tokens is refused.
+    `tokenizer_file` is a `.json` file of `tokenizers`, a `.model` of SentencePiece or a `.tiktoken`
+    file of ranks, read on the submitting machine. The count is what that library gives without added
+    special tokens, truncation or padding. A tokenizer without pre-tokens is refused.
 
     Null and empty texts have no tokens, and long ones are counted whole. Every input row gives one
     row, also if it is repeated or its id is null or shared. Other columns are ignored.
     """
-    definition = Path(tokenizer_file).read_text("utf-8")
-    pre_tokenizer = PreTokenizer.of(Tokenizer.from_str(definition))
-    splitter = Splitter(pre_tokenizer.split_block, "binary")
-    vocabulary = _with_pieces(count_terms(documents, splitter), definition, pre_tokenizer)
-    vocabulary = materialize(vocabulary, "pre-tokens", free_shuffles=True)
-    sums = sum_over_terms(documents, splitter, vocabulary, ["pieces"])
+    file = Path(tokenizer_file)
+    if file.suffix not in VOCABULARY_BY_SUFFIX:
+        raise ValueError(f"a tokenizer file must end in one of {', '.join(VOCABULARY_BY_SUFFIX)}")
+    content = file.read_bytes()
+    vocabulary = VOCABULARY_BY_SUFFIX[file.suffix](content)
+    splitter = Splitter(vocabulary.split_block, "binary")
+    pre_tokens = _with_pieces(count_terms(documents, splitter), vocabulary, content)
+    pre_tokens = materialize(pre_tokens, "pre-tokens", free_shuffles=True)
+    sums = sum_over_terms(documents, splitter, pre_tokens, ["pieces"])
     return once_per_input_row(sums).select("doc_id", "n_bytes", F.round("pieces").cast("bigint").alias("n_tokens"))
 
 
-def _with_pieces(vocabulary: DataFrame, definition: str, pre_tokenizer: PreTokenizer) -> DataFrame:
-    shared = vocabulary.sparkSession.sparkContext.broadcast(definition)
+def _with_pieces(pre_tokens: DataFrame, vocabulary: Vocabulary, content: bytes) -> DataFrame:
+    shared = pre_tokens.sparkSession.sparkContext.broadcast(content)
 
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Tokenizer.from_str(shared.value).model
-
-        def pieces(term: str) -> int:
-            return 1 if term in pre_tokenizer.specials else len(model.tokenize(pre_tokenizer.spelling(term)))
-
+        pieces = vocabulary.piece_counter(shared.value)
         for terms in batches:
             yield pa.array([pieces(term.decode(errors="replace")) for term in terms.to_numpy(False)], pa.int32())
 
-    return vocabulary.withColumn("pieces", F.arrow_udf(count_pieces, "int")("term"))
+    return pre_tokens.withColumn("pieces", F.arrow_udf(count_pieces, "int")("term"))
