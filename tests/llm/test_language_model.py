@@ -4,10 +4,14 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import is_close, tuples
 from tests.llm.corpora import documents, in_order, junk, lower, odd_rows, prose
+from tickwright.llm.scoring.adaptive_ppm import code_lengths, score_adaptively
 from tickwright.llm.scoring.ppm import score_documents
 
 COLUMNS = "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"
@@ -38,6 +42,15 @@ def probability(followers, context, byte):
     return so_far / (256 - len(excluded))
 
 
+def adaptive_bits(text, order):
+    followers, bits = defaultdict(Counter), 0.0
+    for context, byte in in_context(text, order):
+        bits -= math.log2(probability(followers, context, byte))
+        for dropped in range(order + 1):
+            followers[context[dropped:]][byte] += 1
+    return bits
+
+
 def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower(text)), None]
 
@@ -82,3 +95,23 @@ def test_without_training_every_byte_costs_eight_bits(spark):
     scores = score_documents(documents(spark, [(1, "abc"), (2, None)]), nothing)
     assert is_close(tuples(scores, "doc_id", "base_score", "code_bits"), [(1, 0.0, 32.0), (2, 0.0, 8.0)])
     assert tuples(score_documents(nothing, nothing)) == []
+
+
+@given(st.lists(st.text("abA ", max_size=60) | st.text(), min_size=1, max_size=4), st.integers(0, 7))
+@settings(deadline=None, max_examples=300)
+def test_a_block_is_coded_as_a_growing_trie_codes_each_text(texts, order):
+    bits = code_lengths(order, pa.array([text.encode() for text in texts]))["code_bits"]
+    assert list(bits) == pytest.approx([adaptive_bits(text, order) for text in texts])
+
+
+def test_adaptive_code_lengths_of_odd_rows(spark, small_blocks):
+    rows = [*odd_rows(), (50, junk(1))]
+    scores = score_adaptively(documents(spark, rows, clashing="code_bits bits_per_byte"), order=2)
+    assert is_close(tuples(scores, "doc_id", "code_bits"), in_order((n, adaptive_bits(text, 2)) for n, text in rows))
+    assert tuples(score_adaptively(documents(spark, []))) == []
+
+
+def test_a_text_that_repeats_itself_is_cheap_to_code_adaptively(spark):
+    scores = score_adaptively(documents(spark, [(1, prose(1, 10) * 40), (2, prose(2, 400))]))
+    (_, repetitive), (_, varied) = tuples(scores, "doc_id", "bits_per_byte")
+    assert 4 * repetitive < varied
