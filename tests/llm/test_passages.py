@@ -80,6 +80,17 @@ def test_a_text_that_most_documents_hold_is_spread_over_the_buckets(spark):
     assert outcome(table, suffixes_per_bucket=400, passes=1) == in_order(brute_force(rows, 50))
 
 
+def test_buckets_stay_even_when_many_tasks_share_a_small_corpus(spark, setting):
+    setting("spark.sql.shuffle.partitions", 50)
+    table, layout = documents(spark, [(n, prose(n, 300)) for n in range(400)]), suffixes.Layout(50)
+    texts = table.select("doc_id", F.lit(0).alias("digest"), F.col("text").cast("binary"))
+    splitters = choose_splitters(texts, layout, 300_000)
+    found = suffixes.find_anchors(texts.toArrow().combine_chunks().to_batches()[0], layout)
+    keys = np.concatenate([anchors.range_keys(layout) for anchors in found])
+    sizes = np.bincount(np.searchsorted(splitters, keys, "right"))
+    assert len(sizes) >= 50 and sizes.max() < 2 * np.median(sizes)
+
+
 def test_the_text_loses_characters_that_a_span_cuts_through(spark):
     rows = [(1, "é" + "x" * 50 + "é"), (2, "aĩ" + "x" * 50 + "èb"), (3, None)]
     result = remove_repeated_passages(documents(spark, rows), passes=1).where("doc_id > 1")

@@ -70,10 +70,13 @@ def choose_splitters(texts: DataFrame, layout: Layout, suffixes_per_bucket: int)
     """Sorted range keys that cut the suffixes into buckets of at most about the given size.
 
     The sample is sorted on the cluster. Only the splitters are collected, one short key per task to be run.
+    Where there are more tasks than full buckets, the buckets shrink and the sample gets denser with them.
     """
-    step = max(1, suffixes_per_bucket // SAMPLES_PER_BUCKET)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = task_count(texts.sparkSession)
+    step = max(1, min(suffixes_per_bucket, n_bytes // layout.length // tasks) // SAMPLES_PER_BUCKET)
     sample = materialize(texts.mapInArrow(partial(_sample_keys, layout, step), "key binary"), "suffix-sample")
-    stride = max(1, min(suffixes_per_bucket // step, sample.count() // task_count(texts.sparkSession)))
+    stride = max(1, min(suffixes_per_bucket // step, sample.count() // tasks))
     place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     chosen = sample.orderBy("key").withColumn("place", place).where(F.col("place") % stride == 0)
     return np.unique(np.array(chosen.toArrow()["key"].to_pylist(), f"S{layout.range_key.itemsize}"))[1:]
