@@ -43,8 +43,9 @@ def test_the_work_area_is_the_folder_that_the_session_names(spark, tmp_path):
 
 def test_only_a_single_machine_falls_back_to_a_temporary_folder(spark):
     assert Path(shared_folder(_session(spark, "local[2]", None)).path).is_dir()
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(_session(spark, "yarn", None))
+    for cluster in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_folder(_session(spark, cluster, None))
 
 
 def test_materialized_rows_are_read_from_the_work_area(spark, frame):

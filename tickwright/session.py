@@ -39,6 +39,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process, with no separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that should share a large step: the shuffle partitions, if they were chosen.
 

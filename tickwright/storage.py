@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.session import is_single_machine, scoped_settings
+from tickwright.session import is_single_process, scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -101,12 +101,12 @@ def unique_name(label: str) -> str:
 def shared_folder(spark: SparkSession) -> Folder:
     """The work area that every executor can reach.
 
-    A single-machine session without the setting gets a temporary folder. A cluster never does,
+    A local session without the setting gets a temporary folder. A cluster never does, even on one machine,
     because its executors would each write to their own disk.
     """
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not is_single_machine(spark):
+        if not is_single_process(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         path = _single_machine_folder()
     return Folder(spark, path)
