@@ -14,14 +14,17 @@ from tickwright.functions.clock import clock_literal
 from tickwright.plans.catalog import equivalent_sql, with_cleaned_feeds
 from tickwright.plans.coins.consuming import stream_coin_latest, stream_topic_monitor
 from tickwright.plans.live import ticks as live_plans
+from tickwright.session import scoped_settings
 from tickwright.sinks.journal import Journal
 from tickwright.sinks.monitor import Monitor
 from tickwright.sinks.search import FolderIndex
+from tickwright.sinks.table import Table
 from tickwright.sources.quote_files import watch_deliveries
 from tickwright.sources.replay import stream_in_order
 from tickwright.streaming.alerts import PriceAlerts
 from tickwright.streaming.bursts import TradeBursts
 from tickwright.streaming.coins import LatestQuotes, live_documents, read_landed, start_fan_out, start_landing
+from tickwright.streaming.launch import STATE_STORE
 from tickwright.streaming.quote_files import start_change_index
 from tickwright.streaming.ticks import FLAGGED_TICK, THINNED_TICK, start_bar_check, start_thinning
 from tickwright.streaming.traffic import TrafficMonitor
@@ -171,6 +174,25 @@ def test_bursts_do_not_depend_on_batch_boundaries(spark, awkward, awkward_dir, o
     assert shrinks_at_times(sizes)
 
 
+def test_the_table_alone_holds_every_burst_and_is_written_less_than_twice(spark, tmp_path, out, checkpoint):
+    ticks = spark.createDataFrame(arrow_table("stock_ticks", [_tick(number, 200 * number) for number in range(100)]))
+    run = TradeBursts(spark, out, checkpoint).start(stream_in_order(ticks, rows_per_task=7))
+    run.awaitTermination()
+    assert len(run.recentProgress) == 4
+    assert TradeBursts(spark, out, str(tmp_path / "no-checkpoint")).read().count() == 100
+    assert spark.read.parquet(f"{out}/data", recursiveFileLookup=True).count() < 200
+
+
+@pytest.mark.parametrize("on_heap", [False, True])
+def test_state_is_kept_off_the_heap_unless_the_session_chooses(spark, out, checkpoint, on_heap):
+    ticks = stream_in_order(spark.createDataFrame(arrow_table("stock_ticks", [_tick(1, 0)])))
+    heap_store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with scoped_settings(spark, {STATE_STORE: heap_store} if on_heap else {}):
+        run = start_thinning(ticks, out, checkpoint)
+    run.awaitTermination()
+    assert any("rocksdb" in metric for metric in run.lastProgress.stateOperators[0].customMetrics) != on_heap
+
+
 def test_the_bar_check_does_not_depend_on_batch_boundaries(spark, awkward, awkward_dir, out, checkpoint):
     feeds = [awkward.table("stock_ticks"), awkward.table("minute_bars")]
     sizes = replay_with_a_crash(feeds, lambda ticks, bars: start_bar_check(ticks, bars, out, checkpoint), checkpoint)
@@ -208,6 +230,14 @@ def test_replayed_history_never_overwrites_a_newer_coin_quote(spark, awkward, aw
     assert_same_rows(latest.read(), query(awkward_dir, equivalent_sql(stream_coin_latest)))
 
 
+def test_coin_buckets_multiply_with_the_table(spark, awkward, awkward_dir, tmp_path, out, checkpoint):
+    latest, messages = LatestQuotes(spark, out, coins_per_bucket=1), awkward.messages("coin", "realtime")
+    parts = ["message_id % 2 = 0", "message_id % 2 != 0"]
+    _feed_in_parts(messages, parts, lambda stream: latest.start(stream, checkpoint), tmp_path)
+    assert_same_rows(latest.read(), query(awkward_dir, equivalent_sql(stream_coin_latest)))
+    assert Table(spark, out, "bucket").read().select("bucket").distinct().count() > 1
+
+
 def test_a_retried_batch_lands_nothing_twice_and_lines_keep_their_field_names(spark, awkward, out, checkpoint):
     start_landing(awkward.message_stream("coin"), out, checkpoint).awaitTermination()
     landed = read_landed(spark, out).toArrow()

@@ -2,67 +2,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickwright.feeds.ticks import event_second, turnover
 from tickwright.functions.clock import clock_time
-from tickwright.storage import Folder
-from tickwright.streaming.event_time import live_trades
-from tickwright.streaming.launch import stream_to_files
+from tickwright.session import cached
+from tickwright.sinks.table import Table
+from tickwright.streaming.event_time import MAX_DISORDER_SECONDS, live_trades
+from tickwright.streaming.launch import SKIP_EMPTY_BATCHES, stream_to_batches
 
-_BURST = (
-    "ticker string, burst_start timestamp_ntz, burst_end timestamp_ntz, tick_count bigint, volume bigint, vwap double"
+_STORED = (
+    "ticker string, first_second bigint, last_second bigint, tick_count bigint, volume decimal(38, 0),"
+    " turnover double, written_by string, closed_by string"
 )
-_TOTALS = ("first_second", "last_second", "tick_count", "volume_high", "volume_low", "turnover")
-
-# Each task merges its own ticks into sessions first, so a busy ticker sends few rows to its state store.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 class TradeBursts:
-    """The bursts of one stream: finished ones in a folder, and open ones in the stream's checkpoint.
+    """A stored table of the bursts of one stream.
 
-    A burst is written once the watermark shows that no live tick can extend it or join it to the
-    next. The last bursts stay open until more ticks come, so they are read from the stream's state
-    instead of being forced shut, and a resumed stream carries on with them.
+    A burst that no live tick can extend or join to the next is written once and never touched again.
+    Only the few open ones are merged with each batch and replaced, so the table is always complete
+    and can be read while the stream runs.
     """
 
+    _OPEN = "open"
+
     def __init__(self, spark: SparkSession, path: str, checkpoint: str, max_gap_seconds: int = 120):
-        self._spark = spark
-        self._path = path
-        self._checkpoint = Folder(spark, checkpoint)
+        self._table = Table(spark, path, partition_by="closed_by")
+        self._checkpoint = checkpoint
         self._max_gap_seconds = max_gap_seconds
 
     def start(self, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Append each burst to the folder when it is finished."""
-        # Ticks fall on whole seconds, so half a second more keeps a gap of exactly the limit inside the burst.
-        session = F.session_window("event_time", f"{self._max_gap_seconds * 1000 + 500} milliseconds")
-        # The halves of the volumes are summed apart, so that no running total overflows.
-        halves = F.sum(F.shiftright("volume", 32)), F.sum(F.col("volume") % 2**32)
-        totals = [F.min(event_second()), F.max(event_second()), F.count("*"), *halves, F.sum(turnover())]
-        sessions = live_trades(ticks).groupBy("ticker", session)
-        bursts = _as_bursts(sessions.agg(*(total.alias(name) for total, name in zip(totals, _TOTALS))))
-        return stream_to_files(bursts, self._path, self._checkpoint.path, every, settings=_MERGE_BEFORE_SHUFFLE)
+        """Keep the table current."""
+        self._table.create(StructType.fromDDL(_STORED))
+        return stream_to_batches(live_trades(ticks), self._store, self._checkpoint, every, settings=SKIP_EMPTY_BATCHES)
 
     def read_finished(self) -> DataFrame:
         """The bursts that can no longer change."""
-        return self._spark.read.schema(_BURST).parquet(self._path)
+        return _as_bursts(self._table.read().where(F.col("closed_by") != self._OPEN))
 
     def read(self) -> DataFrame:
-        """Finished and open bursts together, as of the last batch of a stream that has stopped."""
-        if not self._checkpoint.has("state"):
-            return self.read_finished()
-        # The session window is the query's last stateful step, which Spark numbers 0. Its state rows
-        # end with one running value per aggregate.
-        state = self._spark.read.format("statestore").load(self._checkpoint.path, operatorId=0)
-        stored = state.schema["value"].dataType
-        names = [*stored.names[: -len(_TOTALS)], *_TOTALS]
-        named = StructType([StructField(name, field.dataType) for name, field in zip(names, stored)])
-        open_bursts = state.select(F.col("value").cast(named).alias("burst")).select("burst.*")
-        return self.read_finished().unionByName(_as_bursts(open_bursts))
+        """Finished and open bursts together, as of the last batch."""
+        return _as_bursts(self._table.read())
+
+    def _store(self, trades: DataFrame, batch_name: str) -> None:
+        """The newest burst is always open, so the open ones tell which batch was stored last."""
+        still_open = self._table.read().where(F.col("closed_by") == self._OPEN)
+        if not still_open.where(F.col("written_by") == batch_name).isEmpty():
+            # A retried batch must still be computed, for the stream to remember its tick ids.
+            trades.write.format("noop").mode("append").save()
+            return
+        runs = self._short_runs(trades).unionByName(still_open.drop("written_by", "closed_by"))
+        with cached(self._joined(runs)) as bursts:
+            newest = bursts.agg(F.max("last_second")).first()[0]
+            if newest is not None:
+                is_finished = F.col("last_second") + self._max_gap_seconds + MAX_DISORDER_SECONDS < newest
+                closed_by = F.when(is_finished, batch_name).otherwise(self._OPEN)
+                marked = bursts.withColumns({"written_by": F.lit(batch_name), "closed_by": closed_by})
+                self._table.replace_partitions(marked)
+
+    def _short_runs(self, trades: DataFrame) -> DataFrame:
+        """Totals over spans too short to hold a gap, so that the clock bounds the rows of the busiest ticker."""
+        singles = trades.select(
+            "ticker",
+            event_second().alias("first_second"),
+            event_second().alias("last_second"),
+            F.lit(1).alias("tick_count"),
+            F.col("volume").cast("decimal(38, 0)").alias("volume"),
+            turnover().alias("turnover"),
+        )
+        span = F.floor(F.col("first_second") / (self._max_gap_seconds + 1))
+        return _totals(singles.groupBy("ticker", span.alias("span"))).drop("span")
+
+    def _joined(self, runs: DataFrame) -> DataFrame:
+        """Merge a ticker's runs that overlap or follow each other closely."""
+        in_order = Window.partitionBy("ticker").orderBy("first_second")
+        reached = F.max("last_second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = runs.withColumn("after_gap", F.col("first_second") - reached > self._max_gap_seconds)
+        numbered = marked.withColumn("burst_no", F.count_if("after_gap").over(in_order))
+        return _totals(numbered.groupBy("ticker", "burst_no")).drop("burst_no")
+
+
+def _totals(runs: GroupedData) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("tick_count", "volume", "turnover"))
+    return runs.agg(F.min("first_second").alias("first_second"), F.max("last_second").alias("last_second"), *sums)
 
 
 def _as_bursts(totals: DataFrame) -> DataFrame:
@@ -71,6 +97,6 @@ def _as_bursts(totals: DataFrame) -> DataFrame:
         clock_time("first_second").alias("burst_start"),
         clock_time("last_second").alias("burst_end"),
         "tick_count",
-        F.try_add(F.try_multiply("volume_high", F.lit(2**32)), "volume_low").alias("volume"),
-        (F.col("turnover") / (F.col("volume_high") * 2.0**32 + F.col("volume_low"))).alias("vwap"),
+        F.col("volume").try_cast("bigint").alias("volume"),
+        (F.col("turnover") / F.col("volume")).alias("vwap"),
     )

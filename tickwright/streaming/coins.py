@@ -90,13 +90,17 @@ def start_fan_out(
 
 
 class LatestQuotes:
-    """A stored table of each coin's newest quote, in `buckets` parts so a batch rewrites only those it changes."""
+    """A stored table of each coin's newest quote, in buckets so that a batch rewrites only those it changes.
+
+    The buckets double whenever they average more than `coins_per_bucket`, so the cost of a changed
+    quote doesn't grow with the table.
+    """
 
     _RECENCY = ("quote_date", *PUBLISHING_ORDER)
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, coins_per_bucket: int = 50_000):
         self._table = Table(spark, path, partition_by="bucket")
-        self._buckets = buckets
+        self._coins_per_bucket = coins_per_bucket
 
     def start(self, messages: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Keep the table current. The latest date wins, so replayed history never overwrites a newer quote."""
@@ -109,9 +113,8 @@ class LatestQuotes:
             percent_change("open_price", "close_price").alias("percentage_change"),
             "topic",
             *PUBLISHING_ORDER,
-            F.pmod(F.hash("symbol"), F.lit(self._buckets)).alias("bucket"),
         )
-        self._table.create(quotes.schema)
+        self._table.create(quotes.withColumn("bucket", F.lit(0)).schema)
         return stream_to_batches(quotes, self._upsert, checkpoint, every)
 
     def read(self) -> DataFrame:
@@ -119,11 +122,20 @@ class LatestQuotes:
         return self._table.read().drop("record_no", "bucket")
 
     def _upsert(self, quotes: DataFrame, _: str) -> None:
-        recency = F.struct(*self._RECENCY)
+        bucket, recency = self._resized_bucket(), F.struct(*self._RECENCY)
         stored = self._table.read().select("symbol", recency.alias("stored"))
         candidates = keep_latest(quotes, ["symbol"], self._RECENCY).join(stored, "symbol", "left")
         newer = candidates.where(F.col("stored").isNull() | (recency > F.col("stored"))).drop("stored")
-        self._table.upsert(newer, ["symbol"], self._RECENCY)
+        self._table.upsert(newer.withColumn("bucket", bucket), ["symbol"], self._RECENCY)
+
+    def _resized_bucket(self) -> Column:
+        """Move the stored quotes if they have outgrown their buckets, and return the bucket of a symbol."""
+        stored = self._table.read()
+        buckets = 1 << (max(stored.count() - 1, 0) // self._coins_per_bucket).bit_length()
+        bucket = F.pmod(F.hash("symbol"), F.lit(buckets))
+        if not stored.where(F.col("bucket") != bucket).isEmpty():
+            self._table.replace(stored.withColumn("bucket", bucket))
+        return bucket
 
 
 def _send_to_all(sinks: Mapping[str, Callable[[DataFrame, str], None]], batch: DataFrame, batch_name: str) -> None:

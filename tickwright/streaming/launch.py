@@ -14,6 +14,13 @@ from tickwright.session import SHUFFLE_PARTITIONS, scoped_settings, task_count
 # dropped by the next batch that has data, which saves an empty batch after each one.
 SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# State grows with the feed, so it is kept off the heap and may spill to disk, unless the session says otherwise.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_DEFAULTS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_to_files(
     rows: DataFrame,
@@ -53,6 +60,7 @@ def _start(
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = rows.sparkSession
+    state = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
     # A query copies the session's settings when it starts and keeps them from then on.
-    with scoped_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark)), **(settings or {})}):
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark)), **state, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).start()
