@@ -15,8 +15,14 @@ BODY = ARTICLE.format(*BLOCKS)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a></li>' for n in range(12)) + "</ul>"
 REPLIES = "".join(f"<div><div><b>Reader {n}</b></div><div><p>{prose(n, 25)}</p></div></div>" for n in range(4))
 LONG_REPLIES = "".join(f"<article><p>{prose(n, 200)}</p></article>" for n in range(6))
+SIGNED_REPLIES = "".join(f'<div class="r"><b>Reader {n}</b><p>{prose(n, 120)}</p></div>' for n in range(9))
+UNSIGNED_REPLIES = "".join(f"<div><p>{prose(n, 200)}</p></div>" for n in range(9))
+STORY = BODY.partition("</h1>")[2]
 
-SOUP = [*"<p> </p> <div> </div> <li> <td> <h1> <b> </b> <nav> <article> < > x. &".split(), "<a href>", " "]
+SOUP = [
+    *"<p> </p> <div> </div> <li> <td> <h1> <h2> <b> </b> <br> <nav> <form> <main> <article> </article>".split(),
+    *["<", ">", "x.", "Comments", "&", "<a href>", " "],
+]
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}
@@ -29,7 +35,20 @@ LAYOUTS = {
     "one table in a form": f"""<form><table><tr><td class="l">{MENU}<td class="m">{BODY}<td class="r">{prose(5, 8)}
         </table></form>""",
     "headline apart": f"""<div class="a"><a href="/">Site</a></div><div class="b"><h1>{BLOCKS[0]}</h1></div>
-        <div class="c">{BODY.partition("</h1>")[2]}</div><div class="d">{prose(6, 10)}</div>""",
+        <div class="c">{STORY}</div><div class="d">{prose(6, 10)}</div>""",
+    "longer signed thread": f'<div class="a">{BODY}</div><div class="b"><h3>Readers say</h3>{SIGNED_REPLIES}</div>',
+    "longer thread beside a marked article": f"<article>{BODY}</article><section>{UNSIGNED_REPLIES}</section>",
+    "titled thread inside": f"<article>{BODY}<section><h3>9 Comments</h3>{UNSIGNED_REPLIES}</section></article>",
+    "thread of nested articles": f"<article>{BODY}<section>{LONG_REPLIES}</section></article>",
+    "long notice beside the main element": f'<main>{BODY}</main><div class="a"><p>{prose(5, 900)}</p></div>',
+    "lone paragraph beside": f'<div><div class="a">{BODY}</div><div class="b"><p>{prose(5, 70)}</p></div></div>',
+    "wrapper and longer comments": f'<div class="sidebar-layout">{BODY}</div><div id="comments">{LONG_REPLIES}</div>',
+    "named header of a post": f'<div><div class="entry-header"><h1>{BLOCKS[0]}</h1></div><div>{STORY}</div></div>',
+}
+LAYOUTS_WITHOUT_HEADLINE = {
+    "class that states": f'<article class="post comments-open">{STORY}</article><footer>{prose(5, 400)}</footer>',
+    "wrapper": f'<div class="with-sidebar"><div class="a">{STORY}</div><div class="sidebar">{prose(5)}</div></div>',
+    "page in a form": f"<form>{MENU}<div>{STORY}</div></form>",
 }
 
 
@@ -39,6 +58,30 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}").split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("layout", LAYOUTS_WITHOUT_HEADLINE)
+def test_an_article_without_a_headline(layout):
+    assert main_text(LAYOUTS_WITHOUT_HEADLINE[layout]).split("\n\n") == BLOCKS[1:]
+
+
+@pytest.mark.parametrize("tag", ["div", "td"])
+def test_paragraphs_between_double_line_breaks(tag):
+    boxes = {"a": prose(5, 10), "b": f"{prose(1)}<br>\n<br/>{prose(2)}", "c": prose(6, 10)}
+    page = "".join(f'<{tag} class="{name}">{text}</{tag}>' for name, text in boxes.items())
+    assert main_text(page).split("\n\n") == [prose(1), prose(2)]
+
+
+def test_long_sections_after_a_summary_are_no_thread():
+    parts = [text for n in range(3) for text in (f"Part {n}", prose(n, 200))]
+    sections = ("<section><div>{}</div><p>{}</p></section>" * 3).format(*parts)
+    page = f'<div class="a"><h1>A headline</h1><p>{prose(9, 20)}</p></div><div class="b">{sections}</div>'
+    assert main_text(page).split("\n\n")[-len(parts) :] == parts
+
+
+def test_a_titled_thread_ends_at_the_next_heading_of_its_rank():
+    page = f"<article>{BODY}<h2>Comments (1)</h2><h3>Reader</h3><p>{prose(3)}<h2>Notes</h2><p>{prose(4)}</article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "Notes", prose(4)]
+
+
 def test_the_threshold_decides_on_a_second_column():
     page = f'<div class="a"><p>{prose(1)}<p>{prose(2)}</div><div class="b"><p>{prose(3)}</div>'
     assert [main_text(page, threshold).count("\n\n") for threshold in (0.5, 0.95)] == [2, 1]

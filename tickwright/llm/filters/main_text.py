@@ -10,8 +10,8 @@ Ratios" (2013), each page is handled in four steps:
 4. Threshold: paths that reach a share of the best score are content.
 
 The content paths mark out the article's element. Its headings, lists and one-word paragraphs are
-kept with them, as no ratio can vouch for such short blocks. Paths through elements that declare
-themselves furniture, by tag, role or name, count as holding no text.
+kept with them, as no ratio can vouch for such short blocks. Blocks that the page gives away as
+furniture or as comments count as holding no text.
 """
 
 from __future__ import annotations
@@ -24,24 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.llm.filters.furniture import marked_region, outside_furniture
 from tickwright.llm.filters.markup import HEADINGS, Block, Element, read_page
 from tickwright.llm.text.blocks import per_block, utf8, with_fields
 
-# Tags, ARIA roles, and words in classes and ids by which pages mark what is not their article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar".split()
-)
+# Elements that lay out a page. Unlike two paragraphs, two of these with different names hold different things.
+LAYOUT_TAGS = frozenset("article center div main section td".split())
 
 # Weights of the blocks one and two places away: a Gaussian with a deviation of one block.
 _NEIGHBOUR_WEIGHTS = np.exp(-np.arange(1, 3) ** 2 / 2)
 _MOST_LINK_SHARE = 0.7
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
 
 
@@ -62,21 +56,22 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
     elements, blocks = read_page(html)
-    furniture = _furniture(elements, blocks)
-    is_candidate = np.array([block.element not in furniture for block in blocks], bool)
+    is_free = outside_furniture(elements, blocks)
+    region, places = marked_region(elements, blocks, is_free), np.arange(len(blocks))
+    is_candidate = is_free & (region.first <= places) & (places < region.end)
     paths = _tag_paths(elements, blocks)
     scores = path_scores(blocks, paths, is_candidate)[paths] * is_candidate
     if not scores.any():
         return ""
 
-    core = np.flatnonzero(is_candidate & (paths == paths[scores.argmax()]))
-    article = _article_element(blocks, core, is_content=scores >= threshold * scores.max())
+    is_content, is_lone = scores >= threshold * scores.max(), np.bincount(paths)[paths] == 1
+    on_best_path = is_candidate & (paths == paths[_best_block(blocks, scores, is_content, is_lone)])
+    article = _article_element(blocks, np.flatnonzero(on_best_path), is_content, is_lone)
     inside = [number for number in range(article.first, article.end) if is_candidate[number]]
-    kept = [number for number in inside if not _is_link_list(blocks[number], paths[number] == paths[core[0]])]
-    if not any(blocks[number].element.box.tag == "h1" for number in kept):
-        headlines = [n for n in range(article.first) if is_candidate[n] and blocks[n].element.box.tag == "h1"]
-        kept = [number for number in headlines[-1:] if not blocks[number].link_chars] + kept
-    return "\n\n".join(blocks[number].text for number in kept)
+    kept = [blocks[number] for number in inside if not _is_link_list(blocks[number], on_best_path[number])]
+    if not any(block.element.box.tag == "h1" for block in kept):
+        kept = [blocks[n] for n in range(article.first) if is_free[n] and blocks[n].is_headline][-1:] + kept
+    return "\n\n".join(block.text for block in kept)
 
 
 def path_scores(blocks: list[Block], paths: np.ndarray, is_candidate: np.ndarray) -> np.ndarray:
@@ -92,7 +87,7 @@ def path_scores(blocks: list[Block], paths: np.ndarray, is_candidate: np.ndarray
     figures = np.vstack([totals, totals / sizes])[:, paths]
 
     blended, weights = figures.copy(), np.ones(len(blocks))
-    parents = np.array([id(block.element.box.parent) for block in blocks])
+    parents = np.array([id(_container(block)) for block in blocks])
     depths = np.array([block.element.box.depth for block in blocks])
     for gap, weight in enumerate(_NEIGHBOUR_WEIGHTS, 1):
         steps_apart = np.abs(depths[gap:] - depths[:-gap]) + 2 * (parents[gap:] != parents[:-gap])
@@ -111,55 +106,38 @@ def _main_texts(threshold: float, pages: pa.Array) -> dict[str, list[str]]:
 
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> np.ndarray:
-    """A number for each block's path from the root. A step is a tag and, above the leaf, its class and id."""
+    """A number for each block's path from the root.
+
+    A step is a tag with its class and id, but a last step is the tag alone unless it is among the `LAYOUT_TAGS`.
+    """
     numbers, path_into = {}, {None: -1}
     for element in elements:
         names = _DIGITS.sub("", f"{element.attributes.get('class', '')}#{element.attributes.get('id', '')}")
         path_into[element] = numbers.setdefault((path_into[element.parent], element.tag, names), len(numbers))
     leaves, boxes = {}, (block.element.box for block in blocks)
-    return np.array([leaves.setdefault((path_into[box.parent], box.tag), len(leaves)) for box in boxes], np.int64)
+    ends = (path_into[box] if box.tag in LAYOUT_TAGS else (path_into[box.parent], box.tag) for box in boxes)
+    return np.array([leaves.setdefault(end, len(leaves)) for end in ends], np.int64)
 
 
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that declare themselves furniture, with all inside them.
+def _container(block: Block) -> Element:
+    """The element that a block shares with the paragraphs around it."""
+    box = block.element.box
+    return box if box.tag in LAYOUT_TAGS else box.parent or box
 
-    A form or a class such as `has-sidebar` may wrap the whole page, so the word of an element that
-    holds the main element, or a headline and most of the prose, is not taken. Nor is that of an
-    article's own header.
-    """
-    prose_before = np.cumsum([0, *(len(block.text) - block.link_chars for block in blocks)])
-    headlines_before = np.cumsum([0, *(block.element.box.tag == "h1" for block in blocks)])
-    around_main, in_article, furniture = set(), set(), set()
-    for element in reversed(elements):
-        if element in around_main or "main" in (element.tag, element.attributes.get("role")):
-            around_main.update((element, element.parent))
-    for element in elements:
-        if element.parent in in_article or element.tag in ("article", "main"):
-            in_article.add(element)
-        if element.parent in furniture:
-            furniture.add(element)
-        elif (labels := _furniture_labels(element)) and element not in around_main:
-            has_headline = headlines_before[element.end] > headlines_before[element.first]
-            has_most_prose = 2 * (prose_before[element.end] - prose_before[element.first]) > prose_before[-1]
-            may_wrap = element.tag == "form" or element.tag not in FURNITURE_TAGS
-            is_own_header = labels == {"header"} and element in in_article
-            if not (is_own_header or (may_wrap and has_headline and has_most_prose)):
-                furniture.add(element)
-    return furniture
-
-
-def _furniture_labels(element: Element) -> set[str]:
-    labels = {element.tag} & FURNITURE_TAGS
-    if attributes := element.attributes:
-        words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        labels |= FURNITURE_WORDS.intersection(map(str.lower, words)) | {attributes.get("role")} & FURNITURE_ROLES
-    return labels
-
-
-def _article_element(blocks: list[Block], core: np.ndarray, is_content: np.ndarray) -> Element:
+
+def _best_block(blocks: list[Block], scores: np.ndarray, is_content: np.ndarray, is_lone: np.ndarray) -> int:
+    """A block of the path with the best score. A path of one block yields to a content path beside the headline."""
+    headed = {_container(block) for block in blocks if block.is_headline}
+    rivals = scores * (is_content & ~is_lone & np.array([_container(block) in headed for block in blocks]))
+    return (rivals if is_lone[scores.argmax()] and rivals.any() else scores).argmax()
+
+
+def _article_element(blocks: list[Block], core: np.ndarray, is_content: np.ndarray, is_lone: np.ndarray) -> Element:
     """The element around the best path's blocks, widened to a marked article or over content paths that adjoin it."""
-    article = blocks[core[0]].element.box
-    article = article.parent or article
+    box = blocks[core[0]].element.box
+    headline = next((n for n in range(core[-1], -1, -1) if blocks[n].is_headline), -1)
+    beside_headline = headline >= 0 and box.depth > 1 and blocks[headline].element.box.parent is box.parent
+    article = box.parent if beside_headline and box.tag == "div" else _container(blocks[core[0]])
     while article.end <= core[-1]:
         article = article.parent
 
@@ -170,15 +148,17 @@ def _article_element(blocks: list[Block], core: np.ndarray, is_content: np.ndarr
         return marked
 
     # Content nested deeper than the article's own, such as a thread of replies, belongs to something else.
-    depth, outer = blocks[core[0]].element.box.depth, article.parent
+    # So does a lone block beside an element that has both a headline and a story.
+    may_join = is_content & (np.array([block.element.box.depth for block in blocks]) <= box.depth)
+    outer = article.parent
     while outer:
         beside = [n for n in (article.first - 1, article.end) if outer.first <= n < outer.end]
-        if beside and not any(is_content[n] and blocks[n].element.box.depth <= depth for n in beside):
+        if beside and not any(may_join[n] and not (is_lone[n] and article.first <= headline) for n in beside):
             break
         article, outer = outer, outer.parent
     return article
 
 
 def _is_link_list(block: Block, on_best_path: bool) -> bool:
-    mostly_links = block.link_chars > _MOST_LINK_SHARE * len(block.text)
-    return mostly_links and not on_best_path and block.element.box.tag not in HEADINGS
+    tag, mostly_links = block.element.box.tag, block.link_chars > _MOST_LINK_SHARE * len(block.text)
+    return mostly_links and tag not in HEADINGS and (tag in LAYOUT_TAGS or not on_best_path)

@@ -63,12 +63,22 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between two block-level tags, with the element that holds all of it."""
+    """A run of text between block-level tags or double line breaks, with the element that holds all of it."""
 
     text: str
     element: Element
     link_chars: int
 
+    @property
+    def prose_chars(self) -> int:
+        """The length of its text outside links."""
+        return max(len(self.text) - self.link_chars, 0)
+
+    @property
+    def is_headline(self) -> bool:
+        """Whether it is a top heading that, unlike a site's name or a teaser, links nowhere."""
+        return self.element.box.tag == "h1" and not self.link_chars
+
 
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page, parents first, and its visible blocks in order.
@@ -98,7 +108,7 @@ class _Reader:
         root = Element("body", {}, None, 0, 0)
         root.box = root
         self.elements, self.blocks = [root], []
-        self._open, self._open_tags = [root], Counter()
+        self._open, self._open_tags, self._after_break = [root], Counter(), False
         self._pieces, self._link_chars, self._holder = [], 0, None
 
     def text(self, raw: str) -> None:
@@ -110,6 +120,7 @@ class _Reader:
         if piece.strip():
             self._link_chars += len(" ".join(piece.split())) if inner.is_link else 0
             self._holder = inner if self._holder in (None, inner) else inner.box
+            self._after_break = False
 
     def open(self, tag: str, written: str) -> None:
         if tag in BLOCKS:
@@ -118,7 +129,7 @@ class _Reader:
                 self.close("p")
             self._close_sibling(tag)
         if tag == "br":
-            self._pieces.append(" ")
+            self._break_line()
         if tag in VOID or (written.endswith("/") and tag not in BLOCKS and tag != "a"):
             return
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(written)}
@@ -143,6 +154,12 @@ class _Reader:
             self._pop()
         return self.elements, self.blocks
 
+    def _break_line(self) -> None:
+        if self._after_break:
+            self._end_block()
+        self._pieces.append(" ")
+        self._after_break = True
+
     def _close_sibling(self, tag: str) -> None:
         ended, shields = _ENDED_BY.get(tag, ((), ()))
         if any(self._open_tags[name] for name in ended):
