@@ -13,7 +13,7 @@ from tests.compare import tuples
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 from tickwright.llm.dedup import suffixes
 from tickwright.llm.dedup.multikey import multikey_quicksort
-from tickwright.llm.dedup.passages import choose_splitters, remove_repeated_passages
+from tickwright.llm.dedup.passages import choose_splitters, range_edges, remove_repeated_passages
 
 
 def brute_force(rows, length):
@@ -70,12 +70,25 @@ def test_runs_of_equal_leading_bytes_that_splitters_cut(spark, length, alphabet,
     assert found == in_order(brute_force(rows, length))
 
 
+@pytest.mark.parametrize("max_ranges", [1, 5])
+def test_ranges_of_many_buckets_bound_the_broadcast_and_keep_the_result(spark, setting, monkeypatch, max_ranges):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    sizes, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sizes.append(len(value)) or broadcast(value))
+    draw = random.Random(max_ranges)
+    rows = [(n, "".join(draw.choices("a\x00", k=draw.randint(0, 60))) if n % 3 else "a" * 30) for n in range(-50, 150)]
+    found = outcome(documents(spark, rows), length=13, suffixes_per_bucket=20, max_ranges=max_ranges)
+    assert found == in_order(brute_force(rows, 13))
+    assert sizes and max(sizes) <= max_ranges
+
+
 def test_a_text_that_most_documents_hold_is_spread_over_the_buckets(spark):
     rows = [(n, "=" * 60 if n % 4 else prose(n, 20)) for n in range(600)]
     table, layout = documents(spark, rows), suffixes.Layout(50)
     texts = table.select("doc_id", F.lit(0).alias("digest"), F.col("text").cast("binary"))
     (anchors,) = suffixes.find_anchors(texts.toArrow().combine_chunks().to_batches()[0], layout)
-    sizes = np.bincount(np.searchsorted(choose_splitters(texts, layout, 400), anchors.range_keys(layout), "right"))
+    splitters = range_edges(choose_splitters(texts, layout, 400), layout)
+    sizes = np.bincount(np.searchsorted(splitters, anchors.range_keys(layout), "right"))
     assert sizes.sum() > 5000 and sizes.max() < 600
     assert outcome(table, suffixes_per_bucket=400, passes=1) == in_order(brute_force(rows, 50))
 
@@ -84,7 +97,7 @@ def test_buckets_stay_even_when_many_tasks_share_a_small_corpus(spark, setting):
     setting("spark.sql.shuffle.partitions", 50)
     table, layout = documents(spark, [(n, prose(n, 300)) for n in range(400)]), suffixes.Layout(50)
     texts = table.select("doc_id", F.lit(0).alias("digest"), F.col("text").cast("binary"))
-    splitters = choose_splitters(texts, layout, 300_000)
+    splitters = range_edges(choose_splitters(texts, layout, 300_000), layout)
     found = suffixes.find_anchors(texts.toArrow().combine_chunks().to_batches()[0], layout)
     keys = np.concatenate([anchors.range_keys(layout) for anchors in found])
     sizes = np.bincount(np.searchsorted(splitters, keys, "right"))

@@ -1,7 +1,8 @@
 """Removing passages that an earlier document already has, with a distributed suffix array.
 
 1. A sample of the suffixes gives splitters, which cut the order of leading bytes into even buckets.
-2. Each bucket goes to one task, which sorts it by multikey quicksort and reads off the repeats.
+2. Each task takes a range of buckets, sorts one at a time by multikey quicksort and reads off the repeats.
+   Only the splitters between ranges are broadcast; the others reach their range's task with its suffixes.
 3. A splitter may fall among suffixes with equal leading bytes; that is how a passage that a third
    of the corpus shares is spread over many buckets. Just those suffixes are compared across buckets.
 
@@ -11,8 +12,11 @@ and each pass frees its shuffle files for the next.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.llm.dedup.parcels import PARCELS, fences, pack, unpack
 from tickwright.llm.dedup.suffixes import GOLDEN, Layout, find_anchors, find_repeats
-from tickwright.llm.text.blocks import binary_array, run_heads, spare_name, text_digest, utf8
+from tickwright.llm.text.blocks import binary_array, spare_name, text_digest, utf8
 from tickwright.llm.text.spans import bytes_outside, covered_bytes, merged, no_spans, text_outside
 from tickwright.operators.joins import lookup
 from tickwright.session import task_count
@@ -29,18 +34,22 @@ from tickwright.storage import materialize
 
 SAMPLES_PER_BUCKET = 64
 
-_SUFFIXES_HELD_PER_TASK = 200_000
 _FOUND = "doc_id bigint, digest int, start bigint, end bigint, window binary"
 
 
 def remove_repeated_passages(
-    documents: DataFrame, length: int = 50, suffixes_per_bucket: int = 300_000, passes: int = 2
+    documents: DataFrame,
+    length: int = 50,
+    suffixes_per_bucket: int = 300_000,
+    passes: int = 2,
+    max_ranges: int = 65_536,
 ) -> DataFrame:
     """Remove each byte covered by a string of `length` UTF-8 bytes that a document with a smaller id has too.
 
     Strings never cross documents and are judged on the input. Repeats within one document stay.
     A task needs about 400 bytes of memory per suffix of its bucket, and the cluster about four
-    times the corpus's compressed size on disk, divided by `passes`. Neither changes the result.
+    times the corpus's compressed size on disk, divided by `passes`. `max_ranges` bounds the number of
+    sorting tasks and of broadcast splitters, however large the corpus is. None of them changes the result.
 
     Every input row comes back with these columns, which replace columns of the same names: `n_bytes`,
     `n_removed`, `removed_spans` (the maximal runs), `kept_bytes` (exactly the other bytes) and
@@ -50,10 +59,11 @@ def remove_repeated_passages(
     repeated ones included, take nothing from each other. A row with a null id has no place in the
     order, so it neither loses bytes nor takes any. An empty table gives an empty result.
     """
-    if min(length, suffixes_per_bucket, passes) < 1:
-        raise ValueError("the length, the bucket size and the number of passes must be positive")
+    if min(length, suffixes_per_bucket, passes, max_ranges) < 1:
+        raise ValueError("the length, the bucket size and the numbers of passes and ranges must be positive")
     owner, digest, spans = (spare_name() for _ in range(3))
-    repeats = _repeated_spans(documents, Layout(length), suffixes_per_bucket, passes).toDF(owner, digest, spans)
+    repeats = _repeated_spans(documents, Layout(length), suffixes_per_bucket, passes, max_ranges)
+    repeats = repeats.toDF(owner, digest, spans)
     marked = documents.join(repeats, (F.col("doc_id") == F.col(owner)) & (text_digest() == F.col(digest)), "left")
     removed = F.coalesce(spans, no_spans())
     outputs = {
@@ -66,10 +76,9 @@ def remove_repeated_passages(
     return marked.withColumns(outputs).drop(owner, digest, spans)
 
 
-def choose_splitters(texts: DataFrame, layout: Layout, suffixes_per_bucket: int) -> np.ndarray:
-    """Sorted range keys that cut the suffixes into buckets of at most about the given size.
+def choose_splitters(texts: DataFrame, layout: Layout, suffixes_per_bucket: int) -> DataFrame:
+    """A table of range keys, each a `key`, that cut the suffixes into buckets of at most about the given size.
 
-    The sample is sorted on the cluster. Only the splitters are collected, one short key per task to be run.
     Where there are more tasks than full buckets, the buckets shrink and the sample gets denser with them.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -77,19 +86,28 @@ def choose_splitters(texts: DataFrame, layout: Layout, suffixes_per_bucket: int)
     step = max(1, min(suffixes_per_bucket, n_bytes // layout.length // tasks) // SAMPLES_PER_BUCKET)
     sample = materialize(texts.mapInArrow(partial(_sample_keys, layout, step), "key binary"), "suffix-sample")
     stride = max(1, min(suffixes_per_bucket // step, sample.count() // tasks))
+    return materialize(_every_nth(sample, stride), "splitters")
+
+
+def range_edges(splitters: DataFrame, layout: Layout, buckets_per_range: int = 1) -> np.ndarray:
+    """The sorted splitters that lie between ranges of at most the given number of buckets."""
+    return layout.sorted_keys(_every_nth(splitters, buckets_per_range).toArrow()["key"].to_pylist())[1:]
+
+
+def _every_nth(keys: DataFrame, stride: int) -> DataFrame:
+    """Sort the keys on the cluster, and take every `stride`-th of each partition, starting with its first."""
     place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    chosen = sample.orderBy("key").withColumn("place", place).where(F.col("place") % stride == 0)
-    return np.unique(np.array(chosen.toArrow()["key"].to_pylist(), f"S{layout.range_key.itemsize}"))[1:]
+    return keys.orderBy("key").withColumn("place", place).where(F.col("place") % stride == 0).select("key")
 
 
-def _repeated_spans(documents: DataFrame, layout: Layout, suffixes_per_bucket: int, passes: int) -> DataFrame:
+def _repeated_spans(
+    documents: DataFrame, layout: Layout, suffixes_per_bucket: int, passes: int, max_ranges: int
+) -> DataFrame:
     """The `doc_id`, `digest` and merged `spans` of each text that has a repeat."""
     texts = documents.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), utf8().alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= layout.length))
-    splitters = documents.sparkSession.sparkContext.broadcast(choose_splitters(texts, layout, suffixes_per_bucket))
-    edges = sorted({(len(splitters.value) + 1) * number // passes for number in range(passes + 1)})
-    searched = [_search_buckets(texts, layout, splitters, range(*ends)) for ends in zip(edges, edges[1:])]
-    found = reduce(DataFrame.union, searched)
+    splitters = choose_splitters(texts, layout, suffixes_per_bucket)
+    found = reduce(DataFrame.union, _search_in_passes(texts, layout, splitters, passes, max_ranges))
 
     within_buckets = found.where(F.col("window").isNull())
     at_boundaries = found.where(F.col("window").isNotNull())
@@ -101,10 +119,22 @@ def _repeated_spans(documents: DataFrame, layout: Layout, suffixes_per_bucket: i
     return materialize(gathered.withColumn("spans", merged(F.col("spans"))), "repeated-spans", free_shuffles=True)
 
 
-def _search_buckets(texts: DataFrame, layout: Layout, splitters: Broadcast, buckets: range) -> DataFrame:
-    parcels = texts.mapInArrow(partial(_deal, layout, splitters, buckets), "bucket int, size bigint, records binary")
-    dealt = parcels.repartitionById(len(buckets), F.col("bucket") - buckets.start)
-    return materialize(dealt.mapInArrow(partial(_search, layout, splitters), _FOUND), "repeats", free_shuffles=True)
+def _search_in_passes(
+    texts: DataFrame, layout: Layout, splitters: DataFrame, passes: int, max_ranges: int
+) -> Iterator[DataFrame]:
+    """What `find_repeats` reports for all buckets, as one written table for each pass."""
+    buckets_per_range = max(1, math.ceil(splitters.count() / max_ranges))
+    edges = texts.sparkSession.sparkContext.broadcast(range_edges(splitters, layout, buckets_per_range))
+    starts = sorted({(len(edges.value) + 1) * number // passes for number in range(passes + 1)})
+    for ranges in map(range, starts, starts[1:]):
+        parcels = texts.mapInArrow(partial(_deal_suffixes, layout, edges, ranges), PARCELS)
+        parcels = parcels.union(splitters.mapInArrow(partial(_deal_splitters, layout, edges, ranges), PARCELS))
+        dealt = parcels.repartitionById(len(ranges), F.col("bucket") - ranges.start)
+        if buckets_per_range > 1:
+            # Spark's sorts spill to disk, so a range may be far larger than a task's memory.
+            subdivided = dealt.sortWithinPartitions("size").mapInArrow(partial(_subdivide, layout), PARCELS)
+            dealt = subdivided.sortWithinPartitions("bucket")
+        yield materialize(dealt.mapInArrow(partial(_search, layout), _FOUND), "repeats", free_shuffles=True)
 
 
 def _sample_keys(layout: Layout, step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,45 +146,47 @@ def _sample_keys(layout: Layout, step: int, batches: Iterator[pa.RecordBatch]) -
             yield pa.record_batch({"key": binary_array(keys.view(np.uint8), np.arange(len(keys) + 1) * keys.itemsize)})
 
 
-def _deal(
-    layout: Layout, splitters: Broadcast, buckets: range, batches: Iterator[pa.RecordBatch]
+def _deal_suffixes(
+    layout: Layout, edges: Broadcast, ranges: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send the suffixes that fall in `ranges` on their way."""
+
+    def placed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for anchors in find_anchors(batch, layout):
+                numbers = np.searchsorted(edges.value, anchors.range_keys(layout), "right")
+                wanted = np.flatnonzero((numbers >= ranges.start) & (numbers < ranges.stop))
+                yield numbers[wanted], anchors.take(wanted).records(layout)
+
+    yield from pack(placed())
+
+
+def _deal_splitters(
+    layout: Layout, edges: Broadcast, ranges: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send the suffixes that fall in `buckets` on their way, many to a row."""
-    numbers, records = [], []
-    for batch in batches:
-        for anchors in find_anchors(batch, layout):
-            bucket = np.searchsorted(splitters.value, anchors.range_keys(layout), "right")
-            wanted = np.flatnonzero((bucket >= buckets.start) & (bucket < buckets.stop))
-            numbers.append(bucket[wanted])
-            records.append(anchors.take(wanted).records(layout).view(f"V{layout.record.itemsize}"))
-            if sum(map(len, numbers)) >= _SUFFIXES_HELD_PER_TASK:
-                yield _parcels(np.concatenate(numbers), np.concatenate(records))
-                numbers, records = [], []
-    if numbers:
-        yield _parcels(np.concatenate(numbers), np.concatenate(records))
-
-
-def _parcels(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(buckets, kind="stable")
-    firsts = np.flatnonzero(run_heads(buckets[order]))
-    groups, codec = np.split(order, firsts)[1:], pa.Codec("zstd")
-    packed = [codec.compress(records[rows].tobytes(), asbytes=True) for rows in groups]
-    return pa.record_batch(
-        {
-            "bucket": pa.array(buckets[order[firsts]], pa.int32()),
-            "size": pa.array([len(rows) * records.itemsize for rows in groups], pa.int64()),
-            "records": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def _search(layout: Layout, splitters: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the repeats in the one bucket that a partition holds."""
-    bucket, unpacked, codec = None, bytearray(), pa.Codec("zstd")
     for batch in batches:
-        for parcel in batch.to_pylist():
-            bucket = parcel["bucket"]
-            unpacked += codec.decompress(parcel["records"], parcel["size"], asbytes=True)
-    if bucket is not None:
-        split_leads = [key[: layout.lead] for key in splitters.value[max(bucket - 1, 0) : bucket + 1]]
-        yield from find_repeats(np.frombuffer(unpacked, layout.record), split_leads, layout)
+        yield fences(layout.sorted_keys(batch["key"].to_pylist()), edges.value, ranges)
+
+
+def _subdivide(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal the suffixes of one range, whose fences come first, to the buckets between those."""
+    splitters = layout.sorted_keys([])
+
+    def placed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        nonlocal splitters
+        for batch in batches:
+            more, records = unpack(batch.to_pylist(), layout)
+            splitters = np.union1d(splitters, layout.sorted_keys(more))
+            keys = layout.keys(records["content"][:, : layout.lead], records["doc_id"], records["position"])
+            yield np.searchsorted(splitters, keys, "right"), records
+
+    yield from pack(placed())
+    yield fences(splitters, splitters, range(len(splitters) + 1))
+
+
+def _search(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find the repeats in each of a partition's buckets, which come one after the other."""
+    for _, parcels in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("bucket")):
+        splitters, records = unpack(parcels, layout)
+        if len(records):
+            yield from find_repeats(records, [key[: layout.lead] for key in splitters], layout)

@@ -59,6 +59,16 @@ class Layout:
         """What suffixes are range-partitioned by. The origin lets a splitter cut through equal leading bytes."""
         return np.dtype([("lead", "u1", (self.lead,)), ("doc_id", ">i8"), ("position", ">i4")])
 
+    def keys(self, leads: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Range keys, as byte strings, from their parts."""
+        keys = np.empty(len(leads), self.range_key)
+        keys["lead"], keys["doc_id"], keys["position"] = leads, doc_ids, positions
+        return keys.view(f"S{keys.itemsize}")
+
+    def sorted_keys(self, keys: list[bytes]) -> np.ndarray:
+        """The distinct range keys of a list, in order."""
+        return np.unique(np.array(keys, f"S{self.range_key.itemsize}"))
+
 
 class Anchors(NamedTuple):
     """Suffixes of a stretch of text that are chosen but not yet copied out of it."""
@@ -79,10 +89,7 @@ class Anchors(NamedTuple):
 
     def range_keys(self, layout: Layout) -> np.ndarray:
         """The suffixes' range keys as byte strings."""
-        keys = np.empty(len(self.place), layout.range_key)
-        keys["lead"] = self.surroundings[self.place, layout.reach : layout.length]
-        keys["doc_id"], keys["position"] = self.doc_id, self.position
-        return keys.view(f"S{keys.itemsize}")
+        return layout.keys(self.surroundings[self.place, layout.reach : layout.length], self.doc_id, self.position)
 
     def records(self, layout: Layout) -> np.ndarray:
         """The suffixes as records."""
