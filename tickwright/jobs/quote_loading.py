@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 from tickwright.audits.quotes import judge_quotes
 from tickwright.feeds.quotes import QUOTE_KEY, type_quotes
 from tickwright.schemas import QUOTE_FIELDS, QUOTE_VALUES, from_wire_names, to_wire_names
-from tickwright.session import scoped_settings
 from tickwright.sinks.mapping import mapping_for
 from tickwright.sinks.search import SearchIndex
-from tickwright.sinks.table import Table
+from tickwright.sinks.table import KeyedJsonTable, Table
 from tickwright.sources.quote_files import read_large_delivery
 
-# Creating a folder costs more than filling it, so even a small export is worth spreading.
-_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 _log = logging.getLogger(__name__)
 
 
@@ -45,13 +41,12 @@ def export_by_company(raw_quotes: DataFrame, path: str) -> None:
     """
     named = raw_quotes.where(F.col("company").isNotNull())
     quotes = type_quotes(named).select(*QUOTE_FIELDS, _folder_name(F.col("company")).alias("dataset"))
-    with scoped_settings(raw_quotes.sparkSession, _USE_ALL_CORES):
-        _company_export(raw_quotes.sparkSession, path).replace(to_wire_names(quotes, QUOTE_FIELDS))
+    _company_export(raw_quotes.sparkSession, path).replace(to_wire_names(quotes, QUOTE_FIELDS))
 
 
 def read_company_export(spark: SparkSession, path: str) -> DataFrame:
     """The typed quotes in an export."""
-    return from_wire_names(_company_export(spark, path).read().drop("dataset"), QUOTE_FIELDS)
+    return from_wire_names(_company_export(spark, path).read(), QUOTE_FIELDS)
 
 
 def load_large_delivery(spark: SparkSession, path: str, table: Table) -> None:
@@ -71,7 +66,7 @@ def quarantine_bad_quotes(raw_quotes: DataFrame, accepted: Table, quarantine: Ta
 
 
 def _company_export(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, partition_by="dataset", file_format="json")
+    return KeyedJsonTable(spark, path, "dataset")
 
 
 def _folder_name(company: Column) -> Column:

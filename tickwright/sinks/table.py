@@ -12,12 +12,15 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.functions.payloads import LOSSLESS_JSON
+from tickwright.keyed_folders import read_keyed_folders, write_keyed_folders
 from tickwright.operators.latest import keep_latest
 from tickwright.session import scoped_settings
 from tickwright.storage import Folder, listing_settings, unique_name
@@ -114,7 +117,7 @@ class Table:
         return [self._folder / f"data/{name}" for name in writes if name not in in_use]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write={unique_name('w')}"
+        name = _new_write()
         if self._partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
@@ -157,6 +160,38 @@ class Table:
         self._folder.write_text(_commit_file(commit.number), json.dumps(content))
 
 
+class KeyedJsonTable(Table):
+    """A JSON table with a folder for each of very many values of `key`, which is not among the stored columns.
+
+    A commit names whole writes and not their folders, so neither it nor a read's plan grows with the keys.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path, file_format="json")
+        self._key = key
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name = _new_write()
+        write_keyed_folders(rows, self._folder / f"data/{name}", self._key, "json")
+        return [name]
+
+    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
+        record = StructType([field for field in schema if field.name != self._key])
+        if not folders:
+            return super()._read(record, folders)
+        lines = reduce(DataFrame.union, (read_keyed_folders(self._spark, self._folder / f"data/{n}") for n in folders))
+        return lines.select(F.inline(F.array(F.from_json("value", record, self._options))))
+
+    def _last_commit(self) -> _Commit:
+        # The same layout may have been committed folder by folder, as a partitioned `Table`.
+        commit = super()._last_commit()
+        return commit._replace(folders=sorted({folder.partition("/")[0] for folder in commit.folders}))
+
+
+def _new_write() -> str:
+    return f"write={unique_name('w')}"
+
+
 def _commit_file(number: int) -> str:
     return f"commits/{number:010d}.json"
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickwright.keyed_folders import in_few_tasks, write_keyed_folders
 from tickwright.schemas import QUOTE_FIELDS, RAW_QUOTE_RECORD, from_wire_names
-from tickwright.session import scoped_settings, task_count
+from tickwright.session import scoped_settings
 from tickwright.sources.json_array import read_json_array
 from tickwright.storage import listing_settings
 
@@ -37,7 +38,7 @@ def watch_deliveries(spark: SparkSession, path: str, files_per_batch: int = 100_
 def restore_deliveries(files: DataFrame, path: str) -> None:
     """Add archived files (`file_id`, `file_text`) to a delivery folder, each as a file of its own."""
     texts = files.select("file_id", F.coalesce("file_text", F.lit("")).alias("file_text"))
-    texts.repartition(task_count(files.sparkSession), "file_id").write.mode("append").partitionBy("file_id").text(path)
+    write_keyed_folders(texts, path, "file_id", "text")
 
 
 def read_large_delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -73,4 +74,5 @@ def _identify(texts: DataFrame) -> DataFrame:
     file_path = F.col("_metadata.file_path")
     numbered = F.regexp_extract(file_path, r"/file_id=(-?\d+)[^/]*(/[^/]+)?$", 1).try_cast("bigint")
     file_id = F.coalesce(numbered, F.unix_micros("_metadata.file_modification_time"))
-    return texts.select(file_id.alias("file_id"), file_path.alias("file_path"), F.col("value").alias("file_text"))
+    files = texts.select(file_id.alias("file_id"), file_path.alias("file_path"), F.col("value").alias("file_text"))
+    return in_few_tasks(files)

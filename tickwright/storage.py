@@ -28,6 +28,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows the folder; None if only Hadoop can reach it."""
+        uri = self._fs.makeQualified(self._new_path(self.path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._at(name))
