@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.archives import write_archive
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.fakes import FakeKafkaTopic, FakePriceService
 from tickwright.feeds.quotes import quotes_in_files, type_quotes
 from tickwright.jobs.collector import Receipts, start_page_feed
@@ -193,3 +193,27 @@ def test_a_large_file_that_is_cut_off_is_refused(spark, tmp_path):
     (tmp_path / "quotes.json").write_text(json.dumps([QUOTE, QUOTE])[:-2])
     with pytest.raises(ValueError, match="doesn't end like"):
         quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json"))
+
+
+@pytest.mark.parametrize("range_bytes, batch_rows", [(37, 10_000), (300, 1), (10**6, 3)])
+def test_records_are_numbered_wherever_ranges_and_batches_end(spark, tmp_path, setting, range_bytes, batch_rows):
+    setting("spark.sql.files.maxPartitionBytes", range_bytes)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    companies = ["A", "}" * 90, '\\"}{', "{" * 50 + "}", "\\", "", None, "]"]
+    records = [{"company": name, **extra} for name in companies for extra in ({}, {"Audit": [{}, {"a": {"b": "}"}}]})]
+    (tmp_path / "quotes.json").write_text(json.dumps(records))
+    quotes = quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json"))
+    assert tuples(quotes, "record_no", "company") == [(n, record["company"]) for n, record in enumerate(records, 1)]
+
+
+def test_a_large_file_is_numbered_without_sorting_it(spark, tmp_path):
+    (tmp_path / "quotes.json").write_text(json.dumps([QUOTE, QUOTE]))
+    plan = physical_plan(quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json")))
+    assert "Sort" not in plan and "Window" not in plan
+
+
+def test_a_large_file_with_a_stray_brace_is_refused(spark, tmp_path):
+    # Corrupted on purpose; the text is made up for this test.
+    (tmp_path / "quotes.json").write_text('[{"company": "A"}}, {"company": "B"}]')
+    with pytest.raises(ValueError, match="never opened"):
+        quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json"))

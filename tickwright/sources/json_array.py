@@ -4,23 +4,40 @@ Spark's own multi-line scan gives a whole file to one task. Here the file is rea
 cut at every closing brace, which any task can do for its own range of bytes. Running counts of
 quotes and braces then tell which cuts end a record and which fell inside a string or a nested
 object, and the latter are joined again. So the layout of the file doesn't matter.
+
+The counts need no sort: a first pass sums up each range, the sums are chained, and a second pass
+continues from what its range inherits. A task holds one batch of pieces at a time.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickwright.functions.payloads import quote_numbers
-from tickwright.operators.ordered import OrderedGroups
+from tickwright.session import scoped_settings, task_count
 from tickwright.storage import materialize
 
-_FILE_ORDER = ("block_start", "row_no")
 _END_OF_ARRAY = r"^\s*(\[\s*)?\]\s*$"
 
+# What a range does if it starts outside a string, and if it starts inside one. Depths count from its start.
+_OUTCOME = pa.struct(
+    {"in_string": pa.bool_(), "depth": pa.int64(), "least_depth": pa.int64(), "pieces_at_least": pa.int64()}
+)
+_SUMMARY = pa.schema({"start": pa.int64(), "ends_array": pa.bool_(), "outcomes": pa.list_(_OUTCOME)})
+_NUMBERED = "record_no bigint, is_whole boolean, start bigint, row_no bigint, value binary"
+
 
 def read_json_array(spark: SparkSession, path: str, record: StructType) -> DataFrame:
     """One row per object in the file's array: its `record_no` from 1 and the text fields of `record`.
@@ -28,35 +45,88 @@ def read_json_array(spark: SparkSession, path: str, record: StructType) -> DataF
     A file that is cut off, or whose array holds anything but sound objects, raises an error.
     """
     pieces = spark.read.text(path, lineSep="}").select(
-        F.lit(0).alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("row_no"),
-        "value",
-    )
-    pieces = materialize(pieces, "json-pieces")
-    last = pieces.orderBy(*map(F.desc, _FILE_ORDER)).first()
-    if not (last and re.match(_END_OF_ARRAY, last.value)):
-        raise ValueError(f"{path} doesn't end like a JSON array of objects")
-
-    unescaped = F.regexp_replace("value", r"\\.", "")
-    quotes = _occurrences(unescaped, '"')
-    starts_in_string, ends_in_string = (F.col("quotes") - quotes) % 2 == 1, F.col("quotes") % 2 == 1
-    reopened = F.concat(F.when(starts_in_string, '"').otherwise(""), unescaped)
-    nesting = _occurrences(F.regexp_replace(reopened, '"[^"]*"?', ""), "{") - (~ends_in_string).cast("int")
-    numbered = (
-        OrderedGroups.of(pieces, ["file"], _FILE_ORDER)
-        .running_sum(quotes=quotes)
-        .running_sum(depth=nesting)
-        .running_sum(record_no=(F.col("depth") == nesting).cast("int"))
-        .result()
+        F.col("value").cast("binary"),
     )
+    # Both passes must get the same ranges, even if executors come or go in between.
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": str(task_count(spark))}):
+        inherited = _inherited_counts(pieces, path)
+        numbered = materialize(pieces.mapInArrow(lambda rows: _number(rows, inherited), _NUMBERED), "json-pieces")
 
-    in_order = F.sort_array(F.collect_list(F.struct(*_FILE_ORDER, "value")))["value"]
-    texts = numbered.groupBy("record_no").agg(F.array_join(in_order, "}").alias("text"))
+    numbered = numbered.withColumn("text", F.col("value").cast("string"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "row_no", "text")))["text"]
+    joined = numbered.where(~F.col("is_whole")).groupBy("record_no").agg(F.array_join(in_order, "}").alias("text"))
+    uncut = numbered.where("is_whole").select("record_no", "text")
+    texts = uncut.union(joined.where(~F.col("text").rlike(_END_OF_ARRAY)))
     whole = F.concat(F.regexp_replace("text", r"\A\s*[\[,]", ""), F.lit("}"))
     parsed = F.from_json(quote_numbers(whole, record.names), record, {"mode": "FAILFAST"})
-    return texts.where(~F.col("text").rlike(_END_OF_ARRAY)).select("record_no", F.inline(F.array(parsed)))
+    return texts.select("record_no", F.inline(F.array(parsed)))
+
+
+def _inherited_counts(pieces: DataFrame, path: str) -> dict[int, tuple[bool, int, int]]:
+    """For each range's start: whether it is in a string, how deep in objects, and how many records began before."""
+    summaries = sorted(pieces.mapInArrow(_summarize, from_arrow_schema(_SUMMARY)).collect())
+    if not (summaries and summaries[-1].ends_array):
+        raise ValueError(f"{path} doesn't end like a JSON array of objects")
+    inherited, in_string, depth, records = {}, False, 0, 0
+    for start, _, outcomes in summaries:
+        inherited[start], outcome = (in_string, depth, records), outcomes[in_string]
+        if depth + outcome.least_depth < 0:
+            raise ValueError(f"{path} closes an object that it never opened")
+        if depth + outcome.least_depth == 0:
+            records += outcome.pieces_at_least
+        in_string, depth = outcome.in_string, depth + outcome.depth
+    return inherited
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for start, parts in groupby(_split_by_range(batches), itemgetter(0)):
+        states, depths_seen = [(False, 0), (True, 0)], [Counter(), Counter()]
+        for _, part in parts:
+            marks = _marks(part["value"])
+            for case, state in enumerate(states):
+                in_string, depths = _follow(*marks, *state)
+                states[case], least = (in_string, int(depths[-1])), int(depths[:-1].min())
+                depths_seen[case][least] += int((depths[:-1] == least).sum())
+        outcomes = [
+            {"in_string": in_string, "depth": depth, "least_depth": min(seen), "pieces_at_least": seen[min(seen)]}
+            for (in_string, depth), seen in zip(states, depths_seen)
+        ]
+        ends_array = bool(re.match(_END_OF_ARRAY.encode(), part["value"][-1].as_py()))
+        yield pa.RecordBatch.from_pylist([{"start": start, "ends_array": ends_array, "outcomes": outcomes}], _SUMMARY)
+
+
+def _number(batches: Iterator[pa.RecordBatch], inherited: dict[int, tuple[bool, int, int]]) -> Iterator[pa.RecordBatch]:
+    for start, parts in groupby(_split_by_range(batches), itemgetter(0)):
+        in_string, depth, records = inherited[start]
+        for _, part in parts:
+            in_string, depths = _follow(*_marks(part["value"]), in_string, depth)
+            begins_record = depths[:-1] == 0
+            numbers = records + np.cumsum(begins_record)
+            depth, records = depths[-1], numbers[-1]
+            added = {"record_no": numbers, "is_whole": begins_record & (depths[1:] == 0)}
+            yield pa.record_batch(added | dict(zip(part.column_names, part.columns)))
+
+
+def _split_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        starts = batch["start"].to_numpy()
+        for first, end in pairwise([*np.flatnonzero(np.diff(starts, prepend=-1)), len(starts)]):
+            yield int(starts[first]), batch.slice(first, end - first)
+
+
+def _marks(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of the quotes, the opening braces and the pieces' ends, with escapes taken out."""
+    unescaped = pc.replace_substring_regex(pieces, r"\\.", "")
+    text = np.frombuffer(b"".join(unescaped.to_numpy(zero_copy_only=False)), np.uint8)
+    return np.flatnonzero(text == ord('"')), np.flatnonzero(text == ord("{")), np.cumsum(pc.binary_length(unescaped))
 
 
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+def _follow(
+    quotes: np.ndarray, braces: np.ndarray, ends: np.ndarray, in_string: bool, depth: int
+) -> tuple[bool, np.ndarray]:
+    """Whether the pieces end in a string, and the depth before each of them and after the last."""
+    openings = braces[np.searchsorted(quotes, braces) % 2 == in_string]
+    closes = np.searchsorted(quotes, ends) % 2 == in_string
+    return not closes[-1], depth + np.append(0, np.searchsorted(openings, ends) - np.cumsum(closes))
