@@ -20,11 +20,12 @@ from tickwright.sinks.monitor import Monitor
 from tickwright.sinks.search import FolderIndex
 from tickwright.sinks.table import Table
 from tickwright.sources.quote_files import watch_deliveries
-from tickwright.sources.replay import stream_in_order
+from tickwright.sources.replay import stream_in_order, streams_in_step
+from tickwright.streaming import matching
 from tickwright.streaming.alerts import PriceAlerts
 from tickwright.streaming.bursts import TradeBursts
 from tickwright.streaming.coins import LatestQuotes, live_documents, read_landed, start_fan_out, start_landing
-from tickwright.streaming.launch import STATE_STORE
+from tickwright.streaming.launch import STATE_STORE, stream_to_batches
 from tickwright.streaming.quote_files import start_change_index
 from tickwright.streaming.ticks import FLAGGED_TICK, THINNED_TICK, start_bar_check, start_thinning
 from tickwright.streaming.traffic import TrafficMonitor
@@ -201,6 +202,41 @@ def test_the_bar_check_does_not_depend_on_batch_boundaries(spark, awkward, awkwa
     assert shrinks_at_times(sizes)
 
 
+def _bar(bar_id: int, start: datetime) -> dict:
+    return {"bar_id": bar_id, "ticker": "A", "bar_time": start, "low_price": 1, "high_price": 2, "received_at": start}
+
+
+def _check_bars(spark, ticks: list, bars: list, out: str, checkpoint: str):
+    feeds = map(spark.createDataFrame, (arrow_table("stock_ticks", ticks), arrow_table("minute_bars", bars)))
+    run = start_bar_check(*streams_in_step(*feeds), out, checkpoint)
+    run.awaitTermination()
+    return run, tuples(spark.read.schema(FLAGGED_TICK).parquet(out), "tick_id", "bar_id")
+
+
+def test_a_busy_minute_is_one_state_value_and_loses_no_pair(spark, out, checkpoint, monkeypatch):
+    monkeypatch.setattr(matching, "PAIRS_AT_ONCE", 70)
+    tick_ids, bar_ids = range(2**60, 2**60 + 300), range(2**61, 2**61 + 3)
+    ticks, bars = [_tick(n, n % 60) for n in tick_ids] * 2, [_bar(n, NINE) for n in bar_ids]
+    run, pairs = _check_bars(spark, ticks, bars, out, checkpoint)
+    assert pairs == [(tick_id, bar_id) for tick_id in tick_ids for bar_id in bar_ids]
+    assert {sum(op.numRowsTotal for op in batch.stateOperators) for batch in run.recentProgress} == {1}
+
+
+def test_a_bar_off_the_second_reaches_into_the_next_hour_in_any_century(spark, out, checkpoint):
+    hours = [int((NINE.replace(year=year) - NINE).total_seconds()) for year in (1950, 2023, 2500)]
+    ticks = [_tick(hour + second, hour + second) for hour in hours for second in (-31, -30, 0, 29, 30)]
+    bars = [_bar(hour, NINE + timedelta(seconds=hour - 30.5)) for hour in hours]
+    _, pairs = _check_bars(spark, ticks, bars, out, checkpoint)
+    assert pairs == [(hour + second, hour) for hour in hours for second in (-30, 0, 29)]
+
+
+def test_a_small_feed_does_not_run_ahead_of_a_large_one(spark, checkpoint):
+    large, small = (spark.range(0, end, step).toDF("received_at") for end, step in ((100, 1), (1000, 70)))
+    one, other, batches = *streams_in_step(large, small), []
+    stream_to_batches(one.union(other), lambda batch, _: batches.append(tuples(batch)), checkpoint).awaitTermination()
+    assert len(batches) > 1 and [row for batch in batches for row in batch] == tuples(large.union(small))
+
+
 def test_the_most_disordered_live_tick_still_joins_two_bursts(spark, tmp_path, out, checkpoint):
     rows = [_tick(1, 0), _tick(2, 240), _tick(3, 361), _tick(4, 1320, delay=-600), _tick(5, 120, delay=600)]
     bursts = TradeBursts(spark, out, checkpoint)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.feeds.quotes import current_quotes
 from tickwright.sources.archive import Archive
-from tickwright.sources.replay import stream_in_order
+from tickwright.sources.replay import stream_in_order, streams_in_step
 from tickwright.storage import work_folder
 from tickwright.streaming.alerts import PriceAlerts
 from tickwright.streaming.bursts import TradeBursts
 from tickwright.streaming.ticks import FLAGGED_TICK, THINNED_TICK, start_bar_check, start_thinning
 from tickwright.streaming.windows import WindowTable, price_bars, sector_flow
 
+_TICK_COLUMNS = ("tick_id", "ticker", "trade_date", "tick_time", "volume", "average_price", "received_at")
+_BAR_COLUMNS = ("bar_id", "ticker", "bar_time", "low_price", "high_price", "received_at")
+
 
 def stream_minute_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the live ticks to one per ticker and session minute."""
@@ -49,10 +52,9 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str, max_gap_seconds: int
 
 def stream_tick_bar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the live tick and bar streams and flag trades priced outside their bar."""
-    run = work_folder(spark, "bar-check")
-    bar_columns = ("bar_id", "ticker", "bar_time", "low_price", "high_price", "received_at")
-    bars = stream_in_order(Archive(spark, data_dir).table("minute_bars").select(*bar_columns))
-    start_bar_check(_ticks(spark, data_dir), bars, run / "flagged", run / "checkpoint").awaitTermination()
+    archive, run = Archive(spark, data_dir), work_folder(spark, "bar-check")
+    feeds = archive.table("stock_ticks").select(*_TICK_COLUMNS), archive.table("minute_bars").select(*_BAR_COLUMNS)
+    start_bar_check(*streams_in_step(*feeds), run / "flagged", run / "checkpoint").awaitTermination()
     return spark.read.schema(FLAGGED_TICK).parquet(run / "flagged")
 
 
@@ -66,5 +68,4 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, min_move_percent: fl
 
 
 def _ticks(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    columns = ("tick_id", "ticker", "trade_date", "tick_time", "volume", "average_price", "received_at")
-    return stream_in_order(Archive(spark, data_dir).table("stock_ticks").select(*columns, *more_columns))
+    return stream_in_order(Archive(spark, data_dir).table("stock_ticks").select(*_TICK_COLUMNS, *more_columns))

@@ -8,8 +8,10 @@ source reads those in bounded batches.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwright.session import task_count
 from tickwright.storage import Folder, shared_folder, unique_name
@@ -39,3 +41,14 @@ def stream_in_order(
         stage.date_in_name_order(draft)
         stage.promote(draft, "rows")
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(stage / "rows")
+
+
+def streams_in_step(*feeds: DataFrame, column: str = "received_at") -> list[DataFrame]:
+    """An ordered stream of each feed, cut into batches at the same values of `column`.
+
+    Replayed on its own, a smaller feed would run ahead and wait whole in the state of a job that
+    matches it with a larger one. Columns of the same name must have the same type.
+    """
+    tagged = (feed.withColumn("_feed", F.lit(number)) for number, feed in enumerate(feeds))
+    stream = stream_in_order(reduce(lambda one, other: one.unionByName(other, True), tagged), column)
+    return [stream.where(F.col("_feed") == number).select(feed.columns) for number, feed in enumerate(feeds)]

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.feeds.ticks import SESSION_KEY, TRADE_COLUMNS, event_second, priced_ticks, timed_ticks
-from tickwright.functions.clock import clock_second, clock_time, floor_to, minute_of_day, seconds, session_minute
+from tickwright.feeds.ticks import SESSION_KEY, event_second, priced_ticks, timed_ticks
+from tickwright.functions.clock import clock_second, clock_time, floor_to, minute_of_day, session_minute
 from tickwright.functions.prices import is_usable
 from tickwright.operators.copies import drop_nearby_repeats
 from tickwright.streaming.event_time import is_live, live_ticks, with_watermark
 from tickwright.streaming.launch import SKIP_EMPTY_BATCHES, stream_to_files
+from tickwright.streaming.matching import MATCH, ticks_outside_bars
 
 THINNED_TICK = (
     "ticker string, trade_date date, total_minutes int, tick_id bigint, tick_time string,"
     " volume bigint, average_price double"
 )
 
-FLAGGED_TICK = "tick_id bigint, bar_id bigint, ticker string, average_price double, low_price double, high_price double"
+FLAGGED_TICK = MATCH
 
 
 def start_thinning(ticks: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -41,25 +42,13 @@ def start_bar_check(
     The streams meet on ticker and calendar minute. That spreads a busy ticker over the state stores,
     shows each tick only its own minute's bars, and lets the watermark drop whole minutes.
     """
-    live = drop_nearby_repeats(live_ticks(priced_ticks(ticks)).select(*TRADE_COLUMNS), ["tick_id"])
-    traded = live.withColumn("traded_at", clock_time(event_second()))
-    tick_side = with_watermark(traded, "minute", floor_to(event_second(), 60), coarseness=120)
+    live = live_ticks(priced_ticks(ticks)).select("tick_id", "ticker", event_second().alias("second"), "average_price")
 
-    first_minute = clock_second(F.col("bar_time").cast("date"), minute_of_day("bar_time") * 60)
-    # A bar that starts off the minute reaches into the next one.
-    last_minute = first_minute + F.when(F.col("bar_time") == clock_time(first_minute), 0).otherwise(60)
+    whole_second = clock_second(F.col("bar_time").cast("date"), minute_of_day("bar_time") * 60 + F.second("bar_time"))
+    # Ticks are timed to the second, so a bar covers the 60 whole seconds from its own time on.
+    first_second = whole_second + (F.col("bar_time") > clock_time(whole_second)).cast("int")
     live_bars = bars.where(is_usable("low_price") & is_usable("high_price") & is_live("bar_time"))
-    ranges = live_bars.withColumn("minute_start", F.explode(F.sequence(first_minute, last_minute, F.lit(60))))
-    bar_side = with_watermark(ranges, "minute", F.col("minute_start"), coarseness=120)
+    ranges = live_bars.where(F.col("ticker").isNotNull()).withColumn("second", first_second)
 
-    meeting_place = ["ticker", "minute"]
-    since_bar_start = F.col("traded_at") - F.col("bar_time")
-    flagged = (
-        tick_side.select(*meeting_place, "tick_id", "traded_at", "average_price")
-        .dropDuplicates(["tick_id", "minute"])
-        .join(bar_side.select(*meeting_place, "bar_id", "bar_time", "low_price", "high_price"), meeting_place)
-        .where((since_bar_start >= seconds(0)) & (since_bar_start < seconds(60)))
-        .where(~F.col("average_price").between(F.col("low_price"), F.col("high_price")))
-        .select("tick_id", "bar_id", "ticker", "average_price", "low_price", "high_price")
-    )
+    flagged = ticks_outside_bars(drop_nearby_repeats(live, ["tick_id"]), ranges)
     return stream_to_files(flagged, path, checkpoint, every, settings=SKIP_EMPTY_BATCHES)
