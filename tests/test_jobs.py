@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.archives import arrow_table, query, rows_of, write_archive
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.test_payloads import strict_loads, with_days
 from tickwright.analytics.ticks import last_tick_per_minute
 from tickwright.audits.topics import unreadable_messages
@@ -245,6 +245,14 @@ def test_summaries_are_upserted_once_per_load_date(spark, tmp_path, monkeypatch)
     assert upserts == [[(1,)], [(2,)], [(3,)]]
 
 
+def test_a_load_broadcasts_neither_its_tickers_nor_their_partial_summaries(spark, tmp_path, monkeypatch):
+    rows = [{"bar_id": 1, "ticker": "A", "bar_time": datetime(2024, 1, 1, 10), "received_at": datetime(2024, 1, 1)}]
+    store, plans = SummaryStore(spark, tmp_path), []
+    monkeypatch.setattr(store._summaries, "upsert", lambda rows, _: plans.append(physical_plan(rows)))
+    store.load(spark.createDataFrame(arrow_table("minute_bars", rows)))
+    assert len(plans) == 1 and "Join" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_a_refused_publication_leaves_receipts_that_say_so(spark, awkward, tmp_path, monkeypatch):
     topic, receipts = FolderTopic(spark, "coin", tmp_path / "topic"), Receipts(spark, tmp_path / "receipts")
     monkeypatch.setattr(topic, "publish", lambda *_: 1 / 0)

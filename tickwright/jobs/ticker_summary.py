@@ -93,7 +93,9 @@ class SummaryStore:
     def _load_day(self, arrivals: DataFrame, day: date) -> None:
         self._partials.replace_partitions(_partial_summaries(self._bars.upsert(arrivals, _VERSION_KEY, ["bar_id"])))
         in_force = (F.col("load_date") <= day) & (F.col("replaced_on").isNull() | (F.col("replaced_on") > day))
-        partials = self._partials.read().where(in_force).join(arrivals.select("ticker").distinct(), "ticker")
+        # Both sides grow with the market, and a broadcast would collect one of them again for every load.
+        touched = arrivals.select("ticker").distinct().hint("shuffle_hash")
+        partials = self._partials.read().where(in_force).join(touched, "ticker", "left_semi")
         merged = partials.groupBy("ticker", F.lit(day).alias("load_date")).agg(*merge_summaries())
         self._summaries.upsert(with_percentages(merged), ["ticker", "load_date"])
 
