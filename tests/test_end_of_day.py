@@ -1,10 +1,18 @@
 """The end-of-day run over many companies."""
 
+import gzip
 import json
+import re
+
+from pyspark.sql import functions as F
 
 from tests.archives import write_archive
-from tests.compare import tuples
+from tests.compare import physical_plan, tuples
+from tickwright.jobs.intraday_exports import TickSnapshot
+from tickwright.operators.latest import keep_latest
 from tickwright.plans.intraday.publishing import end_of_day_exports
+from tickwright.sinks.table import Table
+from tickwright.sources.quote_files import read_deliveries
 
 
 def test_the_report_counts_every_company_without_planning_a_scan_of_each(spark, tmp_path):
@@ -13,3 +21,37 @@ def test_the_report_counts_every_company_without_planning_a_scan_of_each(spark,
     report = end_of_day_exports(spark, write_archive(tmp_path, quote_files=[delivery]))
     assert tuples(report) == [("company_quote_export", name, 2) for name in companies]
     assert len(report.inputFiles()) < 20
+
+
+def test_the_report_decodes_only_the_tickers_of_the_snapshot(spark, awkward_dir):
+    plan = physical_plan(end_of_day_exports(spark, awkward_dir))
+    assert "from_json(ArrayType(StructType(StructField(ticker,StringType,true)),true)" in plan
+    assert "averagePrice" not in plan
+
+
+def test_ticks_are_thinned_before_the_shuffle_without_a_sort_aggregate(spark, awkward, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "replace", lambda _, rows: plans.append(physical_plan(rows)))
+    TickSnapshot(spark, tmp_path).save(awkward.table("stock_ticks"))
+    steps = re.findall(r"^\(\d+\) (WindowGroupLimit|Exchange|\w+Aggregate)", plans[0], re.MULTILINE)
+    assert steps[:2] == ["WindowGroupLimit", "Exchange"] and "SortAggregate" not in steps
+
+
+def test_keys_that_share_a_code_each_keep_their_latest_row(spark):
+    winners = [(None, 1, 4, "w"), ("a", 2, 3, None), ("b", 1, -5, "z")]
+    losers = [(None, None, 9, "v"), ("a", 1, 8, "x"), ("a", 2, 2, "y"), ("b", 1, None, "u")]
+    rows = spark.createDataFrame(winners + losers + winners, "key string, batch int, id int, note string")
+    assert tuples(keep_latest(rows, ["key"], ["batch", "id"], key_code=F.length("key"))) == winners
+
+
+def test_plain_deliveries_skip_the_text_reader_and_compressed_ones_are_still_unpacked(spark, tmp_path):
+    # Made up for the test: a byte order mark, CRLF and bytes that aren't UTF-8.
+    contents = {"file_id=1.json": b"\xef\xbb\xbf[\r\n]", "file_id=2.txt": b"[\xff]\n", "file_id=3.json": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    plain = read_deliveries(spark, str(tmp_path)).selectExpr("file_id", "binary(file_text)")
+    assert "Scan binaryFile" in physical_plan(plain)
+    assert tuples(plain) == [(1, contents["file_id=1.json"]), (2, contents["file_id=2.txt"])]
+    (tmp_path / "file_id=4.json.gz").write_bytes(gzip.compress(b"[]"))
+    mixed = read_deliveries(spark, str(tmp_path)).selectExpr("file_id", "binary(file_text)")
+    assert tuples(mixed) == [*tuples(plain), (4, b"[]")]

@@ -28,7 +28,10 @@ def last_tick_per_minute(ticks: DataFrame, session_start: int = SESSION_START_MI
     """The last tick of each ticker, day and session minute, with its own values unchanged."""
     keys, values = [*SESSION_KEY, "total_minutes"], [*_VENDOR_COLUMNS, "prev_price_change"]
     minutes = timed_ticks(ticks).withColumn("total_minutes", session_minute("second", session_start))
-    return keep_latest(minutes.select(*keys, *values, *TRADING_ORDER), keys, TRADING_ORDER).drop("second")
+    # The minute stays out of the hash, so that a session's minutes come out of the sort in runs.
+    code = F.xxhash64(*SESSION_KEY).bitwiseXOR(F.col("total_minutes"))
+    latest = keep_latest(minutes.select(*keys, *values, *TRADING_ORDER), keys, TRADING_ORDER, key_code=code)
+    return latest.drop("second")
 
 
 def first_page(ticks: DataFrame, page_size: int = 1) -> DataFrame:

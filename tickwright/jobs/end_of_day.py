@@ -33,7 +33,7 @@ class Destinations:
         """The number of records that each `job`'s destination holds for each `instrument`."""
         instruments = {
             "company_quote_export": read_company_export(spark, self.company_folder).select("company"),
-            "tick_minute_snapshot": TickSnapshot(spark, self.snapshot_folder).read().select("ticker"),
+            "tick_minute_snapshot": TickSnapshot(spark, self.snapshot_folder).read("ticker string").select("ticker"),
             "monday_bars_export": BarExport(spark, self.bar_folder).read().select("ticker"),
             "typed_quotes_publish": self.quote_index.read().select("company"),
             "ticker_summary_publish": self.summary_index.read().select("ticker"),

@@ -42,9 +42,9 @@ class TickSnapshot:
         days = last_tick_per_minute(ticks).groupBy(*SESSION_KEY).agg(newest_first.alias("value"))
         self._table.replace(days.select("value", "trade_date"))
 
-    def read(self) -> DataFrame:
-        """One row per ticker, day and minute."""
-        return from_wire_names(unpack_records(self._table.read(), "value", TICK_RECORD), TICK_FIELDS)
+    def read(self, record: str = TICK_RECORD) -> DataFrame:
+        """One row per ticker, day and minute. Spark decodes every field of `record`, even those not selected later."""
+        return from_wire_names(unpack_records(self._table.read(), "value", record), TICK_FIELDS)
 
 
 class BarExport:

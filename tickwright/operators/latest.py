@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
+def keep_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, key_code: Column | None = None, **extras: Column
+) -> DataFrame:
     """One row per key: the one that is greatest by `order`, with its nulls left as they are.
 
     `extras` are further aggregates over all rows of the key. This is an aggregation rather than a
     window, so a key that is repeated a billion times shrinks to one row per task before the shuffle.
+
+    Rows that carry text can't be aggregated without a sort. For those, `key_code` may be an integer
+    computed from the keys alone, so that the sort compares numbers; different keys may share one.
+    Without `extras` such rows are then ranked, and Spark still shuffles one per key and task.
     """
+    if key_code is not None and not extras:
+        newest_first = Window.partitionBy(key_code, *keys).orderBy(*map(F.desc, order))
+        return rows.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") == 1).drop("_place")
     values = [name for name in rows.columns if name not in keys]
     more = [aggregate.alias(name) for name, aggregate in extras.items()]
     groups = rows.groupBy(*keys)

@@ -24,8 +24,13 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read whole and parsed afterwards because Spark's multi-line JSON scan can't number a
     file's records, rejects a file for one null record and accepts one with trailing garbage.
+
+    The text reader has a costly setup for each file, so it is used only where a file may be compressed.
     """
     with scoped_settings(spark, listing_settings(spark)):
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        if files.where(~F.col("_metadata.file_name").rlike(r"\.(json|txt)\z")).isEmpty():
+            return _identify(files.withColumn("value", F.col("content").cast("string")))
         return _identify(spark.read.text(path, wholetext=True, recursiveFileLookup=True))
 
 
