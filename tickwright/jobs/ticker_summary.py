@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from tickwright.analytics.summaries import merge_summaries, summarize, ticker_su
 from tickwright.analytics.ticks import total_volume
 from tickwright.feeds.bars import BAR_KEY, keyed_bars
 from tickwright.operators.latest import keep_latest
+from tickwright.session import scoped_settings
 from tickwright.sinks.mapping import SECOND
 from tickwright.sinks.search import SearchIndex
 from tickwright.sinks.table import Table
@@ -33,6 +35,14 @@ SUMMARY_MAPPING = {
 VOLUME_MAPPING = {"ticker": {"type": "keyword"}, "total_volume": {"type": "long"}}
 
 _VERSION_KEY = (*BAR_KEY, "load_date")
+_BAR_VALUES = ("open_price", "high_price", "low_price", "volume")
+
+# Lets Spark thin a join's input with a Bloom filter of the other side's keys, which unlike a broadcast
+# has a fixed size. By default it judges both sides by their files, however few rows are picked from them.
+_FILTER_BEFORE_SHUFFLE = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": str(2**63 - 1),
+}
 
 
 def publish_summaries(bars: DataFrame, companies: DataFrame, index: SearchIndex) -> None:
@@ -51,8 +61,8 @@ class SummaryStore:
 
     A correction can lower a maximum, so a summary can't be patched from the new bars alone. The
     store keeps the bars and, per ticker and session, partial summaries with the load dates between
-    which they held. A load recomputes the partials of the sessions it touches and merges those of
-    the tickers it touches; it never rereads other sessions' bars.
+    which they held. A load recomputes the partials of each ticker and session that it has bars for,
+    and merges those of the tickers it touches; it never rereads other sessions' bars.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -75,12 +85,14 @@ class SummaryStore:
             F.col("received_at").cast("date").alias("load_date"),
             F.col("bar_time").cast("date").alias("session"),
         )
-        # Stored in order of load date, so that each load skips the other days' files.
-        versions = materialize(keep_latest(arrivals, _VERSION_KEY, ["bar_id"]).orderBy("load_date", "bar_id"), "loads")
-        days = sorted(day for (day,) in versions.select("load_date").distinct().collect())
+        versions = materialize(_daily_versions(arrivals), "loads")
+        loaded = versions.select("load_date", "session").distinct()
+        sessions = defaultdict(set)
+        for day, session in loaded.select("load_date", F.col("session").cast("string")).collect():
+            sessions[day].add(session)
         # A load of nothing still creates the store.
-        for day in days or [date.today()]:
-            self._load_day(versions.where(F.col("load_date") == day), day)
+        for day in sorted(sessions) or [date.today()]:
+            self._load_day(versions.where(F.col("load_date") == day), day, sessions[day])
 
     def history(self) -> DataFrame:
         """One row per ticker and day on which it received bars: its summary after that load."""
@@ -90,8 +102,10 @@ class SummaryStore:
         """Each ticker's newest summary."""
         return keep_latest(self.history(), ["ticker"], ["load_date"])
 
-    def _load_day(self, arrivals: DataFrame, day: date) -> None:
-        self._partials.replace_partitions(_partial_summaries(self._bars.upsert(arrivals, _VERSION_KEY, ["bar_id"])))
+    def _load_day(self, arrivals: DataFrame, day: date, sessions: set[str]) -> None:
+        reopened = sessions & self._bars.partition_values()
+        versions = self._bars.upsert(arrivals, _VERSION_KEY, ["bar_id"], may_clash=F.col("load_date") == day)
+        self._refresh_partials(versions, day, reopened)
         in_force = (F.col("load_date") <= day) & (F.col("replaced_on").isNull() | (F.col("replaced_on") > day))
         # Both sides grow with the market, and a broadcast would collect one of them again for every load.
         touched = arrivals.select("ticker").distinct().hint("shuffle_hash")
@@ -99,15 +113,42 @@ class SummaryStore:
         merged = partials.groupBy("ticker", F.lit(day).alias("load_date")).agg(*merge_summaries())
         self._summaries.upsert(with_percentages(merged), ["ticker", "load_date"])
 
+    def _refresh_partials(self, versions: DataFrame, day: date, reopened: set[str]) -> None:
+        """Summarize a load's sessions. In those `reopened`, tickers without a bar of that day keep their partials."""
+        is_reopened, key = F.col("session").cast("string").isin(*reopened), F.struct("ticker", "session")
+        # In a new session no bar has a second version, so there is nothing to rank.
+        partials = _partial_summaries(versions.where(~is_reopened).withColumn("replaced_on", F.lit(None).cast("date")))
+        touched = versions.where(is_reopened & (F.col("load_date") == day)).select(key.alias("touched"))
+        touched, is_touched = touched.hint("shuffle_hash"), key == F.col("touched")
+        # The join comes last, so that no task gets all of a ticker's bars; its Bloom filter still reaches the scan.
+        recomputed = _partial_summaries(_with_replacement_dates(versions.where(is_reopened)))
+        partials = partials.unionByName(recomputed.join(touched, is_touched, "left_semi"))
+        if self._partials.exists():
+            unchanged = self._partials.read().where(is_reopened).join(touched, is_touched, "left_anti")
+            partials = partials.unionByName(unchanged)
+        with scoped_settings(versions.sparkSession, _FILTER_BEFORE_SHUFFLE):
+            self._partials.replace_partitions(partials)
+
+
+def _daily_versions(arrivals: DataFrame) -> DataFrame:
+    """Each bar's last version of each load date. One without an id counts as a bar, but has no values.
+
+    Ranking sorts each task's rows by load date, so that a load can skip the other days' pages of their files.
+    """
+    latest = keep_latest(arrivals, _VERSION_KEY, ["bar_id"], key_code=F.unix_date("load_date"))
+    return latest.withColumns({name: F.when(F.col("bar_id").isNotNull(), F.col(name)) for name in _BAR_VALUES})
 
-def _partial_summaries(versions: DataFrame) -> DataFrame:
-    """Summaries of the bars that were loaded on `load_date` and outranked on `replaced_on`, if ever.
+
+def _with_replacement_dates(versions: DataFrame) -> DataFrame:
+    """Add `replaced_on`, the first load date of a version that outranks this one.
 
     A bar has at most one version per load date, so the calendar bounds the window.
     """
-    higher_ids = Window.partitionBy(*BAR_KEY).orderBy(F.desc("bar_id")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        versions.withColumn("replaced_on", F.min("load_date").over(higher_ids))
-        .groupBy("ticker", "session", "load_date", "replaced_on")
-        .agg(*summarize("bar_time"))
-    )
+    by_rank = Window.partitionBy(*BAR_KEY, "session").orderBy(F.desc("bar_id"))
+    higher_ids = by_rank.rowsBetween(Window.unboundedPreceding, -1)
+    return versions.withColumn("replaced_on", F.min("load_date").over(higher_ids))
+
+
+def _partial_summaries(versions: DataFrame) -> DataFrame:
+    """Summaries of the bars that were loaded on `load_date` and outranked on `replaced_on`, if ever."""
+    return versions.groupBy("ticker", "session", "load_date", "replaced_on").agg(*summarize("bar_time"))

@@ -15,7 +15,7 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,6 +64,10 @@ class Table:
         """The columns as of the last commit."""
         return self._existing_commit().schema
 
+    def partition_values(self) -> set[str]:
+        """The values of `partition_by` that have rows, as their folders spell them."""
+        return {partition.partition("=")[2] for partition in _partitions(self._last_commit().folders)}
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole content."""
         last = self._last_commit()
@@ -81,7 +85,9 @@ class Table:
         _, kept = _split(last.folders, _partitions(written) | emptied)
         self._commit(_Commit(last.number + 1, rows.schema, kept + written))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), may_clash: Column | None = None
+    ) -> DataFrame:
         """`merge` rows with distinct keys: per key the greater by `order` wins, or without one the new row.
 
         Repeating an upsert changes nothing.
@@ -92,18 +98,25 @@ class Table:
                 return keep_latest(stored.unionByName(new), keys, order)
             return new.unionByName(stored.join(new, list(keys), "left_anti"))
 
-        return self.merge(rows, resolve)
+        return self.merge(rows, resolve, may_clash)
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def merge(
+        self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame], may_clash: Column | None = None
+    ) -> DataFrame:
         """Add rows, and rewrite the partitions that already had some as `resolve(stored, new)`.
 
+        `may_clash` is a condition that a stored row must meet to be in conflict with a new one. If
+        none in those partitions does, the new rows are stored beside them and nothing is rewritten.
+
         `rows` are computed only once, which matters when they are a batch of a stateful stream.
         Returns the new content of the partitions that they fall in.
         """
         last, incoming = self._last_commit(), self._write(rows)
         stored, kept = _split(last.folders, _partitions(incoming))
         new, written = _split(incoming, _partitions(stored))
-        if stored:
+        if stored and may_clash is not None and not self._read(last.schema, stored).where(may_clash).count():
+            written += stored + new
+        elif stored:
             written += self._write(resolve(self._read(last.schema, stored), self._read(rows.schema, new)))
         self._commit(_Commit(last.number + 1, rows.schema, kept + written))
         return self._read(rows.schema, written)
