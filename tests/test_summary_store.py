@@ -4,11 +4,13 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.archives import arrow_table, write_archive
 from tests.compare import physical_plan, tuples
 from tickwright.jobs import ticker_summary
 from tickwright.jobs.ticker_summary import SummaryStore
+from tickwright.sinks.table import ArrangedTable
 from tickwright.sources.archive import Archive
 from tickwright.storage import materialize
 
@@ -33,6 +35,53 @@ def load(spark, store):
     return lambda *bars: store.load(spark.createDataFrame(arrow_table("minute_bars", list(bars))))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    def noting_plan(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    plans, start_writing = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_plan)
+    return plans
+
+
+def test_a_daily_load_is_written_without_rebalancing(store, load, written_plans):
+    load(_bar(1, "A", 0, 10, received=1), _bar(2, "A", 0, 7, received=2), _bar(3, "A", 0, 1, received=2, session=2))
+    bars, partials, summaries = written_plans[-3:]
+    assert "Exchange" not in bars and "REBALANCE" not in partials + summaries
+    assert _history(store) == [("A", 1, 1, 10), ("A", 2, 2, 8)]
+
+
+def test_partial_summaries_are_merged_before_they_are_shuffled(load, written_plans):
+    load(_bar(1, "A", 0, 10, received=1))
+    steps = re.findall(r"^\(\d+\) (Exchange|HashAggregate|\w+Join)", written_plans[-1], re.MULTILINE)
+    assert steps[:2] == ["HashAggregate", "Exchange"] and steps[-1] == "ShuffledHashJoin"
+
+
+@pytest.mark.parametrize("bars_per_task, sessions, files", [(1000, 1, 1), (100, 1, 2), (10, 20, 20)])
+def test_the_files_of_a_load_follow_its_size(store, load, setting, monkeypatch, bars_per_task, sessions, files):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(ticker_summary, "_BARS_PER_TASK", bars_per_task)
+    load(*(_bar(n, f"T{n}", 0, 1, received=25, session=1 + n % sessions) for n in range(200)))
+    assert len(store._bars.read().inputFiles()) == files and store.history().count() == 200
+
+
+def test_rewritten_partitions_are_still_compacted(spark, tmp_path):
+    table, rows = ArrangedTable(spark, tmp_path, "part"), spark.range(0, 40, 1, 4).selectExpr("id", "id % 2 AS part")
+    assert len(table.upsert(rows, ["id"]).inputFiles()) == 8
+    assert len(table.upsert(rows, ["id"]).inputFiles()) == 2
+    assert tuples(table.read()) == tuples(rows)
+
+
+def test_odd_rows_in_a_repeated_load_change_nothing(store, load):
+    unkeyed = [_bar(1, None, 0, 1, received=1), _bar(2, "A", None, 2, received=2)]
+    bars = [*unkeyed, *[_bar(3, "", 0, 10, received=1)] * 2, _bar(None, "B", 0, 5, received=2)]
+    for _ in range(2):
+        load(*bars)
+        assert _history(store) == [("", 1, 1, 10), ("B", 2, 1, None)]
+
+
 def test_a_correction_rewrites_no_stored_bar(store, load):
     load(_bar(1, "A", 0, 10, received=1), _bar(2, "B", 0, 20, received=1))
     files = set(store._bars.read().inputFiles())

ticker_summary_refresh: stop reshuffling each daily load

Symptom: Loading 18 MB of minute bars shuffled 137 MB.
Evidence: Only 37 MB went into removing repeated bars. Every daily load then rebalanced its bars, partial summaries and summaries before writing them, and sent each session's partial summary through the join with the touched tickers.
Fix: Tasks write the rows they already hold, with the task count following the size of the load, and partial summaries are merged per ticker before the join. Backfills of many sessions and rewritten partitions are still rebalanced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1694 -> 1395 s, shuffle 10.55 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.00 GB, longest task 9 -> 21 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 9518 -> 3420 s, shuffle 72.60 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 19.02 -> 12.67 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 2175 -> 1299 s, shuffle 10.55 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.00 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ from tickwright.operators.latest import keep_latest
 from tickwright.session import scoped_settings
 from tickwright.sinks.mapping import SECOND
 from tickwright.sinks.search import SearchIndex
-from tickwright.sinks.table import Table
+from tickwright.sinks.table import ArrangedTable
 from tickwright.storage import materialize
 
 # The fields and types that readers of the two indexes rely on.
@@ -44,6 +46,13 @@ _FILTER_BEFORE_SHUFFLE = {
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": str(2**63 - 1),
 }
 
+# A task keeps a file open for each of this many sessions, so writing them takes neither a shuffle nor a sort.
+_MAX_OPEN_SESSIONS = 16
+_WRITE_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_SESSIONS + 1)}
+
+# Fewer bars than this aren't worth a task and files of their own.
+_BARS_PER_TASK = 250_000
+
 
 def publish_summaries(bars: DataFrame, companies: DataFrame, index: SearchIndex) -> None:
     """Replace the index's content with one summary document per ticker."""
@@ -66,9 +75,9 @@ class SummaryStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._bars = Table(spark, f"{path}/bars", partition_by="session")
-        self._partials = Table(spark, f"{path}/partials", partition_by="session")
-        self._summaries = Table(spark, f"{path}/summaries", partition_by="load_date")
+        self._bars = ArrangedTable(spark, f"{path}/bars", partition_by="session")
+        self._partials = ArrangedTable(spark, f"{path}/partials", partition_by="session")
+        self._summaries = ArrangedTable(spark, f"{path}/summaries", partition_by="load_date")
 
     def load(self, bars: DataFrame) -> None:
         """Take in bars, in one load for each day on which some were received, the earliest first.
@@ -86,13 +95,15 @@ class SummaryStore:
             F.col("bar_time").cast("date").alias("session"),
         )
         versions = materialize(_daily_versions(arrivals), "loads")
-        loaded = versions.select("load_date", "session").distinct()
-        sessions = defaultdict(set)
-        for day, session in loaded.select("load_date", F.col("session").cast("string")).collect():
+        loaded = versions.groupBy("load_date", "session").count()
+        sessions, sizes = defaultdict(set), defaultdict(int)
+        for day, session, size in loaded.select("load_date", F.col("session").cast("string"), "count").collect():
             sessions[day].add(session)
+            sizes[day] += size
         # A load of nothing still creates the store.
         for day in sorted(sessions) or [date.today()]:
-            self._load_day(versions.where(F.col("load_date") == day), day, sessions[day])
+            tasks = max(1, math.ceil(sizes[day] / _BARS_PER_TASK))
+            self._load_day(versions.where(F.col("load_date") == day).coalesce(tasks), day, sessions[day])
 
     def history(self) -> DataFrame:
         """One row per ticker and day on which it received bars: its summary after that load."""
@@ -104,16 +115,19 @@ class SummaryStore:
 
     def _load_day(self, arrivals: DataFrame, day: date, sessions: set[str]) -> None:
         reopened = sessions & self._bars.partition_values()
-        versions = self._bars.upsert(arrivals, _VERSION_KEY, ["bar_id"], may_clash=F.col("load_date") == day)
-        self._refresh_partials(versions, day, reopened)
+        with scoped_settings(arrivals.sparkSession, _WRITE_WITHOUT_SORT):
+            bars = _arranged(arrivals, sessions)
+            versions = self._bars.upsert(bars, _VERSION_KEY, ["bar_id"], may_clash=F.col("load_date") == day)
+        self._refresh_partials(versions, day, sessions, reopened)
         in_force = (F.col("load_date") <= day) & (F.col("replaced_on").isNull() | (F.col("replaced_on") > day))
         # Both sides grow with the market, and a broadcast would collect one of them again for every load.
         touched = arrivals.select("ticker").distinct().hint("shuffle_hash")
-        partials = self._partials.read().where(in_force).join(touched, "ticker", "left_semi")
+        # Merging comes before the join, so that a task sends one row per ticker and not one per session.
+        partials = self._partials.read().where(in_force)
         merged = partials.groupBy("ticker", F.lit(day).alias("load_date")).agg(*merge_summaries())
-        self._summaries.upsert(with_percentages(merged), ["ticker", "load_date"])
+        self._summaries.upsert(with_percentages(merged.join(touched, "ticker", "left_semi")), ["ticker", "load_date"])
 
-    def _refresh_partials(self, versions: DataFrame, day: date, reopened: set[str]) -> None:
+    def _refresh_partials(self, versions: DataFrame, day: date, sessions: set[str], reopened: set[str]) -> None:
         """Summarize a load's sessions. In those `reopened`, tickers without a bar of that day keep their partials."""
         is_reopened, key = F.col("session").cast("string").isin(*reopened), F.struct("ticker", "session")
         # In a new session no bar has a second version, so there is nothing to rank.
@@ -126,8 +140,13 @@ class SummaryStore:
         if self._partials.exists():
             unchanged = self._partials.read().where(is_reopened).join(touched, is_touched, "left_anti")
             partials = partials.unionByName(unchanged)
-        with scoped_settings(versions.sparkSession, _FILTER_BEFORE_SHUFFLE):
-            self._partials.replace_partitions(partials)
+        with scoped_settings(versions.sparkSession, _FILTER_BEFORE_SHUFFLE | _WRITE_WITHOUT_SORT):
+            self._partials.replace_partitions(_arranged(partials, sessions))
+
+
+def _arranged(rows: DataFrame, sessions: Collection[str]) -> DataFrame:
+    """Rows of many sessions, as in a backfill, are brought together, or every task would write a file for each."""
+    return rows.hint("rebalance", "session") if len(sessions) > _MAX_OPEN_SESSIONS else rows
 
 
 def _daily_versions(arrivals: DataFrame) -> DataFrame:

@@ -173,6 +173,30 @@ class Table:
         self._folder.write_text(_commit_file(commit.number), json.dumps(content))
 
 
+class ArrangedTable(Table):
+    """A partitioned table whose new rows are written by the tasks that hold them, without a shuffle.
+
+    Each task writes a file for every partition that it has rows of, so the caller sizes the tasks
+    and rebalances rows that fall in many partitions. What a merge rewrites is still rebalanced.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str):
+        super().__init__(spark, path, partition_by)
+
+    def merge(
+        self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame], may_clash: Column | None = None
+    ) -> DataFrame:
+        def rebalanced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return resolve(stored, new).hint("rebalance", self._partition_by)
+
+        return super().merge(rows, rebalanced, may_clash)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name = _new_write()
+        rows.write.parquet(self._folder / f"data/{name}", partitionBy=self._partition_by)
+        return [f"{name}/{partition}" for partition in self._folder.names(f"data/{name}")]
+
+
 class KeyedJsonTable(Table):
     """A JSON table with a folder for each of very many values of `key`, which is not among the stored columns.
 
