@@ -217,3 +217,32 @@ def test_a_large_file_with_a_stray_brace_is_refused(spark, tmp_path):
     (tmp_path / "quotes.json").write_text('[{"company": "A"}}, {"company": "B"}]')
     with pytest.raises(ValueError, match="never opened"):
         quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json"))
+
+
+def test_a_large_file_and_its_stored_pieces_are_each_scanned_once(spark, tmp_path):
+    (tmp_path / "quotes.json").write_text(json.dumps([QUOTE, QUOTE]))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        quotes = quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) == 1
+    assert physical_plan(quotes).count(") Scan parquet") == 1 and quotes.count() == 2
+
+
+@pytest.mark.parametrize("range_bytes", [11, 60, 10**6])
+def test_odd_records_of_a_large_file_keep_their_places(spark, tmp_path, setting, range_bytes):
+    setting("spark.sql.files.maxPartitionBytes", range_bytes)
+    records = [{}, {"company": None}, *[{"company": "A"}] * 4, {"company": "}"}, {}, {"company": ""}]
+    (tmp_path / "quotes.json").write_text(json.dumps(records))
+    quotes = quote_files.read_large_delivery(spark, str(tmp_path / "quotes.json"))
+    assert tuples(quotes, "record_no", "company") == [(n, item.get("company")) for n, item in enumerate(records, 1)]
+
+
+def test_an_empty_array_has_no_records_and_an_empty_file_is_refused(spark, tmp_path):
+    (tmp_path / "array.json").write_text("[ ]\n")
+    (tmp_path / "nothing.json").touch()
+    assert quote_files.read_large_delivery(spark, str(tmp_path / "array.json")).count() == 0
+    with pytest.raises(ValueError, match="doesn't end like"):
+        quote_files.read_large_delivery(spark, str(tmp_path / "nothing.json"))

@@ -5,14 +5,14 @@ cut at every closing brace, which any task can do for its own range of bytes. Ru
 quotes and braces then tell which cuts end a record and which fell inside a string or a nested
 object, and the latter are joined again. So the layout of the file doesn't matter.
 
-The counts need no sort: a first pass sums up each range, the sums are chained, and a second pass
-continues from what its range inherits. A task holds one batch of pieces at a time.
+The file is read once and the counts need no sort: each piece is stored with the counts since the
+start of its range, the ranges' totals are chained, and what a range inherits is added afterwards.
+A task holds one batch of pieces at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -20,7 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,12 +31,21 @@ from tickwright.storage import materialize
 
 _END_OF_ARRAY = r"^\s*(\[\s*)?\]\s*$"
 
-# What a range does if it starts outside a string, and if it starts inside one. Depths count from its start.
+# What a range has done up to a piece. Depths count from its start; the least is among those at which pieces began.
 _OUTCOME = pa.struct(
-    {"in_string": pa.bool_(), "depth": pa.int64(), "least_depth": pa.int64(), "pieces_at_least": pa.int64()}
+    {"in_string": pa.bool_(), **dict.fromkeys(("depth_before", "depth", "least_depth", "pieces_at_least"), pa.int64())}
+)
+# A range may start `outside` a string or `inside` one. Its last piece comes again as its summary, with `ends_array`.
+_COUNTED = pa.schema(
+    {
+        "start": pa.int64(),
+        "value": pa.binary(),
+        "piece_no": pa.int64(),
+        "outside": _OUTCOME,
+        "inside": _OUTCOME,
+        "ends_array": pa.bool_(),
+    }
 )
-_SUMMARY = pa.schema({"start": pa.int64(), "ends_array": pa.bool_(), "outcomes": pa.list_(_OUTCOME)})
-_NUMBERED = "record_no bigint, is_whole boolean, start bigint, row_no bigint, value binary"
 
 
 def read_json_array(spark: SparkSession, path: str, record: StructType) -> DataFrame:
@@ -45,68 +54,82 @@ def read_json_array(spark: SparkSession, path: str, record: StructType) -> DataF
     A file that is cut off, or whose array holds anything but sound objects, raises an error.
     """
     pieces = spark.read.text(path, lineSep="}").select(
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row_no"),
-        F.col("value").cast("binary"),
+        F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary")
     )
-    # Both passes must get the same ranges, even if executors come or go in between.
+    totals, is_summary = Observation(), F.col("ends_array").isNotNull()
+    summaries = F.collect_list(F.when(is_summary, F.struct("start", "piece_no", "ends_array", "outside", "inside")))
+    counted = pieces.mapInArrow(_summarize, from_arrow_schema(_COUNTED)).observe(totals, summaries.alias("ranges"))
     with scoped_settings(spark, {"spark.sql.files.minPartitionNum": str(task_count(spark))}):
-        inherited = _inherited_counts(pieces, path)
-        numbered = materialize(pieces.mapInArrow(lambda rows: _number(rows, inherited), _NUMBERED), "json-pieces")
-
-    numbered = numbered.withColumn("text", F.col("value").cast("string"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "row_no", "text")))["text"]
-    joined = numbered.where(~F.col("is_whole")).groupBy("record_no").agg(F.array_join(in_order, "}").alias("text"))
-    uncut = numbered.where("is_whole").select("record_no", "text")
-    texts = uncut.union(joined.where(~F.col("text").rlike(_END_OF_ARRAY)))
+        counted = materialize(counted.where(~is_summary).drop("ends_array"), "json-pieces")
+    inherited, cut_ranges = _inherited_counts(totals.get["ranges"], path)
+
+    numbered = _number(counted, spark.createDataFrame(inherited))
+    texts = numbered.where("is_whole").select("record_no", "text")
+    if cut_ranges:
+        cut = numbered.where(F.col("start").isin(cut_ranges) & ~F.col("is_whole"))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "piece_no", "text")))["text"]
+        joined = cut.groupBy("record_no").agg(F.array_join(in_order, "}").alias("text"))
+        texts = texts.union(joined.where(~F.col("text").rlike(_END_OF_ARRAY)))
     whole = F.concat(F.regexp_replace("text", r"\A\s*[\[,]", ""), F.lit("}"))
     parsed = F.from_json(quote_numbers(whole, record.names), record, {"mode": "FAILFAST"})
     return texts.select("record_no", F.inline(F.array(parsed)))
 
 
-def _inherited_counts(pieces: DataFrame, path: str) -> dict[int, tuple[bool, int, int]]:
-    """For each range's start: whether it is in a string, how deep in objects, and how many records began before."""
-    summaries = sorted(pieces.mapInArrow(_summarize, from_arrow_schema(_SUMMARY)).collect())
+def _inherited_counts(summaries: list[Row], path: str) -> tuple[pa.Table, list[int]]:
+    """For each range's start: whether it is in a string, how deep in objects, and how many records began before.
+
+    Also returns the starts of the ranges in which a cut fell inside a record.
+    """
+    # A task that ran twice may have reported twice.
+    summaries = sorted(set(summaries))
     if not (summaries and summaries[-1].ends_array):
         raise ValueError(f"{path} doesn't end like a JSON array of objects")
-    inherited, in_string, depth, records = {}, False, 0, 0
-    for start, _, outcomes in summaries:
-        inherited[start], outcome = (in_string, depth, records), outcomes[in_string]
+    inherited, cut_ranges, in_string, depth, records = [], [], False, 0, 0
+    for start, piece_count, _, outside, inside in summaries:
+        inherited.append({"start": start, "in_string": in_string, "depth": depth, "records": records})
+        outcome = inside if in_string else outside
         if depth + outcome.least_depth < 0:
             raise ValueError(f"{path} closes an object that it never opened")
-        if depth + outcome.least_depth == 0:
-            records += outcome.pieces_at_least
-        in_string, depth = outcome.in_string, depth + outcome.depth
-    return inherited
+        begun = outcome.pieces_at_least if depth + outcome.least_depth == 0 else 0
+        in_string, depth, records = outcome.in_string, depth + outcome.depth, records + begun
+        if begun < piece_count or depth > 0:
+            cut_ranges.append(start)
+    return pa.Table.from_pylist(inherited), cut_ranges
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for start, parts in groupby(_split_by_range(batches), itemgetter(0)):
-        states, depths_seen = [(False, 0), (True, 0)], [Counter(), Counter()]
+    for _, parts in groupby(_split_by_range(batches), itemgetter(0)):
+        zeros = {"depth": 0, "least_depth": 0, "pieces_at_least": 0}
+        last = {"piece_no": 0, "outside": zeros | {"in_string": False}, "inside": zeros | {"in_string": True}}
         for _, part in parts:
             marks = _marks(part["value"])
-            for case, state in enumerate(states):
-                in_string, depths = _follow(*marks, *state)
-                states[case], least = (in_string, int(depths[-1])), int(depths[:-1].min())
-                depths_seen[case][least] += int((depths[:-1] == least).sum())
-        outcomes = [
-            {"in_string": in_string, "depth": depth, "least_depth": min(seen), "pieces_at_least": seen[min(seen)]}
-            for (in_string, depth), seen in zip(states, depths_seen)
-        ]
-        ends_array = bool(re.match(_END_OF_ARRAY.encode(), part["value"][-1].as_py()))
-        yield pa.RecordBatch.from_pylist([{"start": start, "ends_array": ends_array, "outcomes": outcomes}], _SUMMARY)
-
-
-def _number(batches: Iterator[pa.RecordBatch], inherited: dict[int, tuple[bool, int, int]]) -> Iterator[pa.RecordBatch]:
-    for start, parts in groupby(_split_by_range(batches), itemgetter(0)):
-        in_string, depth, records = inherited[start]
-        for _, part in parts:
-            in_string, depths = _follow(*_marks(part["value"]), in_string, depth)
-            begins_record = depths[:-1] == 0
-            numbers = records + np.cumsum(begins_record)
-            depth, records = depths[-1], numbers[-1]
-            added = {"record_no": numbers, "is_whole": begins_record & (depths[1:] == 0)}
-            yield pa.record_batch(added | dict(zip(part.column_names, part.columns)))
+            piece_no = last["piece_no"] + np.arange(1, len(part) + 1)
+            outcomes = [_running_outcomes(marks, last[case]) for case in ("outside", "inside")]
+            counted = pa.record_batch([*part.columns, piece_no, *outcomes, pa.nulls(len(part), pa.bool_())], _COUNTED)
+            yield counted
+            last = counted[-1:].to_pylist()[0]
+        last["ends_array"] = bool(re.match(_END_OF_ARRAY.encode(), last["value"]))
+        yield pa.RecordBatch.from_pylist([last], _COUNTED)
+
+
+def _running_outcomes(marks: tuple[np.ndarray, np.ndarray, np.ndarray], earlier: dict) -> pa.StructArray:
+    """Each piece's `_OUTCOME`, continuing from that of the piece before them."""
+    in_string, depths = _follow(*marks, earlier["in_string"], earlier["depth"])
+    least = np.minimum.accumulate(np.append(earlier["least_depth"], depths[:-1]))
+    at_least = earlier["pieces_at_least"] + np.cumsum(depths[:-1] == least[1:])
+    # The count starts again wherever the least depth falls.
+    at_least -= np.maximum.accumulate(np.where(np.diff(least) < 0, at_least - 1, 0))
+    return pa.StructArray.from_arrays([in_string, depths[:-1], depths[1:], least[1:], at_least], fields=list(_OUTCOME))
+
+
+def _number(pieces: DataFrame, inherited: DataFrame) -> DataFrame:
+    """Give each piece its `record_no` and say whether it is the whole record. `inherited` has a row per scan task."""
+    outcome = F.when(F.col("in_string"), F.col("inside")).otherwise(F.col("outside"))
+    top = -F.col("depth")
+    record_no = F.col("records") + F.when(outcome["least_depth"] == top, outcome["pieces_at_least"]).otherwise(0)
+    is_whole = (outcome["depth_before"] == top) & (outcome["depth"] == top)
+    added = {"record_no": record_no, "is_whole": is_whole, "text": F.col("value").cast("string")}
+    return pieces.join(F.broadcast(inherited), "start").withColumns(added)
 
 
 def _split_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -125,8 +148,8 @@ def _marks(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _follow(
     quotes: np.ndarray, braces: np.ndarray, ends: np.ndarray, in_string: bool, depth: int
-) -> tuple[bool, np.ndarray]:
-    """Whether the pieces end in a string, and the depth before each of them and after the last."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces end in a string, and the depth before each of them and after the last."""
     openings = braces[np.searchsorted(quotes, braces) % 2 == in_string]
     closes = np.searchsorted(quotes, ends) % 2 == in_string
-    return not closes[-1], depth + np.append(0, np.searchsorted(openings, ends) - np.cumsum(closes))
+    return ~closes, depth + np.append(0, np.searchsorted(openings, ends) - np.cumsum(closes))
